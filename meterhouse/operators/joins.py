@@ -13,7 +13,7 @@ from meterhouse.session import shuffle_partitions
 
 _PROBE_FRACTION = 0.02
 _FEWEST_PROBE_HITS = 8
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK = 8
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -34,12 +34,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
+def _salts(rows: DataFrame) -> int:
+    """Shares for a key that holds every row: several per task, since hashing deals them unevenly."""
+    return shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     """Hash and number of salts of each key that would fill a good part of one task.
 
     The list is bounded by the number of tasks. It only steers where rows go, so a sample will do.
     """
-    salts = shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK
+    salts = _salts(rows)
     probe = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
     counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).limit(salts + 1).collect())
     probed = counts.pop(None, 0)
@@ -114,7 +119,7 @@ def linked_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
     of `a` are salted, so the work of a large group on either side spreads over all tasks. Both
     inputs are read more than once.
     """
-    block = F.pmod(F.xxhash64("other"), F.lit(shuffle_partitions(members.sparkSession)))
+    block = F.pmod(F.xxhash64("other"), F.lit(_salts(members)))
     others = members.toDF("b", "other").withColumn("_block", block)
     blocks = links.join(others.select("b", "_block").distinct(), "b")
     linked = Lookup(blocks, "a").join(members.toDF("a", "one"), "inner", spread_by="one")

@@ -105,7 +105,8 @@ def predict_tenant_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose sectors from usage. A fifth of the known ones is hidden, to measure the proposals."""
     current = check_tenants(read_landing(spark, data_dir, "raw_tenants")).rows
     approved = Lookup(read_landing(spark, data_dir, "sectors"), "sektor_industri")
-    known = approved.join(current, "semi", spread_by="id_tenant")
+    spelling = F.col("sektor_industri").alias("known_sector")
+    known = approved.join(current, "left", [spelling], spread_by="id_tenant")
     role = (
         F.when(F.isnull("known_sector"), "fill")
         .when(F.col("id_tenant") % 5 == 0, "test")
@@ -113,7 +114,7 @@ def predict_tenant_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tenants = (
         usage_traits(unit_month_usage(spark, data_dir), landed_units(spark, data_dir))
-        .join(known.selectExpr("id_tenant", "sektor_industri AS known_sector"), "id_tenant", "left")
+        .join(known.select("id_tenant", "known_sector"), "id_tenant")
         .withColumns({"row_role": role, "sector": F.when(role == "train", F.col("known_sector"))})
     )
     predicted = classify_sectors(tenants)

@@ -10,7 +10,7 @@ from meterhouse.functions.fields import quote
 from meterhouse.operators.staging import scratch_folder, stage
 from meterhouse.plans.star.build import landed_star
 from meterhouse.sources.folders import Pointer
-from meterhouse.sources.report_files import write_reports
+from meterhouse.sources.report_files import scan_lines, write_reports
 from meterhouse.sources.reports import BILL_REPORT
 
 _TOTAL_LABEL = "Total rekaman: "
@@ -77,22 +77,18 @@ def current_export(spark: SparkSession, export_dir: str) -> str:
 
 def exported_lines(spark: SparkSession, export_dir: str) -> DataFrame:
     """The data lines of the current export, each with the total in its report's footer."""
-    reader = spark.read.schema("line_text string, file_name string")
-    lines = reader.text(current_export(spark, export_dir))
+    month = F.regexp_extract("path", r"file_name=([0-9-]+)/[^/]+\z", 1).cast("date")
+    lines = scan_lines(spark.read, current_export(spark, export_dir)).withColumn("bill_month", month)
     line = F.col("line_text")
     # One footer per month, which the calendar bounds.
     footers = lines.where(line.startswith(_TOTAL_LABEL)).select(
-        "file_name", F.substring_index(line, " ", -1).cast("bigint").alias("footer_total")
+        "bill_month", F.substring_index(line, " ", -1).cast("bigint").alias("footer_total")
     )
+    trx_id = F.substring_index(line, ",", 1).cast("bigint").alias("trx_id")
     return (
         lines.where(line.rlike(r"\A-?[0-9]+,"))
-        .join(F.broadcast(footers), "file_name", "left")
-        .select(
-            F.substring_index(line, ",", 1).cast("bigint").alias("trx_id"),
-            F.col("file_name").cast("date").alias("bill_month"),
-            "line_text",
-            "footer_total",
-        )
+        .join(F.broadcast(footers), "bill_month", "left")
+        .select(trx_id, "bill_month", "line_text", "footer_total")
     )
 
 

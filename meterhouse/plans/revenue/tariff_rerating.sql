@@ -1,6 +1,6 @@
 SELECT trx_id, tariff_id, biaya_akhir,
        round(pemakaian_listrik::DECIMAL(30,2) * coalesce(tarif_listrik, 1500)
-                 * (100 + coalesce(persen_pju, 10)) * 0.01
+                 * (100 + coalesce(persen_pju, 10)::BIGINT) * 0.01
              + pemakaian_air::DECIMAL(30,2) * coalesce(tarif_air, 5000)
              + service_charge, 2)::DECIMAL(38,2) AS rerated_total,
        rerated_total - biaya_akhir AS difference

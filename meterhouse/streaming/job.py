@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.operators.staging import scratch_folder, scratch_scope
+from meterhouse.operators.staging import local_table, scratch_folder, scratch_scope
 from meterhouse.sources.landing import LANDING_SCHEMAS
 from meterhouse.sources.warehouse import Draft, Warehouse
 
@@ -56,7 +56,7 @@ class StreamJob(ABC):
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         draft = self.warehouse.draft()
-        if draft.notes.get("batch", -1) >= batch_id:
+        if "batch" in draft.notes and draft.notes["batch"] >= batch_id:
             # Spark stores a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
@@ -86,5 +86,7 @@ class StreamJob(ABC):
                 conf.unset(key)
 
     def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
+        """Process everything that has arrived, then stop. If nothing ever has, tables are empty."""
         self.start(availableNow=True).awaitTermination()
+        if "batch" not in self.warehouse.release().notes:
+            self._commit(local_table(self.spark, [], self.stream().schema.toDDL()), batch_id=-1)
