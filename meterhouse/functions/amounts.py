@@ -34,11 +34,12 @@ def _with_decimal_point(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
 
 
-def _parse_any_form(text: Column) -> Column:
+def _normalize_any_form(text: Column) -> Column:
+    """Any spelling as a plain number, or as `NaN`, which casts much faster than a failure does."""
     for sign in CURRENCY_SIGNS:
         text = F.replace(text, F.lit(sign))
     text = _with_decimal_point(F.regexp_replace(strip(text), _DECIMAL_POINT, "$1,"))
-    return F.regexp_extract(strip(text), rf"\A{DECIMAL_NUMBER}\z", 0).try_cast("double")
+    return F.regexp_replace(strip(text), rf"(?s)\A(?!{DECIMAL_NUMBER}\z).*", "NaN")
 
 
 def parse_amount(text: Column) -> Column:
@@ -47,12 +48,13 @@ def parse_amount(text: Column) -> Column:
     The two spellings that make up nearly all exports are recognised first, which halves the cost;
     the general rule gives the same value for them.
     """
-    local = _with_decimal_point(F.substring_index(text, " ", -1))
-    number = (
-        F.when(text.rlike(_LOCAL_FORM), local.try_cast("double"))
-        .when(text.rlike(_PLAIN_FORM), text.try_cast("double"))
-        .when(~is_meter_note(text), _parse_any_form(text))
+    local = _with_decimal_point(F.replace(text, F.lit("Rp. ")))
+    plain = (
+        F.when(text.contains(",") & text.rlike(_LOCAL_FORM), local)
+        .when(text.rlike(_PLAIN_FORM), text)
+        .when(~is_meter_note(text), _normalize_any_form(text))
     )
+    number = F.nanvl(plain.try_cast("double"), F.lit(None))
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 

@@ -36,7 +36,8 @@ def _real_date(year_month_day: Column) -> Column:
 def parse_bill_date(text: Column) -> Column:
     """The date of `2024-06-05` or `5/6/2024`, else null. Day and month are never swapped."""
     accepted = F.regexp_extract(strip(text), rf"\A(?:{_ISO}|{_DAY_FIRST})\z", 0)
-    return _real_date(F.regexp_replace(accepted, rf"\A{_DAY_FIRST}", "$3-$2-$1"))
+    reordered = F.regexp_replace(accepted, rf"\A{_DAY_FIRST}", "$3-$2-$1")
+    return _real_date(F.when(text.rlike(rf"\A{_ISO}\z"), text).otherwise(reordered))
 
 
 def date_style(text: Column, parsed: Column) -> Column:

@@ -3,7 +3,7 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterhouse.operators.staging import local_table, stage
@@ -13,34 +13,43 @@ _GROUPS_PER_PAGE = 50_000
 _TOLERANCE = 1 + 1e-12
 
 
+def _moments(counted: DataFrame, bounds: list[tuple]) -> list[Row]:
+    """Per group, the count, mean, deviation and greatest of the values up to its limit.
+
+    Values are scaled to between 0 and 1 first, so that their squares neither overflow nor cancel.
+    """
+    limits = local_table(counted.sparkSession, bounds, "group string, lowest double, limit double")
+    value, copies, lowest = F.col("value"), F.col("count"), F.col("lowest")
+    width = F.col("limit") - lowest
+    scaled = F.zeroifnull(F.try_divide(value - lowest, width))
+    mean, square = (F.sum(power * copies) / F.sum(copies) for power in (scaled, scaled * scaled))
+    deviation = F.sqrt(F.greatest(square - mean * mean, F.lit(0.0)))
+    return (
+        counted.join(F.broadcast(limits), "group")
+        .where("value <= limit")
+        .groupBy("group", "lowest", "limit")
+        .agg(F.sum(copies), lowest + mean * width, deviation * width, F.max(value))
+        .drop("limit")
+        .collect()
+    )
+
+
 def _clip_page(counted: DataFrame, sigmas: float) -> DataFrame:
     """Clip a bounded number of groups. Each pass is one aggregate over those still unsettled."""
-    spark = counted.sparkSession
-    value, copies = F.col("value"), F.col("count")
-    offset = value - F.col("origin")
-    starts = counted.groupBy("group").agg(F.sum(copies), F.min(value)).collect()
-    sizes = {group: size for group, size, _ in starts}
-    unsettled = [(group, lowest, math.inf) for group, _, lowest in starts]
-    settled, passes = [], 0
+    groups = counted.groupBy("group").agg(F.min("value"), F.max("value"), F.sum("count")).collect()
+    sizes = {group: size for group, _, _, size in groups}
+    unsettled, settled, passes = [row[:3] for row in groups], [], 0
     while unsettled:
-        limits = local_table(spark, unsettled, "group string, origin double, limit double")
-        moments = (
-            counted.join(F.broadcast(limits), "group")
-            .where(value <= F.col("limit"))
-            .groupBy("group", "origin")
-            .agg(F.sum(copies), F.sum(offset * copies), F.sum(offset * offset * copies), F.max(value))
-        )
-        unsettled = []
-        for group, origin, kept, first, second, highest in moments.collect():
-            shift = first / kept
-            limit = origin + shift + sigmas * math.sqrt(max(second / kept - shift * shift, 0))
+        moments, unsettled = _moments(counted, unsettled), []
+        for group, lowest, kept, mean, deviation, highest in moments:
+            limit = mean + sigmas * deviation
             if highest > limit * _TOLERANCE:
-                unsettled.append((group, origin, limit * _TOLERANCE))
+                unsettled.append((group, lowest, limit * _TOLERANCE))
             else:
-                settled.append((group, sizes[group], kept, passes, origin + shift, limit))
+                settled.append((group, sizes[group], kept, passes, mean, limit))
         passes += 1
     columns = "group string, size bigint, kept bigint, passes int, mean double, limit double"
-    return local_table(spark, settled, columns)
+    return local_table(counted.sparkSession, settled, columns)
 
 
 def sigma_limits(rows: DataFrame, group: str, column: str, sigmas: float = 3) -> DataFrame:

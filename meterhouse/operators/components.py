@@ -1,27 +1,33 @@
 """Connected components by alternating large-star and small-star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
-grows with the logarithm of a chain's length, and the number of links never grows.
+grows with the logarithm of a chain's length, and the number of links never grows. The root of a
+large component is a hot key, so the joins are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.joins import salted_join
 from meterhouse.operators.staging import stage
 
 
+def _lowest_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's smaller end to the smallest neighbour of that end."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest")).toDF("root", "lowest")
-    moved = links.join(lowest, "root", "left")
+    lowest = _lowest_roots(links).withColumnRenamed("node", "root")
+    moved = salted_join(links, lowest, ["root"], "left", spread_by="node")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, probe: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
+    joined = salted_join(links, _lowest_roots(links), ["node"], "inner", spread_by="root", probe=probe)
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(node, "lowest").toDF("node", "root").distinct()
+    return joined.select(node, "lowest").toDF("node", "root").distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -38,5 +44,5 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     links = stage(pairs.selectExpr("b AS node", "a AS root"))
     while not _all_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = stage(_small_star(_large_star(links), probe=links))
     return links

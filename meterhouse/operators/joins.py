@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from meterhouse.operators.staging import local_table
+from meterhouse.operators.staging import local_table, stage
 from meterhouse.session import shuffle_partitions
 
 _PROBE_FRACTION = 0.02
@@ -111,6 +111,26 @@ class Lookup:
             return rows.join(F.broadcast(table), self.keys, how)
         return salted_join(rows, table, self.keys, how, spread_by=spread_by, probe=probe)
 
+    def mark_orphans(
+        self, rows: DataFrame, mark: str, *, spread_by: str, probe: DataFrame
+    ) -> DataFrame:
+        """Add a boolean column `mark`: the row has a key, and the table lacks it.
+
+        A large table is joined only to the distinct keys of `probe`. The orphans among them are
+        usually few enough to broadcast, and then `rows` isn't shuffled at all.
+        """
+        flag = F.lit(True).alias(mark)
+        if self.small:
+            has_key = F.least(F.lit(True), *map(F.isnotnull, self.keys))
+            found = self.join(rows, "left", [flag], spread_by=spread_by)
+            return found.withColumn(mark, has_key & F.isnull(mark))
+        used = probe.select(*self.keys).dropna().distinct()
+        # Not an anti join, which Spark may move below the distinct and so onto the hot keys.
+        matched = used.join(self.table.select(*self.keys, flag), self.keys, "left")
+        orphans = Lookup(stage(matched.where(F.isnull(mark)).drop(mark)), *self.keys)
+        marked = orphans.join(rows, "left", [flag], spread_by=spread_by, probe=probe)
+        return marked.fillna({mark: False})
+
 
 def linked_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
     """Spell links between groups `a` and `b` out as pairs of their members, `one` and `other`.

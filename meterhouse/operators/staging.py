@@ -59,7 +59,9 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet, so that later passes read only the columns they need."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    # Ids and readings seldom repeat, and trying a dictionary on them slows the write by half.
+    numbers = [name for name, kind in rows.dtypes if kind.startswith(("bigint", "double", "dec"))]
+    rows.write.options(**{f"parquet.enable.dictionary#{n}": False for n in numbers}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

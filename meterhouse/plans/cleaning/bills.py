@@ -42,6 +42,17 @@ def latest_versions(raw: DataFrame, *carried: Column | str) -> DataFrame:
     return keep_last(parse_bills(raw, *carried), ["trx_id"], "src_pos", versions)
 
 
+def latest_as_sent(raw: DataFrame) -> DataFrame:
+    """`latest_versions` with each bill's raw values in the struct `as_sent`, for the quarantine.
+
+    Taking the texts through this shuffle is cheaper than joining rejects back to all raw rows.
+    """
+    as_sent = F.struct("tanggal", "tenant_id", "properti_id", *AMOUNTS).alias("as_sent")
+    packed = raw.select("trx_id", "src_pos", as_sent)
+    kept = keep_last(packed, ["trx_id"], "src_pos", F.count("*").alias("versions"))
+    return parse_bills(kept.select("*", "as_sent.*"), "versions", "as_sent")
+
+
 def unsigned_amounts() -> dict[str, Column]:
     """The amounts as medians see them. A minus sign is a typing slip only on electricity."""
     amounts = {name: F.col(name) for name in AMOUNTS}

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.amounts import parse_amount
-from meterhouse.functions.dates import parse_bill_date, recover_date
+from meterhouse.functions.amounts import is_meter_note, parse_amount
+from meterhouse.functions.dates import bill_month, parse_bill_date, recover_date
 from meterhouse.functions.text import shape, strip
 from meterhouse.schemas import AMOUNTS
 from meterhouse.sources.landing import read_landing
@@ -31,6 +31,27 @@ def profile_shapes(raw: DataFrame) -> DataFrame:
     )
 
 
+def explain_unread(raw: DataFrame) -> DataFrame:
+    """Per bill month and amount, the rows without a number by cause.
+
+    `blank` was never entered, `meter_note` reports a fault, `bad_number` has digits in a form that
+    isn't understood, and `other_text` is the rest. Each calls for a different remedy.
+    """
+    text = F.col("text")
+    cause = (
+        F.when(text.isNull() | (strip(text) == ""), "blank")
+        .when(is_meter_note(text), "meter_note")
+        .when(text.rlike("[0-9]"), "bad_number")
+        .otherwise("other_text")
+    )
+    return (
+        raw.unpivot(["tanggal", "properti_id"], AMOUNTS, "measure", "text")
+        .where(parse_amount(text).isNull())
+        .groupBy(bill_month(parse_bill_date(F.col("tanggal"))), "measure", cause.alias("cause"))
+        .agg(F.count("*").alias("unread_rows"), F.count_distinct("properti_id").alias("units"))
+    )
+
+
 def recover_dates(raw: DataFrame) -> DataFrame:
     """The bills whose date is present but unreadable, with a lenient reading where one fits."""
     text = F.col("tanggal")
@@ -47,6 +68,11 @@ def raw_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_shapes(read_landing(spark, data_dir, "raw_bills"))
 
 
+def unread_amount_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why landed amounts couldn't be read, month by month."""
+    return explain_unread(read_landing(spark, data_dir, "raw_bills"))
+
+
 def recover_bill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed dates for landed bills that the strict date forms refuse."""
     return recover_dates(read_landing(spark, data_dir, "raw_bills"))

@@ -12,20 +12,22 @@ from meterhouse.operators.changes import upsert_effects
 from meterhouse.operators.constraints import Checked
 from meterhouse.operators.joins import Lookup
 from meterhouse.operators.staging import side_by_side, stage
-from meterhouse.plans.cleaning.bills import latest_versions
+from meterhouse.plans.cleaning.bills import latest_as_sent, latest_versions
 from meterhouse.plans.loading.reload import MONTHLY_REVENUE, loaded_warehouse
 from meterhouse.plans.reports.extract import archived_delivery, archived_reports
-from meterhouse.plans.star.build import as_delivered, dim_time
+from meterhouse.plans.star.build import dim_time
 from meterhouse.plans.star.dimensions import check_tenants, landed_tenants, number_dates
-from meterhouse.plans.star.facts import FACT_VALUES, as_stored, check_bills, revenue_by_month
+from meterhouse.plans.star.facts import (
+    FACT_VALUES,
+    as_stored,
+    check_bills,
+    rejects_as_sent,
+    revenue_by_month,
+    settled,
+)
 from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import DIM_TENANT, DIM_TIME, DIM_UNIT, FACT_BILLS
-from meterhouse.sources.quarantine import (
-    MALFORMED_LINES,
-    REJECTED_BILLS,
-    REJECTED_TENANTS,
-    hold,
-)
+from meterhouse.sources.quarantine import MALFORMED_LINES, REJECTED_BILLS, REJECTED_TENANTS, hold
 from meterhouse.sources.reports import BILL_REPORT, TENANT_REPORT, Reports
 from meterhouse.sources.warehouse import Draft, Warehouse, open_warehouse
 
@@ -36,7 +38,7 @@ def merge_tenants(draft: Draft, raw: DataFrame, rules: BillingRules = DEFAULT_RU
     hold(draft, REJECTED_TENANTS, delivered.rejected, instead_of=delivered.rows.select("id_tenant"))
     stored = draft.read(DIM_TENANT.name)
     changes = stage(upsert_effects(stored, delivered.accepted, "id_tenant", DIM_TENANT.attributes))
-    draft.upsert(DIM_TENANT, changes.select("id_tenant", "new.*"))
+    draft.upsert(DIM_TENANT, changes.select("id_tenant", "new.*"), replaced=changes.select("old.*"))
     return changes
 
 
@@ -57,7 +59,7 @@ def check_against_stored(draft: Draft, bills: DataFrame, rules: BillingRules) ->
         Lookup(draft.read(table.name).select(table.key), table.key)
         for table in (DIM_TENANT, DIM_UNIT)
     )
-    return check_bills(bills, draft.notes["fills"], tenants, units, rules).staged()
+    return settled(check_bills(bills, draft.notes["fills"], tenants, units, rules))
 
 
 def restated(summary: DataFrame, changes: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def upsert_facts(draft: Draft, loadable: DataFrame) -> DataFrame:
     facts = as_stored(changes.select("trx_id", "new.*"), draft.read(DIM_TIME.name))
     side_by_side(
         draft.spark,
-        lambda: draft.upsert(FACT_BILLS, facts),
+        lambda: draft.upsert(FACT_BILLS, facts, replaced=changes.select("old.*")),
         lambda: draft.replace(MONTHLY_REVENUE, restated(draft.read(MONTHLY_REVENUE), changes)),
     )
     return changes
@@ -92,7 +94,7 @@ def apply_delivery(
     draft = warehouse.draft()
 
     def deduplicate_and_date():
-        kept = stage(latest_versions(bills.rows()))
+        kept = stage(latest_as_sent(bills.rows()))
         extend_time(draft, kept)
         return kept
 
@@ -104,7 +106,7 @@ def apply_delivery(
         lambda: hold(draft, MALFORMED_LINES, malformed, instead_of=malformed),
     )
     checked = check_against_stored(draft, latest, rules)
-    rejected = as_delivered(checked, bills.rows())
+    rejected = rejects_as_sent(checked)
     changes, _ = side_by_side(
         draft.spark,
         lambda: upsert_facts(draft, checked.accepted),

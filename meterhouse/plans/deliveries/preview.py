@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.changes import differences
 from meterhouse.operators.staging import side_by_side
+from meterhouse.plans.cleaning.bills import latest_versions
 from meterhouse.plans.reports.extract import archived_delivery
-from meterhouse.plans.star.build import STAR_INPUTS, build_star
+from meterhouse.plans.star.build import build_star, landed_inputs
 from meterhouse.plans.star.facts import FACT_VALUES
-from meterhouse.sources.landing import read_landing
 from meterhouse.sources.reports import Reports, in_delivery_order
 
 
@@ -33,13 +33,14 @@ def reload_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The delivery moves the medians, so imputed bills that it never names can change too.
     """
-    raw_bills, raw_tenants, register = (read_landing(spark, data_dir, n) for n in STAR_INPUTS)
+    raw_bills, raw_tenants, register = landed_inputs(spark, data_dir)
 
     def with_delivery():
         bills, tenants = archived_delivery(spark, data_dir)
-        return build_star(appended(raw_bills, bills), appended(raw_tenants, tenants), register)
+        latest = latest_versions(appended(raw_bills, bills))
+        return build_star(latest, appended(raw_tenants, tenants), register)
 
     new, old = side_by_side(
-        spark, with_delivery, lambda: build_star(raw_bills, raw_tenants, register)
+        spark, with_delivery, lambda: build_star(latest_versions(raw_bills), raw_tenants, register)
     )
     return fact_changes(old.bills.accepted, new.bills.accepted)

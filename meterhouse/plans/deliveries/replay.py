@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.operators.staging import side_by_side
-from meterhouse.plans.cleaning.bills import latest_versions
+from meterhouse.operators.staging import side_by_side, stage
+from meterhouse.plans.cleaning.bills import latest_as_sent
 from meterhouse.plans.deliveries.merge import check_against_stored, merge_tenants, upsert_facts
 from meterhouse.plans.loading.reload import loaded_warehouse
 from meterhouse.plans.reports.extract import archived_reports
-from meterhouse.plans.star.build import as_delivered
-from meterhouse.plans.star.facts import FACT_COLUMNS, with_time_key
+from meterhouse.plans.star.facts import FACT_COLUMNS, rejects_as_sent, with_time_key
 from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import DIM_TIME
 from meterhouse.sources.quarantine import REJECTED_BILLS
@@ -22,12 +21,12 @@ def replay_quarantine(warehouse: Warehouse, rules: BillingRules = DEFAULT_RULES)
     Facts and quarantine change in one release, so a bill is released exactly once.
     """
     draft = warehouse.draft()
-    held = draft.read(REJECTED_BILLS).drop("reasons")
-    checked = check_against_stored(draft, latest_versions(held), rules)
+    held = stage(latest_as_sent(draft.read(REJECTED_BILLS)))
+    checked = check_against_stored(draft, held, rules)
     side_by_side(
         draft.spark,
         lambda: upsert_facts(draft, checked.accepted),
-        lambda: draft.replace(REJECTED_BILLS, as_delivered(checked, held)),
+        lambda: draft.replace(REJECTED_BILLS, rejects_as_sent(checked)),
     )
     draft.publish()
     return with_time_key(checked.accepted, draft.read(DIM_TIME.name)).select(*FACT_COLUMNS)

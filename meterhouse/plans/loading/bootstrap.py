@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.operators.staging import local_table
 from meterhouse.plans.loading.dashboard import refresh_dashboard
-from meterhouse.plans.loading.reload import count_rows, load_star, write_tables
+from meterhouse.plans.loading.reload import count_rows, loaded_warehouse, write_tables
 from meterhouse.plans.revenue.summaries import SUMMARY_VIEWS
-from meterhouse.plans.star.build import build_landed
 from meterhouse.schemas import DASHBOARD, STAR_TABLES
 from meterhouse.sources.catalog import create_database
 from meterhouse.sources.warehouse import DECLARED, Warehouse, open_warehouse
@@ -64,7 +63,7 @@ def warehouse_init(
     set_up(warehouse, database)
     set_up(warehouse, database)
     empty = counts()
-    load_star(warehouse.draft(), build_landed(spark, data_dir).staged())
+    loaded_warehouse(spark, data_dir, warehouse.location)
     refresh_dashboard(warehouse)
     loaded = counts()
     return local_table(

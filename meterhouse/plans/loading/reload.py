@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from meterhouse.functions.amounts import total
 from meterhouse.functions.dates import bill_month
 from meterhouse.operators.staging import local_table, side_by_side
-from meterhouse.plans.star.build import STAR_INPUTS, Star, StarBuild, as_delivered, build_landed
-from meterhouse.plans.star.facts import as_stored, revenue_by_month
+from meterhouse.plans.star.build import STAR_INPUTS, Star, StarBuild, build_for_load, landed_inputs
+from meterhouse.plans.star.facts import as_stored, rejects_as_sent, revenue_by_month
 from meterhouse.plans.star.wide import dashboard_rows
 from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import DIM_TIME, DIMENSIONS, FACT_BILLS, STAR_TABLES
@@ -68,7 +68,7 @@ def write_facts(draft: Draft, build: StarBuild) -> None:
     draft.notes["fills"] = dict(build.fills)
     tables = {
         FACT_BILLS.name: as_stored(build.bills.accepted, draft.read(DIM_TIME.name)),
-        REJECTED_BILLS: as_delivered(build.bills, build.raw_bills),
+        REJECTED_BILLS: rejects_as_sent(build.bills),
         MONTHLY_REVENUE: revenue_by_month(build.bills.accepted),
     }
     write_tables(draft, tables)
@@ -89,7 +89,7 @@ def compare_counts(expected: Star, stored: Star) -> list[RowCount]:
 
 
 def load_star(draft: Draft, build: StarBuild) -> None:
-    """Write whatever the draft still lacks of a staged build, dimensions first, and publish it."""
+    """Write what the draft still lacks of a `build_for_load`, dimensions first, and publish."""
     write_dimensions(draft, build)
     write_facts(draft, build)
     draft.publish()
@@ -109,7 +109,7 @@ def reload_from_landing(
     """Reload from the landing tables, resuming a load of the same inputs that was cut short."""
     spark = warehouse.spark
     draft = warehouse.draft(resume_key(spark, data_dir, rules))
-    build = build_landed(spark, data_dir, rules).staged()
+    build = build_for_load(*landed_inputs(spark, data_dir), rules)
     load_star(draft, build)
     return compare_counts(build.star, stored_star(warehouse.release()))
 
@@ -117,14 +117,14 @@ def reload_from_landing(
 def loaded_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> Warehouse:
     """A warehouse that has just been loaded from the landing tables."""
     warehouse = open_warehouse(spark, location)
-    load_star(warehouse.draft(), build_landed(spark, data_dir).staged())
+    load_star(warehouse.draft(), build_for_load(*landed_inputs(spark, data_dir)))
     return warehouse
 
 
 def warehouse_reload(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load twice and show the counts and revenue after each run: a rerun doubles nothing."""
     warehouse = open_warehouse(spark, location)
-    build = build_landed(spark, data_dir).staged()
+    build = build_for_load(*landed_inputs(spark, data_dir))
     results = []
     for run_no in (1, 2):
         load_star(warehouse.draft(), build)
@@ -147,7 +147,8 @@ def warehouse_reload_restart(
 ) -> DataFrame:
     """Recovery drill: abandon a load after its dimensions, restart it, and total what is stored."""
     abandoned = open_warehouse(spark, location)
-    write_dimensions(abandoned.draft(resume_key(spark, data_dir)), build_landed(spark, data_dir))
+    build = build_for_load(*landed_inputs(spark, data_dir))
+    write_dimensions(abandoned.draft(resume_key(spark, data_dir)), build)
 
     warehouse = Warehouse(spark, abandoned.location)
     reload_from_landing(warehouse, data_dir)

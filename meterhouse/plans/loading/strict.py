@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.staging import local_table
 from meterhouse.plans.loading.reload import load_star
-from meterhouse.plans.star.build import StarBuild, build_landed
+from meterhouse.plans.star.build import StarBuild, build_for_load, landed_inputs
 from meterhouse.schemas import DIM_TENANT, DIM_TIME, DIM_UNIT, FACT_BILLS
 from meterhouse.sources.run_log import RunLog, Step
 from meterhouse.sources.warehouse import Warehouse, open_warehouse
@@ -60,7 +60,7 @@ def load_strictly(warehouse: Warehouse, build: StarBuild) -> DataFrame:
         published = all(verdict.status == "passed" for verdict in verdicts)
         with run.step("load") as step:
             if published:
-                load_star(warehouse.draft(), build.staged())
+                load_star(warehouse.draft(), build)
             else:
                 step.status = "skipped"
     return local_table(
@@ -75,4 +75,5 @@ def warehouse_strict_load(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Load the landing tables strictly, and say at which table the load stopped, if at any."""
-    return load_strictly(open_warehouse(spark, location), build_landed(spark, data_dir))
+    build = build_for_load(*landed_inputs(spark, data_dir))
+    return load_strictly(open_warehouse(spark, location), build)

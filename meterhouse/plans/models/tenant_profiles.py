@@ -77,8 +77,8 @@ def segment_tenants(facts: DataFrame, segments: int = 5) -> DataFrame:
     K-means can settle on a poor clustering, so the best of several starts is kept.
     """
     features = {
-        "z_kwh": F.log1p(F.sum("pemakaian_listrik") / F.count("*").cast("double")),
-        "z_water": F.log1p(F.sum("pemakaian_air") / F.count("*").cast("double")),
+        "z_kwh": F.log1p(F.sum("pemakaian_listrik") / F.count("*")),
+        "z_water": F.log1p(F.sum("pemakaian_air") / F.count("*")),
         "z_units": F.log(F.count_distinct("id_properti")),
     }
     tenants = stage(facts.groupBy("id_tenant").agg(*[c.alias(n) for n, c in features.items()]))

@@ -5,12 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.functions.amounts import total
 from meterhouse.operators.constraints import Checked, check, field_rules, repeated_keys
 from meterhouse.operators.staging import stage
-from meterhouse.plans.cleaning.bills import latest_bills
+from meterhouse.plans.cleaning.bills import latest_as_sent, latest_bills
 from meterhouse.plans.cleaning.tenants import clean_tenants
-from meterhouse.plans.star.build import as_delivered, build_landed
+from meterhouse.plans.star.build import build_landed, build_star, landed_inputs
 from meterhouse.plans.star.dimensions import check_tenants, check_units
+from meterhouse.plans.star.facts import rejects_as_sent
 from meterhouse.schemas import DIM_TENANT, DIM_UNIT, FACT_BILLS
 from meterhouse.sources.landing import read_landing
 from meterhouse.sources.quarantine import quarantine
@@ -59,16 +61,40 @@ def find_orphans(latest: DataFrame, key: str, dimension: Checked) -> DataFrame:
     )
 
 
+def value_rejects(bills: Checked) -> DataFrame:
+    """Per broken rule, the bills and revenue it holds up, and those that it alone holds up.
+
+    A total that is missing or too large to store adds nothing.
+    """
+    alone = ~F.col("reasons").contains(",")
+    return (
+        bills.violations()
+        .groupBy("column_name", "rule_name")
+        .agg(
+            F.count("*").alias("bills"),
+            total("biaya_akhir").alias("revenue"),
+            F.count_if(alone).alias("releasable_bills"),
+            total(F.when(alone, F.col("biaya_akhir"))).alias("releasable_revenue"),
+        )
+    )
+
+
 def rejected_bills(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the bills that the fact table refuses, and list every rule each one breaks."""
-    build = build_landed(spark, data_dir)
-    rejected = Checked(build.bills.rejected.select("trx_id", "src_pos", "reasons")).staged()
-    quarantine(as_delivered(rejected, build.raw_bills), quarantine_dir)
+    raw_bills, raw_tenants, register = landed_inputs(spark, data_dir)
+    build = build_star(latest_as_sent(raw_bills), raw_tenants, register)
+    rejected = Checked(rejects_as_sent(build.bills)).staged()
+    quarantine(rejected.rows, quarantine_dir)
     return rejected.violations().select("trx_id", "column_name", "rule_name", "src_pos")
 
 
+def quarantined_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue each constraint keeps out of the warehouse, to decide what to fix first."""
+    return value_rejects(build_landed(spark, data_dir).bills)
+
+
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the rows about to be loaded break each constraint."""
     build = build_landed(spark, data_dir)

@@ -1,70 +1,79 @@
-"""Exporting the facts as monthly reports, in the layout that the bill report reader accepts."""
+"""Exporting bills and tenants as text reports, in the layouts that the report reader accepts."""
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import format_amount
 from meterhouse.functions.fields import quote
 from meterhouse.operators.staging import scratch_folder, stage
 from meterhouse.plans.star.build import landed_star
+from meterhouse.plans.star.dimensions import landed_tenants
+from meterhouse.schemas import DIM_TENANT
 from meterhouse.sources.folders import Pointer
 from meterhouse.sources.report_files import scan_lines, write_reports
-from meterhouse.sources.reports import BILL_REPORT
+from meterhouse.sources.reports import BILL_REPORT, TENANT_REPORT, ReportLayout, read_reports
 
+_TITLES = {
+    BILL_REPORT: ["REKAP TAGIHAN BULANAN", "Listrik, air dan iuran layanan"],
+    TENANT_REPORT: ["DAFTAR PENYEWA"],
+}
 _TOTAL_LABEL = "Total rekaman: "
 _HEAD, _BODY, _FOOT = range(3)
-_EXPORTED = (
-    "trx_id",
-    "tanggal_tagihan",
-    "id_tenant",
-    "id_properti",
-    "pemakaian_listrik",
-    "pemakaian_air",
-    "service_charge",
-)
-
-
-def _bill_line() -> Column:
-    return F.concat_ws(
-        ",",
-        "trx_id",
-        F.date_format("tanggal_tagihan", "dd/MM/yyyy"),
-        "id_tenant",
-        "id_properti",
-        quote(format_amount("pemakaian_listrik")),
-        quote(format_amount("pemakaian_air")),
-        quote(format_amount("service_charge", currency=True)),
-    )
 
 
-def report_lines(facts: DataFrame) -> DataFrame:
-    """Every line of every month's report, ordered within it by `section` and `place`."""
-    bills = facts.withColumn("file_name", F.date_format("tanggal_tagihan", "yyyy-MM"))
-    months = bills.groupBy("file_name").count()
-    period = F.concat(F.lit("Periode "), "file_name")
+def _with_envelopes(body: DataFrame, layout: ReportLayout) -> DataFrame:
+    """Add each report's titles, header and footer. Lines sort by `section`, then `place`."""
+    reports = body.groupBy("file_name").count()
+    subtitle = F.concat(F.lit("Berkas "), "file_name")
     stated = F.concat(F.lit(_TOTAL_LABEL), F.col("count").cast("string"))
-    header = ",".join(BILL_REPORT.columns)
     envelope = {
-        _HEAD: ["REKAP TAGIHAN BULANAN", "Listrik, air dan iuran layanan", period, "", header],
+        _HEAD: [*_TITLES[layout], subtitle, "", ",".join(layout.columns)],
         _FOOT: ["", "Akhir rekap", stated],
     }
-    lines = bills.select("file_name", F.lit(_BODY), "trx_id", _bill_line())
+    lines = body.withColumn("section", F.lit(_BODY))
     for section, texts in envelope.items():
         numbered = F.posexplode(F.array(*map(F.lit, texts)))
-        lines = lines.union(months.select("file_name", F.lit(section), numbered))
-    return lines.toDF("file_name", "section", "place", "line_text")
+        lines = lines.union(reports.select("file_name", numbered, F.lit(section)))
+    return lines
 
 
-def export_reports(facts: DataFrame, export_dir: str) -> None:
-    """Write one report per month. The earlier export stays current until this one is complete."""
-    pointer = Pointer(facts.sparkSession, f"{export_dir}/current")
+def _export(body: DataFrame, layout: ReportLayout, export_dir: str) -> str:
+    """Write data lines (report, place, text) as reports, and return their folder.
+
+    The earlier export stays the current one until this one is complete.
+    """
+    pointer = Pointer(body.sparkSession, f"{export_dir}/current")
     seen, _ = pointer.read()
     name = f"export-{uuid.uuid4().hex}"
-    lines = report_lines(stage(facts.select(*_EXPORTED)))
+    lines = _with_envelopes(stage(body.toDF("file_name", "place", "line_text")), layout)
     write_reports(lines, f"{export_dir}/{name}", order=("section", "place"))
     pointer.move(seen, {"folder": name})
+    return f"{export_dir}/{name}"
+
+
+def export_bills(facts: DataFrame, export_dir: str) -> str:
+    """Export one report per month, with dates and amounts in the local style."""
+    line = F.concat_ws(
+        ",",
+        "trx_id",
+        F.date_format("tanggal_tagihan", "dd/MM/yyyy"),
+        "id_tenant",
+        "id_properti",
+        quote(format_amount("pemakaian_listrik")),
+        quote(format_amount("pemakaian_air")),
+        quote(format_amount("service_charge", currency=True)),
+    )
+    month = F.date_format("tanggal_tagihan", "yyyy-MM")
+    return _export(facts.select(month, "trx_id", line), BILL_REPORT, export_dir)
+
+
+def export_tenants(dim_tenant: DataFrame, export_dir: str) -> str:
+    """Export the tenant master as one report. A line break inside a text becomes a space."""
+    texts = [quote(F.translate(name, "\r\n", "  ")) for name in DIM_TENANT.attributes]
+    line = F.concat_ws(",", "id_tenant", *texts)
+    return _export(dim_tenant.select(F.lit("penyewa"), "id_tenant", line), TENANT_REPORT, export_dir)
 
 
 def current_export(spark: SparkSession, export_dir: str) -> str:
@@ -75,11 +84,11 @@ def current_export(spark: SparkSession, export_dir: str) -> str:
     return f"{export_dir}/{content['folder']}"
 
 
-def exported_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The data lines of the current export, each with the total in its report's footer."""
+def exported_bill_lines(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The data lines of the current export of bills, each with the total in its report's footer."""
     month = F.regexp_extract("path", r"file_name=([0-9-]+)/[^/]+\z", 1).cast("date")
-    lines = scan_lines(spark.read, current_export(spark, export_dir)).withColumn("bill_month", month)
-    line = F.col("line_text")
+    lines = scan_lines(spark.read, current_export(spark, export_dir))
+    lines, line = lines.withColumn("bill_month", month), F.col("line_text")
     # One footer per month, which the calendar bounds.
     footers = lines.where(line.startswith(_TOTAL_LABEL)).select(
         "bill_month", F.substring_index(line, " ", -1).cast("bigint").alias("footer_total")
@@ -97,5 +106,14 @@ def export_bill_report(
 ) -> DataFrame:
     """Export the loadable bills as monthly text reports and read their data lines back."""
     export_dir = export_dir or scratch_folder(spark, "export")
-    export_reports(landed_star(spark, data_dir).fact_bills, export_dir)
-    return exported_lines(spark, export_dir)
+    export_bills(landed_star(spark, data_dir).fact_bills, export_dir)
+    return exported_bill_lines(spark, export_dir)
+
+
+def export_tenant_report(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None
+) -> DataFrame:
+    """Export the cleaned tenant master as a text report, and return what a reader finds in it."""
+    export_dir = export_dir or scratch_folder(spark, "export")
+    folder = export_tenants(landed_tenants(spark, data_dir), export_dir)
+    return read_reports(spark, folder, TENANT_REPORT).numbered_rows().drop("file_name")

@@ -17,16 +17,14 @@ WITH lines AS (
     END AS fields
     FROM pieces
 ), headed AS (
-    SELECT s.*, h.fields AS header,
+    SELECT s.*, h.fields AS header, ${null_spellings} AS spellings,
            [s.fields[list_position(h.fields, w)] FOR w IN s.wanted] AS cells,
            coalesce(list_has_all(h.fields, s.wanted), false) AS readable
     FROM split s
     LEFT JOIN (FROM split WHERE line_no = header_line) h USING (report, file_name)
 )
 SELECT report, file_name, line_no, line_text,
-       [if(list_contains(['', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan',
-                          '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a',
-                          'nan', 'null'], c), NULL, c) FOR c IN headed.cells] AS cells,
+       [if(list_contains(spellings, c), NULL, c) FOR c IN headed.cells] AS cells,
        CASE WHEN line_no = header_line THEN if(readable, 'header', 'bad_header')
             WHEN line_no < header_line OR NOT readable THEN 'other'
             WHEN fields IS NULL THEN 'bad_quoting'

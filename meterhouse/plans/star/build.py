@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from meterhouse.operators.constraints import Checked
 from meterhouse.operators.joins import Lookup
 from meterhouse.operators.staging import side_by_side, stage
-from meterhouse.plans.cleaning.bills import Fills, latest_versions, median_fills
+from meterhouse.plans.cleaning.bills import Fills, latest_as_sent, latest_versions, median_fills
 from meterhouse.plans.star.dimensions import check_tenants, check_units, number_dates
-from meterhouse.plans.star.facts import FACT_COLUMNS, check_bills, with_time_key
+from meterhouse.plans.star.facts import (
+    FACT_COLUMNS,
+    check_bills,
+    rejects_as_sent,
+    settled,
+    with_time_key,
+)
 from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import AMOUNTS, DIM_TENANT, DIM_UNIT
 from meterhouse.sources.landing import read_landing
@@ -37,7 +43,6 @@ class StarBuild:
     Rows of `bills` keep their amounts from before any repair in the struct `as_read`.
     """
 
-    raw_bills: DataFrame
     latest: DataFrame
     fills: Fills
     tenants: Checked
@@ -54,53 +59,54 @@ class StarBuild:
             with_time_key(self.bills.accepted, dim_time),
         )
 
-    def staged(self) -> "StarBuild":
-        """The same build with the bills judged once, for jobs that also store the rejects."""
-        return replace(self, bills=Checked(self.bills.rows.drop("as_read")).staged())
-
 
 def build_star(
-    raw_bills: DataFrame,
+    latest: DataFrame,
     raw_tenants: DataFrame,
     register: DataFrame,
     rules: BillingRules = DEFAULT_RULES,
-    carried: Sequence[str] = (),
 ) -> StarBuild:
-    """Clean and check the three inputs. The text of the bills is parsed and shuffled once.
-
-    `carried` names further columns of the raw bills to keep on the checked ones.
-    """
+    """Check deduplicated bills, tenants and units. Each of the three is computed once."""
 
     def prepare_bills():
-        latest = stage(latest_versions(raw_bills, *carried))
-        return latest, median_fills(latest)
+        staged = stage(latest)
+        return staged, median_fills(staged)
 
     def prepare_dimension(checked, table):
         checked = checked.staged()
         return checked, Lookup(checked.accepted.select(table.key), table.key)
 
-    (latest, fills), (tenants, tenant_ids), (units, unit_ids) = side_by_side(
-        raw_bills.sparkSession,
+    (bills, fills), (tenants, tenant_ids), (units, unit_ids) = side_by_side(
+        latest.sparkSession,
         prepare_bills,
         lambda: prepare_dimension(check_tenants(raw_tenants, rules), DIM_TENANT),
         lambda: prepare_dimension(check_units(register), DIM_UNIT),
     )
-    candidates = latest.withColumn("as_read", F.struct(*AMOUNTS))
-    bills = check_bills(candidates, fills, tenant_ids, unit_ids, rules)
-    return StarBuild(raw_bills, latest, fills, tenants, units, bills)
+    candidates = bills.withColumn("as_read", F.struct(*AMOUNTS))
+    checked = check_bills(candidates, fills, tenant_ids, unit_ids, rules)
+    return StarBuild(bills, fills, tenants, units, checked)
+
+
+def build_for_load(
+    raw_bills: DataFrame,
+    raw_tenants: DataFrame,
+    register: DataFrame,
+    rules: BillingRules = DEFAULT_RULES,
+) -> StarBuild:
+    """A build to be stored: its verdicts are computed once, and its rejects keep their texts."""
+    build = build_star(latest_as_sent(raw_bills), raw_tenants, register, rules)
+    return replace(build, bills=settled(build.bills))
 
 
-def as_delivered(bills: Checked, raw_bills: DataFrame) -> DataFrame:
-    """Rejected bills as their raw rows plus `reasons`, ready to be corrected or replayed."""
-    rejected = Lookup(bills.rejected.select("src_pos", "reasons"), "src_pos")
-    return rejected.join(raw_bills, "inner", spread_by="src_pos")
+def landed_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The raw bills, the raw tenants and the unit register of the landing tables."""
+    return [read_landing(spark, data_dir, name) for name in STAR_INPUTS]
 
 
-def build_landed(
-    spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES
-) -> StarBuild:
-    """Build from the landing tables."""
-    return build_star(*[read_landing(spark, data_dir, name) for name in STAR_INPUTS], rules)
+def build_landed(spark: SparkSession, data_dir: str) -> StarBuild:
+    """A build of the landing tables for analysis, which shuffles only parsed numbers."""
+    raw_bills, raw_tenants, register = landed_inputs(spark, data_dir)
+    return build_star(latest_versions(raw_bills), raw_tenants, register)
 
 
 def landed_star(spark: SparkSession, data_dir: str) -> Star:
@@ -129,6 +135,6 @@ def dim_unit(spark: SparkSession, data_dir: str, quarantine_dir: str | None = No
 
 def fact_bills(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The fact table. Bills that break a constraint go to quarantine."""
-    build = build_landed(spark, data_dir).staged()
-    quarantine(as_delivered(build.bills, build.raw_bills), quarantine_dir)
+    build = build_for_load(*landed_inputs(spark, data_dir))
+    quarantine(rejects_as_sent(build.bills), quarantine_dir)
     return build.star.fact_bills.select(*FACT_COLUMNS)

@@ -36,11 +36,21 @@ def check_bills(
 
     broken = {}
     for key, dimension in (("id_tenant", tenants), ("id_properti", units)):
-        found = F.lit(True).alias(f"{key}_found")
-        rows = dimension.join(rows, "left", [found], spread_by="trx_id", probe=bills)
+        rows = dimension.mark_orphans(rows, f"{key}_orphan", spread_by="trx_id", probe=bills)
         broken[f"{key}:not_null"] = F.isnull(key)
-        broken[f"{key}:foreign_key"] = F.isnotnull(key) & F.isnull(f"{key}_found")
-    return Checked(check(rows, broken).rows.drop("id_tenant_found", "id_properti_found"))
+        broken[f"{key}:foreign_key"] = F.col(f"{key}_orphan")
+    return Checked(check(rows, broken).rows.drop("id_tenant_orphan", "id_properti_orphan"))
+
+
+def settled(bills: Checked) -> Checked:
+    """Judge bills with an `as_sent` once and for all, keeping those texts only on the rejects."""
+    as_sent = F.when(F.col("reasons") != "", F.col("as_sent"))
+    return Checked(bills.rows.withColumn("as_sent", as_sent).drop("as_read")).staged()
+
+
+def rejects_as_sent(bills: Checked) -> DataFrame:
+    """Rejected bills as their raw rows plus `reasons`, ready to be corrected or replayed."""
+    return bills.rejected.select("src_pos", "trx_id", "as_sent.*", "reasons")
 
 
 def with_time_key(bills: DataFrame, dim_time: DataFrame) -> DataFrame:

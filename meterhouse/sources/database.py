@@ -1,4 +1,7 @@
-"""A relational copy of the star schema, reached over JDBC, that enforces the constraints itself."""
+"""A relational copy of the star schema, reached over JDBC, that enforces the constraints itself.
+
+The SQL is what PostgreSQL and Derby have in common, and relies on DDL being transactional.
+"""
 
 import os
 import uuid
@@ -7,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.schemas import Field, Table
+from meterhouse.schemas import LOAD_TIME, Field, Table
 
 URL_SETTING = "spark.meterhouse.database.url"
 URL_VARIABLE = "DATABASE_URL"
@@ -18,6 +21,29 @@ def configured_url(spark: SparkSession) -> str | None:
     return spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
 
 
+def _keys(tables: Iterable[Table]) -> list[tuple[str, str, str]]:
+    """Table, name and clause of each primary, unique and foreign key."""
+    keys = []
+    for table in tables:
+        name = table.sql_name
+        keys.append((name, f"{name}_pkey", f"PRIMARY KEY ({table.key})"))
+        for field in table.fields:
+            if field.unique:
+                keys.append((name, f"{name}_{field.name}_key", f"UNIQUE ({field.name})"))
+            if field.parent:
+                clause = f"FOREIGN KEY ({field.name}) REFERENCES {field.parent.sql_name}"
+                keys.append((name, f"{name}_{field.name}_fkey", clause))
+    return keys
+
+
+def _add_keys(tables: Iterable[Table]) -> list[str]:
+    return [f"ALTER TABLE {t} ADD CONSTRAINT {name} {clause}" for t, name, clause in _keys(tables)]
+
+
+def _drop_keys(tables: Iterable[Table]) -> list[str]:
+    return [f"ALTER TABLE {t} DROP CONSTRAINT {name}" for t, name, _ in reversed(_keys(tables))]
+
+
 class Database:
     """A database at a JDBC address. `connections` limits how many tasks write to it at once."""
 
@@ -61,54 +87,45 @@ class Database:
             return about.getTables(None, connection.getSchema(), stored_as, None).next()
 
     def _column(self, field: Field) -> str:
-        if field.max_length is None:
-            return f"{field.name} {field.type}"
         # Derby counts UTF-16 units, of which one character may take two.
         units = 2 if self.url.startswith("jdbc:derby:") else 1
-        return f"{field.name} varchar({field.max_length * units})"
+        kind = f"varchar({field.max_length * units})" if field.max_length else field.type
+        required = " NOT NULL" if field.required else ""
+        check = f" CHECK ({field.name} >= 0)" if field.non_negative else ""
+        default = " DEFAULT CURRENT_TIMESTAMP" if field is LOAD_TIME else ""
+        return f"{field.name} {kind}{default}{required}{check}"
 
-    def definition(self, table: Table) -> str:
-        """The statement that creates a table with all of its constraints."""
-        clauses = [self._column(f) + (" NOT NULL" if f.required else "") for f in table.fields]
-        clauses.append(f"PRIMARY KEY ({table.key})")
-        for field in table.fields:
-            if field.unique:
-                clauses.append(f"UNIQUE ({field.name})")
-            if field.non_negative:
-                clauses.append(f"CHECK ({field.name} >= 0)")
-            if parent := field.parent:
-                target = f"{parent.sql_name} ({parent.key})"
-                clauses.append(f"FOREIGN KEY ({field.name}) REFERENCES {target}")
-        return f"CREATE TABLE {table.sql_name} ({', '.join(clauses)})"
+    def _create(self, table: Table, name: str) -> str:
+        return f"CREATE TABLE {name} ({', '.join(map(self._column, table.fields))})"
 
     def create_missing(self, tables: Iterable[Table]) -> None:
-        self.execute([self.definition(t) for t in tables if not self._exists(t.sql_name)])
+        """Create those of the tables, given parents first, that the database lacks."""
+        missing = [table for table in tables if not self._exists(table.sql_name)]
+        self.execute([self._create(table, table.sql_name) for table in missing] + _add_keys(missing))
+
+    def _upload(self, table: Table, rows: DataFrame, work_table: str) -> str:
+        """Fill a work table, and return the statement that copies it into the real one."""
+        rows = table.conform(rows).drop(LOAD_TIME.name)
+        options = {"numPartitions": self.connections, "batchsize": 10_000}
+        rows.write.options(**options).jdbc(self.url, work_table, "append")
+        uploaded = self.query(f"SELECT COUNT(*) AS uploaded FROM {work_table}").first()[0]
+        select = "SELECT" if uploaded == rows.count() else "SELECT DISTINCT"
+        columns = ", ".join(rows.columns)
+        return f"INSERT INTO {table.sql_name} ({columns}) {select} {columns} FROM {work_table}"
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace the rows of tables, given parents first. On any error all stay as they were.
 
-        Tasks fill work tables without constraints, where a task that is run again after a lost
-        executor merely repeats rows. One transaction then empties the real tables, children
-        first, and fills them with the distinct rows, parents first.
+        Tasks fill work tables without keys, where one that is run again after a lost executor
+        merely repeats rows. A single transaction then empties the real tables, children first,
+        and fills them, parents first. It rebuilds and checks the keys at its end, which is
+        several times faster than maintaining them row by row.
         """
         work = {table: f"{table.sql_name}_{uuid.uuid4().hex[:12]}" for table in contents}
-        parents = {field.parent for table in contents for field in table.fields}
-        self.execute(
-            f"CREATE TABLE {name} ({', '.join(map(self._column, table.fields))})"
-            for table, name in work.items()
-        )
+        self.execute(self._create(table, name) for table, name in work.items())
         try:
-            emptying, filling = [], []
-            for table, rows in contents.items():
-                options = {"numPartitions": self.connections, "batchsize": 10_000}
-                table.conform(rows).write.options(**options).jdbc(self.url, work[table], "append")
-                empty = "DELETE FROM" if table in parents else "TRUNCATE TABLE"
-                emptying.insert(0, f"{empty} {table.sql_name}")
-                columns = ", ".join(table.columns)
-                filling.append(
-                    f"INSERT INTO {table.sql_name} ({columns}) "
-                    f"SELECT DISTINCT {columns} FROM {work[table]}"
-                )
-            self.execute(emptying + filling)
+            filling = [self._upload(table, rows, work[table]) for table, rows in contents.items()]
+            emptying = [f"TRUNCATE TABLE {table.sql_name}" for table in reversed(work)]
+            self.execute(_drop_keys(contents) + emptying + filling + _add_keys(contents))
         finally:
             self.execute(f"DROP TABLE {name}" for name in work.values())

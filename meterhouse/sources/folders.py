@@ -80,12 +80,13 @@ class Pointer:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def read(self) -> tuple[int, dict]:
-        """The current number and content; 0 and nothing before the first move."""
+    def read(self, moves_ago: int = 0) -> tuple[int, dict]:
+        """The current number and content, or earlier ones; 0 and nothing before the first move."""
         names = self._folder.names()
-        if not names:
+        if moves_ago >= len(names):
             return 0, {}
-        return int(names[-1].removesuffix(".json")), self._folder.read_json(names[-1])
+        name = names[-1 - moves_ago]
+        return int(name.removesuffix(".json")), self._folder.read_json(name)
 
     def move(self, seen: int, content: dict) -> None:
         """Follow number `seen`. Raises FileExistsError if another job has done so meanwhile."""

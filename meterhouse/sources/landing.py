@@ -37,3 +37,11 @@ def landing_path(data_dir: str, name: str) -> str:
 
 def read_landing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMAS[name]).parquet(landing_path(data_dir, name))
+
+
+def read_register(spark: SparkSession, path: str) -> DataFrame:
+    """The unit register from Parquet, or from a `.csv` file whose header lists its columns."""
+    reader = spark.read.schema(LANDING_SCHEMAS["property_units"])
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.parquet(path)

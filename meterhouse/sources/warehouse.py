@@ -37,9 +37,9 @@ class Warehouse:
         self.location = Folder(spark, location).qualified()
         self.pointer = Pointer(spark, f"{self.location}/releases")
 
-    def release(self) -> "Release":
-        """What readers see now. It stays the same while later releases are published."""
-        return Release(self)
+    def release(self, releases_ago: int = 0) -> "Release":
+        """What readers see now, or saw earlier. It stays the same when more is published."""
+        return Release(self, releases_ago)
 
     def read(self, name: str) -> DataFrame:
         return self.release().read(name)
@@ -58,6 +58,24 @@ class Warehouse:
         draft.replace(name, rows)
         draft.publish()
 
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The table folders that none of the last `keep` releases reads.
+
+        The library deletes none of them. They are safe to delete while no load is unfinished.
+        """
+        used = {
+            f"{name}/{folder.partition('/')[0]}"
+            for ago in range(keep)
+            for name, stored in self.release(ago).tables.items()
+            for folder in stored["folders"]
+        }
+        return [
+            f"{self.location}/{name}/{version}"
+            for name in Folder(self.spark, self.location).names()
+            for version in Folder(self.spark, f"{self.location}/{name}").names()
+            if version.startswith("version=") and f"{name}/{version}" not in used
+        ]
+
 
 def open_warehouse(spark: SparkSession, location: str | None = None) -> Warehouse:
     """The warehouse at `location`, or else a new one that lasts as long as Spark runs."""
@@ -67,10 +85,10 @@ def open_warehouse(spark: SparkSession, location: str | None = None) -> Warehous
 class Release:
     """One consistent state of all tables, with `notes` such as the fills of the last load."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, releases_ago: int = 0):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.number, content = warehouse.pointer.read()
+        self.number, content = warehouse.pointer.read(releases_ago)
         self.tables: dict[str, dict] = content.get("tables", {})
         self.notes: dict = content.get("notes", {})
 
@@ -152,22 +170,20 @@ class Draft(Release):
         self.replace(name, rows, stored["folders"][:kept])
         self.tables[name]["appends"] = appends
 
-    def upsert(self, table: Table, changes: DataFrame) -> None:
-        """Insert rows or replace those with their keys. `changes` is read more than once.
+    def upsert(self, table: Table, rows: DataFrame, replaced: DataFrame) -> None:
+        """Insert `rows`, dropping the stored ones with their keys, which are given as `replaced`.
 
         Of a monthly table, only the months that gain or lose a row are written again.
         """
         stored, untouched = self.read(table.name), []
-        keys = Lookup(changes.select(table.key), table.key)
         if table.by_month:
-            losing = keys.join(stored, "semi", spread_by=table.key).select("bill_month")
-            touched = losing.union(changes.select(bill_month())).agg(F.collect_set("bill_month"))
-            months = touched.first()[0]
+            touched = rows.select(bill_month()).union(replaced.select(bill_month()))
+            months = touched.agg(F.collect_set("bill_month")).first()[0]
             stored = stored.where(F.col("bill_month").isin(months))
             endings = tuple(f"={month}" for month in months)
             untouched = [f for f in self.leaf_folders(table.name) if not f.endswith(endings)]
-        kept = keys.join(stored, "anti", spread_by=table.key)
-        self.replace(table.name, table.conform(kept).union(table.conform(changes)), untouched)
+        kept = Lookup(rows.select(table.key), table.key).join(stored, "anti", spread_by=table.key)
+        self.replace(table.name, table.conform(kept).union(table.conform(rows)), untouched)
 
     def publish(self) -> None:
         """Show everything written to readers at once. Fails if another job published first."""

@@ -14,13 +14,13 @@ from meterhouse.sources.warehouse import Draft, Release
 class KeyedTable:
     """A snapshot plus the changes made since, of which the newest per key wins.
 
-    Every `review_every` batches, changes that have grown to a quarter of the snapshot are folded
+    Every `compact_every` batches, changes that have grown to a quarter of the snapshot are folded
     into it. Reads stay cheap that way, and each row is rewritten only a few times on average.
     """
 
     name: str
     keys: tuple[str, ...]
-    review_every: int = 16
+    compact_every: int = 16
 
     @property
     def _changes(self) -> str:
@@ -48,7 +48,7 @@ class KeyedTable:
             return
         marks = {"release": F.lit(draft.number), "removed": F.lit(removed)}
         draft.append(self._changes, rows.withColumns(marks))
-        due = draft.number % self.review_every == 0
+        due = draft.number % self.compact_every == 0
         if due and 4 * draft.read(self._changes).count() >= draft.read(self.name).count():
             draft.replace(self.name, self.read(draft))
             del draft.tables[self._changes]

@@ -9,16 +9,20 @@ from meterhouse.sources.landing import LANDING_SCHEMAS, landing_path
 from meterhouse.sql_definitions import sql_definition
 
 
-def run_sql(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a SQL definition over a folder of landing tables."""
+def run_statement(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of a DuckDB statement over a folder of landing tables."""
     with duckdb.connect() as connection:
         for table in LANDING_SCHEMAS:
             if (path := Path(landing_path(data_dir, table))).exists():
                 connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
-        cursor = connection.execute(sql_definition(name))
+        cursor = connection.execute(statement)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def run_sql(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    return run_statement(sql_definition(name), data_dir)
+
+
 def sql_records(name: str, data_dir: str) -> list[dict]:
     columns, rows = run_sql(name, data_dir)
     return [dict(zip(columns, row, strict=True)) for row in rows]

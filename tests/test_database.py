@@ -3,10 +3,11 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterhouse.plans.loading.relational import load_database, trial_database_url, verify_database
-from meterhouse.plans.star.build import build_landed
+from meterhouse.plans.star.build import landed_star
 from meterhouse.schemas import DIM_TENANT, DIM_UNIT
 from meterhouse.sources.database import URL_VARIABLE, Database
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -18,18 +19,20 @@ def test_fails_clearly_without_an_address(spark, monkeypatch):
         Database(spark)
 
 
-def test_values_arrive_unchanged_and_bad_loads_change_nothing(spark, awkward_dir):
+def test_values_arrive_unchanged_and_bad_loads_change_nothing(spark, awkward_dir, monkeypatch):
     database = Database(spark, trial_database_url(spark))
-    star = build_landed(spark, awkward_dir).staged().star
+    star = landed_star(spark, awkward_dir)
     facts = star.fact_bills
 
-    as_if_tasks_ran_twice = facts.union(facts)
-    load_database(database, replace(star, fact_bills=as_if_tasks_ran_twice))
+    write = DataFrameWriter.jdbc
+    with monkeypatch.context() as every_task_runs_twice:
+        every_task_runs_twice.setattr(DataFrameWriter, "jdbc", lambda *a: (write(*a), write(*a)))
+        load_database(database, star)
     for table in (DIM_TENANT, DIM_UNIT):
         stored = database.query(f"SELECT * FROM {table.sql_name}")
         assert_same_rows(stored.collect(), getattr(star, table.name).collect())
 
-    faults = {"id_tenant": "foreign key", "pemakaian_air": "check constraint", "trx_id": "duplicate"}
+    faults = {"id_tenant": "(?i)foreign key", "pemakaian_air": "check constraint", "trx_id": "duplicate"}
     for column, complaint in faults.items():
         with pytest.raises(Exception, match=complaint):
             load_database(database, replace(star, fact_bills=facts.withColumn(column, F.lit(-99))))

@@ -57,6 +57,16 @@ def test_salted_lookup_spreads_a_hot_key(spark):
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("threshold", ["-1", "1k", "1m"])
+def test_orphans_are_marked_whatever_can_be_broadcast(spark, threshold):
+    rows = spark.range(3000).withColumn("k", F.when(F.col("id") % 3 > 0, F.col("id") % 1010))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        table = Lookup(spark.range(1000).toDF("k"), "k")
+        marked = table.mark_orphans(rows, "orphan", spread_by="id", probe=rows).collect()
+    assert sorted(row.id for row in marked) == list(range(3000))
+    assert all(row.orphan is (row.k is not None and row.k >= 1000) for row in marked)
+
+
 def test_broadcast_depends_on_measured_size(spark):
     narrow = spark.range(100)
     wide = narrow.withColumn("text", F.repeat(F.lit("x"), 1000))
@@ -173,7 +183,7 @@ def test_sigma_limits(spark, monkeypatch):
         "constant": [0.1] * 30,
         "on the limit": [0.0] * 9 + [10.0],
         "single": [7.0],
-        "one vast": [1.0, 2.0] * 20 + [1e30],
+        "vast": [1.0, 2.0] * 20 + [1e30, 1e200],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     found = clipping.sigma_limits(local_table(spark, rows, "g string, v double"), "g", "v")

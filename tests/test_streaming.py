@@ -113,7 +113,7 @@ def test_a_run_of_unread_bills_alerts_once_however_slowly_it_arrives(spark, tmp_
 
 def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     chance, expected = random.Random(8), {}
-    warehouse, table = Warehouse(spark, str(tmp_path)), KeyedTable("t", ("k",), review_every=3)
+    warehouse, table = Warehouse(spark, str(tmp_path)), KeyedTable("t", ("k",), compact_every=3)
     for _ in range(8):
         changes = {key: chance.choice([None, 1, 2, 3]) for key in chance.sample(range(12), 5)}
         draft = warehouse.draft()
