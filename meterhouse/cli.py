@@ -23,9 +23,22 @@ from meterhouse.session import start_session
 from meterhouse.sources.database import Database
 from meterhouse.sources.landing import read_register
 from meterhouse.sources.warehouse import Warehouse
+from meterhouse.streaming.alerts import IdCollisions, MeterFaultAlerts
+from meterhouse.streaming.current_bills import LatestBills
+from meterhouse.streaming.ingest import ReportIngest
+from meterhouse.streaming.totals import DailyAnomalies, MonthlyUsage
 
 WARNINGS_EXIT_CODE = 3
 
+STREAMS = {
+    "reports": ReportIngest,
+    "latest-bills": LatestBills,
+    "monthly-usage": MonthlyUsage,
+    "daily-anomalies": DailyAnomalies,
+    "id-collisions": IdCollisions,
+    "meter-faults": MeterFaultAlerts,
+}
+
 _ARGUMENTS = {
     "warehouse": "the warehouse's location on shared storage",
     "bills": "a folder of bill reports, or one report",
@@ -34,6 +47,10 @@ _ARGUMENTS = {
     "data_dir": "the folder of landing tables",
     "database": "the catalog database in which tables and views are named",
     "export_dir": "the folder for exported reports",
+    "stream": f"one of {', '.join(STREAMS)}",
+    "inbox": "the folder in which reports, or Parquet files of raw bills, arrive",
+    "location": "where this stream alone keeps its tables and its progress",
+    "every": "keep running, with a batch at this interval, such as '1 minute'",
     "name": "a name from the `jobs` command",
     "query": "a Spark SQL query",
     "output": "a new folder for the result as Parquet; without one, its first rows are shown",
@@ -117,6 +134,17 @@ def to_database(warehouse: str) -> None:
     verify_database(database).show(truncate=False)
 
 
+def watch(stream: str, inbox: str, location: str, every: str | None = None) -> None:
+    """Bring a streaming job up to date with its inbox, once or for good."""
+    if stream not in STREAMS:
+        raise SystemExit(f"There is no stream named {stream}; choose {_ARGUMENTS['stream']}.")
+    watching = STREAMS[stream](start_session(), inbox, location)
+    if every:
+        watching.start(processingTime=every).awaitTermination()
+    else:
+        watching.catch_up()
+
+
 def unused(warehouse: str) -> None:
     """List the table folders that neither of the last two releases reads."""
     for folder in _open(warehouse).unused_folders():
@@ -145,7 +173,9 @@ def job(name: str, data_dir: str, output: str | None = None) -> None:
     _deliver(function(start_session(), data_dir), output)
 
 
-COMMANDS = (init, etl, reload, merge, replay, refresh, export, to_database, unused, sql, jobs, job)
+COMMANDS = (
+    init, etl, reload, merge, replay, refresh, export, to_database, watch, unused, sql, jobs, job,
+)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,11 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0           "
-    "     　"
+# The code points with the Unicode White_Space property, as ranges from first to last.
+_WHITE_SPACE_RANGES = (
+    (0x0009, 0x000D),
+    (0x0020, 0x0020),
+    (0x0085, 0x0085),
+    (0x00A0, 0x00A0),
+    (0x1680, 0x1680),
+    (0x2000, 0x200A),
+    (0x2028, 0x2029),
+    (0x202F, 0x202F),
+    (0x205F, 0x205F),
+    (0x3000, 0x3000),
 )
+WHITE_SPACE = "".join(chr(c) for first, last in _WHITE_SPACE_RANGES for c in range(first, last + 1))
 
 
 def strip(text: Column | str) -> Column:

@@ -25,7 +25,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame, probe: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those."""
-    joined = salted_join(links, _lowest_roots(links), ["node"], "inner", spread_by="root", probe=probe)
+    lowest = _lowest_roots(links)
+    joined = salted_join(links, lowest, ["node"], "inner", spread_by="root", probe=probe)
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node, "lowest").toDF("node", "root").distinct()
 

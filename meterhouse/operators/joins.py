@@ -35,7 +35,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salts(rows: DataFrame) -> int:
-    """Shares for a key that holds every row: several per task, since hashing deals them unevenly."""
+    """Shares for a key that holds every row: several per task, as hashing deals unevenly."""
     return shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK
 
 

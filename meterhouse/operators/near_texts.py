@@ -20,7 +20,8 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     """
     text, at = F.col("text"), F.col("at")
     positions = texts.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text))))
-    shortened = positions.select("id", at, F.xxhash64(F.overlay(text, F.lit(""), at, 1)).alias("key"))
+    without_one = F.overlay(text, F.lit(""), at, 1)
+    shortened = positions.select("id", at, F.xxhash64(without_one).alias("key"))
     whole = texts.select(F.col("id").alias("other"), F.xxhash64(text).alias("key"))
 
     inserted = shortened.join(whole, "key")

@@ -31,8 +31,11 @@ def monthly_readings(latest: DataFrame, rules: BillingRules = DEFAULT_RULES) ->
 
 
 def _by_meter(usage: DataFrame) -> DataFrame:
-    readings = usage.unpivot(["id_properti", "bill_month"], METERS, "meter", "reading")
-    return readings.withColumn("month", month_number("bill_month"))
+    """One row per meter and month, split after the shuffle so that each bill travels once."""
+    readings = [F.struct(F.lit(m).alias("meter"), F.col(m).alias("reading")) for m in METERS]
+    month = month_number("bill_month").alias("month")
+    by_unit = usage.repartition("id_properti")
+    return by_unit.select("id_properti", "bill_month", month, F.inline(F.array(*readings)))
 
 
 def _meter():

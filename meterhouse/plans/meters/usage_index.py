@@ -16,7 +16,7 @@ from meterhouse.plans.meters.series import unit_month_usage
 
 
 def _month_equations(usage: DataFrame) -> list[Row]:
-    """Per month, in order: its `units`, their summed `deviation`, and its `overlap` with each month.
+    """Each month in order: its `units`, their summed `deviation`, its `overlap` with all months.
 
     A unit read in n months adds 1/n to the overlap of any two of them.
     """

@@ -53,8 +53,8 @@ def _deviations(loadable: DataFrame, dim_unit: DataFrame) -> DataFrame:
         .join(dim_unit.select("id_properti", "tipe_unit", "luas_bangunan"), "id_properti")
         .withColumn("unit", F.col("usual_electricity") - F.log("luas_bangunan"))
     )
-    types = Lookup(tenancies.groupBy("tipe_unit").agg(_median("unit").alias("usual_unit")), "tipe_unit")
-    norms = types.join(tenancies, "inner", spread_by="id_properti").drop("tipe_unit")
+    types = stage(tenancies.groupBy("tipe_unit").agg(_median("unit").alias("usual_unit")))
+    norms = Lookup(types, "tipe_unit").join(tenancies, "inner", spread_by="id_properti")
     compared = Lookup(norms, *_TENANCY).join(bills, "inner", spread_by="trx_id")
     deviations = [(F.col(name) - F.col(f"usual_{name}")).alias(name) for name in _ASPECTS]
     return stage(compared.select("trx_id", "tanggal_tagihan", *_TENANCY, *deviations))

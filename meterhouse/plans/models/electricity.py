@@ -33,12 +33,13 @@ def estimate_readings(usage: DataFrame, dim_tenant: DataFrame, dim_unit: DataFra
     estimated from its water, area and connection instead.
     """
     rows = stage(with_sector(usage, dim_tenant))
+    premises = dim_unit.select("id_properti", "luas_bangunan", "kapasitas_listrik")
     nearby = tenancy().orderBy(month_number("bill_month")).rangeBetween(-4, 4)
     water = F.log1p("water") - F.col("season")
     rows = stage(
         Seasons(rows)
         .steady_levels(rows)
-        .join(dim_unit.select("id_properti", "luas_bangunan", "kapasitas_listrik"), "id_properti", "left")
+        .join(premises, "id_properti", "left")
         .withColumns(
             {
                 "own": _mean_of_others(tenancy()),

@@ -43,11 +43,12 @@ class Seasons:
     def __init__(self, usage: DataFrame):
         """Learn from the non-null `kwh` of monthly rows that have a `sector`."""
         level = F.log1p("kwh")
+        effect = F.sum(limited(F.col("swing"))) / (F.count("*") + _PRIOR_READINGS)
         effects = (
             usage.where("kwh IS NOT NULL")
             .withColumn("swing", level - F.median(level).over(tenancy()))
             .groupBy("sector", F.month("bill_month").alias("month_of_year"))
-            .agg((F.sum(limited(F.col("swing"))) / (F.count("*") + _PRIOR_READINGS)).alias("season"))
+            .agg(effect.alias("season"))
         )
         self._effects = Lookup(stage(effects), "sector", "month_of_year")
 
@@ -57,7 +58,7 @@ class Seasons:
         return self._effects.join(keyed, "left", spread_by="id_properti").fillna({"season": 0.0})
 
     def steady_levels(self, usage: DataFrame) -> DataFrame:
-        """Add `season`, and `steady`: the reading without its season and with outliers reined in."""
+        """Add `season`, and `steady`: the reading less its season, with outliers reined in."""
         level, usual = F.log1p("kwh") - F.col("season"), F.col("usual")
         return (
             self.add_to(usage)

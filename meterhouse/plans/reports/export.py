@@ -73,7 +73,8 @@ def export_tenants(dim_tenant: DataFrame, export_dir: str) -> str:
     """Export the tenant master as one report. A line break inside a text becomes a space."""
     texts = [quote(F.translate(name, "\r\n", "  ")) for name in DIM_TENANT.attributes]
     line = F.concat_ws(",", "id_tenant", *texts)
-    return _export(dim_tenant.select(F.lit("penyewa"), "id_tenant", line), TENANT_REPORT, export_dir)
+    body = dim_tenant.select(F.lit("penyewa"), "id_tenant", line)
+    return _export(body, TENANT_REPORT, export_dir)
 
 
 def current_export(spark: SparkSession, export_dir: str) -> str:

@@ -14,20 +14,25 @@ def quarterly_leaders(star: Star, places: int = 10) -> DataFrame:
     revenue = (
         star.fact_bills.groupBy("id_tenant", F.trunc("tanggal_tagihan", "quarter").alias("quarter"))
         .agg(total("biaya_akhir").alias("revenue"))
-        .join(star.dim_tenant.drop("asal_negara"), "id_tenant")
+        .join(star.dim_tenant.select("id_tenant", "sektor_industri"), "id_tenant")
     )
     board, order = ["quarter", "sektor_industri"], [F.desc("revenue"), "id_tenant"]
-    ranked = running_totals(revenue, board, order, {"place": F.lit(1)})
     career = Window.partitionBy("id_tenant").orderBy(quarter_number("quarter"))
-    return ranked.select(
-        quarter_label("quarter").alias("tahun_kuartal"),
-        "sektor_industri",
-        "place",
-        "id_tenant",
-        "nama_perusahaan",
-        "revenue",
-        F.max("place").over(career.rangeBetween(-1, -1)).alias("previous_place"),
-    ).where(F.col("place") <= places)
+    return (
+        running_totals(revenue, board, order, {"place": F.lit(1)})
+        .withColumn("previous_place", F.max("place").over(career.rangeBetween(-1, -1)))
+        .where(F.col("place") <= places)
+        .join(star.dim_tenant.select("id_tenant", "nama_perusahaan"), "id_tenant")
+        .select(
+            quarter_label("quarter").alias("tahun_kuartal"),
+            "sektor_industri",
+            "place",
+            "id_tenant",
+            "nama_perusahaan",
+            "revenue",
+            "previous_place",
+        )
+    )
 
 
 def concentration_curve(star: Star) -> DataFrame:

@@ -1,6 +1,5 @@
 """Building the whole star schema from raw bills, raw tenants and the unit register."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession

@@ -101,7 +101,8 @@ class Database:
     def create_missing(self, tables: Iterable[Table]) -> None:
         """Create those of the tables, given parents first, that the database lacks."""
         missing = [table for table in tables if not self._exists(table.sql_name)]
-        self.execute([self._create(table, table.sql_name) for table in missing] + _add_keys(missing))
+        creating = [self._create(table, table.sql_name) for table in missing]
+        self.execute(creating + _add_keys(missing))
 
     def _upload(self, table: Table, rows: DataFrame, work_table: str) -> str:
         """Fill a work table, and return the statement that copies it into the real one."""

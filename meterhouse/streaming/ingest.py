@@ -18,7 +18,7 @@ class ReportIngest(StreamJob):
     """Appends the rows of each arriving report to a landing table. Reports must arrive whole."""
 
     def stream(self) -> DataFrame:
-        return scan_lines(self.spark.readStream, self.inbox)
+        return scan_lines(self.reader(), self.inbox)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         reports = judge_lines(batch, self.inbox, BILL_REPORT)

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from meterhouse.operators.staging import local_table, scratch_folder, scratch_scope
 from meterhouse.sources.landing import LANDING_SCHEMAS
@@ -28,9 +28,11 @@ class StreamJob(ABC):
     # Set by jobs with state per bill, which needs RocksDB because it outgrows executor memory.
     large_state = False
 
-    def __init__(self, spark: SparkSession, inbox: str, location: str):
+    def __init__(self, spark: SparkSession, inbox: str, location: str, **source_options):
+        """`source_options` go to Spark's file source, for example `maxBytesPerTrigger="100g"`."""
         self.spark = spark
         self.inbox = inbox
+        self.source_options = source_options
         self.warehouse = Warehouse(spark, location)
 
     @classmethod
@@ -38,9 +40,12 @@ class StreamJob(ABC):
         """A job with an empty inbox, all of whose folders last only as long as Spark runs."""
         return cls(spark, scratch_folder(spark, "inbox"), scratch_folder(spark, "stream"))
 
+    def reader(self) -> DataStreamReader:
+        return self.spark.readStream.options(**self.source_options)
+
     def arriving_bills(self) -> DataFrame:
         """The Parquet files of raw bills that arrive in the inbox."""
-        return self.spark.readStream.schema(LANDING_SCHEMAS["raw_bills"]).parquet(self.inbox)
+        return self.reader().schema(LANDING_SCHEMAS["raw_bills"]).parquet(self.inbox)
 
     @abstractmethod
     def stream(self) -> DataFrame:

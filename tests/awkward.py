@@ -19,7 +19,8 @@ ODD_AMOUNTS = [
     "9.999.999.999.999,99", "1,2.3.45", "1.2345.6789", "12.5e1", ". 123", "5\n", "+7,5",
 ]
 ODD_DATES = [
-    None, "", "　", " 2024-02-29\t", "2023-02-29", "5/6/2024", "06/25/2024", "2024-13-01",
+    None, "", "\N{EM SPACE}", " 2024-02-29\t", "2023-02-29", "5/6/2024",
+    "06/25/2024", "2024-13-01",
     "30/02/2024", "05-06-2024", "2024/06/05", "20240605", "2024-06-05 23:59:59", "2024-06-05 24:00",
     "9999-12-31", "1677-12-31", "0000-01-01", "2024-6-5", "akhir bulan", "٢٠٢٤-06-05", "2024",
 ]
@@ -32,7 +33,9 @@ SECTORS = [
     "Logstik", "Lain-lain", None, "s" * 101,
 ]
 COUNTRIES = [*["Selvaria"] * 8, "SELVARIA", "Côte Varuné", "", None, "c" * 101]
-AREAS = [*[120.5, 900.0] * 6, None, 0.0, 1.005, -2.675, math.nan, math.inf, 99999999.994, 99999999.995]
+AREAS = [
+    *[120.5, 900.0] * 6, None, 0.0, 1.005, -2.675, math.nan, math.inf, 99999999.994, 99999999.995,
+]
 
 TENANT_IDS = [*range(1, 40), -7, LARGEST_ID]
 UNIT_IDS = [*range(1, 25), -3, LARGEST_ID]
@@ -79,16 +82,20 @@ def _bill_files(chance: random.Random, landed: list[tuple]) -> dict[str, list[st
     broken = [
         '5000,2026-06-01,1,1,"12', '5001,"2026-06-01"x,1,1', '"a"b"', "5002,2026-06-01,1,1,1,1,1,",
         "1.5,2026-06-01,1,1", "1e3,2026-06-01,1,1", "5003,2026-06-01,NULL,1", "T-1002,x,1,1",
-        "9223372036854775808,2026-06-01,1,1", " +5004 ,NA,\"1\",001", '5005,2026-06-02,1,1,4"2, 7 ,""',
+        "9223372036854775808,2026-06-01,1,1", ' +5004 ,NA,"1",001',
+        '5005,2026-06-02,1,1,4"2, 7 ,""',
         "\t5006,2026-06-02,1,1", "5007", "", BILL_HEADER, "Total halaman: 12", ",,,,,,,,,,",
-        "5008,2026-06-03,1,1,a b,#N/A N/A,<NA>", "5009,2026-06-03,70,1,1,1,1",
+        "5008,2026-06-03,1,1,a\N{LINE SEPARATOR}b,#N/A N/A,<NA>", "5009,2026-06-03,70,1,1,1,1",
     ]
-    shuffled = 'x,pemakaian_air,"tanggal",trx_id,properti_id,tenant_id,service_charge_base,'
+    shuffled = (
+        'x,pemakaian_air,"tanggal",trx_id,properti_id,tenant_id,service_charge_base,'
+        "pemakaian_listrik"
+    )
     return {
         "b 100%+é#1.csv": bill_report(*broken),
         "Z=a:[1].csv.gz": bill_report(*map(_line, _bills(chance, 150))),
         "_resent.csv": bill_report(*map(_line, landed[-60:]))[:-4],
-        ".moved.csv": bill_report("q,3,1/7/2026,5005,1,1,9,8", header=shuffled + "pemakaian_listrik"),
+        ".moved.csv": bill_report("q,3,1/7/2026,5005,1,1,9,8", header=shuffled),
         "misnamed.csv": bill_report("1,2026-06-01,1,1", '"', header=BILL_HEADER.upper()),
         "no rows.csv": bill_report(),
         "cut.csv": ["Total: 3", ""],
@@ -121,7 +128,8 @@ def _leases(chance: random.Random) -> list[tuple]:
     rows = [(900, 2, 2, date.min, date.max), (901, 3, 2, date.max, None), (902, 4, 3, None, None)]
     for lease_id in range(120):
         start = date(2023, 1, 31) + timedelta(days=30 * chance.randrange(44))
-        end = chance.choice([None, *[start + timedelta(days) for days in (-1, 0, 29, 30, 200, 500)]])
+        ends = [start + timedelta(days) for days in (-1, 0, 29, 30, 200, 500)]
+        end = chance.choice([None, *ends])
         parties = _hot(chance, 1, [*TENANT_IDS, None]), _hot(chance, 1, [*UNIT_IDS, None])
         rows.append((lease_id, *parties, start, end))
     return rows + rows[10:20] * 3

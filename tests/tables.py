@@ -53,7 +53,9 @@ def bill(
     return trx_id, day, tenant, unit, kwh, water, service, at
 
 
-def tenant(tenant_id, name="PT Contoh", sector="Logistik", country="Selvaria", on=date(2024, 1, 31)):
+def tenant(
+    tenant_id, name="PT Contoh", sector="Logistik", country="Selvaria", on=date(2024, 1, 31)
+):
     return tenant_id, name, sector, country, on
 
 

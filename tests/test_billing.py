@@ -85,6 +85,7 @@ def test_filled_readings_count_as_capped_only_if_the_median_is_above_the_cap(spa
 
 
 def test_exactly_twice_the_baseline_is_no_spike(spark, tmp_path):
-    history = [bill(m, f"2024-0{m}-01", kwh=v, water=v) for m, v in enumerate(["0,1", "0,7"] * 3, 1)]
+    readings = enumerate(["0,1", "0,7"] * 3, start=1)
+    history = [bill(month, f"2024-0{month}-01", kwh=text, water=text) for month, text in readings]
     folder = landing(tmp_path, *history, bill(7, "2024-07-01", kwh="0,8", water="0,81"))
     assert [row.meter for row in usage_spikes(spark, folder).collect()] == ["water"]

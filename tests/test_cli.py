@@ -45,6 +45,12 @@ def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert unused and not any(folder in file for folder in unused for file in in_use)
 
 
+def test_watching_a_folder(spark, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"june.csv": bill_report("1,,1,1")})
+    main(["watch", "reports", inbox, str(tmp_path / "job")])
+    assert Warehouse(spark, str(tmp_path / "job")).read("landed_bills").count() == 1
+
+
 def test_running_a_job_by_name(spark, small_dir, tmp_path, capsys):
     main(["jobs"])
     assert "tenant_history" in capsys.readouterr().out

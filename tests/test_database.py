@@ -32,7 +32,11 @@ def test_values_arrive_unchanged_and_bad_loads_change_nothing(spark, awkward_dir
         stored = database.query(f"SELECT * FROM {table.sql_name}")
         assert_same_rows(stored.collect(), getattr(star, table.name).collect())
 
-    faults = {"id_tenant": "(?i)foreign key", "pemakaian_air": "check constraint", "trx_id": "duplicate"}
+    faults = {
+        "id_tenant": "(?i)foreign key",
+        "pemakaian_air": "check constraint",
+        "trx_id": "duplicate",
+    }
     for column, complaint in faults.items():
         with pytest.raises(Exception, match=complaint):
             load_database(database, replace(star, fact_bills=facts.withColumn(column, F.lit(-99))))

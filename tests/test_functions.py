@@ -64,7 +64,9 @@ def test_bill_dates(spark):
         "1678-01-01": (date(1678, 1, 1), "iso"),
     }
     expected |= dict.fromkeys([None, "", " \xa0"], (None, "missing"))
-    refused = ["06/25/2024", "2024-13-01", "31/02/2024", "2024-06-05 10:30", "2262-01-01", "2024-6-5"]
+    refused = [
+        "06/25/2024", "2024-13-01", "31/02/2024", "2024-06-05 10:30", "2262-01-01", "2024-6-5",
+    ]
     expected |= dict.fromkeys(refused, (None, "unreadable"))
 
     def read(text):

@@ -25,7 +25,7 @@ from meterhouse.plans.models.tenant_profiles import (
 )
 from meterhouse.plans.star.dimensions import landed_tenants
 from tests.brute_force import grouped
-from tests.compare import assert_same_rows, sql_records
+from tests.compare import assert_same_rows, run_sql, sql_records
 from tests.tables import bill, tenant, unit, write_landing
 
 
@@ -49,9 +49,9 @@ def test_estimates_beat_the_units_median(spark, medium_dir):
 
 def test_every_missing_or_hidden_reading_gets_an_estimate(spark, awkward_dir):
     expected = [
-        (row["id_properti"], row["bill_month"], "fill" if row["kwh"] is None else "test", row["kwh"])
-        for row in sql_records("unit_month_usage", awkward_dir)
-        if row["kwh"] is None or is_held_out(row["id_properti"], row["bill_month"])
+        (unit_id, month, "fill" if kwh is None else "test", kwh)
+        for unit_id, month, _, _, kwh, _ in run_sql("unit_month_usage", awkward_dir)[1]
+        if kwh is None or is_held_out(unit_id, month)
     ]
     found = predict_missing_electricity(spark, awkward_dir).collect()
     assert_same_rows([row[:4] for row in found], expected)
@@ -97,7 +97,8 @@ def test_forecast_covers_every_read_unit_and_sees_nothing_after_its_origin(spark
 
 
 def test_sectors_of_held_out_tenants(spark, medium_dir):
-    roles = grouped((row.row_role, row) for row in predict_tenant_sector(spark, medium_dir).collect())
+    found = predict_tenant_sector(spark, medium_dir).collect()
+    roles = grouped((row.row_role, row) for row in found)
     ((commonest, _),) = Counter(row.known_sector for row in roles["train"]).most_common(1)
     accuracy = statistics.mean(row.predicted_sector == row.known_sector for row in roles["test"])
     assert accuracy >= 0.5 + statistics.mean(row.known_sector == commonest for row in roles["test"])
@@ -158,7 +159,8 @@ def test_planted_anomalies_rank_first_with_their_cause(spark, tmp_path):
         amounts = [(unit_id + 5) * size * chance.uniform(0.9, 1.1) for size in (100, 10)] + [9e5]
         if number in planted:
             amounts[planted[number][1]] *= 4
-        bills.append(bill(number, f"1/{month + 1}/2024", 1, unit_id, *[f"{a:.2f}" for a in amounts]))
+        texts = [f"{amount:.2f}" for amount in amounts]
+        bills.append(bill(number, f"1/{month + 1}/2024", 1, unit_id, *texts))
     units = [unit(unit_id, building=(unit_id + 5) * 10.0) for unit_id in range(20)]
     folder = write_landing(tmp_path, raw_bills=bills, raw_tenants=[tenant(1)], property_units=units)
 

@@ -52,7 +52,7 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
 
 
 def test_salted_lookup_spreads_a_hot_key(spark):
-    rows = spark.range(20_000).withColumn("k", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    rows = spark.range(20_000).selectExpr("id", "if(id % 10 > 0, 0, id) AS k")
     joined = Lookup(spark.range(20_000).toDF("k"), "k").join(rows, "left", spread_by="id")
     assert largest_task_share(joined) < 0.3
 
@@ -135,12 +135,14 @@ def test_grouped_quantiles(spark):
 def test_merged_intervals_cover_each_day_once(spark):
     chance = random.Random(4)
     starts = [date(2024, 1, 1) + timedelta(chance.randrange(200)) for _ in range(120)]
-    rows = [(n % 3, day, day + timedelta(chance.choice([0, 1, 3, 20]))) for n, day in enumerate(starts)]
+    terms = [(day, day + timedelta(chance.choice([0, 1, 3, 20]))) for day in starts]
+    rows = [(n % 3, *term) for n, term in enumerate(terms)]
 
     def days(intervals):
         return [(k, n) for k, a, b in intervals for n in range(a.toordinal(), b.toordinal() + 1)]
 
-    merged = merge_intervals(local_table(spark, rows, "k int, first_day date, last_day date"), ["k"])
+    table = local_table(spark, rows, "k int, first_day date, last_day date")
+    merged = merge_intervals(table, ["k"])
     assert sorted(days(merged.collect())) == sorted(set(days(rows)))
 
 
@@ -156,9 +158,8 @@ def test_texts_one_edit_apart(spark):
 def test_nearest_word_searches_every_page(spark, monkeypatch):
     monkeypatch.setattr(near_texts, "_WORDS_PER_PAGE", 2)
     words, texts = ["Kios", "kias", "Ruko", "Gudang", "Pabrik"], ["KIUS", "", "gudan", "pabrik"]
-    found = near_texts.nearest_word(
-        local_table(spark, zip(texts), "text string"), "text", local_table(spark, zip(words), "w string")
-    )
+    table = local_table(spark, zip(texts), "text string")
+    found = near_texts.nearest_word(table, "text", local_table(spark, zip(words), "w string"))
     expected = [(t, *min((edit_distance(t.lower(), w.lower()), w) for w in words)) for t in texts]
     assert_same_rows(found.collect(), expected)
 

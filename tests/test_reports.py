@@ -72,11 +72,10 @@ def test_exported_reports_read_back_as_the_same_bills(spark, awkward_dir, tmp_pa
 
     reports = read_reports(spark, folder, BILL_REPORT)
     assert {row.status for row in reports.totals().collect()} == {"ok"}
+    keys = ("trx_id", "tanggal_tagihan", "id_tenant", "id_properti")
+    amounts = ("pemakaian_listrik", "pemakaian_air", "service_charge")
     expected = [
-        (
-            *[fact[name] for name in ("trx_id", "tanggal_tagihan", "id_tenant", "id_properti")],
-            *[float(fact[name]) for name in ("pemakaian_listrik", "pemakaian_air", "service_charge")],
-        )
+        [fact[name] for name in keys] + [float(fact[name]) for name in amounts]
         for fact in sql_records("dated_facts", awkward_dir)
     ]
     assert_same_rows(parse_bills(reports.rows()).drop("src_pos").collect(), expected)

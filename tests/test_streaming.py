@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.operators.staging import local_table
+from meterhouse.plans.star.dimensions import landed_tenants, landed_units
+from meterhouse.schemas import AMOUNTS
 from meterhouse.sources.landing import read_landing
 from meterhouse.sources.warehouse import Draft, Warehouse
 from meterhouse.streaming.alerts import IdCollisions, MeterFaultAlerts
@@ -14,8 +16,6 @@ from meterhouse.streaming.current_bills import DashboardFeed, LatestBills
 from meterhouse.streaming.ingest import ReportIngest
 from meterhouse.streaming.keyed_table import KeyedTable
 from meterhouse.streaming.totals import DailyAnomalies, MonthlyUsage
-from meterhouse.plans.star.dimensions import landed_tenants, landed_units
-from meterhouse.schemas import AMOUNTS
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import bill, bill_report, tenant, unit, write_files, write_landing
 
@@ -43,7 +43,9 @@ def one_by_one(job, folder):
         (MeterFaultAlerts, "meter_fault_alerts", True),
     ],
 )
-def test_crashes_lose_and_double_nothing(spark, awkward_dir, monkeypatch, kind, definition, in_order):
+def test_crashes_lose_and_double_nothing(
+    spark, awkward_dir, monkeypatch, kind, definition, in_order
+):
     publish = Draft.publish
 
     def crash_before_publishing(_):
@@ -67,6 +69,15 @@ def test_crashes_lose_and_double_nothing(spark, awkward_dir, monkeypatch, kind,
     assert_matches_sql(restarted.result(), definition, awkward_dir)
 
 
+def test_many_small_batches_in_any_order_within_one_run(spark, awkward_dir, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    read_landing(spark, awkward_dir, "raw_bills").repartition(18, "src_pos").write.parquet(inbox)
+    job = LatestBills(spark, inbox, str(tmp_path / "job"), maxFilesPerTrigger=1)
+    job.catch_up()
+    assert job.warehouse.release().number > job.table.compact_every
+    assert_matches_sql(job.result(), "latest_bills", awkward_dir)
+
+
 def test_reports_are_landed_once_as_they_arrive(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -89,7 +100,8 @@ def test_a_bill_leaves_the_dashboard_while_its_last_version_is_bad(spark, tmp_pa
         tmp_path, raw_bills=bills, raw_tenants=[tenant(1)], property_units=[unit(1)]
     )
     job = DashboardFeed.in_scratch(spark)
-    job.prepare(landed_tenants(spark, folder), landed_units(spark, folder), dict.fromkeys(AMOUNTS, 7))
+    fills = dict.fromkeys(AMOUNTS, 7)
+    job.prepare(landed_tenants(spark, folder), landed_units(spark, folder), fills)
     shown = [[row.pemakaian_listrik for row in rows] for rows in one_by_one(job, folder)]
     assert shown == [[100], [], [7]]
     assert job.warehouse.read("rejected_bills").first().reasons == "pemakaian_air:non_negative"
@@ -98,7 +110,8 @@ def test_a_bill_leaves_the_dashboard_while_its_last_version_is_bad(spark, tmp_pa
 def test_collisions_reach_back_exactly_one_week(spark, tmp_path):
     start, week = datetime(2024, 3, 5), timedelta(hours=168)
     times = [start, start + week, start + week + timedelta(microseconds=1), start + 5 * week]
-    folder = write_landing(tmp_path, raw_bills=[bill(1, tenant=n, at=t) for n, t in enumerate(times)])
+    bills = [bill(1, tenant=number, at=time) for number, time in enumerate(times)]
+    folder = write_landing(tmp_path, raw_bills=bills)
     job = IdCollisions.in_scratch(spark)
     *_, alerts = one_by_one(job, folder)
     assert sorted((row.tenant_a, row.tenant_b) for row in alerts) == [(0, 1), (1, 2)]

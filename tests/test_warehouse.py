@@ -17,8 +17,8 @@ from meterhouse.plans.loading.strict import warehouse_strict_load
 from meterhouse.plans.reports.extract import read_delivery
 from meterhouse.plans.revenue.summaries import SUMMARY_VIEWS
 from meterhouse.plans.star.facts import as_stored, revenue_by_month
-from meterhouse.sources.run_log import run_history
 from meterhouse.sources.landing import read_landing
+from meterhouse.sources.run_log import run_history
 from meterhouse.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import bill, bill_report, tenant, tenant_report, unit, write_files, write_landing
@@ -50,7 +50,8 @@ def report_folders(tmp_path) -> tuple[str, str]:
         "1e3,,1,1",
     )
     tenants = tenant_report("1,PT Contoh,Logistik,Selvaria", "2,NULL,mnfktur,Belqand", "3,PT Tiga")
-    return write_files(tmp_path / "b", {"b.csv": bills}), write_files(tmp_path / "t", {"t": tenants})
+    write_files(tmp_path, {"bills/april.csv": bills, "tenants/april.csv": tenants})
+    return str(tmp_path / "bills"), str(tmp_path / "tenants")
 
 
 def break_fact_writes(patch):
@@ -178,7 +179,8 @@ def test_a_delivery_rewrites_only_its_months_and_applies_once(
     assert ids(apply_delivery(warehouse, *delivery)) == [1, 4, 9]
 
     after = warehouse.release().leaf_folders("fact_bills")
-    assert sorted(folder[-10:] for folder in set(before) & set(after)) == ["2024-02-01", "2024-03-01"]
+    untouched = set(before) & set(after)
+    assert sorted(folder[-10:] for folder in untouched) == ["2024-02-01", "2024-03-01"]
     facts = {row.trx_id: row for row in warehouse.read("fact_bills").collect()}
     assert facts[1].bill_month == date(2024, 4, 1)
     assert facts[2].pemakaian_listrik == facts[4].pemakaian_listrik == 100
