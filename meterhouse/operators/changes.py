@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import Lookup
+from meterhouse.operators.joins import having_keys_of
 
 
 def _packed(rows: DataFrame, key: str, values: Sequence[str], name: str) -> DataFrame:
@@ -26,5 +26,4 @@ def upsert_effects(
 
     The stored table is cut down to the incoming keys first, so a small upsert doesn't shuffle it.
     """
-    named = Lookup(incoming.select(key), key).join(stored, "semi", spread_by=key)
-    return differences(named, incoming, key, values)
+    return differences(having_keys_of(incoming, key)(stored), incoming, key, values)

@@ -2,11 +2,11 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from meterhouse.operators.staging import local_table, stage
 from meterhouse.session import shuffle_partitions
@@ -29,7 +29,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     size = F.lit(8 * (len(table.columns) + 1))
     for field in table.schema:
-        if isinstance(field.dataType, StringType | ArrayType | StructType):
+        if not isinstance(field.dataType, NumericType | DateType | BooleanType):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return (table.agg(F.sum(size)).first()[0] or 0) <= limit
 
@@ -111,6 +111,12 @@ class Lookup:
             return rows.join(F.broadcast(table), self.keys, how)
         return salted_join(rows, table, self.keys, how, spread_by=spread_by, probe=probe)
 
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """A lookup that does for these rows. For a small batch, that is one fit to broadcast."""
+        if self.small:
+            return self
+        return Lookup(stage(having_keys_of(rows, *self.keys)(self.table)), *self.keys)
+
     def mark_orphans(
         self, rows: DataFrame, mark: str, *, spread_by: str, probe: DataFrame
     ) -> DataFrame:
@@ -132,6 +138,17 @@ class Lookup:
         return marked.fillna({mark: False})
 
 
+def having_keys_of(batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that cuts large tables down to the keys of a batch, shuffling neither if it can.
+
+    It also tests the range of the first key. Ids grow with time, so Parquet can skip most files.
+    Should a table's keys be hot, its rows are spread by its first column.
+    """
+    wanted = Lookup(batch.select(*keys).distinct(), *keys)
+    in_range = F.col(keys[0]).between(*batch.agg(F.min(keys[0]), F.max(keys[0])).first())
+    return lambda table: wanted.join(table.where(in_range), "semi", spread_by=table.columns[0])
+
+
 def linked_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
     """Spell links between groups `a` and `b` out as pairs of their members, `one` and `other`.
 

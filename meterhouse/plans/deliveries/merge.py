@@ -56,7 +56,7 @@ def check_against_stored(draft: Draft, bills: DataFrame, rules: BillingRules) ->
     if "fills" not in draft.notes:
         raise LookupError("The warehouse needs a full load before bills can be merged into it.")
     tenants, units = (
-        Lookup(draft.read(table.name).select(table.key), table.key)
+        Lookup(draft.read(table.name).select(table.key), table.key).narrowed_to(bills)
         for table in (DIM_TENANT, DIM_UNIT)
     )
     return settled(check_bills(bills, draft.notes["fills"], tenants, units, rules))

@@ -7,6 +7,7 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import parse_qsl, unquote, urlencode, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,17 @@ URL_VARIABLE = "DATABASE_URL"
 
 
 def configured_url(spark: SparkSession) -> str | None:
-    """The JDBC address from the session or else the environment, if there is one."""
-    return spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
+    """The JDBC address from the session or else the environment, if there is one.
+
+    It may also be given as hosting services print it: `postgresql://user:password@host/name`.
+    """
+    url = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
+    parts = urlsplit(url or "")
+    if parts.scheme not in ("postgres", "postgresql"):
+        return url
+    login = {"user": parts.username, "password": parts.password}
+    settings = parse_qsl(parts.query) + [(key, unquote(v)) for key, v in login.items() if v]
+    return f"jdbc:postgresql://{parts.netloc.rpartition('@')[2]}{parts.path}?{urlencode(settings)}"
 
 
 def _keys(tables: Iterable[Table]) -> list[tuple[str, str, str]]:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect
 
 from pyspark.sql import SparkSession
 
@@ -80,14 +81,22 @@ class Pointer:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010}.json"
+
+    def _newest(self) -> int:
+        """Numbers have no gaps, so bisection finds the last without listing a stream's many."""
+        beyond = 1
+        while self._folder.has(self._name(beyond)):
+            beyond *= 2
+        return bisect(range(1, beyond), False, key=lambda n: not self._folder.has(self._name(n)))
+
     def read(self, moves_ago: int = 0) -> tuple[int, dict]:
         """The current number and content, or earlier ones; 0 and nothing before the first move."""
-        names = self._folder.names()
-        if moves_ago >= len(names):
-            return 0, {}
-        name = names[-1 - moves_ago]
-        return int(name.removesuffix(".json")), self._folder.read_json(name)
+        number = self._newest() - moves_ago
+        return (number, self._folder.read_json(self._name(number))) if number > 0 else (0, {})
 
     def move(self, seen: int, content: dict) -> None:
         """Follow number `seen`. Raises FileExistsError if another job has done so meanwhile."""
-        self._folder.create_json(f"{seen + 1:010}.json", content)
+        self._folder.create_json(self._name(seen + 1), content)

@@ -8,7 +8,7 @@ would compare every copy of a bill with every other.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import Lookup, linked_pairs
+from meterhouse.operators.joins import Lookup, having_keys_of, linked_pairs
 from meterhouse.operators.running import running_totals
 from meterhouse.operators.staging import side_by_side, stage
 from meterhouse.plans.cleaning.bills import parse_bills
@@ -67,12 +67,16 @@ class AlertJob(StreamJob):
         return self.warehouse.read(ALERTS)
 
     @staticmethod
-    def with_carried(draft: Draft, table: str, batch: DataFrame) -> DataFrame:
-        """The batch and the rows that earlier batches left in `table`, told apart by `is_new`."""
+    def with_carried(draft: Draft, table: str, batch: DataFrame, *keys: str) -> DataFrame:
+        """The batch and the rows that earlier batches left in `table`, told apart by `is_new`.
+
+        Given `keys`, only the earlier rows that share them with the batch.
+        """
         rows = batch.withColumn("is_new", F.lit(True))
         if table not in draft.tables:
             return rows
-        return rows.unionByName(draft.read(table).withColumn("is_new", F.lit(False)))
+        carried = having_keys_of(batch, *keys)(draft.read(table)) if keys else draft.read(table)
+        return rows.unionByName(carried.withColumn("is_new", F.lit(False)))
 
 
 class IdCollisions(AlertJob):
@@ -94,7 +98,7 @@ class IdCollisions(AlertJob):
         draft.notes[_RECENT] = ends | {added: today}
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        arrivals = self.with_carried(draft, _RECENT, batch)
+        arrivals = self.with_carried(draft, _RECENT, batch, "trx_id")
         side_by_side(
             self.spark,
             lambda: draft.append(ALERTS, find_collisions(arrivals)),

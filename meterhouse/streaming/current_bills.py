@@ -65,6 +65,7 @@ class DashboardFeed(LatestBills):
             lambda: Lookup(draft.read(DIM_TENANT.name), DIM_TENANT.key),
             lambda: Lookup(draft.read(DIM_UNIT.name), DIM_UNIT.key),
         )
+        tenants, units = tenants.narrowed_to(bills), units.narrowed_to(bills)
         checked = check_bills(bills, draft.notes["fills"], tenants, units).staged()
         shown = with_attributes(checked.accepted, tenants, units)
         shown = shown.withColumns(calendar_labels("tanggal_tagihan")).select(*DASHBOARD_COLUMNS)

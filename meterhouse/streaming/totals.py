@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import total
 from meterhouse.functions.dates import bill_month
-from meterhouse.operators.joins import Lookup
+from meterhouse.operators.joins import having_keys_of
 from meterhouse.operators.staging import side_by_side, stage
 from meterhouse.plans.cleaning.bills import capped, latest_versions, parse_bills
 from meterhouse.rules import DEFAULT_RULES
@@ -36,12 +36,7 @@ class MonthlyUsage(StreamJob):
         if not self.counted.exists(draft):
             return arrived.withColumn("old", F.lit(None).cast(arrived.schema["new"].dataType))
 
-        ids = Lookup(arrived.select("trx_id"), "trx_id")
-        # Ids grow with time, so their range lets Parquet skip most of the stored files.
-        in_range = F.col("trx_id").between(*arrived.agg(F.min("trx_id"), F.max("trx_id")).first())
-        old = self.counted.read(
-            draft, lambda rows: ids.join(rows.where(in_range), "semi", spread_by="trx_id")
-        )
+        old = self.counted.read(draft, having_keys_of(arrived, "trx_id"))
         both = arrived.join(old.toDF("trx_id", "old"), "trx_id", "left")
         return stage(both.where("old IS NULL OR new.src_pos > old.src_pos"))
 
@@ -62,11 +57,7 @@ class MonthlyUsage(StreamJob):
 
         parts = contribution("new", 1).union(contribution("old", -1))
         if self.totals.exists(draft):
-            touched = Lookup(parts.select(*keys).distinct(), *keys)
-            so_far = self.totals.read(
-                draft, lambda rows: touched.join(rows, "semi", spread_by="bill_month")
-            )
-            parts = parts.union(so_far)
+            parts = parts.union(self.totals.read(draft, having_keys_of(parts, *keys)))
         counts = [F.sum(name).alias(name) for name in ("bills", "unread_bills")]
         return parts.groupBy(*keys).agg(*counts, total("kwh").alias("kwh"))
 

@@ -7,6 +7,7 @@ import pytest
 
 from meterhouse.operators.staging import scratch_scope
 from meterhouse.session import start_session
+from meterhouse.sources.database import URL_VARIABLE
 from tests.awkward import awkward_tables
 from tests.settings import AS_IF_LARGE, changed_settings
 from tests.tables import write_landing
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -28,6 +30,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def no_real_database():
+    """Keep the tests away from any database that the environment names."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delenv(URL_VARIABLE, raising=False)
+        yield
+
+
 @pytest.fixture(autouse=True)
 def freed_scratch():
     with scratch_scope():

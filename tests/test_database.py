@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 from meterhouse.plans.loading.relational import load_database, trial_database_url, verify_database
 from meterhouse.plans.star.build import landed_star
 from meterhouse.schemas import DIM_TENANT, DIM_UNIT
-from meterhouse.sources.database import URL_VARIABLE, Database
+from meterhouse.sources.database import URL_VARIABLE, Database, configured_url
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
-def test_fails_clearly_without_an_address(spark, monkeypatch):
-    monkeypatch.delenv(URL_VARIABLE, raising=False)
+def test_fails_clearly_without_an_address(spark):
     with pytest.raises(ValueError, match=URL_VARIABLE):
         Database(spark)
 
 
+def test_a_service_address_becomes_a_jdbc_address(spark, monkeypatch):
+    # The host and the login are made up for this test, and nothing connects to them.
+    monkeypatch.setenv(URL_VARIABLE, "postgresql://ana:a%40b+c@db.invalid:5433/dw?sslmode=require")
+    expected = "jdbc:postgresql://db.invalid:5433/dw?sslmode=require&user=ana&password=a%40b%2Bc"
+    assert configured_url(spark) == expected
+
+
 def test_values_arrive_unchanged_and_bad_loads_change_nothing(spark, awkward_dir, monkeypatch):
     database = Database(spark, trial_database_url(spark))
     star = landed_star(spark, awkward_dir)

@@ -17,6 +17,7 @@ from meterhouse.plans.loading.strict import warehouse_strict_load
 from meterhouse.plans.reports.extract import read_delivery
 from meterhouse.plans.revenue.summaries import SUMMARY_VIEWS
 from meterhouse.plans.star.facts import as_stored, revenue_by_month
+from meterhouse.sources.folders import Pointer
 from meterhouse.sources.landing import read_landing
 from meterhouse.sources.run_log import run_history
 from meterhouse.sources.warehouse import Warehouse
@@ -103,6 +104,14 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     assert warehouse.read("numbers").count() == 2
 
 
+def test_the_pointer_finds_its_newest_and_earlier_positions(spark, tmp_path):
+    pointer = Pointer(spark, str(tmp_path))
+    for seen in range(19):
+        assert pointer.read(moves_ago=seen) == (0, {})
+        pointer.move(seen, {"after": seen})
+        assert pointer.read() == (seen + 1, {"after": seen})
+
+
 def test_many_appends_are_folded_without_losing_rows(spark, warehouse):
     draft = warehouse.draft()
     for number in range(35):
