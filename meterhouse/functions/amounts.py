@@ -54,8 +54,8 @@ def parse_amount(text: Column) -> Column:
         .when(text.rlike(_PLAIN_FORM), text)
         .when(~is_meter_note(text), _normalize_any_form(text))
     )
-    number = F.nanvl(plain.try_cast("double"), F.lit(None))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # A finite number is its own remainder by infinity; one that overflowed becomes NaN.
+    return F.nanvl(plain.try_cast("double") % math.inf, F.lit(None))
 
 
 def format_amount(amount: Column | str, currency: bool = False) -> Column:

@@ -17,7 +17,7 @@ GRAINS = ("all", "year", "quarter", "month", "day")
 _ISO = r"\d{4}-\d\d-\d\d"
 _DAY_FIRST = r"(\d\d?)/(\d\d?)/(\d{4})"
 
-# Rarer spellings, in the order in which they are tried: name, pattern, and year-month-day order.
+# Rarer spellings, no two of which fit the same text: name, pattern, and year-month-day order.
 LENIENT_FORMS = (
     ("dashed", r"(\d\d)-(\d\d)-(\d{4})", "$3-$2-$1"),
     ("slashed", r"(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3"),
@@ -49,15 +49,18 @@ def date_style(text: Column, parsed: Column) -> Column:
     )
 
 
-def recover_date(stripped: Column) -> Column:
-    """Struct of `recovered_date` and `date_form` from the first lenient form that fits, or null."""
-    attempts = []
-    for form, pattern, order in LENIENT_FORMS:
-        whole = rf"\A{pattern}\z"
-        day = _real_date(F.regexp_replace(stripped, whole, order))
-        found = F.struct(day.alias("recovered_date"), F.lit(form).alias("date_form"))
-        attempts.append(F.when(stripped.rlike(whole) & day.isNotNull(), found))
-    return F.coalesce(*attempts)
+def lenient_form(stripped: Column) -> Column:
+    """The name of the lenient form that a text without padding has, or null."""
+    return F.coalesce(*[F.when(stripped.rlike(rf"\A{p}\z"), form) for form, p, _ in LENIENT_FORMS])
+
+
+def recover_date(stripped: Column, form: Column) -> Column:
+    """The date of a text read in its `lenient_form`, or null if that isn't a real one."""
+    readings = [
+        F.when(form == name, F.regexp_replace(stripped, pattern, order))
+        for name, pattern, order in LENIENT_FORMS
+    ]
+    return _real_date(F.coalesce(*readings))
 
 
 def bill_month(day: Column | str = "tanggal_tagihan") -> Column:

@@ -22,6 +22,8 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     positions = texts.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text))))
     without_one = F.overlay(text, F.lit(""), at, 1)
     shortened = positions.select("id", at, F.xxhash64(without_one).alias("key"))
+    # Spark's size estimate ignores the explosion, so left to itself it might broadcast the keys.
+    shortened = shortened.hint("merge")
     whole = texts.select(F.col("id").alias("other"), F.xxhash64(text).alias("key"))
 
     inserted = shortened.join(whole, "key")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import is_meter_note, parse_amount
-from meterhouse.functions.dates import bill_month, parse_bill_date, recover_date
+from meterhouse.functions.dates import bill_month, lenient_form, parse_bill_date, recover_date
 from meterhouse.functions.text import shape, strip
 from meterhouse.schemas import AMOUNTS
 from meterhouse.sources.landing import read_landing
@@ -58,8 +58,10 @@ def recover_dates(raw: DataFrame) -> DataFrame:
     return (
         raw.where(parse_bill_date(text).isNull() & (strip(text) != ""))
         .withColumn("stripped", strip(text))
-        .withColumn("reading", recover_date(F.col("stripped")))
-        .select("src_pos", "trx_id", "tanggal", "reading.*")
+        .withColumn("form", lenient_form(F.col("stripped")))
+        .withColumn("recovered_date", recover_date(F.col("stripped"), F.col("form")))
+        .withColumn("date_form", F.when(F.isnotnull("recovered_date"), F.col("form")))
+        .select("src_pos", "trx_id", "tanggal", "recovered_date", "date_form")
     )
 
 

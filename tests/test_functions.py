@@ -7,7 +7,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import format_amount, parse_amount
-from meterhouse.functions.dates import calendar_labels, date_style, parse_bill_date, recover_date
+from meterhouse.functions.dates import (
+    calendar_labels,
+    date_style,
+    lenient_form,
+    parse_bill_date,
+    recover_date,
+)
 from meterhouse.functions.fields import parse_id, quote, split_fields, unquote
 from meterhouse.functions.text import strip
 from meterhouse.functions.units import block_code
@@ -32,7 +38,8 @@ def test_amounts(spark):
     }
     unreadable = [
         None, "", "rp 500", "Rusak", "meteran mati", "N/A", "Tanpa Catatan", "1,234,567", "abc",
-        "RP. 5000", "-Rp 500", "12d", "1_000", "inf", "NaN", "1e999", "Rp 500,-", "١٢", ".", ",",
+        "RP. 5000", "-Rp 500", "12d", "1_000", "inf", "NaN", "1e999", "-1e999",
+        "Rp 500,-", "١٢", ".", ",",
     ]
     expected = numbers | dict.fromkeys(unreadable)
     assert results(spark, parse_amount, expected) == expected
@@ -85,7 +92,12 @@ def test_lenient_dates(spark):
         "2024-13-01": (date(2024, 1, 13), "swapped_iso"),
         **dict.fromkeys(["30/02/2024", "2024-06-05 24:00", "99991231", "2024"]),
     }
-    assert results(spark, recover_date, expected) == expected
+
+    def read(text):
+        day = recover_date(text, lenient_form(text))
+        return F.when(day.isNotNull(), F.struct(day, lenient_form(text)))
+
+    assert results(spark, read, expected) == expected
 
 
 def test_calendar_labels(spark):

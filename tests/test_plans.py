@@ -5,6 +5,7 @@ import re
 import pytest
 
 from meterhouse.plans.cleaning.bills import latest_as_sent, latest_bills
+from meterhouse.plans.cleaning.spellings import raw_value_shapes, recover_bill_dates
 from meterhouse.plans.leases.coverage import bills_without_lease, missing_bills
 from meterhouse.plans.leases.occupancy import estate_occupancy
 from meterhouse.plans.leases.terms import overlapping_leases
@@ -53,6 +54,8 @@ def test_parsing_and_charging_stay_small_enough_to_be_compiled(spark, small_dir,
             latest_bills(spark, small_dir),
             latest_as_sent(read_landing(spark, small_dir, "raw_bills")),
             build_landed(spark, small_dir).bills.accepted,
+            raw_value_shapes(spark, small_dir),
+            recover_bill_dates(spark, small_dir),
         ):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
             assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
