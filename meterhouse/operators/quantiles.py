@@ -6,6 +6,8 @@ Spark's `median` and `percentile` hold every distinct value of a group in one ta
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -34,13 +36,16 @@ class _MedianSearch:
         self.below = self.known = self.missing = 0
         self.result: Median | None = None
 
+    def in_range(self) -> Column:
+        return F.lit(True) if self.bounds is None else self.column.between(*self.bounds)
+
     def binned(self) -> Column:
         """Bins in value order: logarithmic over all doubles at first, then even over the range."""
         value = self.column
         if self.bounds is None:
             return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
         low, high = self.bounds
-        return F.when(value.between(low, high), F.floor((value - low) / (high - low) * _ZOOM_BINS))
+        return F.when(self.in_range(), F.floor((value - low) / (high - low) * _ZOOM_BINS))
 
     def narrow(self, histogram: list[Row]) -> None:
         bins = sorted((row for row in histogram if row.bin is not None), key=lambda row: row.bin)
@@ -77,7 +82,8 @@ def exact_medians(rows: DataFrame) -> dict[str, Median]:
     while pending := [search for search in searches.values() if search.result is None]:
         cells = [F.struct(s.binned().alias("bin"), s.column.alias("value")) for s in pending]
         histogram = (
-            rows.select(F.posexplode(F.array(*cells)))
+            rows.where(reduce(or_, [search.in_range() for search in pending]))
+            .select(F.posexplode(F.array(*cells)))
             .groupBy("pos", "col.bin")
             .agg(
                 F.count("*").alias("rows"),

@@ -83,8 +83,8 @@ def compare_counts(expected: Star, stored: Star) -> list[RowCount]:
     )
     counts = [RowCount(table.name, handed[table.name], found[table.name]) for table in STAR_TABLES]
     for count in counts:
-        if not count.matches:
-            log.warning("%s holds %d rows, not %d", count.table, count.stored, count.expected)
+        level = logging.INFO if count.matches else logging.WARNING
+        log.log(level, "%s holds %d rows of %d", count.table, count.stored, count.expected)
     return counts
 
 

@@ -87,23 +87,20 @@ class IdCollisions(AlertJob):
         ids = ["src_pos", "trx_id", "tenant_id", "properti_id"]
         return self.arriving_bills().select(*ids, "received_at", day)
 
-    def _remember(self, draft: Draft, batch: DataFrame) -> None:
+    def _remember(self, draft: Draft, batch: DataFrame, today: int) -> None:
         """Add the batch to the recent arrivals, and let go of batches that are over a week old."""
-        today = batch.agg(F.max("day")).first()[0]
-        if today is None:
-            return
         ends = draft.notes.get(_RECENT, {})
         ends = {folder: day for folder, day in ends.items() if day >= today - COLLISION_DAYS}
         added = draft.replace(_RECENT, batch, keeping=ends)
         draft.notes[_RECENT] = ends | {added: today}
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
+        first_day, last_day = batch.agg(F.min("day"), F.max("day")).first()
         arrivals = self.with_carried(draft, _RECENT, batch, "trx_id")
-        side_by_side(
-            self.spark,
-            lambda: draft.append(ALERTS, find_collisions(arrivals)),
-            lambda: self._remember(draft, batch),
-        )
+        if last_day is not None:
+            self._remember(draft, batch, last_day)
+        within_reach = arrivals.where(F.col("day") + COLLISION_DAYS >= F.lit(first_day))
+        draft.append(ALERTS, find_collisions(within_reach))
 
 
 def unread_run_openings(arrivals: DataFrame) -> DataFrame:
