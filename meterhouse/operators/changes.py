@@ -27,3 +27,8 @@ def upsert_effects(
     The stored table is cut down to the incoming keys first, so a small upsert doesn't shuffle it.
     """
     return differences(having_keys_of(incoming, key)(stored), incoming, key, values)
+
+
+def side_of(changes: DataFrame, side: str) -> DataFrame:
+    """The `old` or the `new` rows of `differences`, as rows of the table they were taken from."""
+    return changes.where(F.isnotnull(side)).select(changes.columns[0], f"{side}.*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import MONEY, total
-from meterhouse.operators.changes import upsert_effects
+from meterhouse.operators.changes import side_of, upsert_effects
 from meterhouse.operators.constraints import Checked
 from meterhouse.operators.joins import Lookup
 from meterhouse.operators.staging import side_by_side, stage
@@ -38,7 +38,7 @@ def merge_tenants(draft: Draft, raw: DataFrame, rules: BillingRules = DEFAULT_RU
     hold(draft, REJECTED_TENANTS, delivered.rejected, instead_of=delivered.rows.select("id_tenant"))
     stored = draft.read(DIM_TENANT.name)
     changes = stage(upsert_effects(stored, delivered.accepted, "id_tenant", DIM_TENANT.attributes))
-    draft.upsert(DIM_TENANT, changes.select("id_tenant", "new.*"), replaced=changes.select("old.*"))
+    draft.upsert(DIM_TENANT, side_of(changes, "new"), replaced=side_of(changes, "old"))
     return changes
 
 
@@ -64,8 +64,8 @@ def check_against_stored(draft: Draft, bills: DataFrame, rules: BillingRules) ->
 
 def restated(summary: DataFrame, changes: DataFrame) -> DataFrame:
     """Monthly revenue after taking back the old side of each change and adding the new side."""
-    added = revenue_by_month(changes.select("new.*"))
-    taken_back = revenue_by_month(changes.where("old IS NOT NULL").select("old.*"))
+    added = revenue_by_month(side_of(changes, "new"))
+    taken_back = revenue_by_month(side_of(changes, "old"))
     return (
         summary.union(added)
         .union(taken_back.select("bill_month", -F.col("bills"), -F.col("revenue")))
@@ -78,10 +78,10 @@ def restated(summary: DataFrame, changes: DataFrame) -> DataFrame:
 def upsert_facts(draft: Draft, loadable: DataFrame) -> DataFrame:
     """Upsert loadable bills, keep the monthly revenue in step, and return the changes."""
     changes = stage(upsert_effects(draft.read(FACT_BILLS.name), loadable, "trx_id", FACT_VALUES))
-    facts = as_stored(changes.select("trx_id", "new.*"), draft.read(DIM_TIME.name))
+    facts = as_stored(side_of(changes, "new"), draft.read(DIM_TIME.name))
     side_by_side(
         draft.spark,
-        lambda: draft.upsert(FACT_BILLS, facts, replaced=changes.select("old.*")),
+        lambda: draft.upsert(FACT_BILLS, facts, replaced=side_of(changes, "old")),
         lambda: draft.replace(MONTHLY_REVENUE, restated(draft.read(MONTHLY_REVENUE), changes)),
     )
     return changes

@@ -10,6 +10,7 @@ from meterhouse.operators.joins import Lookup
 from meterhouse.plans.cleaning.bills import Fills, charge_exactly, repair
 from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import LOAD_TIME, MEASURE_FIELDS, MEASURES
+from meterhouse.sources.warehouse import gather_months
 
 FACT_COLUMNS = ["trx_id", "id_waktu", "id_tenant", "id_properti", *MEASURES]
 # What a fact says about its bill, whichever load gave it its keys.
@@ -66,8 +67,8 @@ def stamped(facts: DataFrame) -> DataFrame:
 
 
 def as_stored(bills: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Loadable bills with every column of the stored fact table."""
-    return stamped(with_time_key(bills, dim_time))
+    """Loadable bills with every column of the stored fact table, arranged for writing."""
+    return stamped(gather_months(with_time_key(bills, dim_time)))
 
 
 def revenue_by_month(bills: DataFrame) -> DataFrame:

@@ -29,6 +29,14 @@ def _by_month(name: str) -> bool:
     return name in DECLARED and DECLARED[name].by_month
 
 
+def gather_months(bills: DataFrame) -> DataFrame:
+    """Bring each month's rows together, or every task would write a small file for every month.
+
+    Rebalancing splits a large month over many tasks and gives a small one a single file.
+    """
+    return bills.withColumn("bill_month", bill_month()).hint("rebalance", "bill_month")
+
+
 class Warehouse:
     """A warehouse at a location on shared storage. It is empty until something is published."""
 
@@ -136,13 +144,14 @@ class Draft(Release):
             self.tables |= {name: self._progress.read_json(name) for name in self.written}
 
     def replace(self, name: str, rows: DataFrame, keeping: Iterable[str] = ()) -> str:
-        """Make a table of `rows` and the stored folders in `keeping`. Returns the new folder."""
+        """Make a table of `rows` and the stored folders in `keeping`. Returns the new folder.
+
+        Rows of a monthly table should come from `gather_months` or from another monthly table.
+        """
         rows = DECLARED[name].conform(rows) if name in DECLARED else rows
         writer = rows.write
         if _by_month(name):
-            # Rebalancing splits a large month over many tasks and gives a small one a single file.
-            months = rows.select("*", bill_month()).hint("rebalance", "bill_month")
-            writer = months.write.partitionBy("bill_month")
+            writer = rows.select("*", bill_month()).write.partitionBy("bill_month")
         version = f"version={uuid.uuid4().hex}"
         writer.parquet(f"{self._root(name)}/{version}")
 
@@ -173,7 +182,8 @@ class Draft(Release):
     def upsert(self, table: Table, rows: DataFrame, replaced: DataFrame) -> None:
         """Insert `rows`, dropping the stored ones with their keys, which are given as `replaced`.
 
-        Of a monthly table, only the months that gain or lose a row are written again.
+        Of a monthly table, only the months that gain or lose a row are written again. Their other
+        rows are copied without a shuffle, as long as the replaced keys can be broadcast.
         """
         stored, untouched = self.read(table.name), []
         if table.by_month:
@@ -182,7 +192,10 @@ class Draft(Release):
             stored = stored.where(F.col("bill_month").isin(months))
             endings = tuple(f"={month}" for month in months)
             untouched = [f for f in self.leaf_folders(table.name) if not f.endswith(endings)]
-        kept = Lookup(rows.select(table.key), table.key).join(stored, "anti", spread_by=table.key)
+        leaving = Lookup(replaced.select(table.key), table.key)
+        kept = leaving.join(stored, "anti", spread_by=table.key)
+        if table.by_month and not leaving.small:
+            kept = gather_months(kept)
         self.replace(table.name, table.conform(kept).union(table.conform(rows)), untouched)
 
     def publish(self) -> None:

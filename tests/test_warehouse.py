@@ -1,5 +1,6 @@
 """Loads that are repeated, interrupted, refused or merged into, and what readers see meanwhile."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -14,7 +15,7 @@ from meterhouse.plans.loading import etl, reload
 from meterhouse.plans.loading.bootstrap import attach, set_up
 from meterhouse.plans.loading.dashboard import refresh_dashboard
 from meterhouse.plans.loading.strict import warehouse_strict_load
-from meterhouse.plans.reports.extract import read_delivery
+from meterhouse.plans.reports.extract import archived_delivery, read_delivery
 from meterhouse.plans.revenue.summaries import SUMMARY_VIEWS
 from meterhouse.plans.star.facts import as_stored, revenue_by_month
 from meterhouse.sources.folders import Pointer
@@ -22,6 +23,7 @@ from meterhouse.sources.landing import read_landing
 from meterhouse.sources.run_log import run_history
 from meterhouse.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.settings import AS_IF_LARGE, changed_settings
 from tests.tables import bill, bill_report, tenant, tenant_report, unit, write_files, write_landing
 
 
@@ -203,6 +205,17 @@ def test_a_delivery_rewrites_only_its_months_and_applies_once(
     assert ids(spark.table("merged.fact_tagihan_utilitas")) == [1, 2, 3, 4, 9]
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_a_small_month_is_never_scattered_over_many_files(spark, warehouse, small_dir, threshold):
+    with changed_settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        reload.reload_from_landing(warehouse, small_dir)
+        apply_delivery(warehouse, *archived_delivery(spark, small_dir))
+        refresh_dashboard(warehouse)
+    for name in ("fact_bills", "dashboard_table"):
+        files = Counter(Path(file).parent for file in warehouse.read(name).inputFiles())
+        assert max(files.values()) <= 2
+
+
 def test_replay_releases_a_bill_once_and_never_an_outdated_one(
     spark, warehouse, history, report_folders
 ):
