@@ -127,10 +127,10 @@ def export(warehouse: str, export_dir: str) -> None:
 
 
 def to_database(warehouse: str) -> None:
-    """Copy the stored star schema to the database at the configured JDBC address."""
+    """Copy the stored star schema and its dashboard to the configured database."""
     opened = _open(warehouse)
     database = Database(opened.spark)
-    load_database(database, stored_star(opened.release()))
+    load_database(database, stored_star(opened.release()), with_dashboard=True)
     verify_database(database).show(truncate=False)
 
 

@@ -131,9 +131,7 @@ class Lookup:
             found = self.join(rows, "left", [flag], spread_by=spread_by)
             return found.withColumn(mark, has_key & F.isnull(mark))
         used = probe.select(*self.keys).dropna().distinct()
-        # Not an anti join, which Spark may move below the distinct and so onto the hot keys.
-        matched = used.join(self.table.select(*self.keys, flag), self.keys, "left")
-        orphans = Lookup(stage(matched.where(F.isnull(mark)).drop(mark)), *self.keys)
+        orphans = Lookup(stage(used.join(self.table, self.keys, "anti")), *self.keys)
         marked = orphans.join(rows, "left", [flag], spread_by=spread_by, probe=probe)
         return marked.fillna({mark: False})
 

@@ -39,7 +39,8 @@ class Star:
 class StarBuild:
     """What a build found: every candidate row with its verdict, and the fills it used.
 
-    Rows of `bills` keep their amounts from before any repair in the struct `as_read`.
+    Rows of `bills` keep their amounts from before any repair in the struct `as_read`. In a build
+    for a load, the rejected ones keep their raw texts in `as_sent` instead.
     """
 
     latest: DataFrame

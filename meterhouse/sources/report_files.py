@@ -6,12 +6,12 @@ one that is too large for a task.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from meterhouse.operators.joins import Lookup
-from meterhouse.operators.staging import stage
+from meterhouse.operators.staging import local_table, stage
 from meterhouse.sources.folders import Folder
 
 _SPLIT = ["path", "block_start"]
@@ -45,6 +45,12 @@ def _report_name(folder: Folder) -> Column:
     return F.when(relative.rlike(part), whole).otherwise(relative)
 
 
+def report_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of each report under a folder, also of an empty one, which gives no line."""
+    paths = local_table(spark, zip(scan_lines(spark.read, folder).inputFiles()), "path string")
+    return paths.select(_report_name(Folder(spark, folder)).alias("file_name")).distinct()
+
+
 def number_lines(
     scanned: DataFrame, folder: str, header_line: int, read_header: Callable[[Column], Column]
 ) -> DataFrame:

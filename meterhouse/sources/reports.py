@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.fields import is_number, parse_id, split_fields, text_or_null, unquote
 from meterhouse.operators.staging import stage
 from meterhouse.schemas import AMOUNTS
-from meterhouse.sources.report_files import number_lines, scan_lines
+from meterhouse.sources.report_files import number_lines, report_names, scan_lines
 
 BAD_LINES = ("bad_quoting", "extra_fields", "bad_id")
 LINES_PER_CHUNK = 500_000
@@ -45,6 +45,7 @@ class Reports:
     """A folder of reports after reading: every line with a `verdict` on what it is."""
 
     layout: ReportLayout
+    folder: str
     lines: DataFrame
 
     def _accepted(self) -> DataFrame:
@@ -76,9 +77,12 @@ class Reports:
         )
 
     def totals(self) -> DataFrame:
-        """Each file's footer total beside the rows found in it."""
+        """Each file's footer total beside the rows found in it. An empty file is listed too."""
         verdict, stated = F.col("verdict"), F.col("stated_total")
-        files = self.lines.groupBy(F.lit(self.layout.name).alias("report"), "file_name").agg(
+        names = report_names(self.lines.sparkSession, self.folder)
+        placeholders = names.withColumn("verdict", F.lit("envelope"))
+        lines = self.lines.unionByName(placeholders, allowMissingColumns=True)
+        files = lines.groupBy(F.lit(self.layout.name).alias("report"), "file_name").agg(
             F.max_by(stated, F.when(stated.isNotNull(), F.col("line_no"))).alias("stated_total"),
             F.count_if(verdict == "row").alias("accepted_rows"),
             F.count_if(verdict.isin(*BAD_LINES)).alias("malformed_rows"),
@@ -143,7 +147,7 @@ def judge_lines(scanned: DataFrame, folder: str, layout: ReportLayout) -> Report
         stated.try_cast("bigint").alias("stated_total"),
         F.when(F.col("verdict") != "row", line).alias("line_text"),
     )
-    return Reports(layout, stage(judged))
+    return Reports(layout, folder, stage(judged))
 
 
 def read_reports(spark: SparkSession, folder: str, layout: ReportLayout) -> Reports:

@@ -10,7 +10,7 @@ from meterhouse.plans.loading.relational import load_database, trial_database_ur
 from meterhouse.plans.star.build import landed_star
 from meterhouse.schemas import DIM_TENANT, DIM_UNIT
 from meterhouse.sources.database import URL_VARIABLE, Database, configured_url
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
 def test_fails_clearly_without_an_address(spark):
@@ -47,3 +47,11 @@ def test_values_arrive_unchanged_and_bad_loads_change_nothing(spark, awkward_dir
         with pytest.raises(Exception, match=complaint):
             load_database(database, replace(star, fact_bills=facts.withColumn(column, F.lit(-99))))
     assert_matches_sql(verify_database(database), "warehouse_load_database", awkward_dir)
+
+
+def test_the_dashboard_can_go_along(spark, small_dir):
+    database = Database(spark, trial_database_url(spark))
+    load_database(database, landed_star(spark, small_dir), with_dashboard=True)
+    stored = database.query("SELECT * FROM mvw_dashboard WHERE etl_loaded_at IS NOT NULL")
+    _, expected = run_sql("dashboard_table", small_dir)
+    assert_same_rows(stored.drop("etl_loaded_at").collect(), expected)

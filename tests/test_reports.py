@@ -56,6 +56,18 @@ def test_one_compressed_file_with_a_byte_order_mark(spark, tmp_path):
     assert reports.totals().collect() == [("tenants", path.name, 2, 2, 0, "ok")]
 
 
+def test_files_that_were_cut_off_anywhere_are_caught(spark, tmp_path):
+    whole = bill_report("1,,1,1", "2,,1,1")
+    files = {"whole é%": whole, "gap": whole[:5] + whole[6:], "short": whole[:6], "empty é%": []}
+    totals = read_reports(spark, write_files(tmp_path, files), BILL_REPORT).totals()
+    assert dict(totals.select("file_name", "status").collect()) == {
+        "whole é%": "ok",
+        "gap": "mismatch",
+        "short": "no_total",
+        "empty é%": "bad_header",
+    }
+
+
 def test_extraction_quarantines_malformed_lines(spark, small_dir, tmp_path):
     extract_bill_reports(spark, small_dir, quarantine_dir=str(tmp_path))
     _, malformed = run_sql("malformed_report_lines", small_dir)
