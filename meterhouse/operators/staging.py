@@ -24,10 +24,10 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
-    return context.getCheckpointDir()
+    # A local session is one process, so its own disk is shared by all that it runs.
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -54,14 +54,24 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet, so that later passes read only the columns they need."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     # Ids and readings seldom repeat, and trying a dictionary on them slows the write by half.
     numbers = [name for name, kind in rows.dtypes if kind.startswith(("bigint", "double", "dec"))]
     rows.write.options(**{f"parquet.enable.dictionary#{n}": False for n in numbers}).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into Parquet, so that later passes read only the columns they need."""
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `work` returns, and free all the scratch space that it took on the way."""
+    folder = scratch_folder(spark, "stage")
+    with scratch_scope():
+        return _stored(work(), folder)
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
