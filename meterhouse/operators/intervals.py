@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import Lookup
+from meterhouse.operators.staging import stage
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,12 +27,62 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _day_number(day: str) -> Column:
+    return F.unix_date(day).cast("bigint") + (1 << 31)
+
+
+def _in_cells(intervals: DataFrame, days: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Halves of the intervals, and the distinct days, each in the `cell`s where they can meet.
+
+    A cell at a `level` is an aligned run of two to the power of that many days. An interval is cut
+    at the roundest day within it. One half then runs from its `edge` to the end of a cell (`side`
+    1), and the other from the start of the next cell to its `edge` (`side` -1).
+    """
+    first, last = _day_number("first_day"), _day_number("last_day")
+    levelled = intervals.withColumn("level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
+    sides = F.when(first < last, F.lit([1, -1])).otherwise(F.lit([1]))
+    halves = levelled.withColumn("side", F.explode(sides))
+    halves = halves.withColumn("edge", F.when(F.col("side") > 0, first).otherwise(last))
+
+    levels = levelled.groupBy(key).agg(F.collect_set("level").alias("levels"))
+    probes = days.select(key, "day").distinct().join(levels, key)
+    probes = probes.select(key, "day", F.explode("levels").alias("level"))
+    probes = probes.withColumn("edge", _day_number("day"))
+    cell = F.expr("shiftright(edge, level)")
+    return halves.withColumn("cell", cell), probes.withColumn("cell", cell)
+
+
 def covering(intervals: DataFrame, days: DataFrame, key: str, *, spread_by: str) -> DataFrame:
     """Each interval with each distinct `day` of its key that it covers.
 
-    Only distinct days are tested, so the work per interval is bounded by the calendar however
-    many rows share the key, and a key with very many intervals is split by `spread_by`.
+    An interval is tested only against the days in its two cells, and a key with very many
+    intervals is split by `spread_by`.
     """
-    distinct = Lookup(days.select(key, "day").distinct(), key)
-    paired = distinct.join(intervals, "inner", spread_by=spread_by)
-    return paired.where(F.col("day").between(F.col("first_day"), F.col("last_day")))
+    halves, probes = _in_cells(intervals, days, key)
+    nearby = Lookup(stage(probes.drop("edge")), key, "level", "cell")
+    paired = nearby.join(halves, "inner", spread_by=spread_by, multiplies=True)
+    covered = paired.where(F.col("day").between(F.col("first_day"), F.col("last_day")))
+    return covered.select(*intervals.columns, "day")
+
+
+def strongest_claims(intervals: DataFrame, days: DataFrame, key: str, claim: Column) -> DataFrame:
+    """For each distinct `day` of a key, the greatest `claim` of the intervals that cover it.
+
+    Within a cell, the halves of one side all reach the same end, so a running maximum gives the
+    timeline of the strongest one. No interval is paired with a day, and a window sees at most one
+    row per day.
+    """
+    halves, probes = _in_cells(intervals, days, key)
+    track = [key, "level", "cell", "side"]
+    events = halves.select(*track, "edge", claim.alias("claim")).unionByName(
+        probes.withColumn("side", F.explode(F.lit([1, -1]))), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy(*track).orderBy(F.col("side") * F.col("edge"))
+    return (
+        events.groupBy(*track, "edge")
+        .agg(F.max("claim").alias("claim"), F.max("day").alias("day"))
+        .withColumn("claim", F.max("claim").over(so_far))
+        .dropna(subset=["day", "claim"])
+        .groupBy(key, "day")
+        .agg(F.max("claim").alias("claim"))
+    )

@@ -39,6 +39,11 @@ def _salts(rows: DataFrame) -> int:
     return shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK
 
 
+def _in_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to a fixed number of tasks, which Spark won't merge however few the rows are."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     """Hash and number of salts of each key that would fill a good part of one task.
 
@@ -63,16 +68,24 @@ def salted_join(
     *,
     spread_by: str,
     probe: DataFrame | None = None,
+    multiplies: bool = False,
 ) -> DataFrame:
     """Shuffle join that splits each hot key of `left` over several tasks.
 
     Rows of a hot key are spread by the hash of `spread_by`, which a retried task repeats, and
     their partners are copied to each share. `how` is `inner`, `left`, `semi` or `anti`; keys must
     have the same types on both sides. `probe` is a cheaper table with the same keys as `left`.
+    Spark sizes tasks by what they read, so say if the join `multiplies` rows.
     """
+
+    def joined(one, other, *on):
+        if multiplies:
+            one, other = _in_all_tasks(one, *on), _in_all_tasks(other, *on)
+        return one.join(other, list(on), how)
+
     hot = _hot_keys(left if probe is None else probe, keys)
     if not hot:
-        return left.join(right, list(keys), how)
+        return joined(left, right, *keys)
     shares = F.broadcast(local_table(left.sparkSession, hot, "_key bigint, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -82,7 +95,7 @@ def salted_join(
 
     spread = salted(left, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return joined(spread, copied, *keys, "_salt").drop("_salt")
 
 
 class Lookup:
@@ -104,12 +117,19 @@ class Lookup:
         *,
         spread_by: str,
         probe: DataFrame | None = None,
+        multiplies: bool = False,
     ) -> DataFrame:
-        """Join `rows` to the table, taking `columns` from it (all of them by default)."""
+        """Join `rows` to the table, taking `columns` from it (all of them by default).
+
+        The other arguments are those of `salted_join`.
+        """
         table = self.table if columns is None else self.table.select(*self.keys, *columns)
         if self.small:
+            rows = _in_all_tasks(rows, *self.keys, spread_by) if multiplies else rows
             return rows.join(F.broadcast(table), self.keys, how)
-        return salted_join(rows, table, self.keys, how, spread_by=spread_by, probe=probe)
+        return salted_join(
+            rows, table, self.keys, how, spread_by=spread_by, probe=probe, multiplies=multiplies
+        )
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """A lookup that does for these rows. For a small batch, that is one fit to broadcast."""
@@ -147,15 +167,27 @@ def having_keys_of(batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFr
     return lambda table: wanted.join(table.where(in_range), "semi", spread_by=table.columns[0])
 
 
+def pair_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]
+) -> DataFrame:
+    """Inner join for keys that may have many rows on either side, or on both.
+
+    `spread_by` names a column of each side that tells a key's rows apart. The right rows are dealt
+    into blocks, and each left row visits the blocks of its key, so that a large group's pairs are
+    made by all tasks. Both inputs are read more than once.
+    """
+    ones, others = spread_by
+    dealt = right.withColumn("_block", F.pmod(F.xxhash64(others), F.lit(_salts(right))))
+    blocks = Lookup(dealt.select(*keys, "_block").distinct(), *keys)
+    visits = blocks.join(left, "inner", spread_by=ones, multiplies=True)
+    paired = Lookup(dealt, *keys, "_block").join(visits, "inner", spread_by=ones, multiplies=True)
+    return paired.drop("_block")
+
+
 def linked_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
     """Spell links between groups `a` and `b` out as pairs of their members, `one` and `other`.
 
-    `members` has two columns, group and member. The members of `b` are dealt into blocks and those
-    of `a` are salted, so the work of a large group on either side spreads over all tasks. Both
-    inputs are read more than once.
+    `members` has two columns, group and member. Both inputs are read more than once.
     """
-    block = F.pmod(F.xxhash64("other"), F.lit(_salts(members)))
-    others = members.toDF("b", "other").withColumn("_block", block)
-    blocks = links.join(others.select("b", "_block").distinct(), "b")
-    linked = Lookup(blocks, "a").join(members.toDF("a", "one"), "inner", spread_by="one")
-    return Lookup(others, "b", "_block").join(linked, "inner", spread_by="one").drop("_block")
+    reaching = stage(pair_join(members.toDF("a", "one"), links, ["a"], spread_by=("one", "b")))
+    return pair_join(reaching, members.toDF("b", "other"), ["b"], spread_by=("one", "other"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import bill_month, months_from
-from meterhouse.operators.intervals import covering, merge_intervals
+from meterhouse.operators.intervals import merge_intervals, strongest_claims
 from meterhouse.operators.joins import Lookup
 from meterhouse.operators.staging import stage
 from meterhouse.plans.cleaning.bills import latest_bills, latest_versions, parse_bills
@@ -51,13 +51,12 @@ def find_unleased_bills(latest: DataFrame, usable: DataFrame) -> DataFrame:
     day = F.col("day")
     bills = latest.select("trx_id", F.col("tanggal_tagihan").alias("day"), *_TENANCY).dropna()
     leased = F.exists("terms", lambda term: day.between(term.first_day, term.last_day))
-    with_terms = Lookup(terms, *_TENANCY).join(bills, "left", spread_by="trx_id")
+    with_terms = Lookup(terms, *_TENANCY).join(stage(bills), "left", spread_by="trx_id")
     unleased = stage(with_terms.where(F.isnull("terms") | ~leased).drop("terms"))
 
-    holders = (
-        covering(usable, unleased, "id_properti", spread_by="lease_id")
-        .groupBy("id_properti", "day")
-        .agg(F.max_by("id_tenant", F.struct("first_day", "lease_id")).alias("holder_tenant"))
+    latest_start = F.struct("first_day", "lease_id", "id_tenant")
+    holders = strongest_claims(usable, unleased, "id_properti", latest_start).selectExpr(
+        "id_properti", "day", "claim.id_tenant AS holder_tenant"
     )
     held = Lookup(stage(holders), "id_properti", "day").join(unleased, "left", spread_by="trx_id")
     return held.select("trx_id", day.alias("tanggal_tagihan"), *_TENANCY, "holder_tenant")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.intervals import covering
-from meterhouse.operators.joins import Lookup
+from meterhouse.operators.joins import pair_join
 from meterhouse.operators.staging import stage
 from meterhouse.sources.landing import read_landing
 
@@ -45,8 +45,8 @@ def find_overlaps(usable: DataFrame) -> DataFrame:
         F.col("first_day").alias("day"),
         F.struct("lease_id", "id_tenant", "end_date").alias("other"),
     )
-    covered = covering(leases, starting, "id_properti", spread_by="lease_id")
-    pairs = Lookup(starting, "id_properti", "day").join(covered, "inner", spread_by="lease_id")
+    covered = stage(covering(leases, starting, "id_properti", spread_by="lease_id"))
+    pairs = pair_join(covered, starting, ["id_properti", "day"], spread_by=("lease_id", "other"))
     return pairs.where("first_day < day OR lease_id < other.lease_id").select(
         F.least("lease_id", "other.lease_id").alias("lease_a"),
         F.greatest("lease_id", "other.lease_id").alias("lease_b"),

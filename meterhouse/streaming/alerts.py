@@ -8,7 +8,7 @@ would compare every copy of a bill with every other.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import Lookup, having_keys_of, linked_pairs
+from meterhouse.operators.joins import Lookup, having_keys_of, linked_pairs, pair_join
 from meterhouse.operators.running import running_totals
 from meterhouse.operators.staging import side_by_side, stage
 from meterhouse.plans.cleaning.bills import parse_bills
@@ -41,8 +41,9 @@ def find_collisions(arrivals: DataFrame) -> DataFrame:
 
     groups = members.select("a").distinct()
     nearby = groups.selectExpr("a", "a.trx_id", "explode(sequence(a.week - 1, a.week + 1)) AS week")
-    rivals = Lookup(groups.selectExpr("a AS b", "a.trx_id", "a.week"), "trx_id", "week")
-    links = rivals.join(nearby, "inner", spread_by="a").where("a.party < b.party").select("a", "b")
+    rivals = groups.selectExpr("a AS b", "a.trx_id", "a.week")
+    links = pair_join(nearby, rivals, ["trx_id", "week"], spread_by=("a", "b"))
+    links = links.where("a.party < b.party").select("a", "b")
 
     apart = F.abs(F.col("one.received_at") - F.col("other.received_at"))
     earlier, later = F.least("one", "other"), F.greatest("one", "other")

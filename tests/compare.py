@@ -4,17 +4,17 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
-from meterhouse.sources.landing import LANDING_SCHEMAS, landing_path
 from meterhouse.sql_definitions import sql_definition
 
 
 def run_statement(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a DuckDB statement over a folder of landing tables."""
+    """The columns and rows of a DuckDB statement over a folder of Parquet tables."""
     with duckdb.connect() as connection:
-        for table in LANDING_SCHEMAS:
-            if (path := Path(landing_path(data_dir, table))).exists():
-                connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         cursor = connection.execute(statement)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
@@ -51,3 +51,9 @@ def assert_matches_sql(result, name: str, data_dir: str) -> None:
     columns, rows = run_sql(name, data_dir)
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
+
+
+def largest_task_share(rows) -> float:
+    """The greatest share of the rows that one task makes."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

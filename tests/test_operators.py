@@ -3,7 +3,6 @@
 import itertools
 import random
 import statistics
-from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators import clipping, near_texts
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.dedup import keep_last
-from meterhouse.operators.intervals import merge_intervals
+from meterhouse.operators.intervals import covering, merge_intervals, strongest_claims
 from meterhouse.operators.joins import Lookup, fits_broadcast, linked_pairs
 from meterhouse.operators.quantiles import Median, exact_medians, grouped_quantiles
 from meterhouse.operators.running import running_totals
@@ -26,17 +25,12 @@ from meterhouse.operators.staging import (
     side_by_side,
 )
 from tests.brute_force import edit_distance, grouped, sigma_clip, smallest_linked
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, largest_task_share
 from tests.settings import changed_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def largest_task_share(rows) -> float:
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
-
-
 def test_keep_last_takes_the_row_whole(spark):
     rows = local_table(spark, [(1, 5, None), (1, 2, "old"), (2, 1, "x")], "k int, at int, v string")
     assert_same_rows(keep_last(rows, ["k"], "at").collect(), [(1, 5, None), (2, 1, "x")])
@@ -146,6 +140,22 @@ def test_merged_intervals_cover_each_day_once(spark):
     assert sorted(days(merged.collect())) == sorted(set(days(rows)))
 
 
+def test_days_find_the_intervals_that_cover_them(spark):
+    chance, rows = random.Random(9), []
+    days = [(n % 3, date(1969, 6, 1) + timedelta(chance.randrange(500))) for n in range(300)]
+    for claim, (key, day) in enumerate(days[:150]):
+        last = day + timedelta(chance.choice([0, 1, 2, 9, 70])) if claim else date.max
+        rows.append((key, day, last, claim))
+    table = local_table(spark, rows, "k int, first_day date, last_day date, n int")
+    asked = local_table(spark, days, "k int, day date")
+    pairs = [(*row, day) for row in rows for k, day in set(days) if k == row[0]]
+    pairs = [pair for pair in pairs if pair[1] <= pair[4] <= pair[2]]
+    assert_same_rows(covering(table, asked, "k", spread_by="n").collect(), pairs)
+    claims = grouped(((k, day), n) for k, _, _, n, day in pairs)
+    strongest = [(*place, max(found)) for place, found in claims.items()]
+    assert_same_rows(strongest_claims(table, asked, "k", F.col("n")).collect(), strongest)
+
+
 def test_texts_one_edit_apart(spark):
     chance = random.Random(5)
     texts = sorted({"".join(chance.choices("abé😀", k=chance.randint(1, 5))) for _ in range(300)})
