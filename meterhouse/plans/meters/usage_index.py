@@ -1,78 +1,96 @@
 """A like-for-like electricity index: log usage as a unit effect plus a month effect.
 
 Subtracting each unit's mean removes the unit effects, however many units there are. What remains
-of the least-squares problem is one equation per month, which Spark sums up and NumPy solves
-exactly, with no iteration over the data.
+of the least-squares problem is one sparse equation per month, which Spark sums up and NumPy solves
+by conjugate gradients, with no iteration over the data. The calendar bounds the equations.
 """
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.operators.staging import local_table, stage
+from meterhouse.functions.dates import month_number
+from meterhouse.operators.staging import local_table, side_by_side, stage
 from meterhouse.plans.meters.series import unit_month_usage
+from meterhouse.session import shuffle_partitions
 
+_TOLERANCE = 1e-14
 
-def _month_equations(usage: DataFrame) -> list[Row]:
-    """Each month in order: its `units`, their summed `deviation`, its `overlap` with all months.
 
-    A unit read in n months adds 1/n to the overlap of any two of them.
-    """
-    reading = F.struct("bill_month", F.log("kwh").alias("level"))
-    units = stage(
-        usage.where("kwh > 0")
-        .groupBy("id_properti")
-        .agg(F.collect_list(reading).alias("readings"), F.avg(F.log("kwh")).alias("mean"))
-    )
-    read_in = F.col("readings.bill_month")
-    months = sorted(row[0] for row in units.select(F.explode(read_in)).distinct().collect())
-    if not months:
-        return []
-    weights = F.transform(
-        F.lit(months), lambda m: F.array_contains("read_in", m).cast("int") / F.size("read_in")
-    )
+class _Overlaps(NamedTuple):
+    """The pairs of months that share units. A unit read in n months weighs 1/n in each pair."""
+
+    earlier: np.ndarray
+    later: np.ndarray
+    weight: np.ndarray
+
+    def sums(self, at_earlier: np.ndarray, at_later: np.ndarray, months: int) -> np.ndarray:
+        """Per month, the given values of the pairs that it is in, added up."""
+        first = np.bincount(self.earlier, at_earlier, months)
+        return first + np.bincount(self.later, at_later, months)
+
+
+def _shared_months(units: DataFrame) -> DataFrame:
+    """The rows of `_Overlaps`. Units that were read in the same months are paired up only once."""
+    alike = units.groupBy(F.sort_array("readings.number").alias("months")).count()
     return (
-        units.withColumn("read_in", read_in)
-        .withColumn("weights", array_to_vector(weights))
-        .select("mean", "weights", F.inline("readings"))
-        .groupBy("bill_month")
-        .agg(
-            F.count("*").alias("units"),
-            F.sum(F.col("level") - F.col("mean")).alias("deviation"),
-            Summarizer.sum(F.col("weights")).alias("overlap"),
-        )
-        .orderBy("bill_month")
-        .collect()
+        alike.repartition(shuffle_partitions(units.sparkSession), "months")
+        .selectExpr("months", "count / size(months) AS weight", "posexplode(months) AS (at, month)")
+        .selectExpr("month", "explode(slice(months, at + 2, size(months))) AS later", "weight")
+        .groupBy("month", "later")
+        .agg(F.sum("weight"))
     )
 
 
-def _linked_to(base: int, overlap: np.ndarray) -> np.ndarray:
-    linked = frontier = np.arange(len(overlap)) == base
-    while frontier.any():
-        frontier = overlap[frontier].any(axis=0) & ~linked
-        linked = linked | frontier
+def _linked_to(base: int, overlaps: _Overlaps, months: int) -> np.ndarray:
+    linked = fresh = np.arange(months) == base
+    while fresh.any():
+        reached = overlaps.sums(fresh[overlaps.later], fresh[overlaps.earlier], months) > 0
+        fresh = reached & ~linked
+        linked = linked | fresh
     return linked
 
 
+def _month_effects(overlaps: _Overlaps, deviation: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Solve the equations of the `free` months, holding the others at zero."""
+    months, effects = len(free), np.zeros(len(free))
+    diagonal = overlaps.sums(overlaps.weight, overlaps.weight, months)
+    scale = np.divide(1, diagonal, where=free, out=np.zeros(months))
+    residual, direction = deviation.copy(), scale * deviation
+    error = first_error = residual @ direction
+    while error > _TOLERANCE**2 * first_error:
+        pull = overlaps.weight * (direction[overlaps.earlier] - direction[overlaps.later])
+        response = overlaps.sums(pull, -pull, months)
+        step = error / (direction @ response)
+        effects += step * direction
+        residual -= step * response
+        error, previous = residual @ (scale * residual), error
+        direction = scale * residual + error / previous * direction
+    return effects
+
+
 def like_for_like_index(usage: DataFrame) -> DataFrame:
     """Each month's usage relative to the best-read month; null if no shared unit links the two."""
-    equations = _month_equations(usage)
-    index = {}
-    if equations:
-        units = np.array([month.units for month in equations])
-        overlap = np.array([month.overlap.toArray() for month in equations])
-        deviation = np.array([month.deviation for month in equations])
-        base = int(units.argmax())
-        free = [at for at in np.flatnonzero(_linked_to(base, overlap)) if at != base]
-        effects = np.linalg.solve((np.diag(units) - overlap)[np.ix_(free, free)], deviation[free])
-        index = {base: 1.0, **dict(zip(free, np.exp(effects).tolist(), strict=True))}
-    return local_table(
-        usage.sparkSession,
-        [(month.bill_month, month.units, index.get(at)) for at, month in enumerate(equations)],
-        "bill_month date, units bigint, usage_index double",
-    )
+    spark, ddl = usage.sparkSession, "bill_month date, units bigint, usage_index double"
+    number, level = month_number("bill_month").alias("number"), F.log("kwh").alias("level")
+    readings = F.collect_list(F.struct(number, "bill_month", level)).alias("readings")
+    mean = F.avg(F.log("kwh")).alias("mean")
+    units = stage(usage.where("kwh > 0").groupBy("id_properti").agg(readings, mean))
+    by_month = units.select("mean", F.inline("readings")).groupBy("number", "bill_month")
+    by_month = by_month.agg(F.count("*"), F.sum(F.col("level") - F.col("mean")))
+    equations, pairs = side_by_side(spark, by_month.toArrow, _shared_months(units).toArrow)
+    if not len(equations):
+        return local_table(spark, [], ddl)
+
+    numbers, months, counts, deviation = (c.to_numpy() for c in equations.sort_by("number").columns)
+    *ends, weight = (column.to_numpy() for column in pairs.columns)
+    overlaps, base = _Overlaps(*np.searchsorted(numbers, ends), weight), counts.argmax()
+    linked = _linked_to(base, overlaps, len(months))
+    effects = _month_effects(overlaps, deviation, linked & (numbers != numbers[base]))
+    index = np.where(linked, np.exp(effects), None)
+    return local_table(spark, zip(months.tolist(), counts, index, strict=True), ddl)
 
 
 def monthly_usage_index(spark: SparkSession, data_dir: str) -> DataFrame:
