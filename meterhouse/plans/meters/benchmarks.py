@@ -43,7 +43,7 @@ def find_overruns(usage: DataFrame, dim_unit: DataFrame) -> DataFrame:
 def outlier_limits(latest: DataFrame, dim_unit: DataFrame) -> DataFrame:
     """Per unit type, the three-sigma limit of electricity once its outliers are clipped away."""
     readings = latest.select("trx_id", "id_properti", F.abs("pemakaian_listrik").alias("kwh"))
-    typed = unit_types(dim_unit).join(readings, "inner", spread_by="trx_id")
+    typed = unit_types(dim_unit).join(stage(readings), "inner", spread_by="trx_id")
     limits = sigma_limits(typed, "tipe_unit", "kwh")
     return limits.toDF("tipe_unit", "readings", "kept", "rounds", "mean_kwh", "limit_kwh")
 

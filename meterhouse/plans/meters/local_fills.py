@@ -14,7 +14,7 @@ from meterhouse.schemas import AMOUNTS
 def nearest_median_fills(latest: DataFrame, dim_unit: DataFrame) -> DataFrame:
     """For each missing amount, the median of its unit, else of its unit type, else of all bills."""
     unsigned = latest.withColumns(unsigned_amounts()).select("trx_id", "id_properti", *AMOUNTS)
-    bills = stage(unit_types(dim_unit).join(unsigned, "left", spread_by="trx_id"))
+    bills = stage(unit_types(dim_unit).join(stage(unsigned), "left", spread_by="trx_id"))
     amounts = bills.unpivot(["trx_id", "id_properti", "tipe_unit"], AMOUNTS, "measure", "amount")
     gaps = amounts.where("amount IS NULL")
 

@@ -34,7 +34,7 @@ def as_kwh(level: Column) -> Column:
 def with_sector(usage: DataFrame, dim_tenant: DataFrame) -> DataFrame:
     """Add the tenant's `sector`; unknown tenants share the empty one."""
     sectors = Lookup(dim_tenant.selectExpr("id_tenant", "sektor_industri AS sector"), "id_tenant")
-    return sectors.join(usage, "left", spread_by="id_properti").fillna({"sector": ""})
+    return sectors.join(stage(usage), "left", spread_by="id_properti").fillna({"sector": ""})
 
 
 class Seasons:
