@@ -11,7 +11,7 @@ from meterhouse.operators.staging import scratch_folder, stage
 from meterhouse.plans.star.build import landed_star
 from meterhouse.plans.star.dimensions import landed_tenants
 from meterhouse.schemas import DIM_TENANT
-from meterhouse.sources.folders import Pointer
+from meterhouse.sources.folders import Folder
 from meterhouse.sources.report_files import scan_lines, write_reports
 from meterhouse.sources.reports import BILL_REPORT, TENANT_REPORT, ReportLayout, read_reports
 
@@ -20,6 +20,7 @@ _TITLES = {
     TENANT_REPORT: ["DAFTAR PENYEWA"],
 }
 _TOTAL_LABEL = "Total rekaman: "
+_CURRENT = "current"
 _HEAD, _BODY, _FOOT = range(3)
 
 
@@ -42,15 +43,16 @@ def _with_envelopes(body: DataFrame, layout: ReportLayout) -> DataFrame:
 def _export(body: DataFrame, layout: ReportLayout, export_dir: str) -> str:
     """Write data lines (report, place, text) as reports, and return their folder.
 
-    The earlier export stays the current one until this one is complete.
+    That folder is always `current`. The earlier export stays there until this one is complete, and
+    is then kept as `_replaced-<id>`, a name that readers of the export folder skip.
     """
-    pointer = Pointer(body.sparkSession, f"{export_dir}/current")
-    seen, _ = pointer.read()
-    name = f"export-{uuid.uuid4().hex}"
+    exports, run = Folder(body.sparkSession, export_dir), uuid.uuid4().hex
     lines = _with_envelopes(stage(body.toDF("file_name", "place", "line_text")), layout)
-    write_reports(lines, f"{export_dir}/{name}", order=("section", "place"))
-    pointer.move(seen, {"folder": name})
-    return f"{export_dir}/{name}"
+    write_reports(lines, f"{exports.path}/_draft-{run}", order=("section", "place"))
+    if exports.has(_CURRENT):
+        exports.rename(_CURRENT, f"_replaced-{run}")
+    exports.rename(f"_draft-{run}", _CURRENT)
+    return current_export(body.sparkSession, export_dir)
 
 
 def export_bills(facts: DataFrame, export_dir: str) -> str:
@@ -79,10 +81,10 @@ def export_tenants(dim_tenant: DataFrame, export_dir: str) -> str:
 
 def current_export(spark: SparkSession, export_dir: str) -> str:
     """The folder with the reports of the newest complete export."""
-    _, content = Pointer(spark, f"{export_dir}/current").read()
-    if not content:
+    exports = Folder(spark, export_dir)
+    if not exports.has(_CURRENT):
         raise LookupError(f"Nothing has been exported to {export_dir}.")
-    return f"{export_dir}/{content['folder']}"
+    return f"{exports.path}/{_CURRENT}"
 
 
 def exported_bill_lines(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Listing folders and keeping small control files on any store that Spark can read."""
 
 import json
+import re
 import uuid
 from bisect import bisect
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern, as Spark's readers expect, that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It needn't exist yet."""
 
@@ -26,6 +32,16 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._store.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_entries(self) -> list[str]:
+        """What Spark's readers skip, at any depth, apart from the markers of Spark's writers."""
+        root, found = self.qualified(), []
+        level = literal_pattern(root)
+        while self._store.globStatus(self._to_path(f"{level}/*")):
+            entries = self._store.globStatus(self._to_path(f"{level}/[_.]*"))
+            found += [entry.getPath().toString().removeprefix(f"{root}/") for entry in entries]
+            level += "/[^_.]*"
+        return sorted(name for name in found if not name.endswith(("_SUCCESS", ".crc")))
+
     def qualified(self) -> str:
         """The absolute path, with the scheme of its store."""
         return self._store.makeQualified(self._to_path(self.path)).toString()
@@ -37,6 +53,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._store.exists(self._child(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name. Refuses to replace an existing one."""
+        if self.has(new_name) or not self._store.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def read_json(self, name: str):
         stream = self._store.open(self._child(name))
         try:
@@ -46,14 +67,13 @@ class Folder:
 
     def create_json(self, name: str, content) -> None:
         """Make a file appear whole or not at all. Refuses to replace an existing one."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._store.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._store.create(self._child(draft), False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._store.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
 
 
 class TemporaryFolder(Folder):

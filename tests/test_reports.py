@@ -104,3 +104,5 @@ def test_a_new_export_replaces_the_earlier_one(spark, small_dir, tmp_path):
     (line,) = export_bill_report(spark, one_bill, str(tmp_path / "export")).collect()
     assert line.line_text == '7,05/06/2024,3,9,"12.500,50","0,00","Rp. -1.800.000,00"'
     assert line.footer_total == 1
+    received = read_reports(spark, str(tmp_path / "export"), BILL_REPORT).rows()
+    assert [row.trx_id for row in received.collect()] == [7]
