@@ -4,7 +4,8 @@ A report is one file, or a folder `file_name=<name>` of numbered parts, which is
 one that is too large for a task.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from meterhouse.operators.joins import Lookup
 from meterhouse.operators.staging import local_table, stage
-from meterhouse.sources.folders import Folder
+from meterhouse.sources.folders import Folder, literal_pattern
 
 _SPLIT = ["path", "block_start"]
+_PART = r"file_name=([^/]+)/part-[^/]+"
+_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def write_reports(lines: DataFrame, folder: str, order: Sequence[str] = ("src_pos",)) -> None:
@@ -24,7 +27,23 @@ def write_reports(lines: DataFrame, folder: str, order: Sequence[str] = ("src_po
     text.write.mode("append").partitionBy("file_name").text(folder)
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def scan_paths(reader: DataFrameReader | DataStreamReader, folder: str | list[str]) -> DataFrame:
+    """The `path` of each file under a folder, without reading any."""
+    files = reader.format("binaryFile").schema(_FILES).option("recursiveFileLookup", True)
+    return files.load(folder).select("path")
+
+
+def with_sibling_parts(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """These files, and all other parts of the reports that they are parts of."""
+    paths = set(paths)
+    folders = {path.rpartition("/")[0] for path in paths if re.search(f"{_PART}$", path)}
+    if folders:
+        parts = scan_paths(spark.read, [literal_pattern(folder) for folder in folders])
+        paths |= {part.path for part in parts.collect()}
+    return sorted(paths)
+
+
+def scan_lines(reader: DataFrameReader, folder: str | list[str]) -> DataFrame:
     """The lines of all files under a folder, each with the split of the file that it came from."""
     lines = reader.schema("line_text string").option("recursiveFileLookup", True).text(folder)
     return lines.select(
@@ -40,7 +59,7 @@ def _report_name(folder: Folder) -> Column:
 
     prefix = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{0,{folder.depth()}}}/"
     relative = unescape(F.regexp_replace("path", prefix, ""))
-    part = r"file_name=([^/]+)/part-[^/]+\z"
+    part = rf"{_PART}\z"
     whole = unescape(F.regexp_replace(relative, part, "$1"))
     return F.when(relative.rlike(part), whole).otherwise(relative)
 
@@ -64,12 +83,11 @@ def number_lines(
     lines = stage(scanned.withColumn("read_as", F.monotonically_increasing_id()))
 
     sizes = lines.groupBy(*_SPLIT).agg(F.min("read_as").alias("first"), F.count("*").alias("size"))
-    place = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("read_as"))
+    sized = Lookup(sizes, *_SPLIT).join(lines, "inner", spread_by="read_as")
     openings = (
-        lines.withColumn("place", place)
-        .where(F.col("place") <= header_line)
-        .groupBy(*_SPLIT)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "line_text"))).alias("opening"))
+        sized.where(F.col("read_as") - F.col("first") < header_line)
+        .groupBy(*sizes.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("read_as", "line_text"))).alias("opening"))
     )
 
     report = Window.partitionBy("file_name")
@@ -77,8 +95,7 @@ def number_lines(
     before = F.col("before")
     header = F.get("opening.line_text", (header_line - 1 - before).try_cast("int"))
     splits = (
-        sizes.join(openings, _SPLIT)
-        .withColumn("file_name", _report_name(Folder(lines.sparkSession, folder)))
+        openings.withColumn("file_name", _report_name(Folder(lines.sparkSession, folder)))
         .withColumn("before", F.sum("size").over(in_order) - F.col("size"))
         .withColumn("header", F.max(header).over(report))
         .select(

@@ -1,11 +1,14 @@
 """Landing bill reports as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterhouse.operators.staging import side_by_side
+from meterhouse.operators.joins import Lookup
+from meterhouse.operators.staging import local_table, side_by_side
+from meterhouse.sources.folders import literal_pattern
 from meterhouse.sources.landing import read_landing
 from meterhouse.sources.quarantine import MALFORMED_LINES
-from meterhouse.sources.report_files import scan_lines
+from meterhouse.sources.report_files import scan_lines, scan_paths, with_sibling_parts
 from meterhouse.sources.reports import BILL_REPORT, judge_lines
 from meterhouse.sources.warehouse import Draft
 from meterhouse.streaming.backfill import backfill_reports
@@ -13,20 +16,47 @@ from meterhouse.streaming.job import StreamJob
 
 LANDED_BILLS = "landed_bills"
 
+_READ_FILES = "read_files"
+_PROGRESS = "report_progress"
+
 
 class ReportIngest(StreamJob):
-    """Appends the rows of each arriving report to a landing table. Reports must arrive whole."""
+    """Appends the rows of each arriving report to a landing table.
+
+    The stream only names files. A batch with any part of a report reads all parts that are there,
+    so the size of batches changes nothing. A part that comes later must continue its report.
+    """
 
     def stream(self) -> DataFrame:
-        return scan_lines(self.reader(), self.inbox)
+        return scan_paths(self.reader(), self.inbox)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        reports = judge_lines(batch, self.inbox, BILL_REPORT)
+        resumed = _READ_FILES in draft.tables
+        unread = batch.join(draft.read(_READ_FILES), "path", "anti") if resumed else batch
+        paths = with_sibling_parts(self.spark, [file.path for file in unread.collect()])
+        if resumed and not paths:
+            return
+        lines = scan_lines(self.spark.read, [literal_pattern(path) for path in paths])
+        reports = judge_lines(lines, self.inbox, BILL_REPORT)
+        rows, malformed = reports.numbered_rows(), reports.malformed()
+        progress = reports.lines.groupBy("file_name").agg(
+            F.max("line_no").alias("line_no"), F.expr("count_if(verdict = 'row') AS row_no")
+        )
+
+        def append_beyond(table: str, found: DataFrame, position: str) -> None:
+            if resumed:
+                done = draft.read(_PROGRESS).groupBy("file_name").agg(F.max(position).alias("done"))
+                marked = Lookup(done, "file_name").join(found, "left", spread_by=position)
+                found = marked.where(F.col(position) > F.zeroifnull("done")).select(*found.columns)
+            draft.append(table, found)
+
         side_by_side(
             self.spark,
-            lambda: draft.append(LANDED_BILLS, reports.numbered_rows()),
-            lambda: draft.append(MALFORMED_LINES, reports.malformed()),
+            lambda: append_beyond(LANDED_BILLS, rows, "row_no"),
+            lambda: append_beyond(MALFORMED_LINES, malformed, "line_no"),
+            lambda: draft.append(_READ_FILES, local_table(self.spark, zip(paths), "path string")),
         )
+        draft.append(_PROGRESS, progress)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(LANDED_BILLS)

@@ -15,6 +15,8 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -32,7 +34,7 @@ class StreamJob(ABC):
         """`source_options` go to Spark's file source, for example `maxBytesPerTrigger="100g"`."""
         self.spark = spark
         self.inbox = inbox
-        self.source_options = source_options
+        self.source_options = _ANY_FILE_AGE | source_options
         self.warehouse = Warehouse(spark, location)
 
     @classmethod

@@ -39,7 +39,7 @@ class KeyedTable:
         changes = narrow(release.read(self._changes))
         newest = keep_last(changes, self.keys, "release").where("NOT removed")
         untouched = snapshot.join(changes, list(self.keys), "anti")
-        return untouched.unionByName(newest.drop("release", "removed"))
+        return untouched.unionByName(newest.drop("release", "removed")).select(*snapshot.columns)
 
     def upsert(self, draft: Draft, rows: DataFrame, removed: Column | bool = False) -> None:
         """Insert or replace rows, one per key. Where `removed` holds, the key is deleted."""
