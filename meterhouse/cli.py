@@ -3,9 +3,11 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +17,19 @@ from meterhouse.plans.deliveries.replay import replay_quarantine
 from meterhouse.plans.loading.bootstrap import attach, set_up
 from meterhouse.plans.loading.dashboard import refresh_dashboard
 from meterhouse.plans.loading.etl import run_etl
-from meterhouse.plans.loading.relational import load_database, verify_database
+from meterhouse.plans.loading.relational import load_database, reset_database, verify_database
 from meterhouse.plans.loading.reload import reload_from_landing, stored_star
 from meterhouse.plans.reports.export import export_bills
-from meterhouse.plans.reports.extract import read_delivery
+from meterhouse.plans.reports.extract import account_for, read_delivery
+from meterhouse.rules import BillingRules
+from meterhouse.schemas import DIM_TENANT, FACT_BILLS
 from meterhouse.session import start_session
 from meterhouse.sources.database import Database
 from meterhouse.sources.landing import read_register
+from meterhouse.sources.run_log import RunLog
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.alerts import IdCollisions, MeterFaultAlerts
-from meterhouse.streaming.current_bills import LatestBills
+from meterhouse.streaming.current_bills import DashboardFeed, LatestBills
 from meterhouse.streaming.ingest import ReportIngest
 from meterhouse.streaming.totals import DailyAnomalies, MonthlyUsage
 
@@ -33,6 +38,7 @@ WARNINGS_EXIT_CODE = 3
 STREAMS = {
     "reports": ReportIngest,
     "latest-bills": LatestBills,
+    "dashboard": DashboardFeed,
     "monthly-usage": MonthlyUsage,
     "daily-anomalies": DailyAnomalies,
     "id-collisions": IdCollisions,
@@ -54,7 +60,13 @@ _ARGUMENTS = {
     "name": "a name from the `jobs` command",
     "query": "a Spark SQL query",
     "output": "a new folder for the result as Parquet; without one, its first rows are shown",
+    "rules": 'a JSON file with the billing rules that differ from the usual, as {"per_kwh": 2000}',
+    "to_database": "also load the configured database",
+    "lenient_dates": "also read dates in the rarer spellings that a load refuses",
+    "follow": "a loaded warehouse whose dimensions, fills and rules the dashboard stream takes on",
+    "keep": "a lasting folder for the job's warehouse, quarantine or export",
 }
+_KEPT_FOLDERS = ("location", "quarantine_dir", "export_dir")
 
 
 def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -86,34 +98,62 @@ def _open(location: str) -> Warehouse:
     return Warehouse(start_session(), location)
 
 
+def _read_rules(path: str | None) -> BillingRules:
+    return BillingRules(**(json.loads(Path(path).read_text(encoding="utf-8")) if path else {}))
+
+
 def init(warehouse: str, database: str = "billing") -> None:
     """Drop and recreate the tables, the dashboard and the summary views, all empty."""
     set_up(_open(warehouse), database)
 
 
-def etl(warehouse: str, bills: str, tenants: str, units: str) -> int:
+def etl(
+    warehouse: str,
+    bills: str,
+    tenants: str,
+    units: str,
+    rules: str | None = None,
+    to_database: bool = False,
+) -> int:
     """Replace the warehouse from report files and refresh the dashboard."""
     spark = start_session()
-    run = run_etl(spark, bills, tenants, read_register(spark, units), warehouse)
-    return 0 if all(step.status == "ok" for step in run.steps) else WARNINGS_EXIT_CODE
+    register, database = read_register(spark, units), Database(spark) if to_database else None
+    run = run_etl(spark, bills, tenants, register, warehouse, _read_rules(rules), database)
+    return 0 if run.is_clean else WARNINGS_EXIT_CODE
 
 
-def reload(warehouse: str, data_dir: str) -> int:
+def reload(warehouse: str, data_dir: str, rules: str | None = None) -> int:
     """Replace the star schema from the landing tables, resuming an interrupted load."""
-    counts = reload_from_landing(_open(warehouse), data_dir)
+    counts = reload_from_landing(_open(warehouse), data_dir, _read_rules(rules))
     return 0 if all(count.matches for count in counts) else WARNINGS_EXIT_CODE
 
 
-def merge(warehouse: str, bills: str, tenants: str) -> None:
-    """Merge a delivery of reports into the loaded warehouse."""
+def merge(warehouse: str, bills: str, tenants: str) -> int:
+    """Merge a delivery of reports into the loaded warehouse, by the rules it was loaded with."""
     opened = _open(warehouse)
-    changes = apply_delivery(opened, *read_delivery(opened.spark, bills, tenants))
-    changes.groupBy("change_kind").count().show()
+    with RunLog(opened, "merge") as run:
+        with run.step("extract") as step:
+            delivery = read_delivery(opened.spark, bills, tenants)
+            account_for(delivery, step)
+        with run.step("merge") as step:
+            changes = apply_delivery(opened, *delivery)
+            step.figures = dict(changes.groupBy("change_kind").count().collect())
+    for kind, count in step.figures.items():
+        print(f"{count} bills {kind}.")
+    return 0 if run.is_clean else WARNINGS_EXIT_CODE
+
+
+def replay(warehouse: str, lenient_dates: bool = False) -> None:
+    """Load the quarantined bills that have become loadable."""
+    print(f"Released {replay_quarantine(_open(warehouse), lenient_dates).count()} bills.")
 
 
-def replay(warehouse: str) -> None:
-    """Load the quarantined bills that have become loadable."""
-    print(f"Released {replay_quarantine(_open(warehouse)).count()} bills.")
+def compact(warehouse: str) -> None:
+    """Rewrite the facts and tenants without the rows that merges have replaced."""
+    draft = _open(warehouse).draft()
+    for table in (DIM_TENANT, FACT_BILLS):
+        draft.compact(table.name)
+    draft.publish()
 
 
 def refresh(warehouse: str) -> None:
@@ -126,19 +166,31 @@ def export(warehouse: str, export_dir: str) -> None:
     print(export_bills(stored_star(_open(warehouse).release()).fact_bills, export_dir))
 
 
+def init_database() -> None:
+    """Drop and recreate the tables and views in the configured database, all empty."""
+    reset_database(Database(start_session()))
+
+
 def to_database(warehouse: str) -> None:
-    """Copy the stored star schema and its dashboard to the configured database."""
+    """Copy the stored star schema, its dashboard and its views to the configured database."""
     opened = _open(warehouse)
     database = Database(opened.spark)
     load_database(database, stored_star(opened.release()), with_dashboard=True)
     verify_database(database).show(truncate=False)
 
 
-def watch(stream: str, inbox: str, location: str, every: str | None = None) -> None:
+def watch(
+    stream: str, inbox: str, location: str, every: str | None = None, follow: str | None = None
+) -> None:
     """Bring a streaming job up to date with its inbox, once or for good."""
     if stream not in STREAMS:
         raise SystemExit(f"There is no stream named {stream}; choose {_ARGUMENTS['stream']}.")
     watching = STREAMS[stream](start_session(), inbox, location)
+    if isinstance(watching, DashboardFeed):
+        if follow:
+            watching.follow(_open(follow).release())
+        elif "fills" not in watching.warehouse.release().notes:
+            raise SystemExit("The dashboard stream needs --follow when it is first started.")
     if every:
         watching.start(processingTime=every).awaitTermination()
     else:
@@ -151,11 +203,10 @@ def unused(warehouse: str) -> None:
         print(folder)
 
 
-def sql(warehouse: str, query: str, output: str | None = None, database: str = "billing") -> None:
+def sql(warehouse: str, query: str, output: str | None = None) -> None:
     """Query the stored tables and the summary views."""
     opened = _open(warehouse)
-    attach(opened, database)
-    opened.spark.catalog.setCurrentDatabase(database)
+    attach(opened)
     _deliver(opened.spark.sql(query), output)
 
 
@@ -165,16 +216,20 @@ def jobs() -> None:
         print(f"{name:29}{_summary(function)}")
 
 
-def job(name: str, data_dir: str, output: str | None = None) -> None:
+def job(name: str, data_dir: str, output: str | None = None, keep: str | None = None) -> None:
     """Run one job on the landing tables."""
     function = find_jobs().get(name)
     if function is None:
         raise SystemExit(f"There is no job named {name}; the `jobs` command lists them.")
-    _deliver(function(start_session(), data_dir), output)
+    folders = {key: keep for key in inspect.signature(function).parameters if key in _KEPT_FOLDERS}
+    if keep and not folders:
+        raise SystemExit(f"The job {name} stores nothing to keep; --output saves its result.")
+    _deliver(function(start_session(), data_dir, **folders), output)
 
 
 COMMANDS = (
-    init, etl, reload, merge, replay, refresh, export, to_database, watch, unused, sql, jobs, job,
+    init, etl, reload, merge, replay, refresh, compact, export,
+    init_database, to_database, watch, unused, sql, jobs, job,
 )
 
 
@@ -190,7 +245,9 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 subparser.add_argument(parameter.name, help=about)
             else:
-                subparser.add_argument(f"--{parameter.name}", default=parameter.default, help=about)
+                flag = f"--{parameter.name.replace('_', '-')}"
+                action = "store_true" if parameter.default is False else "store"
+                subparser.add_argument(flag, action=action, default=parameter.default, help=about)
     return parser
 
 

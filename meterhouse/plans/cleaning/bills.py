@@ -16,6 +16,7 @@ from meterhouse.schemas import AMOUNTS, MEASURES
 from meterhouse.sources.landing import read_landing
 
 BILL_KEYS = ["trx_id", "src_pos", "tanggal_tagihan", "id_tenant", "id_properti"]
+SENT_VALUES = ["tanggal", "tenant_id", "properti_id", *AMOUNTS]
 
 Fills = Mapping[str, float | None]
 
@@ -43,11 +44,11 @@ def latest_versions(raw: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def latest_as_sent(raw: DataFrame) -> DataFrame:
-    """`latest_versions` with each bill's raw values in the struct `as_sent`, for the quarantine.
+    """`latest_versions` with each bill's raw values in the struct `as_sent`.
 
-    Taking the texts through this shuffle is cheaper than joining rejects back to all raw rows.
+    It is for streams, which can't go back to the raw rows for the texts of their rejects.
     """
-    as_sent = F.struct("tanggal", "tenant_id", "properti_id", *AMOUNTS).alias("as_sent")
+    as_sent = F.struct(*SENT_VALUES).alias("as_sent")
     packed = raw.select("trx_id", "src_pos", as_sent)
     kept = keep_last(packed, ["trx_id"], "src_pos", F.count("*").alias("versions"))
     return parse_bills(kept.select("*", "as_sent.*"), "versions", "as_sent")

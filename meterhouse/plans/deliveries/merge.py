@@ -1,7 +1,7 @@
 """Merging a delivery into the stored tables.
 
 Every step first works out what really changes and writes only that, so applying a delivery a
-second time changes nothing.
+second time changes nothing. Bills are charged by the rules and fills of the last full load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from meterhouse.operators.changes import side_of, upsert_effects
 from meterhouse.operators.constraints import Checked
 from meterhouse.operators.joins import Lookup
 from meterhouse.operators.staging import side_by_side, stage
-from meterhouse.plans.cleaning.bills import latest_as_sent, latest_versions
-from meterhouse.plans.loading.reload import MONTHLY_REVENUE, loaded_warehouse
+from meterhouse.plans.cleaning.bills import latest_versions
+from meterhouse.plans.loading.reload import MONTHLY_REVENUE, loaded_warehouse, stored_rules
 from meterhouse.plans.reports.extract import archived_delivery, archived_reports
 from meterhouse.plans.star.build import dim_time
 from meterhouse.plans.star.dimensions import check_tenants, landed_tenants, number_dates
@@ -23,18 +23,16 @@ from meterhouse.plans.star.facts import (
     check_bills,
     rejects_as_sent,
     revenue_by_month,
-    settled,
 )
-from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import DIM_TENANT, DIM_TIME, DIM_UNIT, FACT_BILLS
 from meterhouse.sources.quarantine import MALFORMED_LINES, REJECTED_BILLS, REJECTED_TENANTS, hold
 from meterhouse.sources.reports import BILL_REPORT, TENANT_REPORT, Reports
 from meterhouse.sources.warehouse import Draft, Warehouse, open_warehouse
 
 
-def merge_tenants(draft: Draft, raw: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+def merge_tenants(draft: Draft, raw: DataFrame) -> DataFrame:
     """Upsert delivered tenants and return the changes. A bad row leaves the stored one in place."""
-    delivered = check_tenants(raw, rules).staged()
+    delivered = check_tenants(raw, stored_rules(draft)).staged()
     hold(draft, REJECTED_TENANTS, delivered.rejected, instead_of=delivered.rows.select("id_tenant"))
     stored = draft.read(DIM_TENANT.name)
     changes = stage(upsert_effects(stored, delivered.accepted, "id_tenant", DIM_TENANT.attributes))
@@ -51,15 +49,15 @@ def extend_time(draft: Draft, bills: DataFrame) -> int:
     return last_key
 
 
-def check_against_stored(draft: Draft, bills: DataFrame, rules: BillingRules) -> Checked:
-    """Judge parsed bills by the stored dimensions, with the fills of the last full load."""
+def check_against_stored(draft: Draft, bills: DataFrame) -> Checked:
+    """Judge parsed bills by the stored dimensions, fills and rules."""
     if "fills" not in draft.notes:
         raise LookupError("The warehouse needs a full load before bills can be merged into it.")
     tenants, units = (
         Lookup(draft.read(table.name).select(table.key), table.key).narrowed_to(bills)
         for table in (DIM_TENANT, DIM_UNIT)
     )
-    return settled(check_bills(bills, draft.notes["fills"], tenants, units, rules))
+    return check_bills(bills, draft.notes["fills"], tenants, units, stored_rules(draft)).staged()
 
 
 def restated(summary: DataFrame, changes: DataFrame) -> DataFrame:
@@ -87,14 +85,12 @@ def upsert_facts(draft: Draft, loadable: DataFrame) -> DataFrame:
     return changes
 
 
-def apply_delivery(
-    warehouse: Warehouse, bills: Reports, tenants: Reports, rules: BillingRules = DEFAULT_RULES
-) -> DataFrame:
+def apply_delivery(warehouse: Warehouse, bills: Reports, tenants: Reports) -> DataFrame:
     """Merge tenants and dates, then bills, publish all at once, and return the changed facts."""
     draft = warehouse.draft()
 
     def deduplicate_and_date():
-        kept = stage(latest_as_sent(bills.rows()))
+        kept = stage(latest_versions(bills.rows()))
         extend_time(draft, kept)
         return kept
 
@@ -102,16 +98,16 @@ def apply_delivery(
     latest, *_ = side_by_side(
         draft.spark,
         deduplicate_and_date,
-        lambda: merge_tenants(draft, tenants.rows(), rules),
+        lambda: merge_tenants(draft, tenants.rows()),
         lambda: hold(draft, MALFORMED_LINES, malformed, instead_of=malformed),
     )
-    checked = check_against_stored(draft, latest, rules)
-    rejected = rejects_as_sent(checked)
-    changes, _ = side_by_side(
-        draft.spark,
-        lambda: upsert_facts(draft, checked.accepted),
-        lambda: hold(draft, REJECTED_BILLS, rejected, instead_of=latest.select("trx_id")),
-    )
+    checked = check_against_stored(draft, latest)
+
+    def set_aside():
+        rejected = rejects_as_sent(checked, bills.rows())
+        hold(draft, REJECTED_BILLS, rejected, instead_of=latest.select("trx_id"))
+
+    changes, _ = side_by_side(draft.spark, lambda: upsert_facts(draft, checked.accepted), set_aside)
     draft.publish()
     return changes
 
@@ -129,9 +125,11 @@ def _history_and_delivery(spark: SparkSession, data_dir: str, location: str | No
     )
 
 
-def merge_tenant_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_tenant_delivery(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The tenant dimension after merging the archived delivery, with what that did to each row."""
-    warehouse = open_warehouse(spark)
+    warehouse = open_warehouse(spark, location)
     delivered, _ = side_by_side(
         spark,
         lambda: archived_reports(spark, data_dir, TENANT_REPORT),
@@ -143,9 +141,9 @@ def merge_tenant_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_merge_action(warehouse.read(DIM_TENANT.name), changes, "id_tenant")
 
 
-def extend_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_dim_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The time dimension after adding the archived delivery's dates. No stored key changes."""
-    warehouse = open_warehouse(spark)
+    warehouse = open_warehouse(spark, location)
     delivered, _ = side_by_side(
         spark,
         lambda: archived_reports(spark, data_dir, BILL_REPORT),

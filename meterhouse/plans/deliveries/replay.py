@@ -1,32 +1,49 @@
 """Releasing quarantined bills once the master data they were waiting for has arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.operators.staging import side_by_side, stage
-from meterhouse.plans.cleaning.bills import latest_as_sent
-from meterhouse.plans.deliveries.merge import check_against_stored, merge_tenants, upsert_facts
+from meterhouse.plans.cleaning.bills import parse_bills
+from meterhouse.plans.cleaning.spellings import recover_dates
+from meterhouse.plans.deliveries.merge import (
+    check_against_stored,
+    extend_time,
+    merge_tenants,
+    upsert_facts,
+)
 from meterhouse.plans.loading.reload import loaded_warehouse
 from meterhouse.plans.reports.extract import archived_reports
 from meterhouse.plans.star.facts import FACT_COLUMNS, rejects_as_sent, with_time_key
-from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import DIM_TIME
 from meterhouse.sources.quarantine import REJECTED_BILLS
 from meterhouse.sources.reports import TENANT_REPORT
 from meterhouse.sources.warehouse import Warehouse
 
 
-def replay_quarantine(warehouse: Warehouse, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+def _with_recovered_dates(bills: DataFrame, raw: DataFrame) -> DataFrame:
+    proposed = bills.join(recover_dates(raw).select("trx_id", "recovered_date"), "trx_id", "left")
+    dated = proposed.withColumn("tanggal_tagihan", F.coalesce("tanggal_tagihan", "recovered_date"))
+    return dated.drop("recovered_date")
+
+
+def replay_quarantine(warehouse: Warehouse, lenient_dates: bool = False) -> DataFrame:
     """Check the quarantined bills again, load those that now pass, and return them.
 
-    Facts and quarantine change in one release, so a bill is released exactly once.
+    Facts and quarantine change in one release, so a bill is released exactly once. With
+    `lenient_dates`, an unreadable date takes the reading that `recover_dates` proposes, and joins
+    the time dimension if its bill is loaded.
     """
     draft = warehouse.draft()
-    held = stage(latest_as_sent(draft.read(REJECTED_BILLS)))
-    checked = check_against_stored(draft, held, rules)
+    held = draft.read(REJECTED_BILLS)
+    bills = _with_recovered_dates(parse_bills(held), held) if lenient_dates else parse_bills(held)
+    checked = check_against_stored(draft, stage(bills))
+    if lenient_dates:
+        extend_time(draft, checked.accepted)
     side_by_side(
         draft.spark,
         lambda: upsert_facts(draft, checked.accepted),
-        lambda: draft.replace(REJECTED_BILLS, rejects_as_sent(checked)),
+        lambda: draft.replace(REJECTED_BILLS, rejects_as_sent(checked, held)),
     )
     draft.publish()
     return with_time_key(checked.accepted, draft.read(DIM_TIME.name)).select(*FACT_COLUMNS)

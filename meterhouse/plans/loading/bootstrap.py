@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.operators.staging import local_table
 from meterhouse.plans.loading.dashboard import refresh_dashboard
-from meterhouse.plans.loading.reload import count_rows, loaded_warehouse, write_tables
+from meterhouse.plans.loading.reload import count_rows, loaded_warehouse, stored_star, write_tables
 from meterhouse.plans.revenue.summaries import SUMMARY_VIEWS
 from meterhouse.schemas import DASHBOARD, STAR_TABLES
 from meterhouse.sources.catalog import create_database
@@ -30,10 +30,8 @@ def set_up(warehouse: Warehouse, database: str) -> None:
     """
     spark = warehouse.spark
     create_database(spark, database, f"{warehouse.location}/catalog")
-    for view in SUMMARY_VIEWS:
-        spark.sql(f"DROP VIEW IF EXISTS {database}.{view.sql_name}")
-    for table in DECLARED.values():
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table.sql_name}")
+    for item in (*SUMMARY_VIEWS, *DECLARED.values()):
+        spark.sql(f"DROP VIEW IF EXISTS {database}.{item.sql_name}")
 
     draft = warehouse.draft()
     draft.tables, draft.notes = {}, {"database": database}
@@ -42,11 +40,14 @@ def set_up(warehouse: Warehouse, database: str) -> None:
     _create_views(spark, database)
 
 
-def attach(warehouse: Warehouse, database: str) -> None:
-    """Name the current tables and the views in this session's catalog, changing no data."""
+def attach(warehouse: Warehouse) -> None:
+    """Name one release's tables and the views for this session only, leaving the catalog alone."""
     release = warehouse.release()
-    release.name_tables(database, release.tables)
-    _create_views(warehouse.spark, database)
+    for name in DECLARED.keys() & release.tables.keys():
+        release.read(name).createOrReplaceTempView(DECLARED[name].sql_name)
+    star = stored_star(release)
+    for view in SUMMARY_VIEWS:
+        view.over(star).createOrReplaceTempView(view.sql_name)
 
 
 def warehouse_init(

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import total
 from meterhouse.functions.dates import bill_month
-from meterhouse.operators.staging import local_table, side_by_side
-from meterhouse.plans.star.build import STAR_INPUTS, Star, StarBuild, build_for_load, landed_inputs
-from meterhouse.plans.star.facts import as_stored, rejects_as_sent, revenue_by_month
+from meterhouse.operators.staging import local_table, scratch_scope, side_by_side
+from meterhouse.plans.star.build import (
+    STAR_INPUTS,
+    Star,
+    StarBuild,
+    build_landed,
+    build_star,
+    landed_inputs,
+)
+from meterhouse.plans.star.facts import as_stored, revenue_by_month
 from meterhouse.plans.star.wide import dashboard_rows
 from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import DIM_TIME, DIMENSIONS, FACT_BILLS, STAR_TABLES
@@ -43,6 +50,11 @@ def stored_star(release: Release) -> Star:
     return Star(*[release.read(table.name) for table in STAR_TABLES])
 
 
+def stored_rules(release: Release) -> BillingRules:
+    """The rules by which the release's bills were charged."""
+    return BillingRules(**release.notes.get("rules", {}))
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The row counts of several tables, in one Spark action."""
     counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items()]
@@ -65,17 +77,22 @@ def write_dimensions(draft: Draft, build: StarBuild) -> None:
 
 def write_facts(draft: Draft, build: StarBuild) -> None:
     """Second half: the facts, keyed by the stored time dimension, and the bills they refuse."""
-    draft.notes["fills"] = dict(build.fills)
-    tables = {
-        FACT_BILLS.name: as_stored(build.bills.accepted, draft.read(DIM_TIME.name)),
-        REJECTED_BILLS: rejects_as_sent(build.bills),
-        MONTHLY_REVENUE: revenue_by_month(build.bills.accepted),
-    }
-    write_tables(draft, tables)
+    draft.notes |= {"fills": dict(build.fills), "rules": asdict(build.rules)}
+
+    def write_accepted():
+        facts = as_stored(build.bills.accepted, draft.read(DIM_TIME.name))
+        write_tables(draft, {FACT_BILLS.name: facts})
+        write_tables(draft, {MONTHLY_REVENUE: revenue_by_month(draft.read(FACT_BILLS.name))})
+
+    def write_rejected():
+        write_tables(draft, {REJECTED_BILLS: build.rejected_bills()})
+
+    side_by_side(draft.spark, write_accepted, write_rejected)
 
 
-def compare_counts(expected: Star, stored: Star) -> list[RowCount]:
-    """Count all four tables on both sides, and warn of each that differs."""
+def compare_counts(build: StarBuild, stored: Star) -> list[RowCount]:
+    """Count all four tables as built and as stored, and warn of each that differs."""
+    expected = replace(build.star, fact_bills=build.bills.accepted)
     handed, found = side_by_side(
         expected.fact_bills.sparkSession,
         lambda: count_rows(vars(expected)),
@@ -89,7 +106,7 @@ def compare_counts(expected: Star, stored: Star) -> list[RowCount]:
 
 
 def load_star(draft: Draft, build: StarBuild) -> None:
-    """Write what the draft still lacks of a `build_for_load`, dimensions first, and publish."""
+    """Write what the draft still lacks of a build, dimensions first, and publish."""
     write_dimensions(draft, build)
     write_facts(draft, build)
     draft.publish()
@@ -109,22 +126,24 @@ def reload_from_landing(
     """Reload from the landing tables, resuming a load of the same inputs that was cut short."""
     spark = warehouse.spark
     draft = warehouse.draft(resume_key(spark, data_dir, rules))
-    build = build_for_load(*landed_inputs(spark, data_dir), rules)
-    load_star(draft, build)
-    return compare_counts(build.star, stored_star(warehouse.release()))
+    with scratch_scope():
+        build = build_star(*landed_inputs(spark, data_dir), rules)
+        load_star(draft, build)
+        return compare_counts(build, stored_star(warehouse.release()))
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> Warehouse:
     """A warehouse that has just been loaded from the landing tables."""
     warehouse = open_warehouse(spark, location)
-    load_star(warehouse.draft(), build_for_load(*landed_inputs(spark, data_dir)))
+    with scratch_scope():
+        load_star(warehouse.draft(), build_landed(spark, data_dir))
     return warehouse
 
 
 def warehouse_reload(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load twice and show the counts and revenue after each run: a rerun doubles nothing."""
     warehouse = open_warehouse(spark, location)
-    build = build_for_load(*landed_inputs(spark, data_dir))
+    build = build_landed(spark, data_dir)
     results = []
     for run_no in (1, 2):
         load_star(warehouse.draft(), build)
@@ -132,7 +151,7 @@ def warehouse_reload(spark: SparkSession, data_dir: str, location: str | None =
         revenue = {FACT_BILLS.name: stored.fact_bills.agg(total("biaya_akhir")).first()[0]}
         results += [
             (run_no, each.table, each.expected, each.stored, each.matches, revenue.get(each.table))
-            for each in compare_counts(build.star, stored)
+            for each in compare_counts(build, stored)
         ]
     return local_table(
         spark,
@@ -147,7 +166,7 @@ def warehouse_reload_restart(
 ) -> DataFrame:
     """Recovery drill: abandon a load after its dimensions, restart it, and total what is stored."""
     abandoned = open_warehouse(spark, location)
-    build = build_for_load(*landed_inputs(spark, data_dir))
+    build = build_landed(spark, data_dir)
     write_dimensions(abandoned.draft(resume_key(spark, data_dir)), build)
 
     warehouse = Warehouse(spark, abandoned.location)

@@ -7,7 +7,7 @@ from meterhouse.functions.amounts import total
 from meterhouse.functions.dates import bill_month
 from meterhouse.operators.constraints import Checked
 from meterhouse.operators.dedup import keep_last
-from meterhouse.plans.cleaning.bills import capped, latest_versions, parse_bills
+from meterhouse.plans.cleaning.bills import capped, parse_bills
 from meterhouse.plans.star.build import build_star, landed_inputs
 from meterhouse.sources.landing import read_landing
 
@@ -67,7 +67,7 @@ def closing_drift(raw: DataFrame) -> DataFrame:
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landed row by its day of arrival, with the revenue it brought."""
     raw_bills, raw_tenants, register = landed_inputs(spark, data_dir)
-    build = build_star(latest_versions(raw_bills, "received_at"), raw_tenants, register)
+    build = build_star(raw_bills, raw_tenants, register, carried=["received_at"])
     return reconcile_arrivals(raw_bills, build.bills)
 
 

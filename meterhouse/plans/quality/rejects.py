@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from meterhouse.functions.amounts import total
 from meterhouse.operators.constraints import Checked, check, field_rules, repeated_keys
 from meterhouse.operators.staging import stage
-from meterhouse.plans.cleaning.bills import latest_as_sent, latest_bills
+from meterhouse.plans.cleaning.bills import latest_bills
 from meterhouse.plans.cleaning.tenants import clean_tenants
-from meterhouse.plans.star.build import build_landed, build_star, landed_inputs
+from meterhouse.plans.star.build import build_landed
 from meterhouse.plans.star.dimensions import check_tenants, check_units
-from meterhouse.plans.star.facts import rejects_as_sent
 from meterhouse.schemas import DIM_TENANT, DIM_UNIT, FACT_BILLS
 from meterhouse.sources.landing import read_landing
 from meterhouse.sources.quarantine import quarantine
@@ -83,9 +82,7 @@ def rejected_bills(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the bills that the fact table refuses, and list every rule each one breaks."""
-    raw_bills, raw_tenants, register = landed_inputs(spark, data_dir)
-    build = build_star(latest_as_sent(raw_bills), raw_tenants, register)
-    rejected = Checked(rejects_as_sent(build.bills)).staged()
+    rejected = Checked(build_landed(spark, data_dir).rejected_bills()).staged()
     quarantine(rejected.rows, quarantine_dir)
     return rejected.violations().select("trx_id", "column_name", "rule_name", "src_pos")
 

@@ -4,6 +4,8 @@ The landing tables archive a delivery as text lines. These jobs unpack it into r
 and read those, just as a fresh delivery is read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.operators.staging import scratch_folder, side_by_side
@@ -17,6 +19,7 @@ from meterhouse.sources.reports import (
     Reports,
     read_reports,
 )
+from meterhouse.sources.run_log import Step
 
 ARCHIVES = {BILL_REPORT: "bill_report_lines", TENANT_REPORT: "tenant_report_lines"}
 
@@ -51,6 +54,15 @@ def read_delivery(spark: SparkSession, bill_folder: str, tenant_folder: str) ->
     )
 
 
+def account_for(delivery: Sequence[Reports], step: Step) -> None:
+    """Record a delivery's file and row counts in a step, and warn of files that may lose rows."""
+    spark = delivery[0].lines.sparkSession
+    for figures, warnings in side_by_side(spark, *[reports.account for reports in delivery]):
+        step.figures |= figures
+        for warning in warnings:
+            step.warn(warning)
+
+
 def _extract(reports: Reports, quarantine_dir: str | None) -> DataFrame:
     quarantine(reports.malformed(), quarantine_dir)
     return reports.numbered_rows()

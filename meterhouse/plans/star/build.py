@@ -1,6 +1,7 @@
 """Building the whole star schema from raw bills, raw tenants and the unit register."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,9 @@ from pyspark.sql import functions as F
 from meterhouse.operators.constraints import Checked
 from meterhouse.operators.joins import Lookup
 from meterhouse.operators.staging import side_by_side, stage
-from meterhouse.plans.cleaning.bills import Fills, latest_as_sent, latest_versions, median_fills
+from meterhouse.plans.cleaning.bills import Fills, latest_versions, median_fills
 from meterhouse.plans.star.dimensions import check_tenants, check_units, number_dates
-from meterhouse.plans.star.facts import (
-    FACT_COLUMNS,
-    check_bills,
-    rejects_as_sent,
-    settled,
-    with_time_key,
-)
+from meterhouse.plans.star.facts import FACT_COLUMNS, check_bills, rejects_as_sent, with_time_key
 from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import AMOUNTS, DIM_TENANT, DIM_UNIT
 from meterhouse.sources.landing import read_landing
@@ -37,13 +32,14 @@ class Star:
 
 @dataclass(frozen=True)
 class StarBuild:
-    """What a build found: every candidate row with its verdict, and the fills it used.
+    """What a build found: every candidate row with its verdict, and the rules and fills it used.
 
-    Rows of `bills` keep their amounts from before any repair in the struct `as_read`. In a build
-    for a load, the rejected ones keep their raw texts in `as_sent` instead.
+    Rows of `bills` keep their amounts from before any repair in the struct `as_read`.
     """
 
+    raw_bills: DataFrame
     latest: DataFrame
+    rules: BillingRules
     fills: Fills
     tenants: Checked
     units: Checked
@@ -59,17 +55,25 @@ class StarBuild:
             with_time_key(self.bills.accepted, dim_time),
         )
 
+    def rejected_bills(self) -> DataFrame:
+        """The bills that break a constraint, as they were sent and with their `reasons`."""
+        return rejects_as_sent(self.bills, self.raw_bills)
+
 
 def build_star(
-    latest: DataFrame,
+    raw_bills: DataFrame,
     raw_tenants: DataFrame,
     register: DataFrame,
     rules: BillingRules = DEFAULT_RULES,
+    carried: Sequence[str] = (),
 ) -> StarBuild:
-    """Check deduplicated bills, tenants and units. Each of the three is computed once."""
+    """Deduplicate and check bills, tenants and units, staging each once.
+
+    Bills are staged as parsed numbers, plus the raw columns named in `carried`.
+    """
 
     def prepare_bills():
-        staged = stage(latest)
+        staged = stage(latest_versions(raw_bills, *carried))
         return staged, median_fills(staged)
 
     def prepare_dimension(checked, table):
@@ -77,25 +81,14 @@ def build_star(
         return checked, Lookup(checked.accepted.select(table.key), table.key)
 
     (bills, fills), (tenants, tenant_ids), (units, unit_ids) = side_by_side(
-        latest.sparkSession,
+        raw_bills.sparkSession,
         prepare_bills,
         lambda: prepare_dimension(check_tenants(raw_tenants, rules), DIM_TENANT),
         lambda: prepare_dimension(check_units(register), DIM_UNIT),
     )
     candidates = bills.withColumn("as_read", F.struct(*AMOUNTS))
     checked = check_bills(candidates, fills, tenant_ids, unit_ids, rules)
-    return StarBuild(bills, fills, tenants, units, checked)
-
-
-def build_for_load(
-    raw_bills: DataFrame,
-    raw_tenants: DataFrame,
-    register: DataFrame,
-    rules: BillingRules = DEFAULT_RULES,
-) -> StarBuild:
-    """A build to be stored: its verdicts are computed once, and its rejects keep their texts."""
-    build = build_star(latest_as_sent(raw_bills), raw_tenants, register, rules)
-    return replace(build, bills=settled(build.bills))
+    return StarBuild(raw_bills, bills, rules, fills, tenants, units, checked)
 
 
 def landed_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -104,9 +97,8 @@ def landed_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def build_landed(spark: SparkSession, data_dir: str) -> StarBuild:
-    """A build of the landing tables for analysis, which shuffles only parsed numbers."""
-    raw_bills, raw_tenants, register = landed_inputs(spark, data_dir)
-    return build_star(latest_versions(raw_bills), raw_tenants, register)
+    """A build of the landing tables."""
+    return build_star(*landed_inputs(spark, data_dir))
 
 
 def landed_star(spark: SparkSession, data_dir: str) -> Star:
@@ -135,6 +127,6 @@ def dim_unit(spark: SparkSession, data_dir: str, quarantine_dir: str | None = No
 
 def fact_bills(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The fact table. Bills that break a constraint go to quarantine."""
-    build = build_for_load(*landed_inputs(spark, data_dir))
-    quarantine(rejects_as_sent(build.bills), quarantine_dir)
+    build = build_landed(spark, data_dir)
+    quarantine(build.rejected_bills(), quarantine_dir)
     return build.star.fact_bills.select(*FACT_COLUMNS)

@@ -7,7 +7,8 @@ from meterhouse.functions.amounts import total
 from meterhouse.functions.dates import bill_month
 from meterhouse.operators.constraints import Checked, check, field_rules
 from meterhouse.operators.joins import Lookup
-from meterhouse.plans.cleaning.bills import Fills, charge_exactly, repair
+from meterhouse.operators.staging import stage
+from meterhouse.plans.cleaning.bills import SENT_VALUES, Fills, charge_exactly, repair
 from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import LOAD_TIME, MEASURE_FIELDS, MEASURES
 from meterhouse.sources.warehouse import gather_months
@@ -43,15 +44,13 @@ def check_bills(
     return Checked(check(rows, broken).rows.drop("id_tenant_orphan", "id_properti_orphan"))
 
 
-def settled(bills: Checked) -> Checked:
-    """Judge bills with an `as_sent` once and for all, keeping those texts only on the rejects."""
-    as_sent = F.when(F.col("reasons") != "", F.col("as_sent"))
-    return Checked(bills.rows.withColumn("as_sent", as_sent).drop("as_read")).staged()
+def rejects_as_sent(bills: Checked, raw: DataFrame) -> DataFrame:
+    """Rejected bills as their raw rows plus `reasons`, ready to be corrected or replayed.
 
-
-def rejects_as_sent(bills: Checked) -> DataFrame:
-    """Rejected bills as their raw rows plus `reasons`, ready to be corrected or replayed."""
-    return bills.rejected.select("src_pos", "trx_id", "as_sent.*", "reasons")
+    Texts are fetched for the rejects alone, so no text travels with the other bills.
+    """
+    reasons = Lookup(stage(bills.rejected.select("src_pos", "reasons")), "src_pos")
+    return reasons.join(raw.select("src_pos", "trx_id", *SENT_VALUES), "inner", spread_by="trx_id")
 
 
 def with_time_key(bills: DataFrame, dim_time: DataFrame) -> DataFrame:

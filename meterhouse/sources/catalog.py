@@ -1,10 +1,10 @@
 """Names for the stored tables in Spark's catalog, which is how SQL and BI tools find them.
 
-The tables are external, so dropping a name never deletes a file.
+Each name is a view of Parquet folders. It moves to a new release in one step, so it never
+disappears, and dropping it never deletes a file.
 """
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -22,39 +22,24 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(location)}")
 
 
-def _create_table(spark: SparkSession, name: str, table: Table, root: str, folders: list[str]):
-    if not table.by_month:
-        (folder,) = folders
-        location = _literal(f"{root}/{folder}")
-        spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {location}")
-        return
-    spark.sql(
-        f"CREATE TABLE {name} ({table.ddl}, bill_month date) USING parquet "
-        f"PARTITIONED BY (bill_month) LOCATION {_literal(root)}"
-    )
-    partitions = [
-        f"PARTITION (bill_month = '{folder.rpartition('=')[2]}') "
-        f"LOCATION {_literal(f'{root}/{folder}')}"
-        for folder in folders
-    ]
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+def _files(folder: str) -> str:
+    return "parquet.`" + folder.replace("`", "``") + "`"
 
 
-def point_tables(
-    spark: SparkSession, database: str, location: str, folders: Mapping[Table, list[str]]
+def point_name(
+    spark: SparkSession, database: str, table: Table, folders: list[str], retired: list[str]
 ) -> None:
-    """Make each table's name read the given folders.
-
-    All are prepared under other names, and the old names go before the first new one comes. A
-    query that starts in that moment fails rather than join tables of two different loads.
-    """
-    create_database(spark, database, f"{location}/catalog")
-    names = {table: f"{database}.{table.sql_name}" for table in folders}
-    for table, name in names.items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}_next")
-        _create_table(spark, f"{name}_next", table, f"{location}/{table.name}", folders[table])
-    for name in names.values():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    for name in names.values():
-        spark.sql(f"ALTER TABLE {name}_next RENAME TO {name}")
+    """Make the table's name read these version folders, less the rows that `retired` ones list."""
+    kinds = {field.name: field.type for field in table.fields}
+    kinds |= {"bill_month": "date"} if table.by_month else {}
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items())
+    versions = [
+        f"SELECT {columns}, {_literal(path.rpartition('=')[2])} AS stored_in FROM {_files(path)}"
+        for path in folders
+    ]
+    nothing = f"SELECT {', '.join(f'NULL AS {name}' for name in kinds)} LIMIT 0"
+    query = f"SELECT {columns} FROM ({' UNION ALL '.join(versions) or nothing})"
+    if retired:
+        listed = " UNION ALL ".join(f"SELECT * FROM {_files(folder)}" for folder in retired)
+        query += f" ANTI JOIN ({listed}) USING ({table.key}, stored_in)"
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{table.sql_name} AS {query}")

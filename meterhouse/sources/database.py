@@ -11,10 +11,12 @@ from urllib.parse import parse_qsl, unquote, urlencode, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.operators.staging import scratch_scope, stage
 from meterhouse.schemas import LOAD_TIME, Field, Table
 
 URL_SETTING = "spark.meterhouse.database.url"
 URL_VARIABLE = "DATABASE_URL"
+CONNECTIONS_SETTING = "spark.meterhouse.database.connections"
 
 
 def configured_url(spark: SparkSession) -> str | None:
@@ -31,41 +33,37 @@ def configured_url(spark: SparkSession) -> str | None:
     return f"jdbc:postgresql://{parts.netloc.rpartition('@')[2]}{parts.path}?{urlencode(settings)}"
 
 
-def _keys(tables: Iterable[Table]) -> list[tuple[str, str, str]]:
-    """Table, name and clause of each primary, unique and foreign key."""
-    keys = []
-    for table in tables:
-        name = table.sql_name
-        keys.append((name, f"{name}_pkey", f"PRIMARY KEY ({table.key})"))
-        for field in table.fields:
-            if field.unique:
-                keys.append((name, f"{name}_{field.name}_key", f"UNIQUE ({field.name})"))
-            if field.parent:
-                clause = f"FOREIGN KEY ({field.name}) REFERENCES {field.parent.sql_name}"
-                keys.append((name, f"{name}_{field.name}_fkey", clause))
-    return keys
-
+def _own_keys(table: Table, name: str) -> list[str]:
+    unique = [f"UNIQUE ({field.name})" for field in table.fields if field.unique]
+    return [f"ALTER TABLE {name} ADD {key}" for key in (f"PRIMARY KEY ({table.key})", *unique)]
 
-def _add_keys(tables: Iterable[Table]) -> list[str]:
-    return [f"ALTER TABLE {t} ADD CONSTRAINT {name} {clause}" for t, name, clause in _keys(tables)]
 
-
-def _drop_keys(tables: Iterable[Table]) -> list[str]:
-    return [f"ALTER TABLE {t} DROP CONSTRAINT {name}" for t, name, _ in reversed(_keys(tables))]
+def _checks(names: Mapping[Table, str]) -> list[str]:
+    """Statements that add the foreign keys and value checks of tables that go by these names."""
+    statements = []
+    for table, name in names.items():
+        for field in table.fields:
+            if field.parent:
+                target = f"({field.name}) REFERENCES {names[field.parent]}"
+                statements.append(f"ALTER TABLE {name} ADD FOREIGN KEY {target}")
+            if field.non_negative:
+                statements.append(f"ALTER TABLE {name} ADD CHECK ({field.name} >= 0)")
+    return statements
 
 
 class Database:
-    """A database at a JDBC address. `connections` limits how many tasks write to it at once."""
+    """A database at a JDBC address, to which `CONNECTIONS_SETTING` tasks may write at once."""
 
-    def __init__(self, spark: SparkSession, url: str | None = None, connections: int = 8):
+    def __init__(self, spark: SparkSession, url: str | None = None):
         self.spark = spark
         self.url = url or configured_url(spark)
-        self.connections = connections
+        self.connections = int(spark.conf.get(CONNECTIONS_SETTING, "8"))
         if not self.url or not self.url.startswith("jdbc:"):
             raise ValueError(
                 f"No JDBC address for the database: set {URL_SETTING} or {URL_VARIABLE} "
                 "to one such as jdbc:postgresql://host/name."
             )
+        self._is_derby = self.url.startswith("jdbc:derby:")
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -98,45 +96,73 @@ class Database:
 
     def _column(self, field: Field) -> str:
         # Derby counts UTF-16 units, of which one character may take two.
-        units = 2 if self.url.startswith("jdbc:derby:") else 1
+        units = 2 if self._is_derby else 1
         kind = f"varchar({field.max_length * units})" if field.max_length else field.type
         required = " NOT NULL" if field.required else ""
-        check = f" CHECK ({field.name} >= 0)" if field.non_negative else ""
         default = " DEFAULT CURRENT_TIMESTAMP" if field is LOAD_TIME else ""
-        return f"{field.name} {kind}{default}{required}{check}"
+        return f"{field.name} {kind}{default}{required}"
 
     def _create(self, table: Table, name: str) -> str:
         return f"CREATE TABLE {name} ({', '.join(map(self._column, table.fields))})"
 
-    def create_missing(self, tables: Iterable[Table]) -> None:
-        """Create those of the tables, given parents first, that the database lacks."""
-        missing = [table for table in tables if not self._exists(table.sql_name)]
-        creating = [self._create(table, table.sql_name) for table in missing]
-        self.execute(creating + _add_keys(missing))
-
-    def _upload(self, table: Table, rows: DataFrame, work_table: str) -> str:
-        """Fill a work table, and return the statement that copies it into the real one."""
-        rows = table.conform(rows).drop(LOAD_TIME.name)
-        options = {"numPartitions": self.connections, "batchsize": 10_000}
-        rows.write.options(**options).jdbc(self.url, work_table, "append")
-        uploaded = self.query(f"SELECT COUNT(*) AS uploaded FROM {work_table}").first()[0]
-        select = "SELECT" if uploaded == rows.count() else "SELECT DISTINCT"
-        columns = ", ".join(rows.columns)
-        return f"INSERT INTO {table.sql_name} ({columns}) {select} {columns} FROM {work_table}"
-
-    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace the rows of tables, given parents first. On any error all stay as they were.
-
-        Tasks fill work tables without keys, where one that is run again after a lost executor
-        merely repeats rows. A single transaction then empties the real tables, children first,
-        and fills them, parents first. It rebuilds and checks the keys at its end, which is
-        several times faster than maintaining them row by row.
+    def _dropping(self, kind: str, names: Iterable[str]) -> list[str]:
+        return [f"DROP {kind} {name}" for name in names if self._exists(name)]
+
+    def _renaming(self, name: str, new_name: str) -> str:
+        if self._is_derby:
+            return f"RENAME TABLE {name} TO {new_name}"
+        return f"ALTER TABLE {name} RENAME TO {new_name}"
+
+    def _count(self, name: str) -> int:
+        return self.query(f"SELECT COUNT(*) AS stored FROM {name}").first()[0]
+
+    def _upload(self, table: Table, rows: DataFrame, name: str) -> int:
+        """Make a new table of the rows, check its count, add its own keys, and return the count.
+
+        The rows are staged, so that the few connections don't limit the tasks that compute them.
+        """
+        self.execute([self._create(table, name)])
+        with scratch_scope():
+            rows = stage(table.conform(rows).drop(LOAD_TIME.name))
+            options = {"numPartitions": self.connections, "batchsize": 10_000}
+            rows.write.options(**options).jdbc(self.url, name, "append")
+            expected, columns = rows.count(), ", ".join(rows.columns)
+        if (stored := self._count(name)) > expected:
+            # A task that was run again after its commit has repeated its rows.
+            once = f"{name}_once"
+            copying = f"INSERT INTO {once} ({columns}) SELECT DISTINCT {columns} FROM {name}"
+            swapping = [f"DROP TABLE {name}", self._renaming(once, name)]
+            self.execute([self._create(table, once), copying, *swapping])
+            stored = self._count(name)
+        if stored != expected:
+            raise RuntimeError(f"{table.sql_name} got {stored} rows instead of {expected}.")
+        self.execute(_own_keys(table, name))
+        return stored
+
+    def replace(
+        self, contents: Mapping[Table, DataFrame], views: Mapping[str, str]
+    ) -> dict[str, int]:
+        """Replace tables, given parents first, and the views on them. Returns the row counts.
+
+        Tasks write each row once, to new tables that then get their constraints. One transaction
+        drops the old tables, children first, and gives the new ones their names. On any error,
+        including a count that isn't the expected one, all stay as they were.
         """
-        work = {table: f"{table.sql_name}_{uuid.uuid4().hex[:12]}" for table in contents}
-        self.execute(self._create(table, name) for table, name in work.items())
+        run = uuid.uuid4().hex[:12]
+        work = {table: f"{table.sql_name}_{run}" for table in contents}
+        final = {table: table.sql_name for table in contents}
         try:
-            filling = [self._upload(table, rows, work[table]) for table, rows in contents.items()]
-            emptying = [f"TRUNCATE TABLE {table.sql_name}" for table in reversed(work)]
-            self.execute(_drop_keys(contents) + emptying + filling + _add_keys(contents))
+            counts = {t.name: self._upload(t, rows, work[t]) for t, rows in contents.items()}
+            # Derby can't rename a table that takes part in a foreign key or a check.
+            early, late = ([], _checks(final)) if self._is_derby else (_checks(work), [])
+            self.execute(early)
+            self.execute(
+                self._dropping("VIEW", views)
+                + self._dropping("TABLE", reversed(final.values()))
+                + [self._renaming(work[table], final[table]) for table in contents]
+                + late
+                + [f"CREATE VIEW {name} AS {query}" for name, query in views.items()]
+            )
         finally:
-            self.execute(f"DROP TABLE {name}" for name in work.values())
+            self.execute(self._dropping("TABLE", reversed(work.values())))
+        return counts

@@ -10,6 +10,7 @@ MALFORMED_LINES = "malformed_lines"
 REJECTED_BILLS = "rejected_bills"
 REJECTED_TENANTS = "rejected_tenants"
 REJECTED_UNITS = "rejected_units"
+REJECTED_ROWS = (REJECTED_BILLS, REJECTED_TENANTS, REJECTED_UNITS)
 
 
 def quarantine(rejected: DataFrame, folder: str | None) -> None:

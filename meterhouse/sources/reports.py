@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from meterhouse.functions.fields import is_number, parse_id, split_fields, text_or_null, unquote
 from meterhouse.operators.staging import stage
 from meterhouse.schemas import AMOUNTS
+from meterhouse.sources.folders import Folder
 from meterhouse.sources.report_files import number_lines, report_names, scan_lines
 
 BAD_LINES = ("bad_quoting", "extra_fields", "bad_id")
 LINES_PER_CHUNK = 500_000
 
 _STATED_TOTAL = r"(?s)\ATotal.*: ([0-9]{1,18})\z"
+_FAULTS = {
+    "bad_header": "had no usable header and gave no rows",
+    "mismatch": "held another number of rows than the footer states",
+    "no_total": "lacked the footer and may be cut off",
+    "skipped": "went unread because the name starts with _ or .",
+}
 
 
 @dataclass(frozen=True)
@@ -96,6 +103,24 @@ class Reports:
         )
         return files.withColumn("status", status).drop("readable")
 
+    def account(self) -> tuple[dict[str, int], list[str]]:
+        """Counts of the files and rows, and a warning for each kind of file that may lose rows."""
+        counted = ["accepted_rows", "malformed_rows"]
+        sums = [F.sum(name).alias(name) for name in counted]
+        statuses = self.totals().groupBy("status").agg(F.count("*"), F.min("file_name"), *sums)
+        statuses = statuses.collect()
+        figures = {name: sum(status[name] for status in statuses) for name in counted}
+        kinds = [status[:3] for status in statuses]
+        if hidden := Folder(self.lines.sparkSession, self.folder).hidden_entries():
+            kinds.append(("skipped", len(hidden), hidden[0]))
+        figures |= {f"files_{status}": files for status, files, _ in kinds}
+        warnings = [
+            f"{files} of the {self.layout.name} reports, such as {example}, {_FAULTS[status]}."
+            for status, files, example in sorted(kinds)
+            if status != "ok"
+        ]
+        return {f"{self.layout.name}_{name}": count for name, count in figures.items()}, warnings
+
 
 def _read_header(layout: ReportLayout):
     """A function from a header line to its `width` and the `places` of the layout's columns."""

@@ -1,6 +1,7 @@
 """The warehouse: Parquet tables under one location, published together.
 
     <location>/<table>/version=<id>[/bill_month=<date>]   written once, never changed
+    <location>/<table>_retired/version=<id>               its rows that upserts have replaced
     <location>/releases/                                  which folders make up each table
     <location>/drafts/                                    progress of resumable loads
 
@@ -8,16 +9,15 @@ A job writes new folders through a `Draft`. Readers see none of them until it is
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import bill_month
-from meterhouse.operators.joins import Lookup
+from meterhouse.operators.joins import having_keys_of
 from meterhouse.operators.staging import scratch_folder
 from meterhouse.schemas import DASHBOARD, STAR_TABLES, Table
-from meterhouse.sources.catalog import point_tables
+from meterhouse.sources.catalog import create_database, point_name
 from meterhouse.sources.folders import Folder, Pointer
 
 DECLARED = {table.name: table for table in (*STAR_TABLES, DASHBOARD)}
@@ -29,6 +29,10 @@ def _by_month(name: str) -> bool:
     return name in DECLARED and DECLARED[name].by_month
 
 
+def _retired(name: str) -> str:
+    return f"{name}_retired"
+
+
 def gather_months(bills: DataFrame) -> DataFrame:
     """Bring each month's rows together, or every task would write a small file for every month.
 
@@ -103,31 +107,31 @@ class Release:
     def _root(self, name: str) -> str:
         return f"{self.warehouse.location}/{name}"
 
-    def read(self, name: str, part: slice = slice(None)) -> DataFrame:
-        """A table's rows, or those in a `part` of its folders. Monthly tables add `bill_month`."""
+    def _paths(self, name: str) -> list[str]:
+        folders = self.tables.get(name, {}).get("folders", [])
+        return [f"{self._root(name)}/{folder}" for folder in folders]
+
+    def _versioned(self, name: str, part: slice = slice(None)) -> DataFrame:
         if name not in self.tables:
             raise LookupError(f"The warehouse at {self.warehouse.location} has no table {name}.")
-        stored, root = self.tables[name], self._root(name)
         partitions = "version string" + (", bill_month date" if _by_month(name) else "")
-        reader = self.spark.read.schema(f"{stored['ddl']}, {partitions}").option("basePath", root)
-        paths = [f"{root}/{folder}" for folder in stored["folders"][part]]
-        return reader.parquet(*paths).drop("version")
-
-    def leaf_folders(self, name: str) -> list[str]:
-        """The folders that directly hold a table's files: one per month, or just one."""
-        leaves = []
-        for folder in self.tables[name]["folders"]:
-            if _by_month(name) and "/" not in folder:
-                months = Folder(self.spark, f"{self._root(name)}/{folder}").names()
-                leaves += [f"{folder}/{month}" for month in months]
-            else:
-                leaves.append(folder)
-        return leaves
-
-    def name_tables(self, database: str, names: Iterable[str]) -> None:
-        """Point the catalog names of those declared tables at this release."""
-        folders = {DECLARED[name]: self.leaf_folders(name) for name in names if name in DECLARED}
-        point_tables(self.spark, database, self.warehouse.location, folders)
+        reader = self.spark.read.schema(f"{self.tables[name]['ddl']}, {partitions}")
+        rows = reader.option("basePath", self._root(name)).parquet(*self._paths(name)[part])
+        if _retired(name) not in self.tables:
+            return rows
+        retired = self.read(_retired(name)).withColumnRenamed("stored_in", "version")
+        return rows.join(retired, retired.columns, "anti").select(*rows.columns)
+
+    def read(self, name: str, part: slice = slice(None)) -> DataFrame:
+        """A table's rows, or those in a `part` of its folders. Monthly tables add `bill_month`."""
+        return self._versioned(name, part).drop("version")
+
+    def name_tables(self, database: str, names: Collection[str]) -> None:
+        """Point the catalog names of those declared tables at this release, dimensions first."""
+        create_database(self.spark, database, f"{self.warehouse.location}/catalog")
+        for name in [name for name in DECLARED if name in names]:
+            filled = [path for path in self._paths(name) if Folder(self.spark, path).names()]
+            point_name(self.spark, database, DECLARED[name], filled, self._paths(_retired(name)))
 
 
 class Draft(Release):
@@ -142,6 +146,8 @@ class Draft(Release):
             self._progress = Folder(self.spark, path)
             self.written = set(self._progress.names())
             self.tables |= {name: self._progress.read_json(name) for name in self.written}
+            for name in self.written:
+                self.tables.pop(_retired(name), None)
 
     def replace(self, name: str, rows: DataFrame, keeping: Iterable[str] = ()) -> str:
         """Make a table of `rows` and the stored folders in `keeping`. Returns the new folder.
@@ -157,6 +163,8 @@ class Draft(Release):
 
         ddl = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
         self.tables[name] = {"ddl": ddl, "folders": [*keeping, version]}
+        if len(self.tables[name]["folders"]) == 1:
+            self.tables.pop(_retired(name), None)
         self.written.add(name)
         if self._progress:
             self._progress.create_json(name, self.tables[name])
@@ -182,24 +190,28 @@ class Draft(Release):
     def upsert(self, table: Table, rows: DataFrame, replaced: DataFrame) -> None:
         """Insert `rows`, dropping the stored ones with their keys, which are given as `replaced`.
 
-        Of a monthly table, only the months that gain or lose a row are written again. Their other
-        rows are copied without a shuffle, as long as the replaced keys can be broadcast.
+        No stored file is written again: the rows go to a new folder, and the replaced ones are
+        listed as retired, which readers leave out. Small folders are folded together now and then,
+        and the whole table only when a fifth of what it stores is retired.
         """
-        stored, untouched = self.read(table.name), []
-        if table.by_month:
-            touched = rows.select(bill_month()).union(replaced.select(bill_month()))
-            months = touched.agg(F.collect_set("bill_month")).first()[0]
-            stored = stored.where(F.col("bill_month").isin(months))
-            endings = tuple(f"={month}" for month in months)
-            untouched = [f for f in self.leaf_folders(table.name) if not f.endswith(endings)]
-        leaving = Lookup(replaced.select(table.key), table.key)
-        kept = leaving.join(stored, "anti", spread_by=table.key)
-        if table.by_month and not leaving.small:
-            kept = gather_months(kept)
-        self.replace(table.name, table.conform(kept).union(table.conform(rows)), untouched)
+        name, retired = table.name, _retired(table.name)
+        if rows.isEmpty():
+            return
+        if not replaced.isEmpty():
+            leaving = having_keys_of(replaced, table.key)(self._versioned(name))
+            self.append(retired, leaving.selectExpr(table.key, "version AS stored_in"))
+        self.append(name, table.conform(rows))
+        due = retired in self.tables and self.tables[name]["appends"] % _FOLDERS_PER_FOLD == 0
+        if due and 4 * self.read(retired).count() >= self.read(name).count():
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Write a table anew as one folder, without its retired rows."""
+        rows = self.read(name)
+        self.replace(name, gather_months(rows) if _by_month(name) else rows)
 
     def publish(self) -> None:
         """Show everything written to readers at once. Fails if another job published first."""
         self.warehouse.pointer.move(self.number, {"tables": self.tables, "notes": self.notes})
         if "database" in self.notes:
-            self.name_tables(self.notes["database"], sorted(self.written))
+            self.name_tables(self.notes["database"], self.written)

@@ -3,6 +3,8 @@
 A correction may come at any time, so there is no watermark and no row is dropped for lateness.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,19 +12,21 @@ from meterhouse.functions.dates import calendar_labels
 from meterhouse.operators.joins import Lookup
 from meterhouse.operators.staging import side_by_side, stage
 from meterhouse.plans.cleaning.bills import (
-    BILL_KEYS,
     Fills,
+    latest_as_sent,
     latest_bills,
     latest_versions,
     median_fills,
 )
+from meterhouse.plans.loading.reload import stored_rules
 from meterhouse.plans.star.dimensions import landed_tenants, landed_units
 from meterhouse.plans.star.facts import check_bills
 from meterhouse.plans.star.wide import DASHBOARD_COLUMNS, with_attributes
+from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import AMOUNTS, DASHBOARD, DIM_TENANT, DIM_UNIT
 from meterhouse.sources.landing import read_landing
 from meterhouse.sources.quarantine import REJECTED_BILLS
-from meterhouse.sources.warehouse import Draft
+from meterhouse.sources.warehouse import Draft, Release
 from meterhouse.streaming.backfill import backfill_bills, backfill_landed
 from meterhouse.streaming.job import StreamJob
 from meterhouse.streaming.keyed_table import KeyedTable
@@ -46,35 +50,57 @@ class LatestBills(StreamJob):
 
 
 class DashboardFeed(LatestBills):
-    """Keeps the dashboard current. A bill whose last version isn't loadable leaves it."""
+    """Keeps the dashboard current.
 
-    table = KeyedTable(f"live_{DASHBOARD.name}", ("trx_id",))
+    A bill whose last version isn't loadable leaves it, and is in `quarantine` instead, once and as
+    it was sent, until a loadable version arrives.
+    """
 
-    def prepare(self, dim_tenant: DataFrame, dim_unit: DataFrame, fills: Fills) -> None:
+    table = KeyedTable(f"live_{DASHBOARD.name}", ("trx_id",))
+    quarantine = KeyedTable(REJECTED_BILLS, ("trx_id",))
+
+    def prepare(
+        self,
+        dim_tenant: DataFrame,
+        dim_unit: DataFrame,
+        fills: Fills,
+        rules: BillingRules = DEFAULT_RULES,
+    ) -> None:
         """Store what arriving bills are judged by. Needed once, before the first start."""
         draft = self.warehouse.draft()
         draft.replace(DIM_TENANT.name, dim_tenant)
         draft.replace(DIM_UNIT.name, dim_unit)
-        draft.notes["fills"] = dict(fills)
+        draft.notes |= {"fills": dict(fills), "rules": asdict(rules)}
         draft.publish()
 
+    def follow(self, loaded: Release) -> None:
+        """`prepare` with the dimensions, fills and rules of a loaded warehouse."""
+        tenants, units = loaded.read(DIM_TENANT.name), loaded.read(DIM_UNIT.name)
+        self.prepare(tenants, units, loaded.notes["fills"], stored_rules(loaded))
+
+    def stream(self) -> DataFrame:
+        return latest_as_sent(self.arriving_bills())
+
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         bills, tenants, units = side_by_side(
             self.spark,
-            lambda: stage(batch).withColumn("as_read", F.struct(*AMOUNTS)),
+            lambda: stage(batch),
             lambda: Lookup(draft.read(DIM_TENANT.name), DIM_TENANT.key),
             lambda: Lookup(draft.read(DIM_UNIT.name), DIM_UNIT.key),
         )
         tenants, units = tenants.narrowed_to(bills), units.narrowed_to(bills)
-        checked = check_bills(bills, draft.notes["fills"], tenants, units).staged()
+        fills, rules = draft.notes["fills"], stored_rules(draft)
+        checked = check_bills(bills, fills, tenants, units, rules).staged()
         shown = with_attributes(checked.accepted, tenants, units)
         shown = shown.withColumns(calendar_labels("tanggal_tagihan")).select(*DASHBOARD_COLUMNS)
         changes = shown.unionByName(checked.rejected.select("trx_id"), allowMissingColumns=True)
-        rejected = checked.rejected.select(*BILL_KEYS, "as_read.*", "reasons")
+        # Of the loadable bills, only one that had an earlier version can be in quarantine.
+        held = checked.rows.where("reasons <> '' OR versions > 1")
+        held = held.select("src_pos", "trx_id", "as_sent.*", "reasons")
         side_by_side(
             self.spark,
             lambda: self.table.upsert(draft, changes, removed=F.isnull("biaya_akhir")),
-            lambda: draft.append(REJECTED_BILLS, rejected),
+            lambda: self.quarantine.upsert(draft, held, removed=F.col("reasons") == ""),
         )
 
 

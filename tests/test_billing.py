@@ -9,7 +9,7 @@ from meterhouse.plans.quality.anomalies import anomaly_report
 from meterhouse.plans.quality.rejects import rejected_bills
 from meterhouse.plans.revenue.summaries import top_tenants
 from meterhouse.plans.star.build import (
-    build_for_load,
+    build_star,
     dim_tenant,
     dim_time,
     fact_bills,
@@ -40,7 +40,7 @@ def test_each_measure_is_rounded_on_its_own_with_halves_away_from_zero(spark, tm
 def test_other_rates_cap_and_typos(spark, tmp_path):
     folder = landing(tmp_path, bill(1, kwh="900"), tenants=[tenant(1, sector="gudang ")])
     rules = BillingRules(2000, 7000, 7, kwh_cap=500, sector_typos={"gudang": "Logistik"})
-    star = build_for_load(*landed_inputs(spark, folder), rules).star
+    star = build_star(*landed_inputs(spark, folder), rules).star
     assert star.fact_bills.first().biaya_akhir == 1_000_000 + 70_000 + 1000 + 70_000
     assert star.dim_tenant.first().sektor_industri == "Logistik"
 

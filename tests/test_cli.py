@@ -5,8 +5,12 @@ from pathlib import Path
 import pytest
 
 from meterhouse.cli import main
+from meterhouse.operators.staging import scratch_scope
+from meterhouse.plans.loading.relational import trial_database_url
+from meterhouse.sources.database import URL_SETTING, Database
 from meterhouse.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql
+from tests.settings import changed_settings
 from tests.tables import bill_report, tenant_report, write_files
 
 REGISTER = [
@@ -33,10 +37,11 @@ def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     run("etl", "june.csv", "one.csv", "units.csv")
     assert "inserted" in run("merge", "july.csv", "two.csv")
     assert "Released 1 " in run("replay")
+    run("compact")
     run("refresh")
     assert len(list(Path(run("export", "export").strip()).glob("file_name=*"))) == 2
 
-    main(["sql", location, "SELECT sum(biaya_akhir) FROM mvw_dashboard", "--database", "cli"])
+    main(["sql", location, "SELECT sum(biaya_akhir) FROM mvw_dashboard"])
     assert "648000.00" in capsys.readouterr().out
 
     unused = [folder.rpartition("/")[2] for folder in run("unused").split()]
@@ -45,6 +50,26 @@ def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert unused and not any(folder in file for folder in unused for file in in_use)
 
 
+def test_rules_come_from_a_file_and_a_cut_off_report_warns(spark, tmp_path):
+    files = {
+        "bills.csv": bill_report("1,21/06/2024,1,1,100,10,1000")[:6],
+        "tenants.csv": tenant_report("1,PT Satu,Logistik,Selvaria"),
+        "units.csv": REGISTER,
+        "rules.json": ['{"per_kwh": 2000}'],
+    }
+    *inputs, rules = (f"{write_files(tmp_path, files)}/{name}" for name in files)
+    with changed_settings(spark, {URL_SETTING: trial_database_url(spark)}):
+        assert main(["etl", f"{tmp_path}/out", *inputs, "--rules", rules, "--to-database"]) == 3
+        charged = Database(spark).query("SELECT tagihan_listrik FROM mvw_dashboard").collect()
+    assert charged == [(200_000,)]
+
+
+def test_a_job_keeps_its_quarantine_where_it_is_told(spark, small_dir, tmp_path):
+    with scratch_scope():
+        main(["job", "dim_tenant", small_dir, "--keep", str(tmp_path)])
+    assert "reasons" in spark.read.parquet(str(tmp_path)).columns
+
+
 def test_watching_a_folder(spark, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"june.csv": bill_report("1,,1,1")})
     main(["watch", "reports", inbox, str(tmp_path / "job")])

@@ -6,16 +6,23 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from meterhouse.plans.loading.relational import load_database, trial_database_url, verify_database
+from meterhouse.plans.loading.relational import (
+    load_database,
+    reset_database,
+    trial_database_url,
+    verify_database,
+    warehouse_load_database,
+)
+from meterhouse.plans.revenue.summaries import SUMMARY_VIEWS
 from meterhouse.plans.star.build import landed_star
 from meterhouse.schemas import DIM_TENANT, DIM_UNIT
 from meterhouse.sources.database import URL_VARIABLE, Database, configured_url
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
-def test_fails_clearly_without_an_address(spark):
+def test_fails_clearly_without_an_address(spark, small_dir):
     with pytest.raises(ValueError, match=URL_VARIABLE):
-        Database(spark)
+        warehouse_load_database(spark, small_dir)
 
 
 def test_a_service_address_becomes_a_jdbc_address(spark, monkeypatch):
@@ -46,12 +53,20 @@ def test_values_arrive_unchanged_and_bad_loads_change_nothing(spark, awkward_dir
     for column, complaint in faults.items():
         with pytest.raises(Exception, match=complaint):
             load_database(database, replace(star, fact_bills=facts.withColumn(column, F.lit(-99))))
+    with monkeypatch.context() as rows_get_lost, pytest.raises(RuntimeError, match="got 0 rows"):
+        rows_get_lost.setattr(DataFrameWriter, "jdbc", lambda *_: None)
+        load_database(database, star)
     assert_matches_sql(verify_database(database), "warehouse_load_database", awkward_dir)
 
 
-def test_the_dashboard_can_go_along(spark, small_dir):
+def test_the_dashboard_and_the_views_go_along(spark, small_dir):
     database = Database(spark, trial_database_url(spark))
     load_database(database, landed_star(spark, small_dir), with_dashboard=True)
     stored = database.query("SELECT * FROM mvw_dashboard WHERE etl_loaded_at IS NOT NULL")
     _, expected = run_sql("dashboard_table", small_dir)
     assert_same_rows(stored.drop("etl_loaded_at").collect(), expected)
+    for view in SUMMARY_VIEWS:
+        shown = database.query(f"SELECT * FROM {view.sql_name}")
+        assert_matches_sql(shown.toDF(*map(str.lower, shown.columns)), view.name, small_dir)
+    reset_database(database)
+    assert database.query("SELECT * FROM vw_top_tenant").isEmpty()

@@ -1,7 +1,10 @@
 """Streams that arrive out of order, crash, or get a batch twice."""
 
+import os
 import random
+import time
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +28,14 @@ def deliver(job, rows):
     job.catch_up()
 
 
+def new_job(kind, spark, folder):
+    job = kind.in_scratch(spark)
+    if kind is DashboardFeed:
+        fills = dict.fromkeys(AMOUNTS, 7)
+        job.prepare(landed_tenants(spark, folder), landed_units(spark, folder), fills)
+    return job
+
+
 def one_by_one(job, folder):
     """Deliver each landed bill in a batch of its own, and yield the result after each."""
     raw = read_landing(job.spark, folder, "raw_bills")
@@ -94,23 +105,76 @@ def test_reports_are_landed_once_as_they_arrive(spark, tmp_path):
     assert Warehouse(spark, str(tmp_path / "job")).read("malformed_lines").count() == 1
 
 
-def test_a_bill_leaves_the_dashboard_while_its_last_version_is_bad(spark, tmp_path):
-    bills = [bill(1), bill(1, water="-5"), bill(1, kwh=None)]
+def test_a_report_in_parts_lands_whole_however_small_the_batches(spark, tmp_path):
+    lines = bill_report(*[f"{n},,1,1" for n in range(9)], "9.5,,1,1")
+    parts = {f"file_name=a [1].csv/part-{n}": lines[at : at + 4] for n, at in enumerate((0, 4, 8))}
+
+    def deliver_parts(files):
+        inbox = write_files(tmp_path / "in box", files)
+        job = ReportIngest(spark, inbox, str(tmp_path / "job"), maxFilesPerTrigger=1)
+        job.catch_up()
+        return job
+
+    assert deliver_parts(parts).result().count() == 7
+    job = deliver_parts({"file_name=a [1].csv/part-3": lines[12:]})
+    landed = job.result().select("file_name", "row_no", "trx_id").collect()
+    assert_same_rows(landed, [("a [1].csv", n + 1, n) for n in range(9)])
+    assert job.warehouse.read("malformed_lines").select("line_no").collect() == [(15,)]
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        DailyAnomalies,
+        DashboardFeed,
+        IdCollisions,
+        LatestBills,
+        MeterFaultAlerts,
+        MonthlyUsage,
+        ReportIngest,
+    ],
+)
+def test_a_file_that_was_written_ten_days_ago_is_taken(spark, tmp_path, kind):
+    late = [bill(n, tenant=2, kwh="Rusak", at=datetime(2024, 6, 23)) for n in (1, 2, 3)]
+    tables = {"raw_tenants": [tenant(1), tenant(2)], "property_units": [unit(1)]}
+    folder = write_landing(tmp_path, raw_bills=[bill(1), *late], **tables)
+    job, raw = new_job(kind, spark, folder), read_landing(spark, folder, "raw_bills")
+
+    def rows_after(tenant_id, days_old):
+        before = set(Path(job.inbox).iterdir())
+        if kind is ReportIngest:
+            write_files(Path(job.inbox), {f"{tenant_id}.csv": bill_report(f"1,,{tenant_id},1")})
+        else:
+            raw.where(F.col("tenant_id") == tenant_id).write.mode("append").parquet(job.inbox)
+        for file in set(Path(job.inbox).iterdir()) - before:
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
+        job.catch_up()
+        return job.result().count()
+
+    assert rows_after(1, days_old=0) < rows_after(2, days_old=10)
+
+
+def test_a_bill_is_in_quarantine_once_while_its_last_version_is_bad(spark, tmp_path):
+    bills = [bill(1), bill(1), bill(1, "kemarin", water="-5"), bill(1, kwh=None)]
     folder = write_landing(
         tmp_path, raw_bills=bills, raw_tenants=[tenant(1)], property_units=[unit(1)]
     )
-    job = DashboardFeed.in_scratch(spark)
-    fills = dict.fromkeys(AMOUNTS, 7)
-    job.prepare(landed_tenants(spark, folder), landed_units(spark, folder), fills)
-    shown = [[row.pemakaian_listrik for row in rows] for rows in one_by_one(job, folder)]
-    assert shown == [[100], [], [7]]
-    assert job.warehouse.read("rejected_bills").first().reasons == "pemakaian_air:non_negative"
+    job, raw = new_job(DashboardFeed, spark, folder), read_landing(spark, folder, "raw_bills")
+    shown, held = [], []
+    for position in (20, 30, 10, 40):
+        deliver(job, raw.where(F.col("src_pos") == position))
+        shown.append([row.pemakaian_listrik for row in job.result().collect()])
+        held.append(job.quarantine.read(job.warehouse.release()).collect())
+    assert shown == [[100], [], [], [7]]
+    reasons = "id_waktu:not_null,pemakaian_air:non_negative"
+    as_sent = (30, 1, "kemarin", 1, 1, "100", "-5", "1000", reasons)
+    assert held == [[], [as_sent], [as_sent], []]
 
 
 def test_collisions_reach_back_exactly_one_week(spark, tmp_path):
     start, week = datetime(2024, 3, 5), timedelta(hours=168)
     times = [start, start + week, start + week + timedelta(microseconds=1), start + 5 * week]
-    bills = [bill(1, tenant=number, at=time) for number, time in enumerate(times)]
+    bills = [bill(1, tenant=number, at=moment) for number, moment in enumerate(times)]
     folder = write_landing(tmp_path, raw_bills=bills)
     job = IdCollisions.in_scratch(spark)
     *_, alerts = one_by_one(job, folder)

@@ -18,10 +18,14 @@ from meterhouse.plans.loading.strict import warehouse_strict_load
 from meterhouse.plans.reports.extract import archived_delivery, read_delivery
 from meterhouse.plans.revenue.summaries import SUMMARY_VIEWS
 from meterhouse.plans.star.facts import as_stored, revenue_by_month
+from meterhouse.rules import BillingRules
+from meterhouse.schemas import DIM_TENANT
 from meterhouse.sources.folders import Pointer
 from meterhouse.sources.landing import read_landing
 from meterhouse.sources.run_log import run_history
 from meterhouse.sources.warehouse import Warehouse
+from meterhouse.streaming.backfill import backfill_bills
+from meterhouse.streaming.current_bills import DashboardFeed
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.settings import AS_IF_LARGE, changed_settings
 from tests.tables import bill, bill_report, tenant, tenant_report, unit, write_files, write_landing
@@ -119,7 +123,7 @@ def test_many_appends_are_folded_without_losing_rows(spark, warehouse):
     for number in range(35):
         draft.append("numbers", local_table(spark, [(number,)], "trx_id int"))
     assert ids(draft.read("numbers")) == list(range(35))
-    assert len(draft.leaf_folders("numbers")) == 5
+    assert len(draft.tables["numbers"]["folders"]) == 5
 
 
 def test_strict_load_publishes_all_or_nothing(spark, warehouse, history, tmp_path):
@@ -181,17 +185,111 @@ def test_etl_records_its_steps_and_only_warns_of_a_failed_refresh(
     assert (last.step, last.status) == ("load", "failed")
 
 
-def test_a_delivery_rewrites_only_its_months_and_applies_once(
+def test_etl_accounts_for_every_file_and_row(spark, warehouse, history, report_folders):
+    # These reports are damaged on purpose.
+    whole = bill_report("5,2024-04-21,1,1,9,10,1000", "6,2024-04-21,1,1,9,10,1000")
+    damaged = {
+        "_resent.csv": whole,
+        "late/.copy.csv": whole,
+        "_SUCCESS": [],
+        "gap.csv": whole[:5] + whole[6:],
+        "renamed.csv": bill_report("7,,1,1", header="nomor,tanggal"),
+    }
+    write_files(Path(report_folders[0]), damaged)
+    register = read_landing(spark, history, "property_units")
+    assert not etl.run_etl(spark, *report_folders, register, warehouse.location).is_clean
+
+    steps = {row.step: row for row in run_history(warehouse).collect()}
+    for name in ("_resent.csv", "gap.csv", "renamed.csv"):
+        assert name in steps["extract"].detail
+    assert steps["extract"].figures == {
+        "bills_accepted_rows": 5,
+        "bills_malformed_rows": 1,
+        "bills_files_ok": 1,
+        "bills_files_mismatch": 1,
+        "bills_files_bad_header": 1,
+        "bills_files_skipped": 2,
+        "tenants_accepted_rows": 3,
+        "tenants_malformed_rows": 0,
+        "tenants_files_ok": 1,
+    }
+    assert steps["transform"].medians["pemakaian_listrik"] == (7 + 9) / 2
+    assert steps["validate"].figures.items() >= {("rejected_bills", 1), ("rejected_tenants", 1)}
+
+
+def test_corrections_in_every_month_write_only_themselves(spark, warehouse, tmp_path):
+    bills = [bill(n, f"2024-{n % 12 + 1:02}-21") for n in range(600)]
+    tables = {"raw_tenants": [tenant(1)], "property_units": [unit(1)]}
+    set_up(warehouse, "corrected")
+    reload.reload_from_landing(warehouse, write_landing(tmp_path / "in", raw_bills=bills, **tables))
+    rows = [f"{n},2024-{n % 12 + 1:02}-21,1,1,200,10,1000" for n in [*range(12), 600]]
+    tenants = tenant_report("1,PT Baru,Logistik,Selvaria")
+    write_files(tmp_path, {"bills.csv": bill_report(*rows), "tenants.csv": tenants})
+    delivery = read_delivery(spark, f"{tmp_path}/bills.csv", f"{tmp_path}/tenants.csv")
+
+    def files():
+        return set(map(str, tmp_path.glob("ware house/fact_bills/**/*.parquet")))
+
+    before = files()
+    apply_delivery(warehouse, *delivery)
+    after = files()
+    assert spark.read.parquet(*after - before).count() == 13
+    assert apply_delivery(warehouse, *delivery).isEmpty() and files() == after
+    (top,) = spark.table("corrected.vw_top_tenant").collect()
+    assert (top.nama_perusahaan, top.total_tagihan) == ("PT Baru", 588 * 216_000 + 13 * 381_000)
+
+
+def test_upserts_follow_a_dictionary_and_end_in_a_compaction(spark, warehouse):
+    def tenants(names: dict):
+        return local_table(spark, [(*item, "s", "c") for item in names.items()], DIM_TENANT.ddl)
+
+    draft, names = warehouse.draft(), dict.fromkeys(range(4), "first")
+    draft.replace(DIM_TENANT.name, tenants(names))
+    for turn in range(16):
+        changes = {10 + turn: "new"} if turn % 5 else dict.fromkeys([0, 1], f"turn {turn}")
+        replaced = {key: names[key] for key in changes.keys() & names.keys()}
+        draft.upsert(DIM_TENANT, tenants(changes).coalesce(1), tenants(replaced))
+        names |= changes
+    assert_same_rows(draft.read(DIM_TENANT.name).collect(), tenants(names).collect())
+    assert [len(stored["folders"]) for stored in draft.tables.values()] == [1]
+
+
+def test_merge_replay_and_feed_charge_by_the_rules_of_the_load(
     spark, warehouse, history, report_folders
 ):
+    def rates(bills) -> set:
+        return {row.tagihan_listrik / row.pemakaian_listrik for row in bills.collect()}
+
+    reload.reload_from_landing(warehouse, history, BillingRules(per_kwh=2000))
+    apply_delivery(warehouse, *read_delivery(spark, *report_folders))
+    assert ids(replay_quarantine(warehouse)) == [8]
+    assert rates(warehouse.read("fact_bills")) == {2000}
+    feed = DashboardFeed.in_scratch(spark)
+    feed.follow(warehouse.release())
+    assert rates(backfill_bills(feed, read_landing(spark, history, "raw_bills"), waves=1)) == {2000}
+
+
+def test_recovered_dates_release_their_bills_only_on_request(warehouse, tmp_path):
+    bills = [bill(1), bill(2, "22-07-2024"), bill(3, "kemarin"), bill(4, "20240823", tenant=5)]
+    tables = {"raw_tenants": [tenant(1)], "property_units": [unit(1)]}
+    reload.reload_from_landing(warehouse, write_landing(tmp_path / "in", raw_bills=bills, **tables))
+    assert ids(replay_quarantine(warehouse)) == []
+    (released,) = replay_quarantine(warehouse, lenient_dates=True).collect()
+    assert (released.trx_id, released.id_waktu) == (2, 2)
+    assert ids(replay_quarantine(warehouse, lenient_dates=True)) == []
+    assert ids(warehouse.read("fact_bills")) == [1, 2]
+    assert ids(warehouse.read("rejected_bills")) == [3, 4]
+    days = warehouse.read("dim_time").select("id_waktu", "tanggal_tagihan").collect()
+    assert_same_rows(days, [(1, date(2024, 6, 21)), (2, date(2024, 7, 22))])
+
+
+def test_a_delivery_rewrites_no_file_and_applies_once(spark, warehouse, history, report_folders):
     reload.reload_from_landing(warehouse, history)
-    before = warehouse.release().leaf_folders("fact_bills")
+    before = set(warehouse.read("fact_bills").inputFiles())
     delivery = read_delivery(spark, *report_folders)
     assert ids(apply_delivery(warehouse, *delivery)) == [1, 4, 9]
 
-    after = warehouse.release().leaf_folders("fact_bills")
-    untouched = set(before) & set(after)
-    assert sorted(folder[-10:] for folder in untouched) == ["2024-02-01", "2024-03-01"]
+    assert before < set(warehouse.read("fact_bills").inputFiles())
     facts = {row.trx_id: row for row in warehouse.read("fact_bills").collect()}
     assert facts[1].bill_month == date(2024, 4, 1)
     assert facts[2].pemakaian_listrik == facts[4].pemakaian_listrik == 100
@@ -201,8 +299,8 @@ def test_a_delivery_rewrites_only_its_months_and_applies_once(
     once = contents(warehouse)
     assert apply_delivery(warehouse, *delivery).isEmpty()
     assert contents(warehouse) == once
-    attach(warehouse, "merged")
-    assert ids(spark.table("merged.fact_tagihan_utilitas")) == [1, 2, 3, 4, 9]
+    attach(warehouse)
+    assert ids(spark.table("fact_tagihan_utilitas")) == [1, 2, 3, 4, 9]
 
 
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
