@@ -94,7 +94,8 @@ def _loss_spans(pieces: Column) -> Column:
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), advance)["spans"]
+    outset = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    return F.aggregate(pieces, outset, advance)["spans"]
 
 
 def format_conversations(

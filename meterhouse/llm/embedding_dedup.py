@@ -1,6 +1,6 @@
 """Near duplicates among embeddings, found by searching a robust-pruned proximity graph.
 
-1. Equal vectors become one node, and each node joins its few nearest clusters.
+1. Equal vectors become one node, named by their 64-bit hash, which joins its nearest clusters.
 2. Each cluster shard builds a graph, and a node's adjacency lists from all its shards are united.
 3. In each shard, every node searches greedily from the medoid and then widens the search through
    all nodes in range. Links are verified in double precision, and counted in the first cluster
@@ -217,7 +217,8 @@ def _findings(placed: DataFrame, threshold: float, settings: GraphSettings) -> D
         {"visitor": visitor, "edges": F.when(~visitor, F.col("edges")), "part": F.col("visit")}
     )
     visits = visits.repartition(tasks, *_SHARD).sortWithinPartitions(*_SHARD, "visitor")
-    return stage(visits.groupBy(*_SHARD).applyInArrow(search, "node long, links long, partner long"))
+    found = visits.groupBy(*_SHARD).applyInArrow(search, "node long, links long, partner long")
+    return stage(found)
 
 
 def _true_links(nodes: DataFrame, queries: pa.Table, threshold: float) -> int:

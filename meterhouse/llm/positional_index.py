@@ -75,7 +75,8 @@ class _Postings:
 
     def __init__(self, lists: pa.Table, terms: int):
         lists = lists.sort_by("term_no")
-        present, sizes = lists["term_no"].to_numpy(), pc.binary_length(lists["gaps"]).to_numpy() // 4
+        present = lists["term_no"].to_numpy()
+        sizes = pc.binary_length(lists["gaps"]).to_numpy() // 4
         self.frequencies = np.zeros(terms, np.int64)
         self.frequencies[present] = sizes
         self._firsts = offsets_of(self.frequencies)

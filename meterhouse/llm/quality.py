@@ -100,7 +100,7 @@ def with_site_posteriors(scored: DataFrame, rates: Mapping[str, float]) -> DataF
 
     columns = []
     for k, (name, (rate, on_hosts, on_paths)) in enumerate(zip(rates, priors, strict=True)):
-        ayes, voters = (F.col(f"all_{tally}{k}") - F.col(f"{tally}{k}") for tally in ("ayes", "votes"))
+        ayes, voters = F.expr(f"all_ayes{k} - ayes{k}"), F.expr(f"all_votes{k} - votes{k}")
         of_host = (ayes + on_hosts * rate) / (voters + on_hosts)
         prior = (F.col(f"sum{k}") - alone[k] + on_paths * of_host) / (F.col("n") - 1 + on_paths)
         prior = F.least(F.greatest(prior, F.lit(1e-9)), F.lit(1 - 1e-9))

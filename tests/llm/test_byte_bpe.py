@@ -16,7 +16,7 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_odd_texts_encode_as_by_the_library_and_decode_exactly(spark):
@@ -38,7 +38,8 @@ def test_ties_and_ranks_in_any_order(spark, dictionary_words):
     pieces = sorted({bytes(draw.choices(b"abc", k=draw.randint(2, 5))) for _ in range(90)})
     draw.shuffle(pieces)
     ranks = BYTES | {piece: rank for rank, piece in enumerate(pieces, 256)}
-    words = ["".join(draw.choices("aabc", k=size)) for size in [*range(1, 30)] * 6 + [256, 257, 900]]
+    sizes = [*range(1, 30)] * 6 + [256, 257, 900]
+    words = ["".join(draw.choices("aabc", k=size)) for size in sizes]
     rows = list(enumerate([*words, *map(bytes.decode, pieces), "a" * 9, "a" * 9]))
     found = ByteBpe(ranks).encode(documents(spark, rows), dictionary_words).collect()
     assert_same_rows(found, [(*row, library(ranks).encode_ordinary(row[1])) for row in rows])

@@ -50,14 +50,14 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, as_if_large, turns_per_p
     ]
     rows += [(40, 0, "assistant", "long <| " * 50_000), *[(41, 0, "assistant", "again")] * 20]
     parts = format_conversations(with_clashes(turns(spark, rows)), turns_per_part=turns_per_part)
-    text = F.col("text")
-    parts = parts.select("conv_id", "part", read_turns(text), masked_text(text, F.col("loss_spans")))
+    text, spans = F.col("text"), F.col("loss_spans")
+    parts = parts.select("conv_id", "part", read_turns(text), masked_text(text, spans))
     parts = sorted(parts.collect(), key=lambda part: part[1])
     assert max(len(part[2]) for part in parts) <= turns_per_part
 
     for conv_id in {row[0] for row in rows}:
         own = [row for row in rows if row[0] == conv_id]
-        own = sorted((-1 if turn is None else turn, role or "", said or "") for _, turn, role, said in own)
+        own = sorted((-1 if n is None else n, role or "", said or "") for _, n, role, said in own)
         found = [part for part in parts if part[0] == conv_id]
         assert [tuple(turn) for part in found for turn in part[2]] == [turn[1:] for turn in own]
         answers = "".join(said for _, role, said in own if role == "assistant")

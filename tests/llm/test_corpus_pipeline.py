@@ -7,7 +7,7 @@ FOOTER, LEAK = prose("footer", 8), prose("leak", 14)
 
 
 def corpus(spark, folder, texts: list[tuple]) -> str:
-    rows = [(n, text, None if n == 500 else "aa", None, text and len(text) or 0) for n, text in texts]
+    rows = [(n, text, None if n == 500 else "aa", None, len(text or "")) for n, text in texts]
     with_clashes(local_table(spark, rows, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
     benchmark = local_table(spark, [(1, LEAK), (2, None)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
@@ -28,7 +28,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["language_id"] == kept["line_dedup"] == sorted([*range(120), 50, 503, 504])
     assert kept["simhash_near_dedup"] == [*range(120), 504]
     assert kept["benchmark_decontamination"] == [*range(120)]
-    assert all(row.text == prose(row.doc_id) and row.n_chars == len(row.text) for row in docs.collect())
+    for row in docs.collect():
+        assert row.text == prose(row.doc_id) and row.n_chars == len(row.text)
 
 
 def test_odd_rows_come_out_as_tokens(spark, tmp_path):

@@ -83,5 +83,5 @@ def test_odd_rows_on_both_sides(spark, as_if_large):
 
 def test_empty_tables(spark):
     some, none = documents(spark, [(1, "a b")]), documents(spark, [])
-    assert_same_rows(reported(PositionalIndex.build(some), items(spark, [])), [(1, 2, 0, [], False)])
+    assert reported(PositionalIndex.build(some), items(spark, [])) == [(1, 2, 0, [], False)]
     assert reported(PositionalIndex.build(none), items(spark, [(1, "a")])) == []

@@ -17,7 +17,7 @@ def brute_force(counted, rows, min_docs: int) -> list[tuple]:
     cleaned = []
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        kept = [line for line, key in zip(lines, keys(text), strict=True) if holders[key] < min_docs]
+        kept = [lines[n] for n, key in enumerate(keys(text)) if holders[key] < min_docs]
         cleaned.append((doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
     return cleaned
 

@@ -34,7 +34,8 @@ def counted(training: list, rows: list) -> list[tuple]:
 def exact_scores(training: list[str], probes: list[str], prior: Prior) -> list[float]:
     """Log probabilities under the posterior mean predictions, by enumerating every seating."""
     pairs = Counter(pair for text in training for pair in pairwise([END, *tokens(text)]))
-    stirling, root_stirling = (np.exp(log_stirling(20, d)) for d in (prior.discount, prior.root_discount))
+    stirling = np.exp(log_stirling(20, prior.discount))
+    root_stirling = np.exp(log_stirling(20, prior.root_discount))
     uniform = 1 / (len({word for _, word in pairs}) + 1)
     asked = {pair for text in probes for pair in pairwise([END, *tokens(text)])}
     mean, evidence = defaultdict(float), 0.0
@@ -121,7 +122,8 @@ def test_odd_rows_are_counted_and_scored_whole(spark):
 
 def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     model = PitmanYorModel.fit(documents(spark, []), sweeps=1)
-    assert_same_rows(model.score(documents(spark, [(1, "a b")])).collect(), [(1, 3, 0, 0.0, 0.0, 1.0)])
+    scored = model.score(documents(spark, [(1, "a b")]))
+    assert_same_rows(scored.collect(), [(1, 3, 0, 0.0, 0.0, 1.0)])
 
 
 def test_held_out_documents_are_likelier_than_by_word_frequencies(spark, medium_dir):

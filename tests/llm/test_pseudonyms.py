@@ -82,7 +82,8 @@ def test_equal_values_stay_linked_across_documents_and_spellings(replaced):
     assert replaced["4111 1111 1111 1111"].replace(" ", "") == replaced["4111111111111111"]
     assert replaced["+1 (136) 555-0179"][-8:] == replaced["136-555-0179"][-8:]
     day = date.fromisoformat(replaced["2024-06-21"])
-    assert (replaced["21/06/2024"], replaced["06/21/2024"]) == (f"{day:%d/%m/%Y}", f"{day:%m/%d/%Y}")
+    assert replaced["21/06/2024"] == f"{day:%d/%m/%Y}"
+    assert replaced["06/21/2024"] == f"{day:%m/%d/%Y}"
 
 
 def test_the_key_restores_every_kind(spark):

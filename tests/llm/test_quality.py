@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, with_clashes
 
 LABELS = "doc_id long, quality int, toxic int"
+SCORED = "doc_id long, host string, path string, evidence array<double>"
 
 
 def posteriors(spark, sites: list[tuple]) -> dict:
@@ -22,7 +23,7 @@ def posteriors(spark, sites: list[tuple]) -> dict:
     for number, (host, path, size, good) in enumerate(sites):
         rows += [(None, host, path, [9.0 if n < good * size else -9.0]) for n in range(size)]
         rows.append((number, host, path, [0.0]))
-    scored = local_table(spark, rows, "doc_id long, host string, path string, evidence array<double>")
+    scored = local_table(spark, rows, SCORED)
     return {row.doc_id: row for row in with_site_posteriors(scored, {"good": 0.5}).collect()}
 
 

@@ -42,7 +42,8 @@ def test_links_span_the_groups_of_all_close_pairs(spark, max_bits, keys_per_task
         prints.append(draw.choice(prints) ^ sum(1 << bit for bit in flipped))
     crowd = [prints[5] ^ draw.getrandbits(24) << 20 for _ in range(600)]
     prints = sorted({*prints, *crowd})
-    place = {signed: n for n, signed in enumerate(np.array(prints, np.uint64).view(np.int64).tolist())}
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    place = {node: n for n, node in enumerate(signed)}
     nodes = local_table(spark, zip(place), "node long")
 
     close, linked = distances(prints) <= max_bits, np.eye(len(prints), dtype=bool)

@@ -1,18 +1,13 @@
-import duckdb
 import pytest
 
 from meterhouse.llm.queries import benchmark_overlap, repeated_lines
-from meterhouse.sql_definitions import sql_definition
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("query", [benchmark_overlap, repeated_lines])
-def test_query_equals_its_sql(spark, medium_dir, query):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
-        cursor = connection.execute(sql_definition(query.__name__))
-        columns, rows = [column[0] for column in cursor.description], cursor.fetchall()
+@pytest.mark.parametrize(
+    ("query", "found"), [(benchmark_overlap, "n_hit"), (repeated_lines, "n_dropped")]
+)
+def test_query_equals_its_sql(spark, medium_dir, query, found):
     result = query(spark, medium_dir)
-    assert result.columns == columns and any(row[2] for row in rows)
-    assert_same_rows(result.collect(), rows)
+    assert not result.where(f"{found} > 0").isEmpty()
+    assert_matches_sql(result, query.__name__, medium_dir)
