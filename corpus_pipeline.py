@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
