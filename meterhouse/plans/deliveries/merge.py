@@ -90,7 +90,7 @@ def apply_delivery(warehouse: Warehouse, bills: Reports, tenants: Reports) -> Da
     draft = warehouse.draft()
 
     def deduplicate_and_date():
-        kept = stage(latest_versions(bills.rows()))
+        kept = stage(latest_versions(bills.positioned_rows()))
         extend_time(draft, kept)
         return kept
 
@@ -104,7 +104,7 @@ def apply_delivery(warehouse: Warehouse, bills: Reports, tenants: Reports) -> Da
     checked = check_against_stored(draft, latest)
 
     def set_aside():
-        rejected = rejects_as_sent(checked, bills.rows())
+        rejected = rejects_as_sent(checked, bills.positioned_rows())
         hold(draft, REJECTED_BILLS, rejected, instead_of=latest.select("trx_id"))
 
     changes, _ = side_by_side(draft.spark, lambda: upsert_facts(draft, checked.accepted), set_aside)
@@ -150,7 +150,7 @@ def extend_dim_time(spark: SparkSession, data_dir: str, location: str | None = N
         lambda: warehouse.store(DIM_TIME.name, dim_time(spark, data_dir)),
     )
     draft = warehouse.draft()
-    last_key = extend_time(draft, latest_versions(delivered.rows()))
+    last_key = extend_time(draft, latest_versions(delivered.positioned_rows()))
     draft.publish()
     return warehouse.read(DIM_TIME.name).withColumn("is_new", F.col("id_waktu") > last_key)
 

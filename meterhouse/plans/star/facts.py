@@ -47,10 +47,13 @@ def check_bills(
 def rejects_as_sent(bills: Checked, raw: DataFrame) -> DataFrame:
     """Rejected bills as their raw rows plus `reasons`, ready to be corrected or replayed.
 
-    Texts are fetched for the rejects alone, so no text travels with the other bills.
+    Texts are fetched for the rejects alone, so no text travels with the other bills. A bill from
+    a report is placed by its `origin`, since its number means nothing outside its delivery.
     """
     reasons = Lookup(stage(bills.rejected.select("src_pos", "reasons")), "src_pos")
-    return reasons.join(raw.select("src_pos", "trx_id", *SENT_VALUES), "inner", spread_by="trx_id")
+    rejects = reasons.join(raw.drop("reasons"), "inner", spread_by="trx_id")
+    place = F.col("origin" if "origin" in raw.columns else "src_pos").alias("src_pos")
+    return rejects.select(place, "trx_id", *SENT_VALUES, "reasons")
 
 
 def with_time_key(bills: DataFrame, dim_time: DataFrame) -> DataFrame:

@@ -73,8 +73,8 @@ def report_names(spark: SparkSession, folder: str) -> DataFrame:
 def number_lines(
     scanned: DataFrame, folder: str, header_line: int, read_header: Callable[[Column], Column]
 ) -> DataFrame:
-    """Give each line of `scan_lines` its `file_name`, its `line_no` and its report's `header`,
-    which is what `read_header` makes of the line numbered `header_line`.
+    """Give each line of `scan_lines` its `file_name`, its `line_no`, its `position` among the
+    lines of all reports, and its report's `header`: what `read_header` makes of `header_line`.
 
     A task reads its split in order, so a line's number is its place in the split plus the sizes
     of the earlier splits. Only one row per split is shuffled to find those, however large a file
@@ -92,6 +92,7 @@ def number_lines(
 
     report = Window.partitionBy("file_name")
     in_order = report.orderBy(F.length("path"), *_SPLIT)
+    through = F.sum("size").over(Window.orderBy("file_name", F.length("path"), *_SPLIT))
     before = F.col("before")
     header = F.get("opening.line_text", (header_line - 1 - before).try_cast("int"))
     splits = (
@@ -102,9 +103,11 @@ def number_lines(
             *_SPLIT,
             "file_name",
             (before + 1 - F.col("first")).alias("shift"),
+            (through - F.col("size") - before).alias("earlier_reports"),
             read_header(F.col("header")).alias("header"),
         )
     )
     placed = Lookup(stage(splits), *_SPLIT).join(lines, "inner", spread_by="read_as")
     line_no = (F.col("read_as") + F.col("shift")).alias("line_no")
-    return placed.select("file_name", line_no, "line_text", "header")
+    position = (F.col("earlier_reports") + line_no).alias("position")
+    return placed.select("file_name", line_no, position, "line_text", "header")

@@ -63,6 +63,14 @@ class Reports:
         position = F.struct("file_name", "line_no").alias("src_pos")
         return self._accepted().select(position, *self.layout.columns)
 
+    def positioned_rows(self) -> DataFrame:
+        """Like `rows`, but `src_pos` is one number, which deduplicates without a sort.
+
+        File and line are in `origin`.
+        """
+        places = "position AS src_pos", "struct(file_name, line_no) AS origin"
+        return self._accepted().selectExpr(*places, *self.layout.columns)
+
     def numbered_rows(self, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
         """The data rows with `row_no` counting from 1 in each file, numbered chunk by chunk."""
         chunk = ["file_name", "chunk"]
@@ -167,6 +175,7 @@ def judge_lines(scanned: DataFrame, folder: str, layout: ReportLayout) -> Report
     judged = lines.withColumn("verdict", verdict.otherwise("row")).select(
         "file_name",
         "line_no",
+        "position",
         "verdict",
         *layout.columns,
         stated.try_cast("bigint").alias("stated_total"),

@@ -118,3 +118,12 @@ def test_usage_index_follows_chains_of_units_and_no_further(spark):
     usage = local_table(spark, rows, "id_properti bigint, bill_month date, kwh double")
     found = [(month.month, *rest) for month, *rest in like_for_like_index(usage).collect()]
     assert_same_rows(found, [(1, 2, 1.0), (2, 2, 2.0), (3, 1, 6.0), (7, 1, None), (8, 1, None)])
+
+
+def test_usage_index_with_thousands_of_stray_months(spark):
+    usual = [(unit, date(2024, month, 1), 10.0 * month) for unit in range(1500) for month in (1, 2)]
+    stray = [(n, date(1700 + n // 12, n % 12 + 1, 1), n + 1.0) for n in range(3000)]
+    usage = local_table(spark, usual + stray, "id_properti bigint, bill_month date, kwh double")
+    expected = [(month, 1, kwh / 10 if unit < 1500 else None) for unit, month, kwh in stray]
+    expected += [(date(2024, month, 1), 1500, float(month)) for month in (1, 2)]
+    assert_same_rows(like_for_like_index(usage).collect(), expected)

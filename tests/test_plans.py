@@ -4,19 +4,22 @@ import re
 
 import pytest
 
-from meterhouse.plans.cleaning.bills import latest_as_sent, latest_bills
+from meterhouse.plans.cleaning.bills import latest_as_sent, latest_bills, latest_versions
 from meterhouse.plans.cleaning.spellings import raw_value_shapes, recover_bill_dates
 from meterhouse.plans.leases.coverage import bills_without_lease, missing_bills
 from meterhouse.plans.leases.occupancy import estate_occupancy
 from meterhouse.plans.leases.terms import overlapping_leases
 from meterhouse.plans.loading.reload import loaded_warehouse, stored_star
 from meterhouse.plans.meters.series import interpolate_readings, meter_fault_runs, usage_spikes
+from meterhouse.plans.reports.extract import archived_reports
 from meterhouse.plans.revenue.charts import filter_cube, monthly_trend
 from meterhouse.plans.revenue.rerating import tariff_rerating
 from meterhouse.plans.star.build import build_landed, dim_time
+from meterhouse.plans.star.wide import DASHBOARD_COLUMNS, dashboard_rows
 from meterhouse.plans.tenants.accounts import monthly_statements
 from meterhouse.plans.tenants.matching import similar_tenant_names
 from meterhouse.sources.landing import read_landing
+from meterhouse.sources.reports import BILL_REPORT
 from tests.compare import assert_matches_sql
 from tests.settings import changed_settings
 
@@ -34,8 +37,16 @@ def plan(capsys):
 
 
 def test_deduplication_is_one_shuffle_without_a_sort(spark, small_dir, plan):
-    text = plan(latest_bills(spark, small_dir))
-    assert text.count("Exchange") == 1 and "partial_max_by" in text and "Sort" not in text
+    delivered = archived_reports(spark, small_dir, BILL_REPORT).positioned_rows()
+    for text in map(plan, (latest_bills(spark, small_dir), latest_versions(delivered))):
+        assert text.count("Exchange") == 1 and "partial_max_by" in text and "Sort" not in text
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_small_months_are_gathered_after_joining_large_dimensions(spark, small_dir, plan):
+    rows = dashboard_rows(build_landed(spark, small_dir).star, rows_per_file=7)
+    assert "Union" in plan(rows) and plan(rows).count("REBALANCE") == 1
+    assert_matches_sql(rows.select(*DASHBOARD_COLUMNS), "dashboard_table", small_dir)
 
 
 def test_time_dimension_reads_no_amounts(spark, small_dir, plan):

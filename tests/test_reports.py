@@ -38,6 +38,8 @@ def test_line_order_survives_any_split_size(spark, tmp_path, split_bytes):
     rows = reports.numbered_rows(lines_per_chunk=7).select("file_name", "row_no", "trx_id")
     expected = [(name, *row) for name, numbers in ids.items() for row in enumerate(numbers, 1)]
     assert_same_rows(rows.collect(), expected)
+    origins = [row.origin for row in sorted(reports.positioned_rows().collect())]
+    assert origins == sorted(origins)
     assert reports.malformed().collect() == [("bills", "b 100%.csv", 12, "bad_id", "1.5,,1,1")]
 
 
