@@ -5,6 +5,7 @@ folder. All but the last return the columns that they were given. Null and empty
 first stage; given to a later one, they are treated as its operator describes.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from meterhouse.llm.line_dedup import drop_repeated_lines
 from meterhouse.llm.simhash import drop_near_duplicates
 from meterhouse.llm.tables import read_table, read_tokenizer
 from meterhouse.operators.staging import stage_outcome
+from meterhouse.session import start_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage_outcome(spark, partial(apply_stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    arguments = parser.parse_args(argv)
+    run(start_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
