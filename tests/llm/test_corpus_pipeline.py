@@ -43,4 +43,5 @@ def test_odd_rows_come_out_as_tokens(spark, tmp_path):
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, corpus(spark, tmp_path, [])).collect() == []
+    corpus_pipeline.main([corpus(spark, tmp_path, []), f"{tmp_path}/tokens"])
+    assert spark.read.parquet(f"{tmp_path}/tokens").select("token_ids").collect() == []
