@@ -1,4 +1,4 @@
-"""Byte-level BPE as Spark expressions.
+"""Byte-level BPE whose merges are a Spark expression.
 
 A word is encoded by folding over its bytes: each step merges the adjacent pair with the lowest
 rank in a literal rank map. Decoding concatenates the binary pieces of the ids. The ids are those
@@ -12,8 +12,7 @@ text is shuffled, and the dictionary changes only the speed, never the ids.
 import base64
 import heapq
 import json
-import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import bounded_slices, find, offsets_of
-from meterhouse.llm.texts import hash_fraction, hash_words, text_bytes
+from meterhouse.llm.texts import binary_array, hash_words, most_used, text_bytes, text_sample
 from meterhouse.operators.staging import scratch_scope, stage
 from meterhouse.session import shuffle_partitions
 
@@ -33,9 +32,10 @@ DICTIONARY_WORDS = 1 << 20
 SAMPLE_BYTES = 256 << 20
 
 _LONGEST_DICTIONARY_WORD = 32
-_LONGEST_FOLDED_WORD = 256
-_RANKS_PER_BUCKET = 4
-_WORDS_AT_ONCE = 500_000
+_PLACE_BITS = 8
+_LONGEST_FOLDED_WORD = 1 << _PLACE_BITS
+_BUCKET_SHIFT = 7
+_ITEMS_AT_ONCE = 500_000
 
 
 def _literal(value, ddl: str) -> Column:
@@ -43,18 +43,8 @@ def _literal(value, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), ddl)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, computing the value once however often it is used."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
-    """The bytes of `pieces[id]` for all ids in a row. An id without a piece gives U+FFFD."""
-    spelt = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
-    # Casts between binary and string leave the bytes alone, and only strings can be joined.
-    table = _literal(spelt, "array<binary>").cast("array<string>")
-    chosen = F.transform(ids, lambda number: F.get(table, number))
-    return F.array_join(chosen, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+def _slices(lists: pa.ListArray) -> Iterator[slice]:
+    return bounded_slices(lists.value_lengths().fill_null(0).to_numpy() + 1, _ITEMS_AT_ONCE)
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -86,8 +76,11 @@ class _Dictionary:
     """Encoded words, for tasks to turn a text into runs of ids and the unknown words between."""
 
     def __init__(self, entries: pa.Table, ranks: dict[bytes, int]):
+        # A word that is a piece is that one token, even if no merges lead to it.
+        whole = pa.table({"word": list(ranks), "ids": [[rank] for rank in ranks.values()]})
+        entries = pa.concat_tables([whole.cast(entries.schema), entries])
         hashes = hash_words(entries["word"].combine_chunks())
-        order = np.argsort(hashes)
+        order = np.argsort(hashes, kind="stable")
         self._hashes, self._ranks = hashes[order], ranks
         self._words, self._ids = (column.combine_chunks() for column in entries.take(order).columns)
 
@@ -140,64 +133,80 @@ class ByteBpe:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in filter(None, lines)}
         return cls(ranks, pattern)
 
-    def _rank_map(self) -> Callable[[Column], Column]:
-        """Spark searches a map from its start, so the literal is an array of small hashed maps."""
-        buckets = [{} for _ in range(len(self.ranks) // _RANKS_PER_BUCKET)]
+    def _rank_buckets(self) -> list[dict[int, int]]:
+        """The rank of every pair of ids that can merge, as many small maps.
+
+        Spark searches a map from its start, so pairs are hashed into buckets. The hash is one to
+        one for a given right id, which can therefore be the key.
+        """
+        buckets = [{} for _ in range(len(self.pieces) | 1)]
         for piece, rank in self.ranks.items():
-            key = piece.decode("latin-1")
-            buckets[zlib.crc32(key.encode()) % len(buckets)][key] = rank
-        table = _literal(buckets, "array<map<string, int>>")
-        return lambda piece: table[(F.crc32(piece) % len(buckets)).cast("int")][piece]
-
-    def encode_word(self, word: Column) -> Column:
-        """The ids of one word, given as binary. Of equally ranked pairs, the leftmost merges."""
-        rank_of = self._rank_map()
-
-        def state(parts: Column, done: Column) -> Column:
-            return F.struct(parts.alias("parts"), done.alias("done"))
-
-        def merge_at(parts: Column, at: Column) -> Column:
-            pair = F.array(F.concat(parts[at - 1], parts[at]))
-            rest = F.slice(parts, at + 2, F.size(parts))
-            merged = state(F.concat(F.slice(parts, 1, at - 1), pair, rest), F.lit(False))
-            return F.when(at > 0, merged).otherwise(state(parts, F.lit(True)))
-
-        def merge_lowest(now: Column, _: Column) -> Column:
-            parts = now["parts"]
-            pairs = F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda a, b: F.concat(a, b))
-            ranks = F.transform(pairs, rank_of)
-            lowest = _let(ranks, lambda r: F.array_position(r, F.array_min(r)).cast("int"))
-            return F.when(now["done"], now).otherwise(_let(lowest, lambda at: merge_at(parts, at)))
-
-        def fold(single_bytes: Column) -> Column:
-            return F.aggregate(single_bytes, state(single_bytes, F.lit(False)), merge_lowest)
-
-        # Latin-1 spells each byte as one character, which lets pieces be keys of a JSON literal.
-        spelt = F.decode(word, "ISO-8859-1")
-        whole = F.when(rank_of(spelt).isNotNull(), F.array(spelt))
-        return F.transform(whole.otherwise(_let(F.split(spelt, ""), fold)["parts"]), rank_of)
+            for cut in range(1, len(piece)):
+                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    buckets[((left << _BUCKET_SHIFT) + right) % len(buckets)][right] = rank
+        return buckets
+
+    def _fold(self, word: Column) -> Column:
+        """The ids of a binary word. Of equally ranked pairs, the leftmost merges first."""
+        buckets = self._rank_buckets()
+        rank_map = _literal(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+
+        def after(parts: Column, skipped: Column | int) -> Column:
+            return F.slice(parts, skipped + 1, _LONGEST_FOLDED_WORD)
+
+        def merge_lowest(parts: Column, _: Column) -> Column:
+            def rank_and_place(right: Column, place: Column) -> Column:
+                bucket = (F.shiftleft(parts[place], _BUCKET_SHIFT) + right) % len(buckets)
+                return F.shiftleft(rank_map[bucket][right], _PLACE_BITS).bitwiseOR(place)
+
+            def merge(best: Column) -> Column:
+                rank, place = F.shiftright(best, _PLACE_BITS), best % _LONGEST_FOLDED_WORD
+                merged = F.concat(F.slice(parts, 1, place), F.array(rank), after(parts, place + 2))
+                return F.when(best.isNull(), parts).otherwise(merged)
+
+            lowest = F.array_min(F.transform(after(parts, 1), rank_and_place))
+            # The array of one element gives the minimum a name, so that it is computed only once.
+            return F.transform(F.array(lowest), merge)[0]
+
+        # Latin-1 spells each byte as one character.
+        spelt = F.split(F.decode(word, "ISO-8859-1"), "")
+        single = F.transform(spelt, lambda byte: byte_ids[F.ascii(byte)])
+        return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 1), single, merge_lowest)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null gives null, and unknown ids U+FFFD."""
-        return concatenate(ids, self.pieces)
+        unknown = "\N{REPLACEMENT CHARACTER}".encode()
+        pieces = pa.array([piece or unknown for piece in (*self.pieces, None)])
+
+        def joined(texts: pa.ListArray) -> pa.Array:
+            # Negative ids wrap around, and so become the last piece like all others beyond it.
+            numbers = texts.flatten().fill_null(-1).to_numpy().astype(np.uint64)
+            chosen = pieces.take(np.minimum(numbers, len(pieces) - 1))
+            offsets = offsets_of(texts.value_lengths().fill_null(0).to_numpy())
+            _, ends, content = chosen.buffers()
+            whole = binary_array(np.frombuffer(ends, np.int32)[offsets], content)
+            return pc.if_else(texts.is_valid(), whole, None)
+
+        @F.arrow_udf("binary")
+        def concatenate(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([joined(texts[rows]) for rows in _slices(texts)])
+
+        return concatenate(ids)
 
     def _words(self) -> Column:
         return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){self.pattern}"), 0)
 
     def _dictionary(self, docs: DataFrame, most_words: int, sample_bytes: int) -> _Dictionary:
-        sample = docs.where(hash_fraction("text") < sample_bytes / max(text_bytes(docs), 1))
+        sample = text_sample(docs, sample_bytes, text_bytes(docs))
         words = sample.select(F.explode(self._words()).alias("word"))
         short = words.where(F.octet_length("word") <= _LONGEST_DICTIONARY_WORD)
         with scratch_scope():
             counts = stage(short.groupBy("word").agg(F.count("*").alias("uses")).where("uses > 1"))
-            room, too_rare = most_words, 0
-            for uses, alike in sorted(counts.groupBy("uses").count().collect(), reverse=True):
-                if (room := room - alike) < 0:
-                    too_rare = uses
-                    break
-            chosen = counts.where(F.col("uses") > too_rare).select(F.col("word").cast("binary"))
+            chosen = most_used(counts, most_words).select(F.col("word").cast("binary"))
             chosen = chosen.repartition(min(shuffle_partitions(docs.sparkSession), 16))
-            entries = chosen.withColumn("ids", self.encode_word(F.col("word"))).toArrow()
+            entries = chosen.withColumn("ids", self._fold(F.col("word"))).toArrow()
         return _Dictionary(entries, self.ranks)
 
     def encode(
@@ -212,17 +221,17 @@ class ByteBpe:
         stay. The dictionary holds at most `dictionary_words` words, the most frequent in about
         `sample_bytes` of text. Words of over 256 bytes are merged with a heap, to the same ids.
         """
-        dictionary = self._dictionary(docs.select("text"), dictionary_words, sample_bytes)
+        dictionary = self._dictionary(docs, dictionary_words, sample_bytes)
 
         @F.arrow_udf("struct<runs: array<array<int>>, unknown: array<binary>>")
         def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                for rows in bounded_slices(texts.value_lengths().to_numpy() + 1, _WORDS_AT_ONCE):
+                for rows in _slices(texts):
                     yield dictionary.outline(texts[rows])
 
         def completed(run: Column, word: Column) -> Column:
-            return F.when(word.isNull(), run).otherwise(F.concat(run, self.encode_word(word)))
+            return F.array(run, F.coalesce(self._fold(word), F.array()))
 
         parts = outline(self._words())
-        ids = F.flatten(F.zip_with(parts["runs"], parts["unknown"], completed))
+        ids = F.flatten(F.flatten(F.zip_with(parts["runs"], parts["unknown"], completed)))
         return docs.withColumn("token_ids", ids)

@@ -1,11 +1,12 @@
 """Each operator applied to a whole corpus folder, with results compact enough to compare runs."""
 
+import hashlib
 import logging
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm.byte_bpe import concatenate
 from meterhouse.llm.chat import format_conversations, masked_text, read_turns
 from meterhouse.llm.decontamination import contamination_report
 from meterhouse.llm.embedding_dedup import embedding_groups
@@ -31,6 +32,12 @@ def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
 
 
+def _id_digests(texts: pa.Array) -> pa.Array:
+    """SHA-256 of each list of ids, as little-endian unsigned 32-bit integers."""
+    numbers = (ids.values.to_numpy().astype("<u4") for ids in texts)
+    return pa.array([hashlib.sha256(own).hexdigest() for own in numbers], pa.string())
+
+
 def pseudonymised_documents(
     spark: SparkSession, data_dir: str, key: str | None = None
 ) -> DataFrame:
@@ -95,11 +102,10 @@ def token_digests(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
     tokenizer, ids = read_tokenizer(tokenizer_dir), F.col("token_ids")
-    as_uint32 = [number.to_bytes(4, "little") for number in range(len(tokenizer.pieces))]
     return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(concatenate(ids, as_uint32), 256).alias("ids_sha256"),
+        F.arrow_udf(_id_digests, "string")(ids).alias("ids_sha256"),
         F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
     )
 

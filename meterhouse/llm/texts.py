@@ -37,6 +37,19 @@ def hash_fraction(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) / (1 << 40)
 
 
+def text_sample(docs: DataFrame, sample_bytes: int, total_bytes: int) -> DataFrame:
+    """Whole texts of about `sample_bytes` in all, for choices that only affect speed."""
+    return docs.select("text").where(hash_fraction("text") < sample_bytes / max(total_bytes, 1))
+
+
+def most_used(counts: DataFrame, most: int) -> DataFrame:
+    """At most `most` rows: those with the highest `uses`, taking all or none of a tie."""
+    for uses, alike in sorted(counts.groupBy("uses").count().collect(), reverse=True):
+        if (most := most - alike) < 0:
+            return counts.where(F.col("uses") > uses)
+    return counts
+
+
 def text_chunks(columns: Iterable[pa.Array], bound: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """Whole texts as UTF-8, null as empty, in chunks that keep a task's working memory small."""
     for column in columns:
