@@ -36,7 +36,7 @@ def pack(columns) -> bytes:
         sink,
         compression="zstd",
         column_encoding=_encodings(table.schema),
-        use_dictionary=False,
+        use_dictionary=[field.name for field in table.schema if pa.types.is_float64(field.type)],
         write_statistics=False,
         store_schema=False,
     )

@@ -5,16 +5,17 @@ Each of their tables sends a customer to one shared parent, the root, whose own
 over the vocabulary and one unknown word. Several independent Gibbs chains sample the seating,
 and a text's probability averages their predictions word by word.
 
-Nothing is pruned, collected or broadcast. Word pairs lie in the cells of a square grid, the row
+No count is pruned, collected or broadcast. Word pairs lie in the cells of a square grid, the row
 chosen by the context and the column by the word, so that a frequent word is spread over a whole
 line of cells. Totals per word lie in word shards. A Gibbs sweep is one exchange between the two,
 and involves only pairs that were seen more than once, since a lone customer has just one table.
-Words are told apart by 64-bit hashes.
+Words are told apart by their `WordCodes`.
 """
 
 import math
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import find, group_order, mix, offsets_of, pick, run_offsets
@@ -39,14 +40,14 @@ from meterhouse.llm.packets import (
     unpack,
 )
 from meterhouse.llm.seating import draw_opening_rates, draw_tables
-from meterhouse.llm.texts import document_chunks, hash_words, split_words, text_bytes
-from meterhouse.operators.staging import stage
+from meterhouse.llm.texts import document_chunks, split_words, text_bytes
+from meterhouse.llm.word_codes import BOUNDARY, WordCodes, learn_codes
+from meterhouse.operators.staging import local_table, stage, stage_outcome
 
 BYTES_PER_CELL = 12 << 20
 
 _CHUNK_BYTES = 4 << 20
-# The empty word stands between texts: as a word it ends one, and as a context it starts one.
-_BOUNDARY = pa.array([b""])
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CELLS = (
     "address int, tokens long, dishes long, words binary, pairs binary, "
     "repeated_words binary, repeated_pairs binary"
@@ -72,9 +73,9 @@ class Prior:
 
 
 class _Pairs(NamedTuple):
-    """A cell's counted pairs, in order. Contexts and words are positions in the sorted hashes."""
+    """A cell's counted pairs, in order. Contexts and words are positions in the sorted codes."""
 
-    hashes: np.ndarray
+    codes: np.ndarray
     context: np.ndarray
     word: np.ndarray
     customers: np.ndarray
@@ -85,12 +86,12 @@ class _Pairs(NamedTuple):
 
     def packed(self) -> tuple[bytes, bytes]:
         pairs = {"context": self.context, "word": self.word, "customers": self.customers}
-        return pack({"hash": self.hashes}), pack(pairs)
+        return pack({"code": self.codes}), pack(pairs)
 
     def repeated(self) -> "_Pairs":
         chosen = self.customers > 1
         ends, used = pd.factorize(np.append(self.context[chosen], self.word[chosen]), sort=True)
-        return _Pairs(self.hashes[used], *ends.reshape(2, -1), self.customers[chosen])
+        return _Pairs(self.codes[used], *ends.reshape(2, -1), self.customers[chosen])
 
 
 def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -104,8 +105,15 @@ def _tallied(packets: pa.Table, tables: np.ndarray, own: pa.Table) -> pa.Table:
     return pa.concat_tables([packets, own]).append_column("tables", totals)
 
 
-def _hashes(*columns: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([hash_words(chunk) for column in columns for chunk in column.chunks])
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files at its end, as no later query reads them."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _meet(ones: DataFrame, others: DataFrame, step, schema: str, tasks: int) -> DataFrame:
@@ -123,37 +131,40 @@ class _Sampler:
     side: int
     seed: int
 
-    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
+    def shard_of(self, codes: np.ndarray) -> np.ndarray:
         """A shard lies within one line of the grid, so a cell talks to few shards."""
-        return (hashes % self.side**2).astype(np.int32)
+        return (codes % self.side**2).astype(np.int32)
 
-    def read_pairs(self, texts: list[bytes]):
-        """The distinct tokens, each text's number of pairs, and their contexts, words and cells."""
+    def read_pairs(self, coding: WordCodes, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Each text's number of pairs, and their contexts, words and cells.
+
+        The boundary stands between texts: as a word it ends one, and as a context it starts one.
+        """
         words, offsets = split_words(texts)
-        coded = words.dictionary_encode()
-        tokens = pa.concat_arrays([coded.dictionary, _BOUNDARY])
-        word = np.insert(coded.indices.to_numpy(), offsets[1:], len(tokens) - 1)
-        context = np.roll(word, 1)
-        line = (hash_words(tokens) % self.side).astype(np.int64)
-        return tokens, np.diff(offsets) + 1, context, word, line[context] * self.side + line[word]
-
-    def count_chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word = np.insert(coding.of(words), offsets[1:], BOUNDARY)
+        line = (word % self.side).astype(np.int64)
+        return np.diff(offsets) + 1, np.roll(word, 1), word, np.roll(line, 1) * self.side + line
+
+    def count_chunks(
+        self, coding: WordCodes, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for _, texts in document_chunks(batches, _CHUNK_BYTES):
-            tokens, _, context, word, cell = self.read_pairs(texts)
-            shape = self.side**2, len(tokens), len(tokens)
-            keys = np.ravel_multi_index((cell, context, word), shape)
+            *_, word, cell = self.read_pairs(coding, texts)
+            word, codes = pd.factorize(word, sort=True)
+            shape = self.side**2, len(codes), len(codes)
+            keys = np.ravel_multi_index((cell, np.roll(word, 1), word), shape)
             keys, customers = np.unique(keys, return_counts=True)
             cell, context, word = np.unravel_index(keys, shape)
-            pairs = {"context": tokens.take(context), "word": tokens.take(word)}
-            yield from send(0, cell, pairs | {"customers": customers.astype(np.int32)}).to_batches()
+            pairs = {"context": codes[context], "word": codes[word], "customers": customers}
+            yield from send(0, cell, pairs).to_batches()
 
     def build_cell(self, packets: pa.Table) -> pa.Table:
         seen = receive(packets)
-        ends, hashes = pd.factorize(_hashes(seen["context"], seen["word"]), sort=True)
+        ends, codes = pd.factorize(np.append(seen["context"], seen["word"]), sort=True)
         context, word = ends.reshape(2, -1)
-        pair, keys = pd.factorize(context * len(hashes) + word, sort=True)
+        pair, keys = pd.factorize(context * len(codes) + word, sort=True)
         (customers,) = _sums(pair, [seen["customers"].to_numpy()], len(keys))
-        pairs = _Pairs(hashes, *np.array(np.divmod(keys, len(hashes)), np.int32), customers)
+        pairs = _Pairs(codes, *np.array(np.divmod(keys, len(codes)), np.int32), customers)
         cell = {"address": packets["address"][0], "tokens": customers.sum(), "dishes": len(keys)}
         cell["words"], cell["pairs"] = pairs.packed()
         cell["repeated_words"], cell["repeated_pairs"] = pairs.repeated().packed()
@@ -163,26 +174,26 @@ class _Sampler:
         """Per word of a cell: its customers, and the distinct words after it and before it."""
         for batch in batches:
             for address, *packed in zip(*batch.columns, strict=True):
-                hashes, context, word, customers = _Pairs.unpacked(*packed)
-                size = len(hashes)
+                codes, context, word, customers = _Pairs.unpacked(*packed)
+                size = len(codes)
                 followers, forerunners = (np.bincount(end, None, size) for end in (context, word))
                 counts = np.vstack([_sums(context, [customers], size), followers, forerunners])
-                columns = {"hash": hashes} | matrix_columns(counts=counts)
-                yield from send(address.as_py(), self.shard_of(hashes), columns).to_batches()
+                columns = {"code": codes} | matrix_columns(counts=counts)
+                yield from send(address.as_py(), self.shard_of(codes), columns).to_batches()
 
     def build_shard(self, packets: pa.Table) -> pa.Table:
         reports = receive(packets)
-        word, hashes = pd.factorize(reports["hash"].to_numpy(), sort=True)
-        counts = _sums(word, matrix_of(reports, "counts"), len(hashes))
-        payload = pack({"hash": hashes} | matrix_columns(counts=counts))
+        word, codes = pd.factorize(reports["code"].to_numpy(), sort=True)
+        counts = _sums(word, matrix_of(reports, "counts"), len(codes))
+        payload = pack({"code": codes} | matrix_columns(counts=counts))
         address = packets["address"][:1]
-        return pa.table({"address": address, "vocabulary": [len(hashes)], "payload": [payload]})
+        return pa.table({"address": address, "vocabulary": [len(codes)], "payload": [payload]})
 
     def reseat_cell(self, sweep: int, last: bool, cell: pa.Table, replies: pa.Table) -> pa.Table:
         """Draw the tables of repeated pairs, and report those beyond the first to the shards."""
         address, discount = cell["address"][0].as_py(), self.prior.discount
         pairs = _Pairs.unpacked(cell["repeated_words"][0], cell["repeated_pairs"][0])
-        shards, size = self.shard_of(pairs.hashes), len(pairs.hashes)
+        shards, size = self.shard_of(pairs.codes), len(pairs.codes)
         if len(replies):
             drawn = receive_replies(replies, shards)
             rates = matrix_of(drawn, "opening")[:, pairs.context].astype(float)
@@ -192,7 +203,7 @@ class _Sampler:
         else:
             # Chains start where the prior expects them, with tables a power of the customers.
             extra = np.tile((pairs.customers**discount).astype(np.int64) - 1, (self.chains, 1))
-        report = {"hash": pairs.hashes} | matrix_columns(
+        report = {"code": pairs.codes} | matrix_columns(
             opened=_sums(pairs.context, extra, size), served=_sums(pairs.word, extra, size)
         )
         own = packet_table(address, [address], [pack(matrix_columns(extra=extra)) if last else b""])
@@ -204,28 +215,28 @@ class _Sampler:
         """Draw the root's tables for a shard's words, then the rates that the cells need next."""
         address, prior = shard["address"][0].as_py(), self.prior
         words = unpack(shard["payload"][0])
-        hashes = words["hash"].to_numpy()
+        codes = words["code"].to_numpy()
         customers, *distinct = matrix_of(words, "counts")
         opened, served = (np.tile(first_tables, (self.chains, 1)) for first_tables in distinct)
         asked = senders = np.empty(0, np.int32)
         if len(packets):
             reports = receive(packets)
-            asked, senders = find(hashes, reports["hash"].to_numpy()), reports["sender"].to_numpy()
-            opened += _sums(asked, matrix_of(reports, "opened"), len(hashes))
-            served += _sums(asked, matrix_of(reports, "served"), len(hashes))
+            asked, senders = find(codes, reports["code"].to_numpy()), reports["sender"].to_numpy()
+            opened += _sums(asked, matrix_of(reports, "opened"), len(codes))
+            served += _sums(asked, matrix_of(reports, "served"), len(codes))
 
         # All shards repeat the one draw of the root's opening rate.
         shared = np.random.default_rng([self.seed, sweep, 0, 1])
         random = np.random.default_rng([self.seed, sweep, address, 2])
         rates = draw_opening_rates(root.tables, prior.root_discount, prior.root_strength, shared)
-        rates = np.repeat(rates / (root.vocabulary + 1), len(hashes))
+        rates = np.repeat(rates / (root.vocabulary + 1), len(codes))
         tables = draw_tables(served.ravel(), rates[None], prior.root_discount, random)
         tables = tables.reshape(served.shape)
 
         state = b""
         if last:
             seating = matrix_columns(opened=opened, served=served, tables=tables)
-            state = pack({"hash": hashes, "customers": customers} | seating)
+            state = pack({"code": codes, "customers": customers} | seating)
             asked, senders = asked[:0], senders[:0]
         opening = draw_opening_rates(opened, prior.discount, prior.strength, random)
         parent = random.standard_gamma(root.weights(served, tables)) / root.total_weight()
@@ -267,10 +278,12 @@ class _Scorer:
         ids = doc_ids.fill_null(0).to_numpy().astype(np.uint64)
         return (mix(mix(ids) + digests) >> 1).astype(np.int64)
 
-    def deal_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_pairs(
+        self, coding: WordCodes, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         copies = np.diff(self.firsts)
         for rows, texts in document_chunks(batches, _CHUNK_BYTES):
-            tokens, sizes, context, word, cell = self.sampler.read_pairs(texts)
+            sizes, context, word, cell = self.sampler.read_pairs(coding, texts)
             digests = np.fromiter(map(zlib.crc32, texts), np.uint32)
             doc = np.repeat(np.arange(len(texts)), sizes)
             address = self.firsts[cell] + self._spread(rows["doc_id"], digests)[doc] % copies[cell]
@@ -280,18 +293,18 @@ class _Scorer:
             visits = {
                 "doc_id": rows["doc_id"].take(doc[heads]),
                 "digest": digests[doc[heads]],
-                "contexts": pa.ListArray.from_arrays(offsets, tokens.take(context[order])),
-                "words": pa.ListArray.from_arrays(offsets, tokens.take(word[order])),
+                "contexts": pa.ListArray.from_arrays(offsets, context[order]),
+                "words": pa.ListArray.from_arrays(offsets, word[order]),
             }
             yield from send(0, address[heads], visits).to_batches()
 
     @staticmethod
     def _ends(visits: pa.Table) -> np.ndarray:
-        return _hashes(pc.list_flatten(visits["contexts"]), pc.list_flatten(visits["words"]))
+        return np.append(pc.list_flatten(visits["contexts"]), pc.list_flatten(visits["words"]))
 
     def ask_words(self, packets: pa.Table) -> pa.Table:
-        hashes = np.sort(pd.unique(self._ends(receive(packets))))
-        return send(packets["address"][0].as_py(), self.sampler.shard_of(hashes), {"hash": hashes})
+        codes = np.sort(pd.unique(self._ends(receive(packets))))
+        return send(packets["address"][0].as_py(), self.sampler.shard_of(codes), {"code": codes})
 
     def answer_words(self, shard: pa.Table, packets: pa.Table) -> pa.Table:
         if not len(packets):
@@ -301,22 +314,27 @@ class _Scorer:
         opened = served = tables = np.tile(customers, (self.sampler.chains, 1))
         if len(shard):
             words = unpack(shard["payload"][0])
-            at = find(words["hash"].to_numpy(), asked["hash"].to_numpy())
+            at = find(words["code"].to_numpy(), asked["code"].to_numpy())
             customers = pick(words["customers"].to_numpy(), at)
             opened, served, tables = (
                 pick(matrix_of(words, name), at) for name in ("opened", "served", "tables")
             )
         parent = self.root.weights(served, tables) / self.root.total_weight()
-        replies = {"customers": customers} | matrix_columns(opened=opened, parent=parent)
-        return send(packets["address"][0].as_py(), asked["sender"].to_numpy(), replies)
 
-    def _discounted(self, cell: pa.Table, hashes, context, word) -> Iterator[np.ndarray]:
+        # A cell has this shard's words as contexts or as words. Zeros for the other role are free.
+        address, senders = packets["address"][0].as_py(), asked["sender"].to_numpy()
+        lines = np.divmod(np.searchsorted(self.firsts, senders, "right") - 1, self.sampler.side)
+        as_context, as_word = np.equal(lines, address % self.sampler.side)
+        roles = matrix_columns(opened=opened * as_context, parent=parent * as_word)
+        return send(address, senders, {"customers": customers} | roles)
+
+    def _discounted(self, cell: pa.Table, codes, context, word) -> Iterator[np.ndarray]:
         """Chain by chain: the customers of each given pair, less the discount on its tables."""
         if not len(cell):
             yield from np.zeros((self.sampler.chains, 1))
             return
         pairs = _Pairs.unpacked(cell["words"][0], cell["pairs"][0])
-        known = find(pairs.hashes, hashes)
+        known = find(pairs.codes, codes)
         keys = pairs.context.astype(np.int64) << 32 | pairs.word
         at = pd.Index(keys).get_indexer(known[context] << 32 | known[word])
         for extra in matrix_of(unpack(cell["payload"][0]), "extra"):
@@ -329,15 +347,15 @@ class _Scorer:
         if not len(packets):
             return packet_table(0, [], [])
         visits, prior = receive(packets), self.sampler.prior
-        ends, hashes = pd.factorize(self._ends(visits), sort=True)
+        ends, codes = pd.factorize(self._ends(visits), sort=True)
         context, word = ends.reshape(2, -1)
         is_cell = pc.is_valid(model["pairs"])
-        words = receive_replies(model.filter(pc.invert(is_cell)), self.sampler.shard_of(hashes))
+        words = receive_replies(model.filter(pc.invert(is_cell)), self.sampler.shard_of(codes))
         customers = words["customers"].to_numpy()
 
         chance = np.zeros(len(word))
         backoffs = prior.strength + prior.discount * matrix_of(words, "opened")
-        discounted = self._discounted(model.filter(is_cell), hashes, context, word)
+        discounted = self._discounted(model.filter(is_cell), codes, context, word)
         parents = matrix_of(words, "parent")
         for own, backoff, parent in zip(discounted, backoffs, parents, strict=True):
             chance += own + backoff[context] * parent[word]
@@ -349,7 +367,7 @@ class _Scorer:
         sums = {
             "doc_id": visits["doc_id"],
             "digest": visits["digest"],
-            "copies": per_visit((hashes == hash_words(_BOUNDARY))[word], dtype=np.int64),
+            "copies": per_visit((codes == BOUNDARY)[word], dtype=np.int64),
             "n_tokens": sizes,
             "n_known": per_visit((customers > 0)[word], dtype=np.int64),
             "base_score": per_visit(base[word]),
@@ -370,11 +388,53 @@ def _add_up(packets: pa.Table) -> pa.Table:
     return _per_document(receive(packets)).drop_columns("digest")
 
 
+def _counted(docs: DataFrame, coding: WordCodes, sampler: _Sampler) -> tuple[DataFrame, DataFrame]:
+    """The cells and the word shards."""
+
+    def gather(packets: DataFrame, step, schema: str) -> DataFrame:
+        groups = packets.repartition(sampler.side**2, "address").groupBy("address")
+        return stage(groups.applyInArrow(lambda group: step(group), schema))
+
+    pairs = docs.select("text").mapInArrow(partial(sampler.count_chunks, coding), PACKETS)
+    cells = gather(pairs, sampler.build_cell, _CELLS)
+    words = cells.select("address", "words", "pairs").mapInArrow(sampler.report_words, PACKETS)
+    return cells, gather(words, sampler.build_shard, _SHARDS)
+
+
+def _total_tables(kept: DataFrame, chains: int) -> np.ndarray:
+    totals = kept.agg(*(F.sum(F.col("tables")[chain]) for chain in range(chains))).first()
+    return np.array([[total or 0] for total in totals])
+
+
+def _swept(
+    cells: DataFrame, shards: DataFrame, sampler: _Sampler, root: _Root, sweeps: int
+) -> DataFrame:
+    """The last seatings of the cells and of the shards, which are those `at_root`.
+
+    `root` has the totals for one table per dish. The round before the first sweep only seats.
+    """
+
+    def exchange(held: DataFrame, packets: DataFrame, step) -> tuple[DataFrame, DataFrame]:
+        outcome = stage(_meet(held, packets, step, _TALLIED, math.ceil(sampler.side**2 / 3)))
+        return outcome.where("tables IS NULL").drop("tables"), outcome.where("tables IS NOT NULL")
+
+    repeated, dishes = cells.select("address", "repeated_words", "repeated_pairs"), root.customers
+    rates = local_table(cells.sparkSession, [], PACKETS)
+    for sweep in range(sweeps + 1):
+        last = sweep == sweeps
+        reports, below = exchange(repeated, rates, partial(sampler.reseat_cell, sweep, last))
+        root = root._replace(customers=dishes + _total_tables(below, sampler.chains))
+        rates, above = exchange(shards, reports, partial(sampler.reseat_root, sweep, last, root))
+        root = root._replace(tables=_total_tables(above, sampler.chains))
+    return below.withColumn("at_root", F.lit(False)).union(above.withColumn("at_root", F.lit(True)))
+
+
 @dataclass(frozen=True)
 class PitmanYorModel:
     """Sampled seatings, in the checkpoint folder. Make one with `fit`."""
 
     train_tokens: int
+    _coding: WordCodes
     _sampler: _Sampler
     _root: _Root
     _cells: DataFrame
@@ -399,38 +459,18 @@ class PitmanYorModel:
         """
         if min(chains, sweeps) < 1:
             raise ValueError("At least one chain and one sweep are needed.")
-        side = max(1, math.ceil(math.sqrt(text_bytes(docs) / bytes_per_cell)))
-        sampler, tasks = _Sampler(prior, chains, side, seed), side * side
-
-        def gather(packets: DataFrame, step, schema: str) -> DataFrame:
-            groups = packets.repartition(tasks, "address").groupBy("address")
-            return stage(groups.applyInArrow(lambda group: step(group), schema))
-
-        def exchange(held: DataFrame, packets: DataFrame, step):
-            """The packets that a step sends, those that it keeps, and its tables per chain."""
-            outcome = stage(_meet(held, packets, step, _TALLIED, math.ceil(tasks / 4)))
-            kept = outcome.where(F.isnotnull("tables"))
-            totals = kept.agg(*(F.sum(F.col("tables")[n]) for n in range(chains))).first()
-            sent = outcome.where(F.isnull("tables")).drop("tables")
-            return sent, kept.drop("tables"), np.array([[total or 0] for total in totals])
-
-        counted = docs.select("text").mapInArrow(sampler.count_chunks, PACKETS)
-        cells = gather(counted, sampler.build_cell, _CELLS)
-        words = cells.select("address", "words", "pairs").mapInArrow(sampler.report_words, PACKETS)
-        shards = gather(words, sampler.build_shard, _SHARDS)
-        tokens, dishes = (n or 0 for n in cells.agg(F.sum("tokens"), F.sum("dishes")).first())
-        vocabulary = shards.agg(F.sum("vocabulary")).first()[0] or 0
-
-        repeated = cells.select("address", "repeated_words", "repeated_pairs")
-        rates, root_tables = words.limit(0), np.full((chains, 1), vocabulary)
-        for sweep in range(sweeps + 1):
-            step = partial(sampler.reseat_cell, sweep, sweep == sweeps)
-            reports, seatings, extra_tables = exchange(repeated, rates, step)
-            root = _Root(prior, vocabulary, dishes + extra_tables, root_tables)
-            step = partial(sampler.reseat_root, sweep, sweep == sweeps, root)
-            rates, seated_shards, root_tables = exchange(shards, reports, step)
-        root = root._replace(tables=root_tables)
-        return cls(tokens, sampler, root, cells, seatings, seated_shards)
+        spark, size = docs.sparkSession, text_bytes(docs)
+        sampler = _Sampler(prior, chains, math.ceil(math.sqrt(size / bytes_per_cell)) or 1, seed)
+        with _freeing_shuffles(spark):
+            coding = learn_codes(docs, size)
+            cells, shards = _counted(docs, coding, sampler)
+            tokens, dishes = (n or 0 for n in cells.agg(F.sum("tokens"), F.sum("dishes")).first())
+            words = shards.agg(F.sum("vocabulary")).first()[0] or 0
+            root = _Root(prior, words, np.full((chains, 1), dishes), np.full((chains, 1), words))
+            seatings = stage_outcome(spark, partial(_swept, cells, shards, sampler, root, sweeps))
+        below, above = seatings.where("NOT at_root"), seatings.where("at_root")
+        totals = dishes + _total_tables(below, chains), _total_tables(above, chains)
+        return cls(tokens, coding, sampler, _Root(prior, words, *totals), cells, below, above)
 
     def _copies(self, cells_needed: float) -> np.ndarray:
         """How often to copy each cell, so that a frequent pair doesn't overload one task."""
@@ -451,7 +491,8 @@ class PitmanYorModel:
         scorer = _Scorer(self._sampler, self._root, self.train_tokens, firsts)
         tasks = int(firsts[-1])
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        visits = texts.mapInArrow(scorer.deal_pairs, PACKETS).repartition(tasks, "address")
+        visits = texts.mapInArrow(partial(scorer.deal_pairs, self._coding), PACKETS)
+        visits = visits.repartition(tasks, "address")
         asked = visits.groupBy("address").applyInArrow(lambda p: scorer.ask_words(p), PACKETS)
         replies = _meet(self._shards, asked, scorer.answer_words, PACKETS, tasks)
 
