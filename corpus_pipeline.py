@@ -16,7 +16,7 @@ from meterhouse.llm.language_id import LanguageIdentifier
 from meterhouse.llm.line_dedup import drop_repeated_lines
 from meterhouse.llm.simhash import drop_near_duplicates
 from meterhouse.llm.tables import read_table, read_tokenizer
-from meterhouse.operators.staging import stage_outcome
+from meterhouse.operators.staging import stage, stage_outcome
 from meterhouse.session import start_session
 
 
@@ -47,11 +47,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`, and say if they decode to it again."""
-    tokenizer, ids = read_tokenizer(), F.col("token_ids")
-    round_trips = tokenizer.decode(ids) == F.coalesce("text", F.lit("")).cast("binary")
-    checked = {"n_tokens": F.size(ids).cast("long"), "round_trips": round_trips}
-    return tokenizer.encode(docs).withColumns(checked).drop("text")
+    """Replace each text by `token_ids` and `n_tokens`, and say if the stored ids decode to it."""
+    tokenizer, ids = read_tokenizer(), F.col("row.token_ids")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    row = F.struct("*").dropFields("text").alias("row")
+    stored = stage(tokenizer.encode(docs).select(digest, row))
+    row = F.col("row").withField("n_tokens", F.size(ids).cast("long"))
+    row = row.withField("round_trips", F.sha2(tokenizer.decode(ids), 256) == F.col("digest"))
+    return stored.select(row.alias("row")).select("row.*")
 
 
 STAGES = [
