@@ -199,7 +199,8 @@ class Draft(Release):
             return
         if not replaced.isEmpty():
             leaving = having_keys_of(replaced, table.key)(self._versioned(name))
-            self.append(retired, leaving.selectExpr(table.key, "version AS stored_in"))
+            leaving = leaving.selectExpr(table.key, "version AS stored_in")
+            self.append(retired, leaving.hint("rebalance", "stored_in"))
         self.append(name, table.conform(rows))
         due = retired in self.tables and self.tables[name]["appends"] % _FOLDERS_PER_FOLD == 0
         if due and 4 * self.read(retired).count() >= self.read(name).count():
