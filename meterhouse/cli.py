@@ -13,16 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import plans, streaming
 from meterhouse.plans.deliveries.merge import apply_delivery
+from meterhouse.plans.deliveries.monthly import run_delivery
 from meterhouse.plans.deliveries.replay import replay_quarantine
 from meterhouse.plans.loading.bootstrap import attach, set_up
 from meterhouse.plans.loading.dashboard import refresh_dashboard
 from meterhouse.plans.loading.etl import run_etl
-from meterhouse.plans.loading.relational import load_database, reset_database, verify_database
+from meterhouse.plans.loading.maintenance import maintain
+from meterhouse.plans.loading.relational import (
+    load_database,
+    refresh_database_dashboard,
+    reset_database,
+    verify_database,
+)
 from meterhouse.plans.loading.reload import reload_from_landing, stored_star
 from meterhouse.plans.reports.export import export_bills
 from meterhouse.plans.reports.extract import account_for, read_delivery
 from meterhouse.rules import BillingRules
-from meterhouse.schemas import DIM_TENANT, FACT_BILLS
 from meterhouse.session import start_session
 from meterhouse.sources.database import Database
 from meterhouse.sources.landing import read_register
@@ -143,17 +149,20 @@ def merge(warehouse: str, bills: str, tenants: str) -> int:
     return 0 if run.is_clean else WARNINGS_EXIT_CODE
 
 
+def monthly(warehouse: str, bills: str, tenants: str) -> int:
+    """Merge a delivery, release waiting bills and update the dashboard, all in one release."""
+    return 0 if run_delivery(_open(warehouse), bills, tenants).is_clean else WARNINGS_EXIT_CODE
+
+
 def replay(warehouse: str, lenient_dates: bool = False) -> None:
     """Load the quarantined bills that have become loadable."""
     print(f"Released {replay_quarantine(_open(warehouse), lenient_dates).count()} bills.")
 
 
 def compact(warehouse: str) -> None:
-    """Rewrite the facts and tenants without the rows that merges have replaced."""
-    draft = _open(warehouse).draft()
-    for table in (DIM_TENANT, FACT_BILLS):
-        draft.compact(table.name)
-    draft.publish()
+    """Combine small fact files, drop replaced rows, and list the folders that can then go."""
+    for folder in maintain(_open(warehouse)):
+        print(folder)
 
 
 def refresh(warehouse: str) -> None:
@@ -171,12 +180,14 @@ def init_database() -> None:
     reset_database(Database(start_session()))
 
 
-def to_database(warehouse: str) -> None:
+def to_database(warehouse: str) -> int:
     """Copy the stored star schema, its dashboard and its views to the configured database."""
     opened = _open(warehouse)
     database = Database(opened.spark)
-    load_database(database, stored_star(opened.release()), with_dashboard=True)
+    counts = load_database(database, stored_star(opened.release()))
+    refresh_database_dashboard(database)
     verify_database(database).show(truncate=False)
+    return 0 if all(count.matches for count in counts) else WARNINGS_EXIT_CODE
 
 
 def watch(
@@ -228,7 +239,7 @@ def job(name: str, data_dir: str, output: str | None = None, keep: str | None =
 
 
 COMMANDS = (
-    init, etl, reload, merge, replay, refresh, compact, export,
+    init, etl, reload, merge, monthly, replay, refresh, compact, export,
     init_database, to_database, watch, unused, sql, jobs, job,
 )
 

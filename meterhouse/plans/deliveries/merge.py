@@ -85,9 +85,8 @@ def upsert_facts(draft: Draft, loadable: DataFrame) -> DataFrame:
     return changes
 
 
-def apply_delivery(warehouse: Warehouse, bills: Reports, tenants: Reports) -> DataFrame:
-    """Merge tenants and dates, then bills, publish all at once, and return the changed facts."""
-    draft = warehouse.draft()
+def merge_dimensions(draft: Draft, bills: Reports, tenants: Reports) -> list[DataFrame]:
+    """Merge a delivery's tenants and dates. Returns its latest bills and the changed tenants."""
 
     def deduplicate_and_date():
         kept = stage(latest_versions(bills.positioned_rows()))
@@ -95,12 +94,17 @@ def apply_delivery(warehouse: Warehouse, bills: Reports, tenants: Reports) -> Da
         return kept
 
     malformed = bills.malformed().union(tenants.malformed())
-    latest, *_ = side_by_side(
+    *merged, _ = side_by_side(
         draft.spark,
         deduplicate_and_date,
         lambda: merge_tenants(draft, tenants.rows()),
         lambda: hold(draft, MALFORMED_LINES, malformed, instead_of=malformed),
     )
+    return merged
+
+
+def merge_bills(draft: Draft, bills: Reports, latest: DataFrame) -> DataFrame:
+    """Upsert or quarantine the `latest` bills of a delivery, and return the changed facts."""
     checked = check_against_stored(draft, latest)
 
     def set_aside():
@@ -108,16 +112,26 @@ def apply_delivery(warehouse: Warehouse, bills: Reports, tenants: Reports) -> Da
         hold(draft, REJECTED_BILLS, rejected, instead_of=latest.select("trx_id"))
 
     changes, _ = side_by_side(draft.spark, lambda: upsert_facts(draft, checked.accepted), set_aside)
+    return changes
+
+
+def apply_delivery(warehouse: Warehouse, bills: Reports, tenants: Reports) -> DataFrame:
+    """Merge tenants and dates, then bills, publish all at once, and return the changed facts."""
+    draft = warehouse.draft()
+    latest, _ = merge_dimensions(draft, bills, tenants)
+    changes = merge_bills(draft, bills, latest)
     draft.publish()
     return changes
 
 
-def _with_merge_action(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def with_merge_action(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Add what the changes did to each row: `inserted`, `updated` or `unchanged`."""
     marked = Lookup(changes.select(key, "change_kind"), key).join(merged, "left", spread_by=key)
     return marked.fillna({"change_kind": "unchanged"}).toDF(*merged.columns, "merge_action")
 
 
-def _history_and_delivery(spark: SparkSession, data_dir: str, location: str | None):
+def history_and_delivery(spark: SparkSession, data_dir: str, location: str | None) -> list:
+    """A warehouse loaded from the landing tables, and the archived delivery for it."""
     return side_by_side(
         spark,
         lambda: loaded_warehouse(spark, data_dir, location),
@@ -138,7 +152,7 @@ def merge_tenant_delivery(
     draft = warehouse.draft()
     changes = merge_tenants(draft, delivered.rows())
     draft.publish()
-    return _with_merge_action(warehouse.read(DIM_TENANT.name), changes, "id_tenant")
+    return with_merge_action(warehouse.read(DIM_TENANT.name), changes, "id_tenant")
 
 
 def extend_dim_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -159,17 +173,17 @@ def merge_bill_delivery(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The facts after merging the archived delivery, with what that did to each row."""
-    warehouse, delivery = _history_and_delivery(spark, data_dir, location)
+    warehouse, delivery = history_and_delivery(spark, data_dir, location)
     changes = apply_delivery(warehouse, *delivery)
     merged = warehouse.read(FACT_BILLS.name).select("trx_id", *FACT_VALUES)
-    return _with_merge_action(merged, changes, "trx_id")
+    return with_merge_action(merged, changes, "trx_id")
 
 
 def revenue_restatement(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The stored monthly revenue before and after merging the archived delivery."""
-    warehouse, delivery = _history_and_delivery(spark, data_dir, location)
+    warehouse, delivery = history_and_delivery(spark, data_dir, location)
     before = warehouse.read(MONTHLY_REVENUE).toDF("bill_month", "bills_before", "revenue_before")
     apply_delivery(warehouse, *delivery)
     after = warehouse.read(MONTHLY_REVENUE).toDF("bill_month", "bills_after", "revenue_after")

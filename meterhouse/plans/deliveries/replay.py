@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.operators.joins import having_keys_of
 from meterhouse.operators.staging import side_by_side, stage
 from meterhouse.plans.cleaning.bills import parse_bills
 from meterhouse.plans.cleaning.spellings import recover_dates
@@ -14,11 +15,11 @@ from meterhouse.plans.deliveries.merge import (
 )
 from meterhouse.plans.loading.reload import loaded_warehouse
 from meterhouse.plans.reports.extract import archived_reports
-from meterhouse.plans.star.facts import FACT_COLUMNS, rejects_as_sent, with_time_key
-from meterhouse.schemas import DIM_TIME
+from meterhouse.plans.star.facts import FACT_COLUMNS, FACT_VALUES, rejects_as_sent, with_time_key
+from meterhouse.schemas import DIM_TIME, FACT_BILLS
 from meterhouse.sources.quarantine import REJECTED_BILLS
 from meterhouse.sources.reports import TENANT_REPORT
-from meterhouse.sources.warehouse import Warehouse
+from meterhouse.sources.warehouse import Draft, Warehouse
 
 
 def _with_recovered_dates(bills: DataFrame, raw: DataFrame) -> DataFrame:
@@ -27,14 +28,12 @@ def _with_recovered_dates(bills: DataFrame, raw: DataFrame) -> DataFrame:
     return dated.drop("recovered_date")
 
 
-def replay_quarantine(warehouse: Warehouse, lenient_dates: bool = False) -> DataFrame:
+def release_bills(draft: Draft, lenient_dates: bool = False) -> DataFrame:
     """Check the quarantined bills again, load those that now pass, and return them.
 
-    Facts and quarantine change in one release, so a bill is released exactly once. With
-    `lenient_dates`, an unreadable date takes the reading that `recover_dates` proposes, and joins
-    the time dimension if its bill is loaded.
+    With `lenient_dates`, an unreadable date takes the reading that `recover_dates` proposes, and
+    joins the time dimension if its bill is loaded.
     """
-    draft = warehouse.draft()
     held = draft.read(REJECTED_BILLS)
     bills = _with_recovered_dates(parse_bills(held), held) if lenient_dates else parse_bills(held)
     checked = check_against_stored(draft, stage(bills))
@@ -45,10 +44,17 @@ def replay_quarantine(warehouse: Warehouse, lenient_dates: bool = False) -> Data
         lambda: upsert_facts(draft, checked.accepted),
         lambda: draft.replace(REJECTED_BILLS, rejects_as_sent(checked, held)),
     )
-    draft.publish()
     return with_time_key(checked.accepted, draft.read(DIM_TIME.name)).select(*FACT_COLUMNS)
 
 
+def replay_quarantine(warehouse: Warehouse, lenient_dates: bool = False) -> DataFrame:
+    """`release_bills` as one release of facts and quarantine, so a bill is released only once."""
+    draft = warehouse.draft()
+    released = release_bills(draft, lenient_dates)
+    draft.publish()
+    return released
+
+
 def replay_rejected_bills(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -62,3 +68,12 @@ def replay_rejected_bills(
     merge_tenants(draft, delivered.rows())
     draft.publish()
     return replay_quarantine(warehouse)
+
+
+def replay_recovered_dates(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """The quarantined bills that a lenient reading of their dates makes loadable, as stored."""
+    warehouse = loaded_warehouse(spark, data_dir, location)
+    released = having_keys_of(replay_quarantine(warehouse, lenient_dates=True), "trx_id")
+    return released(warehouse.read(FACT_BILLS.name)).select("trx_id", "id_waktu", *FACT_VALUES)

@@ -26,6 +26,15 @@ def _files(folder: str) -> str:
     return "parquet.`" + folder.replace("`", "``") + "`"
 
 
+def _stored_rows(columns: str, folder: str) -> str:
+    """A query for the rows in a version's folder, or in that of one of its months."""
+    version, month = re.search(r"version=(\w+)(?:/bill_month=([\d-]+))?$", folder).groups()
+    source = _files(folder)
+    if month:
+        source = f"(SELECT *, DATE '{month}' AS bill_month FROM {source})"
+    return f"SELECT {columns}, '{version}' AS stored_in FROM {source}"
+
+
 def point_name(
     spark: SparkSession, database: str, table: Table, folders: list[str], retired: list[str]
 ) -> None:
@@ -33,10 +42,7 @@ def point_name(
     kinds = {field.name: field.type for field in table.fields}
     kinds |= {"bill_month": "date"} if table.by_month else {}
     columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items())
-    versions = [
-        f"SELECT {columns}, {_literal(path.rpartition('=')[2])} AS stored_in FROM {_files(path)}"
-        for path in folders
-    ]
+    versions = [_stored_rows(columns, folder) for folder in folders]
     nothing = f"SELECT {', '.join(f'NULL AS {name}' for name in kinds)} LIMIT 0"
     query = f"SELECT {columns} FROM ({' UNION ALL '.join(versions) or nothing})"
     if retired:

@@ -113,56 +113,86 @@ class Database:
             return f"RENAME TABLE {name} TO {new_name}"
         return f"ALTER TABLE {name} RENAME TO {new_name}"
 
-    def _count(self, name: str) -> int:
+    def count(self, name: str) -> int:
+        """The number of rows in a table or view."""
         return self.query(f"SELECT COUNT(*) AS stored FROM {name}").first()[0]
 
-    def _upload(self, table: Table, rows: DataFrame, name: str) -> int:
-        """Make a new table of the rows, check its count, add its own keys, and return the count.
+    def exactly(self, text: str) -> str:
+        """An expression that compares like the text's code points, trailing blanks included."""
+        return f"{text} || '\0'" if self._is_derby else f'{text} COLLATE "C"'
+
+    def _insert(self, table: Table, rows: DataFrame, name: str) -> int:
+        """Write rows and return their number.
 
-        The rows are staged, so that the few connections don't limit the tasks that compute them.
+        They are staged, so that the few connections don't limit the tasks that compute them.
         """
-        self.execute([self._create(table, name)])
         with scratch_scope():
             rows = stage(table.conform(rows).drop(LOAD_TIME.name))
             options = {"numPartitions": self.connections, "batchsize": 10_000}
             rows.write.options(**options).jdbc(self.url, name, "append")
-            expected, columns = rows.count(), ", ".join(rows.columns)
-        if (stored := self._count(name)) > expected:
+            return rows.count()
+
+    def _upload(self, table: Table, rows: DataFrame, name: str) -> int:
+        """Make a new table of the rows with its own keys, and return how many were handed over."""
+        self.execute([self._create(table, name)])
+        expected = self._insert(table, rows, name)
+        if self.count(name) > expected:
             # A task that was run again after its commit has repeated its rows.
             once = f"{name}_once"
+            columns = ", ".join(column for column in table.columns if column != LOAD_TIME.name)
             copying = f"INSERT INTO {once} ({columns}) SELECT DISTINCT {columns} FROM {name}"
             swapping = [f"DROP TABLE {name}", self._renaming(once, name)]
             self.execute([self._create(table, once), copying, *swapping])
-            stored = self._count(name)
-        if stored != expected:
-            raise RuntimeError(f"{table.sql_name} got {stored} rows instead of {expected}.")
         self.execute(_own_keys(table, name))
-        return stored
+        return expected
+
+    def _swap(self, tables: Iterable[Table], making: list[str], views: Mapping[str, str]) -> None:
+        """In one transaction: drop the views and tables, children first, and make them anew."""
+        names = [table.sql_name for table in tables]
+        dropping = self._dropping("VIEW", views) + self._dropping("TABLE", reversed(names))
+        viewing = [f"CREATE VIEW {name} AS {query}" for name, query in views.items()]
+        self.execute(dropping + making + viewing)
+
+    def recreate(self, tables: Iterable[Table], views: Mapping[str, str]) -> None:
+        """Drop tables, given parents first, and views where they exist, and create them empty."""
+        names, making = {table: table.sql_name for table in tables}, []
+        for table, name in names.items():
+            making += [self._create(table, name), *_own_keys(table, name)]
+        self._swap(names, making + _checks(names), views)
+
+    def fill(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
+        """Load empty tables in place, parents first. On any error all are emptied again."""
+        if filled := [table.sql_name for table in contents if self.count(table.sql_name)]:
+            raise ValueError(f"Only empty tables can be filled, unlike {', '.join(filled)}.")
+        try:
+            return {t: self._insert(t, rows, t.sql_name) for t, rows in contents.items()}
+        except Exception:
+            self.execute(f"DELETE FROM {table.sql_name}" for table in reversed(list(contents)))
+            raise
+
+    def materialise(self, table: Table, query: str) -> None:
+        """Replace a table's rows by a query's, in one transaction, creating it if it is missing."""
+        name = table.sql_name
+        emptying = f"TRUNCATE TABLE {name}" if self._exists(name) else self._create(table, name)
+        self.execute([emptying, f"INSERT INTO {name} {query}"])
 
     def replace(
         self, contents: Mapping[Table, DataFrame], views: Mapping[str, str]
-    ) -> dict[str, int]:
-        """Replace tables, given parents first, and the views on them. Returns the row counts.
+    ) -> dict[Table, int]:
+        """Replace tables, given parents first, and the views on them. Returns the rows handed over.
 
         Tasks write each row once, to new tables that then get their constraints. One transaction
-        drops the old tables, children first, and gives the new ones their names. On any error,
-        including a count that isn't the expected one, all stay as they were.
+        drops the old tables and gives the new ones their names. On any error all stay as they were.
         """
         run = uuid.uuid4().hex[:12]
         work = {table: f"{table.sql_name}_{run}" for table in contents}
         final = {table: table.sql_name for table in contents}
         try:
-            counts = {t.name: self._upload(t, rows, work[t]) for t, rows in contents.items()}
+            counts = {t: self._upload(t, rows, work[t]) for t, rows in contents.items()}
             # Derby can't rename a table that takes part in a foreign key or a check.
             early, late = ([], _checks(final)) if self._is_derby else (_checks(work), [])
             self.execute(early)
-            self.execute(
-                self._dropping("VIEW", views)
-                + self._dropping("TABLE", reversed(final.values()))
-                + [self._renaming(work[table], final[table]) for table in contents]
-                + late
-                + [f"CREATE VIEW {name} AS {query}" for name, query in views.items()]
-            )
+            self._swap(final, [self._renaming(work[t], final[t]) for t in final] + late, views)
         finally:
             self.execute(self._dropping("TABLE", reversed(work.values())))
         return counts

@@ -4,6 +4,7 @@ import json
 import re
 import uuid
 from bisect import bisect
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -76,18 +77,37 @@ class Folder:
         self.rename(draft, name)
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
+    """A folder under a name made up just now. Only such a one is ever removed by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self) -> None:
+        self._store.delete(self._to_path(self.path), True)
+
+    def remove_among(self, paths: Collection[str]) -> None:
+        """Remove the folder if it is among `paths`, or else those of its entries that are."""
+        if self.path in paths:
+            self.remove()
+        for name in self.names():
+            if f"{self.path}/{name}" in paths:
+                self._store.delete(self._child(name), True)
+
+
+class TemporaryFolder(OwnFolder):
     """A folder newly made under `parent`. It is removed when Spark exits, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, f"{purpose}-")
         self._made = self._to_path(self.path)
         if not self._store.mkdirs(self._made):
             raise OSError(f"Can't make {self.path}")
         self._store.deleteOnExit(self._made)
 
     def remove(self) -> None:
-        self._store.delete(self._made, True)
+        super().remove()
         self._store.cancelDeleteOnExit(self._made)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from meterhouse.operators.staging import scratch_folder
+from meterhouse.schemas import DIM_TENANT, DIM_UNIT, FACT_BILLS
 from meterhouse.sources.reports import in_delivery_order
 from meterhouse.sources.warehouse import Draft
 
@@ -10,7 +11,12 @@ MALFORMED_LINES = "malformed_lines"
 REJECTED_BILLS = "rejected_bills"
 REJECTED_TENANTS = "rejected_tenants"
 REJECTED_UNITS = "rejected_units"
-REJECTED_ROWS = (REJECTED_BILLS, REJECTED_TENANTS, REJECTED_UNITS)
+# Each quarantine with the table whose rejects it holds.
+REJECTED_ROWS = {
+    REJECTED_BILLS: FACT_BILLS.name,
+    REJECTED_TENANTS: DIM_TENANT.name,
+    REJECTED_UNITS: DIM_UNIT.name,
+}
 
 
 def quarantine(rejected: DataFrame, folder: str | None) -> None:

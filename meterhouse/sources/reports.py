@@ -112,22 +112,17 @@ class Reports:
         return files.withColumn("status", status).drop("readable")
 
     def account(self) -> tuple[dict[str, int], list[str]]:
-        """Counts of the files and rows, and a warning for each kind of file that may lose rows."""
-        counted = ["accepted_rows", "malformed_rows"]
-        sums = [F.sum(name).alias(name) for name in counted]
-        statuses = self.totals().groupBy("status").agg(F.count("*"), F.min("file_name"), *sums)
-        statuses = statuses.collect()
-        figures = {name: sum(status[name] for status in statuses) for name in counted}
-        kinds = [status[:3] for status in statuses]
-        if hidden := Folder(self.lines.sparkSession, self.folder).hidden_entries():
-            kinds.append(("skipped", len(hidden), hidden[0]))
-        figures |= {f"files_{status}": files for status, files, _ in kinds}
-        warnings = [
-            f"{files} of the {self.layout.name} reports, such as {example}, {_FAULTS[status]}."
-            for status, files, example in sorted(kinds)
-            if status != "ok"
-        ]
-        return {f"{self.layout.name}_{name}": count for name, count in figures.items()}, warnings
+        """Counts of the files and rows, and a warning for each file that may have lost rows."""
+        flaw = F.when(F.col("status") != "ok", F.struct("file_name", "status"))
+        sums = [F.zeroifnull(F.sum(name)) for name in ("accepted_rows", "malformed_rows")]
+        files, flawed, *rows = self.totals().agg(F.count("*"), F.collect_list(flaw), *sums).first()
+        hidden = Folder(self.lines.sparkSession, self.folder).hidden_entries()
+        flawed += [(name, "skipped") for name in hidden]
+        names = "files", "flawed_files", "accepted_rows", "malformed_rows"
+        counts = zip(names, (files + len(hidden), len(flawed), *rows), strict=True)
+        kind = self.layout.name
+        warnings = [f"{name} ({kind}) {_FAULTS[status]}." for name, status in sorted(flawed)]
+        return {f"{kind}_{name}": count for name, count in counts}, warnings
 
 
 def _read_header(layout: ReportLayout):

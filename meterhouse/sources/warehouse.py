@@ -8,8 +8,9 @@
 A job writes new folders through a `Draft`. Readers see none of them until it is published.
 """
 
-import uuid
+from collections import deque
 from collections.abc import Collection, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +19,12 @@ from meterhouse.operators.joins import having_keys_of
 from meterhouse.operators.staging import scratch_folder
 from meterhouse.schemas import DASHBOARD, STAR_TABLES, Table
 from meterhouse.sources.catalog import create_database, point_name
-from meterhouse.sources.folders import Folder, Pointer
+from meterhouse.sources.folders import Folder, OwnFolder, Pointer
 
 DECLARED = {table.name: table for table in (*STAR_TABLES, DASHBOARD)}
 
 _FOLDERS_PER_FOLD = 16
+_FOLDERS_REMEMBERED = 10_000
 
 
 def _by_month(name: str) -> bool:
@@ -48,6 +50,7 @@ class Warehouse:
         self.spark = spark
         self.location = Folder(spark, location).qualified()
         self.pointer = Pointer(spark, f"{self.location}/releases")
+        self._made: deque[OwnFolder] = deque(maxlen=_FOLDERS_REMEMBERED)
 
     def release(self, releases_ago: int = 0) -> "Release":
         """What readers see now, or saw earlier. It stays the same when more is published."""
@@ -70,24 +73,45 @@ class Warehouse:
         draft.replace(name, rows)
         draft.publish()
 
+    def new_version(self, name: str) -> OwnFolder:
+        """A folder for rows of a table, which doesn't exist yet."""
+        folder = OwnFolder(self.spark, f"{self.location}/{name}", "version=")
+        self._made.append(folder)
+        return folder
+
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The table folders that none of the last `keep` releases reads.
 
-        The library deletes none of them. They are safe to delete while no load is unfinished.
+        They are safe to delete while no load is unfinished.
         """
-        used = {
-            f"{name}/{folder.partition('/')[0]}"
-            for ago in range(keep)
-            for name, stored in self.release(ago).tables.items()
-            for folder in stored["folders"]
-        }
+        releases = [self.release(ago) for ago in range(keep)]
+        used = {path for each in releases for name in each.tables for path in each.paths(name)}
+        partly_used = {path.rpartition("/")[0] for path in used}
+
+        def unused_in(parent: str) -> list[str]:
+            paths = (f"{parent}/{name}" for name in Folder(self.spark, parent).names())
+            return [path for path in paths if path not in used]
+
         return [
-            f"{self.location}/{name}/{version}"
-            for name in Folder(self.spark, self.location).names()
-            for version in Folder(self.spark, f"{self.location}/{name}").names()
-            if version.startswith("version=") and f"{name}/{version}" not in used
+            path
+            for table in unused_in(self.location)
+            for version in unused_in(table)
+            if version.rpartition("/")[2].startswith("version=")
+            for path in (unused_in(version) if version in partly_used else [version])
         ]
 
+    def expire(self, keep: int = 2) -> list[str]:
+        """Remove the `unused_folders` that were written through this object, and return the rest.
+
+        The library never deletes what another run wrote; that is left to whoever owns the store.
+        """
+        if keep < 1:
+            raise ValueError("At least the current release must be kept.")
+        unused = set(self.unused_folders(keep))
+        for folder in self._made:
+            folder.remove_among(unused)
+        return self.unused_folders(keep)
+
 
 def open_warehouse(spark: SparkSession, location: str | None = None) -> Warehouse:
     """The warehouse at `location`, or else a new one that lasts as long as Spark runs."""
@@ -107,16 +131,21 @@ class Release:
     def _root(self, name: str) -> str:
         return f"{self.warehouse.location}/{name}"
 
-    def _paths(self, name: str) -> list[str]:
+    def paths(self, name: str) -> list[str]:
+        """The folders of a table: whole versions, or single months of them."""
         folders = self.tables.get(name, {}).get("folders", [])
         return [f"{self._root(name)}/{folder}" for folder in folders]
 
-    def _versioned(self, name: str, part: slice = slice(None)) -> DataFrame:
+    def stored_rows(self, name: str, part: slice = slice(None)) -> DataFrame:
+        """The rows in a table's files, each with its `version`, retired ones included."""
         if name not in self.tables:
             raise LookupError(f"The warehouse at {self.warehouse.location} has no table {name}.")
         partitions = "version string" + (", bill_month date" if _by_month(name) else "")
         reader = self.spark.read.schema(f"{self.tables[name]['ddl']}, {partitions}")
-        rows = reader.option("basePath", self._root(name)).parquet(*self._paths(name)[part])
+        return reader.option("basePath", self._root(name)).parquet(*self.paths(name)[part])
+
+    def _versioned(self, name: str, part: slice = slice(None)) -> DataFrame:
+        rows = self.stored_rows(name, part)
         if _retired(name) not in self.tables:
             return rows
         retired = self.read(_retired(name)).withColumnRenamed("stored_in", "version")
@@ -130,8 +159,8 @@ class Release:
         """Point the catalog names of those declared tables at this release, dimensions first."""
         create_database(self.spark, database, f"{self.warehouse.location}/catalog")
         for name in [name for name in DECLARED if name in names]:
-            filled = [path for path in self._paths(name) if Folder(self.spark, path).names()]
-            point_name(self.spark, database, DECLARED[name], filled, self._paths(_retired(name)))
+            filled = [path for path in self.paths(name) if Folder(self.spark, path).names()]
+            point_name(self.spark, database, DECLARED[name], filled, self.paths(_retired(name)))
 
 
 class Draft(Release):
@@ -158,17 +187,17 @@ class Draft(Release):
         writer = rows.write
         if _by_month(name):
             writer = rows.select("*", bill_month()).write.partitionBy("bill_month")
-        version = f"version={uuid.uuid4().hex}"
-        writer.parquet(f"{self._root(name)}/{version}")
+        version = self.warehouse.new_version(name)
+        writer.parquet(version.path)
 
         ddl = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        self.tables[name] = {"ddl": ddl, "folders": [*keeping, version]}
+        self.tables[name] = {"ddl": ddl, "folders": [*keeping, version.name]}
         if len(self.tables[name]["folders"]) == 1:
             self.tables.pop(_retired(name), None)
         self.written.add(name)
         if self._progress:
             self._progress.create_json(name, self.tables[name])
-        return version
+        return version.name
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which needn't exist yet.
@@ -211,6 +240,21 @@ class Draft(Release):
         rows = self.read(name)
         self.replace(name, gather_months(rows) if _by_month(name) else rows)
 
+    def replace_months(self, name: str, months: Collection[date], rows: DataFrame) -> None:
+        """Put `rows` in place of some months, which must include all those with retired rows."""
+        leaving = tuple(f"={month}" for month in months)
+        leaves = [
+            leaf
+            for folder in self.tables[name]["folders"]
+            for leaf in ([folder] if "/" in folder else self._months_in(name, folder))
+        ]
+        self.replace(name, rows, [leaf for leaf in leaves if not leaf.endswith(leaving)])
+        self.tables.pop(_retired(name), None)
+
+    def _months_in(self, name: str, version: str) -> list[str]:
+        months = Folder(self.spark, f"{self._root(name)}/{version}").names()
+        return [f"{version}/{month}" for month in months]
+
     def publish(self) -> None:
         """Show everything written to readers at once. Fails if another job published first."""
         self.warehouse.pointer.move(self.number, {"tables": self.tables, "notes": self.notes})

@@ -6,7 +6,7 @@ import pytest
 
 from meterhouse.cli import main
 from meterhouse.operators.staging import scratch_scope
-from meterhouse.plans.loading.relational import trial_database_url
+from meterhouse.plans.loading.rehearsals import trial_database_url
 from meterhouse.sources.database import URL_SETTING, Database
 from meterhouse.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from meterhouse.plans.loading.etl import etl_reports_to_database
+from meterhouse.plans.loading.rehearsals import rehearse_database_views, trial_database_url
 from meterhouse.plans.loading.relational import (
+    database_summary_views,
     load_database,
+    refresh_database_dashboard,
     reset_database,
-    trial_database_url,
     verify_database,
     warehouse_load_database,
 )
@@ -18,11 +21,15 @@ from meterhouse.plans.star.build import landed_star
 from meterhouse.schemas import DIM_TENANT, DIM_UNIT
 from meterhouse.sources.database import URL_VARIABLE, Database, configured_url
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.tables import bill, tenant, unit, write_landing
 
 
-def test_fails_clearly_without_an_address(spark, small_dir):
+@pytest.mark.parametrize(
+    "job", [warehouse_load_database, database_summary_views, etl_reports_to_database]
+)
+def test_fails_clearly_without_an_address(spark, small_dir, job):
     with pytest.raises(ValueError, match=URL_VARIABLE):
-        warehouse_load_database(spark, small_dir)
+        job(spark, small_dir)
 
 
 def test_a_service_address_becomes_a_jdbc_address(spark, monkeypatch):
@@ -53,15 +60,26 @@ def test_values_arrive_unchanged_and_bad_loads_change_nothing(spark, awkward_dir
     for column, complaint in faults.items():
         with pytest.raises(Exception, match=complaint):
             load_database(database, replace(star, fact_bills=facts.withColumn(column, F.lit(-99))))
-    with monkeypatch.context() as rows_get_lost, pytest.raises(RuntimeError, match="got 0 rows"):
-        rows_get_lost.setattr(DataFrameWriter, "jdbc", lambda *_: None)
-        load_database(database, star)
     assert_matches_sql(verify_database(database), "warehouse_load_database", awkward_dir)
 
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *_: None)
+    assert not any(count.matches for count in load_database(database, star))
+
+
+def test_views_group_and_order_texts_exactly(spark, tmp_path):
+    names = ["A", "A\t", "A ", "A  ", "B", "C", "D", "E", "F", "Z", "Z\t", "a"]
+    tenants = [tenant(n, name, country="Selvaria" + " " * (n % 2)) for n, name in enumerate(names)]
+    bills = [bill(n, tenant=n) for n in range(len(names))]
+    folder = write_landing(tmp_path, raw_bills=bills, raw_tenants=tenants, property_units=[unit(1)])
+    rows = rehearse_database_views(spark, folder).collect()
+    assert sorted(row.nama_perusahaan for row in rows if row.nama_perusahaan) == names[:10]
+    assert [row.jumlah_tenant for row in rows if row.view_name == "country_summary"] == [6, 6]
+
 
 def test_the_dashboard_and_the_views_go_along(spark, small_dir):
     database = Database(spark, trial_database_url(spark))
-    load_database(database, landed_star(spark, small_dir), with_dashboard=True)
+    load_database(database, landed_star(spark, small_dir))
+    refresh_database_dashboard(database)
     stored = database.query("SELECT * FROM mvw_dashboard WHERE etl_loaded_at IS NOT NULL")
     _, expected = run_sql("dashboard_table", small_dir)
     assert_same_rows(stored.drop("etl_loaded_at").collect(), expected)

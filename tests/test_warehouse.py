@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.staging import local_table
 from meterhouse.plans.deliveries.merge import apply_delivery
+from meterhouse.plans.deliveries.monthly import run_delivery
 from meterhouse.plans.deliveries.replay import replay_quarantine
 from meterhouse.plans.loading import etl, reload
 from meterhouse.plans.loading.bootstrap import attach, set_up
 from meterhouse.plans.loading.dashboard import refresh_dashboard
+from meterhouse.plans.loading.maintenance import compact_facts, maintain
 from meterhouse.plans.loading.strict import warehouse_strict_load
 from meterhouse.plans.reports.extract import archived_delivery, read_delivery
 from meterhouse.plans.revenue.summaries import SUMMARY_VIEWS
@@ -200,18 +202,17 @@ def test_etl_accounts_for_every_file_and_row(spark, warehouse, history, report_f
     assert not etl.run_etl(spark, *report_folders, register, warehouse.location).is_clean
 
     steps = {row.step: row for row in run_history(warehouse).collect()}
-    for name in ("_resent.csv", "gap.csv", "renamed.csv"):
+    for name in ("_resent.csv", "late/.copy.csv", "gap.csv", "renamed.csv"):
         assert name in steps["extract"].detail
     assert steps["extract"].figures == {
         "bills_accepted_rows": 5,
         "bills_malformed_rows": 1,
-        "bills_files_ok": 1,
-        "bills_files_mismatch": 1,
-        "bills_files_bad_header": 1,
-        "bills_files_skipped": 2,
+        "bills_files": 5,
+        "bills_flawed_files": 4,
         "tenants_accepted_rows": 3,
         "tenants_malformed_rows": 0,
-        "tenants_files_ok": 1,
+        "tenants_files": 1,
+        "tenants_flawed_files": 0,
     }
     assert steps["transform"].medians["pemakaian_listrik"] == (7 + 9) / 2
     assert steps["validate"].figures.items() >= {("rejected_bills", 1), ("rejected_tenants", 1)}
@@ -324,3 +325,38 @@ def test_replay_releases_a_bill_once_and_never_an_outdated_one(
     assert ids(warehouse.read("fact_bills")) == [1, 2, 3, 4, 8, 9]
     assert ids(warehouse.read("rejected_bills")) == [2]
     assert warehouse.read("fact_bills").where("trx_id = 9").first().pemakaian_listrik == 7
+
+
+@pytest.mark.parametrize("fresh", [True, False])
+def test_a_monthly_run_is_one_release_and_applies_once(warehouse, history, report_folders, fresh):
+    reload.reload_from_landing(warehouse, history)
+    if fresh:
+        refresh_dashboard(warehouse)
+    number = warehouse.release().number
+    assert run_delivery(warehouse, *report_folders).is_clean
+    assert warehouse.release().number == number + 1
+    shown = dict(warehouse.read("dashboard_table").select("trx_id", "pemakaian_listrik").collect())
+    assert shown == {1: 200, 2: 100, 3: 100, 4: 100, 8: 100, 9: 7}
+    assert ids(warehouse.read("rejected_bills")) == [2]
+    if fresh:
+        once = contents(warehouse)
+        run_delivery(warehouse, *report_folders)
+        assert contents(warehouse) == once
+
+
+def test_maintenance_changes_no_fact_and_removes_only_its_own_runs_folders(
+    spark, warehouse, history, report_folders
+):
+    set_up(warehouse, "tidied")
+    reload.reload_from_landing(warehouse, history)
+    apply_delivery(warehouse, *read_delivery(spark, *report_folders))
+    before = warehouse.read("fact_bills").collect()
+    assert compact_facts(warehouse) == [date(2024, 1, 1)]
+    assert compact_facts(warehouse) == []
+
+    expired = maintain(Warehouse(spark, warehouse.location), keep=1)
+    assert any(folder.endswith("=2024-01-01") for folder in expired)
+    assert all(Path(folder.removeprefix("file:")).exists() for folder in expired)
+    assert maintain(warehouse, keep=1) == []
+    assert_same_rows(warehouse.read("fact_bills").collect(), before)
+    assert_same_rows(spark.table("tidied.fact_tagihan_utilitas").collect(), before)
