@@ -4,39 +4,34 @@ A Spark row costs more than a word pair does. Packing the pairs that a task send
 into a single Parquet value makes such a shuffle several times smaller and faster.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from meterhouse.llm.arrays import group_order, run_offsets
+from meterhouse.llm.arrays import bounded_slices, group_order, run_offsets
 
 PACKETS = "address int, sender int, payload binary"
 
+_PACKED_BYTES_AT_ONCE = 1 << 20
 
-def _encodings(schema: pa.Schema) -> dict[str, str]:
-    encodings = {}
-    for field in schema:
-        name, kind = field.name, field.type
-        if pa.types.is_list(kind):
-            name, kind = f"{name}.list.element", kind.value_type
-        if pa.types.is_binary(kind):
-            encodings[name] = "DELTA_LENGTH_BYTE_ARRAY"
-        elif pa.types.is_integer(kind):
-            encodings[name] = "BYTE_STREAM_SPLIT"
-    return encodings
+
+def _leaf(field: pa.Field) -> str:
+    return f"{field.name}.list.element" if pa.types.is_list(field.type) else field.name
 
 
 def pack(columns) -> bytes:
-    """A table, or a dict of columns, as one value."""
+    """A table of numbers or lists of numbers, or a dict of such columns, as one value."""
     table, sink = pa.table(columns), pa.BufferOutputStream()
     pq.write_table(
         table,
         sink,
         compression="zstd",
-        column_encoding=_encodings(table.schema),
-        use_dictionary=[field.name for field in table.schema if pa.types.is_float64(field.type)],
+        column_encoding={_leaf(field): "BYTE_STREAM_SPLIT" for field in table.schema},
+        use_dictionary=False,
         write_statistics=False,
         store_schema=False,
     )
@@ -76,6 +71,12 @@ def receive(packets: pa.Table) -> pa.Table:
     return pa.concat_tables(tables).append_column("sender", pa.array(senders))
 
 
+def receive_in_turns(packets: pa.Table) -> Iterator[pa.Table]:
+    """`receive` a few packets at a time, so that only those take up their unpacked size."""
+    sizes = pc.binary_length(packets["payload"]).to_numpy()
+    return (receive(packets[turn]) for turn in bounded_slices(sizes, _PACKED_BYTES_AT_ONCE))
+
+
 def receive_replies(packets: pa.Table, addresses: np.ndarray) -> pa.Table:
     """One reply per record that went to these addresses, in the order the records had."""
     places = np.empty(len(addresses), np.int64)

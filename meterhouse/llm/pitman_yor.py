@@ -35,12 +35,13 @@ from meterhouse.llm.packets import (
     pack,
     packet_table,
     receive,
+    receive_in_turns,
     receive_replies,
     send,
     unpack,
 )
 from meterhouse.llm.seating import draw_opening_rates, draw_tables
-from meterhouse.llm.texts import document_chunks, split_words, text_bytes
+from meterhouse.llm.texts import document_chunks, split_words, text_bytes, use_small_batches
 from meterhouse.llm.word_codes import BOUNDARY, WordCodes, learn_codes
 from meterhouse.operators.staging import local_table, stage, stage_outcome
 
@@ -264,6 +265,49 @@ class _Root(NamedTuple):
         return self.prior.root_strength + self.customers
 
 
+def _fixed_point(logs: np.ndarray) -> np.ndarray:
+    """Rounded to 32 binary places, sums compress better and add up alike in any order."""
+    return np.ldexp(np.rint(np.ldexp(logs, 32)), -32)
+
+
+def _ends(visits: pa.Table) -> np.ndarray:
+    return np.append(pc.list_flatten(visits["contexts"]), pc.list_flatten(visits["words"]))
+
+
+def _visited_words(packets: pa.Table) -> np.ndarray:
+    found = np.sort(np.concatenate([pd.unique(_ends(v)) for v in receive_in_turns(packets)]))
+    return found[run_offsets(found)[:-1]]
+
+
+class _CellModel:
+    """What one cell knows of its pairs, with the shards' replies on the words it is asked about."""
+
+    def __init__(self, cell: pa.Table, codes: np.ndarray, replies: pa.Table, root: _Root):
+        prior = root.prior
+        self.customers = replies["customers"].to_numpy()
+        self._totals = prior.strength + self.customers
+        self._backoffs = prior.strength + prior.discount * matrix_of(replies, "opened")
+        self._parents = root.weights(matrix_of(replies, "served"), matrix_of(replies, "tables"))
+        self._parents /= root.total_weight()
+        self._keys, self._discounted = np.empty(0, np.int64), np.zeros(1)
+        if len(cell):
+            pairs = _Pairs.unpacked(cell["words"][0], cell["pairs"][0])
+            extra = matrix_of(unpack(cell["payload"][0]), "extra").mean(axis=0)
+            discounted = pairs.customers - prior.discount
+            discounted[pairs.customers > 1] -= prior.discount * extra
+            asked = find(codes, pairs.codes)
+            keys = asked[pairs.context] << 32 | asked[pairs.word]
+            self._keys, self._discounted = keys[keys >= 0], np.append(discounted[keys >= 0], 0)
+
+    def chances(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The chains' mean prediction for pairs that are given as positions in `codes`."""
+        keys, pair = np.unique(context << 32 | word, return_inverse=True)
+        context, word = keys >> 32, keys & 0xFFFFFFFF
+        from_root = (self._backoffs.take(context, 1) * self._parents.take(word, 1)).mean(axis=0)
+        own = self._discounted[find(self._keys, keys)]
+        return ((own + from_root) / self._totals[context])[pair]
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """The steps that tasks run while scoring. Copies of cell i have addresses from `firsts[i]`."""
@@ -298,12 +342,8 @@ class _Scorer:
             }
             yield from send(0, address[heads], visits).to_batches()
 
-    @staticmethod
-    def _ends(visits: pa.Table) -> np.ndarray:
-        return np.append(pc.list_flatten(visits["contexts"]), pc.list_flatten(visits["words"]))
-
     def ask_words(self, packets: pa.Table) -> pa.Table:
-        codes = np.sort(pd.unique(self._ends(receive(packets))))
+        codes = _visited_words(packets)
         return send(packets["address"][0].as_py(), self.sampler.shard_of(codes), {"code": codes})
 
     def answer_words(self, shard: pa.Table, packets: pa.Table) -> pa.Table:
@@ -319,61 +359,46 @@ class _Scorer:
             opened, served, tables = (
                 pick(matrix_of(words, name), at) for name in ("opened", "served", "tables")
             )
-        parent = self.root.weights(served, tables) / self.root.total_weight()
 
         # A cell has this shard's words as contexts or as words. Zeros for the other role are free.
         address, senders = packets["address"][0].as_py(), asked["sender"].to_numpy()
         lines = np.divmod(np.searchsorted(self.firsts, senders, "right") - 1, self.sampler.side)
         as_context, as_word = np.equal(lines, address % self.sampler.side)
-        roles = matrix_columns(opened=opened * as_context, parent=parent * as_word)
+        roles = matrix_columns(
+            opened=opened * as_context, served=served * as_word, tables=tables * as_word
+        )
         return send(address, senders, {"customers": customers} | roles)
 
-    def _discounted(self, cell: pa.Table, codes, context, word) -> Iterator[np.ndarray]:
-        """Chain by chain: the customers of each given pair, less the discount on its tables."""
-        if not len(cell):
-            yield from np.zeros((self.sampler.chains, 1))
-            return
-        pairs = _Pairs.unpacked(cell["words"][0], cell["pairs"][0])
-        known = find(pairs.codes, codes)
-        keys = pairs.context.astype(np.int64) << 32 | pairs.word
-        at = pd.Index(keys).get_indexer(known[context] << 32 | known[word])
-        for extra in matrix_of(unpack(cell["payload"][0]), "extra"):
-            tables = np.ones(len(keys))
-            tables[pairs.customers > 1] += extra
-            yield pick(pairs.customers - self.sampler.prior.discount * tables, at)
-
     def score_cell(self, packets: pa.Table, model: pa.Table) -> pa.Table:
         """Add up, per document, the log probabilities of its pairs that lie in this cell."""
         if not len(packets):
             return packet_table(0, [], [])
-        visits, prior = receive(packets), self.sampler.prior
-        ends, codes = pd.factorize(self._ends(visits), sort=True)
-        context, word = ends.reshape(2, -1)
-        is_cell = pc.is_valid(model["pairs"])
-        words = receive_replies(model.filter(pc.invert(is_cell)), self.sampler.shard_of(codes))
-        customers = words["customers"].to_numpy()
-
-        chance = np.zeros(len(word))
-        backoffs = prior.strength + prior.discount * matrix_of(words, "opened")
-        discounted = self._discounted(model.filter(is_cell), codes, context, word)
-        parents = matrix_of(words, "parent")
-        for own, backoff, parent in zip(discounted, backoffs, parents, strict=True):
-            chance += own + backoff[context] * parent[word]
-        chance /= (self.sampler.chains * (prior.strength + customers))[context]
-
-        base = np.log10((customers + 1) / (self.train_tokens + self.root.vocabulary + 1))
-        sizes = pc.list_value_length(visits["words"]).to_numpy()
-        per_visit = partial(np.add.reduceat, indices=offsets_of(sizes)[:-1])
-        sums = {
-            "doc_id": visits["doc_id"],
-            "digest": visits["digest"],
-            "copies": per_visit((codes == BOUNDARY)[word], dtype=np.int64),
-            "n_tokens": sizes,
-            "n_known": per_visit((customers > 0)[word], dtype=np.int64),
-            "base_score": per_visit(base[word]),
-            "score": per_visit(np.log10(chance)),
-        }
-        sums = _per_document(pa.table(sums))
+        codes, is_cell = _visited_words(packets), pc.is_valid(model["pairs"])
+        known = _CellModel(
+            model.filter(is_cell),
+            codes,
+            receive_replies(model.filter(pc.invert(is_cell)), self.sampler.shard_of(codes)),
+            self.root,
+        )
+        base = np.log10((known.customers + 1) / (self.train_tokens + self.root.vocabulary + 1))
+        places = pd.Index(codes)
+
+        def scored(visits: pa.Table) -> pa.Table:
+            context, word = places.get_indexer(_ends(visits)).reshape(2, -1)
+            sizes = pc.list_value_length(visits["words"]).to_numpy()
+            per_visit = partial(np.add.reduceat, indices=offsets_of(sizes)[:-1])
+            sums = {
+                "doc_id": visits["doc_id"],
+                "digest": visits["digest"],
+                "copies": per_visit(codes[word] == BOUNDARY, dtype=np.int64),
+                "n_tokens": sizes,
+                "n_known": per_visit(known.customers[word] > 0, dtype=np.int64),
+                "base_score": _fixed_point(per_visit(base[word])),
+                "score": _fixed_point(per_visit(np.log10(known.chances(context, word)))),
+            }
+            return _per_document(pa.table(sums))
+
+        sums = pa.concat_tables(map(scored, receive_in_turns(packets)))
         homes = self._spread(sums["doc_id"], sums["digest"].to_numpy()) % self.firsts[-1]
         return send(packets["address"][0].as_py(), homes, sums)
 
@@ -461,6 +486,7 @@ class PitmanYorModel:
             raise ValueError("At least one chain and one sweep are needed.")
         spark, size = docs.sparkSession, text_bytes(docs)
         sampler = _Sampler(prior, chains, math.ceil(math.sqrt(size / bytes_per_cell)) or 1, seed)
+        use_small_batches(spark)
         with _freeing_shuffles(spark):
             coding = learn_codes(docs, size)
             cells, shards = _counted(docs, coding, sampler)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import bounded_slices, mix, offsets_of
@@ -16,10 +16,21 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 CHUNK_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 _LONGEST_MIXED_WORD = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches of this session, unless it has a bound of its own.
+
+    A task holds each batch several times over outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def document_key(docs: DataFrame) -> Column:
     """16 bytes that tell documents apart by id and text, even where ids are null or reused."""
     parts = [F.coalesce(docs[name].cast("string"), F.lit("")) for name in ("doc_id", "text")]
@@ -56,6 +67,7 @@ def text_chunks(columns: Iterable[pa.Array], bound: int = CHUNK_BYTES) -> Iterat
         texts = column.cast(pa.large_binary())
         for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, bound):
             yield [text or b"" for text in texts[rows].to_pylist()]
+        pa.default_memory_pool().release_unused()
 
 
 def document_chunks(
