@@ -5,16 +5,20 @@ into a single Parquet value makes such a shuffle several times smaller and faste
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from meterhouse.llm.arrays import bounded_slices, group_order, run_offsets
 
 PACKETS = "address int, sender int, payload binary"
+FAN_OUT = 256
 
 _PACKED_BYTES_AT_ONCE = 1 << 20
 
@@ -84,6 +88,48 @@ def receive_replies(packets: pa.Table, addresses: np.ndarray) -> pa.Table:
     return receive(packets).take(places)
 
 
+@dataclass(frozen=True)
+class Route:
+    """One-way delivery to any number of addresses, in packets that stay large.
+
+    A task that wrote to a million addresses would put one record in each packet. So it writes to
+    at most `fan_out` ranges of them, and each further shuffle divides those ranges again.
+    """
+
+    addresses: int
+    fan_out: int = FAN_OUT
+
+    def _spans(self) -> list[int]:
+        spans = [1]
+        while spans[0] * self.fan_out < self.addresses:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    @staticmethod
+    def _towards(addresses: np.ndarray, records: pa.Table, span: int) -> pa.Table:
+        if span > 1:
+            records = records.append_column("bound_for", pa.array(addresses))
+        return send(0, addresses // span, records)
+
+    def _forward(self, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = receive(pa.table(batch))
+            addresses = records["bound_for"].to_numpy()
+            records = records.drop_columns(["bound_for", "sender"])
+            yield from self._towards(addresses, records, span).to_batches()
+
+    def post(self, addresses: np.ndarray, columns) -> pa.Table:
+        """Inside a task: start these records on their way."""
+        return self._towards(addresses, pa.table(columns), self._spans()[0])
+
+    def deliver(self, packets: DataFrame) -> DataFrame:
+        """Turn posted packets into ones that bear their final addresses."""
+        for span in self._spans()[1:]:
+            gathered = packets.hint("rebalance", "address").sortWithinPartitions("address")
+            packets = gathered.mapInArrow(partial(self._forward, span), PACKETS)
+        return packets
+
+
 def matrix_columns(**matrices: np.ndarray) -> dict[str, np.ndarray]:
     """The rows of each matrix as numbered columns, which `matrix_of` puts together again."""
     return {

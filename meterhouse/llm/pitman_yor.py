@@ -24,12 +24,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import find, group_order, mix, offsets_of, pick, run_offsets
 from meterhouse.llm.packets import (
+    FAN_OUT,
     PACKETS,
+    Route,
     matrix_columns,
     matrix_of,
     pack,
@@ -89,6 +91,14 @@ class _Pairs(NamedTuple):
         pairs = {"context": self.context, "word": self.word, "customers": self.customers}
         return pack({"code": self.codes}), pack(pairs)
 
+    def plus(self, seen: pa.Table) -> "_Pairs":
+        ends = self.codes[self.context], seen["context"], self.codes[self.word], seen["word"]
+        ends, codes = pd.factorize(np.concatenate(ends), sort=True)
+        context, word = ends.reshape(2, -1)
+        keys, pair = np.unique(context * len(codes) + word, return_inverse=True)
+        (customers,) = _sums(pair, [np.append(self.customers, seen["customers"])], len(keys))
+        return _Pairs(codes, *np.array(np.divmod(keys, len(codes)), np.int32), customers)
+
     def repeated(self) -> "_Pairs":
         chosen = self.customers > 1
         ends, used = pd.factorize(np.append(self.context[chosen], self.word[chosen]), sort=True)
@@ -131,6 +141,7 @@ class _Sampler:
     chains: int
     side: int
     seed: int
+    route: Route
 
     def shard_of(self, codes: np.ndarray) -> np.ndarray:
         """A shard lies within one line of the grid, so a cell talks to few shards."""
@@ -157,19 +168,18 @@ class _Sampler:
             keys, customers = np.unique(keys, return_counts=True)
             cell, context, word = np.unravel_index(keys, shape)
             pairs = {"context": codes[context], "word": codes[word], "customers": customers}
-            yield from send(0, cell, pairs).to_batches()
-
-    def build_cell(self, packets: pa.Table) -> pa.Table:
-        seen = receive(packets)
-        ends, codes = pd.factorize(np.append(seen["context"], seen["word"]), sort=True)
-        context, word = ends.reshape(2, -1)
-        pair, keys = pd.factorize(context * len(codes) + word, sort=True)
-        (customers,) = _sums(pair, [seen["customers"].to_numpy()], len(keys))
-        pairs = _Pairs(codes, *np.array(np.divmod(keys, len(codes)), np.int32), customers)
-        cell = {"address": packets["address"][0], "tokens": customers.sum(), "dishes": len(keys)}
+            yield from self.route.post(cell, pairs).to_batches()
+
+    def build_cell(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up a cell's packets as they come: one of a frequent word gets very many."""
+        pairs = _Pairs(np.empty(0, np.uint64), *np.empty((3, 0), np.int64))
+        for packets in batches:
+            pairs = pairs.plus(receive(pa.table(packets)))
+        cell = {"address": packets["address"][0], "tokens": pairs.customers.sum()}
+        cell["dishes"] = len(pairs.customers)
         cell["words"], cell["pairs"] = pairs.packed()
         cell["repeated_words"], cell["repeated_pairs"] = pairs.repeated().packed()
-        return pa.Table.from_pylist([cell])
+        yield pa.RecordBatch.from_pylist([cell])
 
     def report_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per word of a cell: its customers, and the distinct words after it and before it."""
@@ -316,6 +326,7 @@ class _Scorer:
     root: _Root
     train_tokens: int
     firsts: np.ndarray
+    route: Route
 
     @staticmethod
     def _spread(doc_ids, digests: np.ndarray) -> np.ndarray:
@@ -340,7 +351,7 @@ class _Scorer:
                 "contexts": pa.ListArray.from_arrays(offsets, context[order]),
                 "words": pa.ListArray.from_arrays(offsets, word[order]),
             }
-            yield from send(0, address[heads], visits).to_batches()
+            yield from self.route.post(address[heads], visits).to_batches()
 
     def ask_words(self, packets: pa.Table) -> pa.Table:
         codes = _visited_words(packets)
@@ -400,7 +411,7 @@ class _Scorer:
 
         sums = pa.concat_tables(map(scored, receive_in_turns(packets)))
         homes = self._spread(sums["doc_id"], sums["digest"].to_numpy()) % self.firsts[-1]
-        return send(packets["address"][0].as_py(), homes, sums)
+        return self.route.post(homes, sums)
 
 
 def _per_document(sums: pa.Table) -> pa.Table:
@@ -416,14 +427,17 @@ def _add_up(packets: pa.Table) -> pa.Table:
 def _counted(docs: DataFrame, coding: WordCodes, sampler: _Sampler) -> tuple[DataFrame, DataFrame]:
     """The cells and the word shards."""
 
-    def gather(packets: DataFrame, step, schema: str) -> DataFrame:
-        groups = packets.repartition(sampler.side**2, "address").groupBy("address")
-        return stage(groups.applyInArrow(lambda group: step(group), schema))
+    def by_address(packets: DataFrame) -> GroupedData:
+        return packets.repartition(sampler.side**2, "address").groupBy("address")
+
+    # Spark would take the `self` of a method for the group's key.
+    def build_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sampler.build_cell(batches)
 
     pairs = docs.select("text").mapInArrow(partial(sampler.count_chunks, coding), PACKETS)
-    cells = gather(pairs, sampler.build_cell, _CELLS)
+    cells = stage(by_address(sampler.route.deliver(pairs)).applyInArrow(build_cell, _CELLS))
     words = cells.select("address", "words", "pairs").mapInArrow(sampler.report_words, PACKETS)
-    return cells, gather(words, sampler.build_shard, _SHARDS)
+    return cells, stage(by_address(words).applyInArrow(lambda p: sampler.build_shard(p), _SHARDS))
 
 
 def _total_tables(kept: DataFrame, chains: int) -> np.ndarray:
@@ -476,16 +490,18 @@ class PitmanYorModel:
         sweeps: int = 4,
         seed: int = 0,
         bytes_per_cell: int = BYTES_PER_CELL,
+        fan_out: int = FAN_OUT,
     ) -> "PitmanYorModel":
         """Learn from every token of every row: the words between white space, then an end.
 
         A to Z are lower-cased. Repeated rows count as often as they occur. With no rows, the
         unknown word is all there is, and has probability 1.
         """
-        if min(chains, sweeps) < 1:
-            raise ValueError("At least one chain and one sweep are needed.")
+        if min(chains, sweeps, fan_out - 1) < 1:
+            raise ValueError("At least one chain, one sweep and a fan-out of two are needed.")
         spark, size = docs.sparkSession, text_bytes(docs)
-        sampler = _Sampler(prior, chains, math.ceil(math.sqrt(size / bytes_per_cell)) or 1, seed)
+        side = math.ceil(math.sqrt(size / bytes_per_cell)) or 1
+        sampler = _Sampler(prior, chains, side, seed, Route(side**2, fan_out))
         use_small_batches(spark)
         with _freeing_shuffles(spark):
             coding = learn_codes(docs, size)
@@ -514,11 +530,12 @@ class PitmanYorModel:
         than new ones would. Other columns are ignored.
         """
         firsts = offsets_of(self._copies(text_bytes(docs) / bytes_per_cell))
-        scorer = _Scorer(self._sampler, self._root, self.train_tokens, firsts)
         tasks = int(firsts[-1])
+        route = Route(tasks, self._sampler.route.fan_out)
+        scorer = _Scorer(self._sampler, self._root, self.train_tokens, firsts, route)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         visits = texts.mapInArrow(partial(scorer.deal_pairs, self._coding), PACKETS)
-        visits = visits.repartition(tasks, "address")
+        visits = route.deliver(visits).repartition(tasks, "address")
         asked = visits.groupBy("address").applyInArrow(lambda p: scorer.ask_words(p), PACKETS)
         replies = _meet(self._shards, asked, scorer.answer_words, PACKETS, tasks)
 
@@ -530,7 +547,7 @@ class PitmanYorModel:
         model = replies.unionByName(cells, allowMissingColumns=True)
 
         totals = "doc_id long, copies long, n_tokens long, n_known long, base_score double"
-        sums = _meet(visits, model, scorer.score_cell, PACKETS, tasks)
+        sums = route.deliver(_meet(visits, model, scorer.score_cell, PACKETS, tasks))
         sums = sums.groupBy("address").applyInArrow(_add_up, f"{totals}, score double")
         return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).selectExpr(
             "doc_id",

@@ -112,7 +112,7 @@ def test_averaged_chains_match_the_enumerated_posterior(spark):
 def test_odd_rows_are_counted_and_scored_whole(spark):
     rows = odd_documents()
     docs = with_clashes(documents(spark, rows))
-    model = PitmanYorModel.fit(docs, sweeps=1, bytes_per_cell=40_000)
+    model = PitmanYorModel.fit(docs, sweeps=1, bytes_per_cell=40_000, fan_out=4)
     rows.append((1, "never seen"))
     scored = model.score(with_clashes(documents(spark, rows)), bytes_per_cell=10_000).collect()
     assert_same_rows([row[:4] for row in scored], counted(rows[:-1], rows))
