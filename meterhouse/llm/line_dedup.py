@@ -27,6 +27,7 @@ from meterhouse.session import shuffle_partitions
 from meterhouse.sources.folders import Folder
 
 MIN_DOCUMENTS = 10
+LINES_PER_SHARD = 500_000
 
 _TABLES = {
     "members": "doc_key binary, refs long",
@@ -119,7 +120,10 @@ class LineIndex:
     def empty(
         cls, spark: SparkSession, min_docs: int = MIN_DOCUMENTS, shards: int | None = None
     ) -> "LineIndex":
-        """An index of no documents, by default with as many shards as shuffle partitions."""
+        """An index of no documents, by default with as many shards as shuffle partitions.
+
+        A task holds one shard's share of a batch, so allow a shard for every `LINES_PER_SHARD`.
+        """
         if min_docs < 1:
             raise ValueError("A line must be in at least one document to be removed.")
         tables = {name: local_table(spark, [], ddl) for name, ddl in _TABLES.items()}
@@ -219,7 +223,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataF
     """
 
     def drops() -> DataFrame:
-        keyed = _keyed(docs)
-        return LineIndex.empty(docs.sparkSession, min_docs)._changed(keyed, +1)._drops(keyed)
+        spark, keyed = docs.sparkSession, _keyed(docs)
+        lines = keyed.agg(F.sum(F.size("line_keys"))).first()[0] or 0
+        shards = max(shuffle_partitions(spark), lines // LINES_PER_SHARD)
+        return LineIndex.empty(spark, min_docs, shards)._changed(keyed, +1)._drops(keyed)
 
     return _without_lines(docs, stage_outcome(docs.sparkSession, drops))
