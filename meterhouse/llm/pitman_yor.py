@@ -13,107 +13,30 @@ Words are told apart by their `WordCodes`.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm.arrays import find, group_order, mix, offsets_of, pick, run_offsets
-from meterhouse.llm.packets import (
-    FAN_OUT,
-    PACKETS,
-    Route,
-    matrix_columns,
-    matrix_of,
-    pack,
-    packet_table,
-    receive,
-    receive_in_turns,
-    receive_replies,
-    send,
-    unpack,
-)
-from meterhouse.llm.seating import draw_opening_rates, draw_tables
-from meterhouse.llm.texts import document_chunks, split_words, text_bytes, use_small_batches
-from meterhouse.llm.word_codes import BOUNDARY, WordCodes, learn_codes
+from meterhouse.llm.arrays import offsets_of
+from meterhouse.llm.packets import FAN_OUT, PACKETS, Route
+from meterhouse.llm.pitman_yor_learning import CELLS, SHARDS, TALLIED, Prior, Root, Sampler
+from meterhouse.llm.pitman_yor_scoring import Scorer, add_up
+from meterhouse.llm.texts import text_bytes, use_small_batches
+from meterhouse.llm.word_codes import WordCodes, learn_codes
 from meterhouse.operators.staging import local_table, stage, stage_outcome
+from meterhouse.sources.folders import Folder
 
 BYTES_PER_CELL = 12 << 20
 
-_CHUNK_BYTES = 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CELLS = (
-    "address int, tokens long, dishes long, words binary, pairs binary, "
-    "repeated_words binary, repeated_pairs binary"
-)
-_SHARDS = "address int, vocabulary long, payload binary"
-_TALLIED = f"{PACKETS}, tables array<long>"
-
-
-@dataclass(frozen=True)
-class Prior:
-    """Discounts, between 0 and 1, and positive strengths of the contexts and of the root."""
-
-    discount: float = 0.85
-    strength: float = 10.0
-    root_discount: float = 0.7
-    root_strength: float = 10.0
-
-    def __post_init__(self):
-        if not (0 < self.discount < 1 and 0 < self.root_discount < 1):
-            raise ValueError("Discounts must lie between 0 and 1.")
-        if min(self.strength, self.root_strength) <= 0:
-            raise ValueError("Strengths must be positive.")
-
-
-class _Pairs(NamedTuple):
-    """A cell's counted pairs, in order. Contexts and words are positions in the sorted codes."""
-
-    codes: np.ndarray
-    context: np.ndarray
-    word: np.ndarray
-    customers: np.ndarray
-
-    @staticmethod
-    def unpacked(words: pa.Scalar, pairs: pa.Scalar) -> "_Pairs":
-        return _Pairs(*(c.to_numpy() for c in unpack(words).columns + unpack(pairs).columns))
-
-    def packed(self) -> tuple[bytes, bytes]:
-        pairs = {"context": self.context, "word": self.word, "customers": self.customers}
-        return pack({"code": self.codes}), pack(pairs)
-
-    def plus(self, seen: pa.Table) -> "_Pairs":
-        ends = self.codes[self.context], seen["context"], self.codes[self.word], seen["word"]
-        ends, codes = pd.factorize(np.concatenate(ends), sort=True)
-        context, word = ends.reshape(2, -1)
-        keys, pair = np.unique(context * len(codes) + word, return_inverse=True)
-        (customers,) = _sums(pair, [np.append(self.customers, seen["customers"])], len(keys))
-        return _Pairs(codes, *np.array(np.divmod(keys, len(codes)), np.int32), customers)
-
-    def repeated(self) -> "_Pairs":
-        chosen = self.customers > 1
-        ends, used = pd.factorize(np.append(self.context[chosen], self.word[chosen]), sort=True)
-        return _Pairs(self.codes[used], *ends.reshape(2, -1), self.customers[chosen])
-
-
-def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Each row of `values` added up by group."""
-    return np.stack([np.bincount(groups, row, size) for row in values]).astype(np.int64)
-
-
-def _tallied(packets: pa.Table, tables: np.ndarray, own: pa.Table) -> pa.Table:
-    """Add a packet that stays with its sender, marked by the sender's total tables per chain."""
-    totals = pa.array([None] * len(packets) + [tables.tolist()], pa.list_(pa.int64()))
-    return pa.concat_tables([packets, own]).append_column("tables", totals)
+_TABLES = ("cells", "seatings", "shards")
+_SETTINGS_FILE = "settings.json"
 
 
 @contextmanager
@@ -133,298 +56,7 @@ def _meet(ones: DataFrame, others: DataFrame, step, schema: str, tasks: int) ->
     return left.cogroup(right).applyInArrow(lambda one, other: step(one, other), schema)
 
 
-@dataclass(frozen=True)
-class _Sampler:
-    """The steps that tasks run on one chunk of text, one cell or one word shard while learning."""
-
-    prior: Prior
-    chains: int
-    side: int
-    seed: int
-    route: Route
-
-    def shard_of(self, codes: np.ndarray) -> np.ndarray:
-        """A shard lies within one line of the grid, so a cell talks to few shards."""
-        return (codes % self.side**2).astype(np.int32)
-
-    def read_pairs(self, coding: WordCodes, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Each text's number of pairs, and their contexts, words and cells.
-
-        The boundary stands between texts: as a word it ends one, and as a context it starts one.
-        """
-        words, offsets = split_words(texts)
-        word = np.insert(coding.of(words), offsets[1:], BOUNDARY)
-        line = (word % self.side).astype(np.int64)
-        return np.diff(offsets) + 1, np.roll(word, 1), word, np.roll(line, 1) * self.side + line
-
-    def count_chunks(
-        self, coding: WordCodes, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        for _, texts in document_chunks(batches, _CHUNK_BYTES):
-            *_, word, cell = self.read_pairs(coding, texts)
-            word, codes = pd.factorize(word, sort=True)
-            shape = self.side**2, len(codes), len(codes)
-            keys = np.ravel_multi_index((cell, np.roll(word, 1), word), shape)
-            keys, customers = np.unique(keys, return_counts=True)
-            cell, context, word = np.unravel_index(keys, shape)
-            pairs = {"context": codes[context], "word": codes[word], "customers": customers}
-            yield from self.route.post(cell, pairs).to_batches()
-
-    def build_cell(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up a cell's packets as they come: one of a frequent word gets very many."""
-        pairs = _Pairs(np.empty(0, np.uint64), *np.empty((3, 0), np.int64))
-        for packets in batches:
-            pairs = pairs.plus(receive(pa.table(packets)))
-        cell = {"address": packets["address"][0], "tokens": pairs.customers.sum()}
-        cell["dishes"] = len(pairs.customers)
-        cell["words"], cell["pairs"] = pairs.packed()
-        cell["repeated_words"], cell["repeated_pairs"] = pairs.repeated().packed()
-        yield pa.RecordBatch.from_pylist([cell])
-
-    def report_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per word of a cell: its customers, and the distinct words after it and before it."""
-        for batch in batches:
-            for address, *packed in zip(*batch.columns, strict=True):
-                codes, context, word, customers = _Pairs.unpacked(*packed)
-                size = len(codes)
-                followers, forerunners = (np.bincount(end, None, size) for end in (context, word))
-                counts = np.vstack([_sums(context, [customers], size), followers, forerunners])
-                columns = {"code": codes} | matrix_columns(counts=counts)
-                yield from send(address.as_py(), self.shard_of(codes), columns).to_batches()
-
-    def build_shard(self, packets: pa.Table) -> pa.Table:
-        reports = receive(packets)
-        word, codes = pd.factorize(reports["code"].to_numpy(), sort=True)
-        counts = _sums(word, matrix_of(reports, "counts"), len(codes))
-        payload = pack({"code": codes} | matrix_columns(counts=counts))
-        address = packets["address"][:1]
-        return pa.table({"address": address, "vocabulary": [len(codes)], "payload": [payload]})
-
-    def reseat_cell(self, sweep: int, last: bool, cell: pa.Table, replies: pa.Table) -> pa.Table:
-        """Draw the tables of repeated pairs, and report those beyond the first to the shards."""
-        address, discount = cell["address"][0].as_py(), self.prior.discount
-        pairs = _Pairs.unpacked(cell["repeated_words"][0], cell["repeated_pairs"][0])
-        shards, size = self.shard_of(pairs.codes), len(pairs.codes)
-        if len(replies):
-            drawn = receive_replies(replies, shards)
-            rates = matrix_of(drawn, "opening")[:, pairs.context].astype(float)
-            rates *= matrix_of(drawn, "parent")[:, pairs.word]
-            random = np.random.default_rng([self.seed, sweep, address, 0])
-            extra = draw_tables(pairs.customers, rates, discount, random) - 1
-        else:
-            # Chains start where the prior expects them, with tables a power of the customers.
-            extra = np.tile((pairs.customers**discount).astype(np.int64) - 1, (self.chains, 1))
-        report = {"code": pairs.codes} | matrix_columns(
-            opened=_sums(pairs.context, extra, size), served=_sums(pairs.word, extra, size)
-        )
-        own = packet_table(address, [address], [pack(matrix_columns(extra=extra)) if last else b""])
-        return _tallied(send(address, shards, report), extra.sum(axis=1), own)
-
-    def reseat_root(
-        self, sweep: int, last: bool, root: "_Root", shard: pa.Table, packets: pa.Table
-    ) -> pa.Table:
-        """Draw the root's tables for a shard's words, then the rates that the cells need next."""
-        address, prior = shard["address"][0].as_py(), self.prior
-        words = unpack(shard["payload"][0])
-        codes = words["code"].to_numpy()
-        customers, *distinct = matrix_of(words, "counts")
-        opened, served = (np.tile(first_tables, (self.chains, 1)) for first_tables in distinct)
-        asked = senders = np.empty(0, np.int32)
-        if len(packets):
-            reports = receive(packets)
-            asked, senders = find(codes, reports["code"].to_numpy()), reports["sender"].to_numpy()
-            opened += _sums(asked, matrix_of(reports, "opened"), len(codes))
-            served += _sums(asked, matrix_of(reports, "served"), len(codes))
-
-        # All shards repeat the one draw of the root's opening rate.
-        shared = np.random.default_rng([self.seed, sweep, 0, 1])
-        random = np.random.default_rng([self.seed, sweep, address, 2])
-        rates = draw_opening_rates(root.tables, prior.root_discount, prior.root_strength, shared)
-        rates = np.repeat(rates / (root.vocabulary + 1), len(codes))
-        tables = draw_tables(served.ravel(), rates[None], prior.root_discount, random)
-        tables = tables.reshape(served.shape)
-
-        state = b""
-        if last:
-            seating = matrix_columns(opened=opened, served=served, tables=tables)
-            state = pack({"code": codes, "customers": customers} | seating)
-            asked, senders = asked[:0], senders[:0]
-        opening = draw_opening_rates(opened, prior.discount, prior.strength, random)
-        parent = random.standard_gamma(root.weights(served, tables)) / root.total_weight()
-        rates = matrix_columns(
-            opening=opening[:, asked].astype(np.float32), parent=parent[:, asked].astype(np.float32)
-        )
-        own = packet_table(address, [address], [state])
-        return _tallied(send(address, senders, rates), tables.sum(axis=1), own)
-
-
-class _Root(NamedTuple):
-    """The totals of the shared parent restaurant, with a row per chain."""
-
-    prior: Prior
-    vocabulary: int
-    customers: np.ndarray
-    tables: np.ndarray
-
-    def weights(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The predictive probabilities of words, times `total_weight`."""
-        unseen = self.prior.root_strength + self.prior.root_discount * self.tables
-        return customers - self.prior.root_discount * tables + unseen / (self.vocabulary + 1)
-
-    def total_weight(self) -> np.ndarray:
-        return self.prior.root_strength + self.customers
-
-
-def _fixed_point(logs: np.ndarray) -> np.ndarray:
-    """Rounded to 32 binary places, sums compress better and add up alike in any order."""
-    return np.ldexp(np.rint(np.ldexp(logs, 32)), -32)
-
-
-def _ends(visits: pa.Table) -> np.ndarray:
-    return np.append(pc.list_flatten(visits["contexts"]), pc.list_flatten(visits["words"]))
-
-
-def _visited_words(packets: pa.Table) -> np.ndarray:
-    found = np.sort(np.concatenate([pd.unique(_ends(v)) for v in receive_in_turns(packets)]))
-    return found[run_offsets(found)[:-1]]
-
-
-class _CellModel:
-    """What one cell knows of its pairs, with the shards' replies on the words it is asked about."""
-
-    def __init__(self, cell: pa.Table, codes: np.ndarray, replies: pa.Table, root: _Root):
-        prior = root.prior
-        self.customers = replies["customers"].to_numpy()
-        self._totals = prior.strength + self.customers
-        self._backoffs = prior.strength + prior.discount * matrix_of(replies, "opened")
-        self._parents = root.weights(matrix_of(replies, "served"), matrix_of(replies, "tables"))
-        self._parents /= root.total_weight()
-        self._keys, self._discounted = np.empty(0, np.int64), np.zeros(1)
-        if len(cell):
-            pairs = _Pairs.unpacked(cell["words"][0], cell["pairs"][0])
-            extra = matrix_of(unpack(cell["payload"][0]), "extra").mean(axis=0)
-            discounted = pairs.customers - prior.discount
-            discounted[pairs.customers > 1] -= prior.discount * extra
-            asked = find(codes, pairs.codes)
-            keys = asked[pairs.context] << 32 | asked[pairs.word]
-            self._keys, self._discounted = keys[keys >= 0], np.append(discounted[keys >= 0], 0)
-
-    def chances(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The chains' mean prediction for pairs that are given as positions in `codes`."""
-        keys, pair = np.unique(context << 32 | word, return_inverse=True)
-        context, word = keys >> 32, keys & 0xFFFFFFFF
-        from_root = (self._backoffs.take(context, 1) * self._parents.take(word, 1)).mean(axis=0)
-        own = self._discounted[find(self._keys, keys)]
-        return ((own + from_root) / self._totals[context])[pair]
-
-
-@dataclass(frozen=True)
-class _Scorer:
-    """The steps that tasks run while scoring. Copies of cell i have addresses from `firsts[i]`."""
-
-    sampler: _Sampler
-    root: _Root
-    train_tokens: int
-    firsts: np.ndarray
-    route: Route
-
-    @staticmethod
-    def _spread(doc_ids, digests: np.ndarray) -> np.ndarray:
-        ids = doc_ids.fill_null(0).to_numpy().astype(np.uint64)
-        return (mix(mix(ids) + digests) >> 1).astype(np.int64)
-
-    def deal_pairs(
-        self, coding: WordCodes, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        copies = np.diff(self.firsts)
-        for rows, texts in document_chunks(batches, _CHUNK_BYTES):
-            sizes, context, word, cell = self.sampler.read_pairs(coding, texts)
-            digests = np.fromiter(map(zlib.crc32, texts), np.uint32)
-            doc = np.repeat(np.arange(len(texts)), sizes)
-            address = self.firsts[cell] + self._spread(rows["doc_id"], digests)[doc] % copies[cell]
-            order = group_order(address)
-            offsets = run_offsets(address[order], doc[order]).astype(np.int32)
-            heads = order[offsets[:-1]]
-            visits = {
-                "doc_id": rows["doc_id"].take(doc[heads]),
-                "digest": digests[doc[heads]],
-                "contexts": pa.ListArray.from_arrays(offsets, context[order]),
-                "words": pa.ListArray.from_arrays(offsets, word[order]),
-            }
-            yield from self.route.post(address[heads], visits).to_batches()
-
-    def ask_words(self, packets: pa.Table) -> pa.Table:
-        codes = _visited_words(packets)
-        return send(packets["address"][0].as_py(), self.sampler.shard_of(codes), {"code": codes})
-
-    def answer_words(self, shard: pa.Table, packets: pa.Table) -> pa.Table:
-        if not len(packets):
-            return packet_table(0, [], [])
-        asked = receive(packets)
-        customers = np.zeros(len(asked), np.int64)
-        opened = served = tables = np.tile(customers, (self.sampler.chains, 1))
-        if len(shard):
-            words = unpack(shard["payload"][0])
-            at = find(words["code"].to_numpy(), asked["code"].to_numpy())
-            customers = pick(words["customers"].to_numpy(), at)
-            opened, served, tables = (
-                pick(matrix_of(words, name), at) for name in ("opened", "served", "tables")
-            )
-
-        # A cell has this shard's words as contexts or as words. Zeros for the other role are free.
-        address, senders = packets["address"][0].as_py(), asked["sender"].to_numpy()
-        lines = np.divmod(np.searchsorted(self.firsts, senders, "right") - 1, self.sampler.side)
-        as_context, as_word = np.equal(lines, address % self.sampler.side)
-        roles = matrix_columns(
-            opened=opened * as_context, served=served * as_word, tables=tables * as_word
-        )
-        return send(address, senders, {"customers": customers} | roles)
-
-    def score_cell(self, packets: pa.Table, model: pa.Table) -> pa.Table:
-        """Add up, per document, the log probabilities of its pairs that lie in this cell."""
-        if not len(packets):
-            return packet_table(0, [], [])
-        codes, is_cell = _visited_words(packets), pc.is_valid(model["pairs"])
-        known = _CellModel(
-            model.filter(is_cell),
-            codes,
-            receive_replies(model.filter(pc.invert(is_cell)), self.sampler.shard_of(codes)),
-            self.root,
-        )
-        base = np.log10((known.customers + 1) / (self.train_tokens + self.root.vocabulary + 1))
-        places = pd.Index(codes)
-
-        def scored(visits: pa.Table) -> pa.Table:
-            context, word = places.get_indexer(_ends(visits)).reshape(2, -1)
-            sizes = pc.list_value_length(visits["words"]).to_numpy()
-            per_visit = partial(np.add.reduceat, indices=offsets_of(sizes)[:-1])
-            sums = {
-                "doc_id": visits["doc_id"],
-                "digest": visits["digest"],
-                "copies": per_visit(codes[word] == BOUNDARY, dtype=np.int64),
-                "n_tokens": sizes,
-                "n_known": per_visit(known.customers[word] > 0, dtype=np.int64),
-                "base_score": _fixed_point(per_visit(base[word])),
-                "score": _fixed_point(per_visit(np.log10(known.chances(context, word)))),
-            }
-            return _per_document(pa.table(sums))
-
-        sums = pa.concat_tables(map(scored, receive_in_turns(packets)))
-        homes = self._spread(sums["doc_id"], sums["digest"].to_numpy()) % self.firsts[-1]
-        return self.route.post(homes, sums)
-
-
-def _per_document(sums: pa.Table) -> pa.Table:
-    keys, names = ["doc_id", "digest"], ["copies", "n_tokens", "n_known", "base_score", "score"]
-    totals = sums.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in names])
-    return totals.select(keys + [f"{name}_sum" for name in names]).rename_columns(keys + names)
-
-
-def _add_up(packets: pa.Table) -> pa.Table:
-    return _per_document(receive(packets)).drop_columns("digest")
-
-
-def _counted(docs: DataFrame, coding: WordCodes, sampler: _Sampler) -> tuple[DataFrame, DataFrame]:
+def _counted(docs: DataFrame, coding: WordCodes, sampler: Sampler) -> tuple[DataFrame, DataFrame]:
     """The cells and the word shards."""
 
     def by_address(packets: DataFrame) -> GroupedData:
@@ -435,9 +67,9 @@ def _counted(docs: DataFrame, coding: WordCodes, sampler: _Sampler) -> tuple[Dat
         return sampler.build_cell(batches)
 
     pairs = docs.select("text").mapInArrow(partial(sampler.count_chunks, coding), PACKETS)
-    cells = stage(by_address(sampler.route.deliver(pairs)).applyInArrow(build_cell, _CELLS))
+    cells = stage(by_address(sampler.route.deliver(pairs)).applyInArrow(build_cell, CELLS))
     words = cells.select("address", "words", "pairs").mapInArrow(sampler.report_words, PACKETS)
-    return cells, stage(by_address(words).applyInArrow(lambda p: sampler.build_shard(p), _SHARDS))
+    return cells, stage(by_address(words).applyInArrow(lambda p: sampler.build_shard(p), SHARDS))
 
 
 def _total_tables(kept: DataFrame, chains: int) -> np.ndarray:
@@ -446,7 +78,7 @@ def _total_tables(kept: DataFrame, chains: int) -> np.ndarray:
 
 
 def _swept(
-    cells: DataFrame, shards: DataFrame, sampler: _Sampler, root: _Root, sweeps: int
+    cells: DataFrame, shards: DataFrame, sampler: Sampler, root: Root, sweeps: int
 ) -> DataFrame:
     """The last seatings of the cells and of the shards, which are those `at_root`.
 
@@ -454,7 +86,7 @@ def _swept(
     """
 
     def exchange(held: DataFrame, packets: DataFrame, step) -> tuple[DataFrame, DataFrame]:
-        outcome = stage(_meet(held, packets, step, _TALLIED, math.ceil(sampler.side**2 / 3)))
+        outcome = stage(_meet(held, packets, step, TALLIED, math.ceil(sampler.side**2 / 3)))
         return outcome.where("tables IS NULL").drop("tables"), outcome.where("tables IS NOT NULL")
 
     repeated, dishes = cells.select("address", "repeated_words", "repeated_pairs"), root.customers
@@ -470,12 +102,12 @@ def _swept(
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """Sampled seatings, in the checkpoint folder. Make one with `fit`."""
+    """Sampled seatings. `fit` leaves them in the checkpoint folder, and `save` keeps them."""
 
     train_tokens: int
     _coding: WordCodes
-    _sampler: _Sampler
-    _root: _Root
+    _sampler: Sampler
+    _root: Root
     _cells: DataFrame
     _seatings: DataFrame
     _shards: DataFrame
@@ -501,18 +133,44 @@ class PitmanYorModel:
             raise ValueError("At least one chain, one sweep and a fan-out of two are needed.")
         spark, size = docs.sparkSession, text_bytes(docs)
         side = math.ceil(math.sqrt(size / bytes_per_cell)) or 1
-        sampler = _Sampler(prior, chains, side, seed, Route(side**2, fan_out))
+        sampler = Sampler(prior, chains, side, seed, Route(side**2, fan_out))
         use_small_batches(spark)
         with _freeing_shuffles(spark):
             coding = learn_codes(docs, size)
             cells, shards = _counted(docs, coding, sampler)
             tokens, dishes = (n or 0 for n in cells.agg(F.sum("tokens"), F.sum("dishes")).first())
             words = shards.agg(F.sum("vocabulary")).first()[0] or 0
-            root = _Root(prior, words, np.full((chains, 1), dishes), np.full((chains, 1), words))
+            root = Root(prior, words, np.full((chains, 1), dishes), np.full((chains, 1), words))
             seatings = stage_outcome(spark, partial(_swept, cells, shards, sampler, root, sweeps))
         below, above = seatings.where("NOT at_root"), seatings.where("at_root")
         totals = dishes + _total_tables(below, chains), _total_tables(above, chains)
-        return cls(tokens, coding, sampler, _Root(prior, words, *totals), cells, below, above)
+        return cls(tokens, coding, sampler, Root(prior, words, *totals), cells, below, above)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        spark, sampler, root = self._cells.sparkSession, self._sampler, self._root
+        for name, table in zip(_TABLES, (self._cells, self._seatings, self._shards), strict=True):
+            table.write.parquet(f"{path}/{name}")
+        settings = asdict(sampler) | {
+            "train_tokens": self.train_tokens,
+            "frequent": self._coding.frequent().tolist(),
+            "root": [root.vocabulary, root.customers.tolist(), root.tables.tolist()],
+        }
+        Folder(spark, path).create_json(_SETTINGS_FILE, settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PitmanYorModel":
+        """Open what `save` wrote."""
+        stored = Folder(spark, path).read_json(_SETTINGS_FILE)
+        prior, (words, *totals) = Prior(**stored["prior"]), stored["root"]
+        settings = (stored[name] for name in ("chains", "side", "seed"))
+        return cls(
+            stored["train_tokens"],
+            WordCodes(np.array(stored["frequent"], np.uint64)),
+            Sampler(prior, *settings, Route(**stored["route"])),
+            Root(prior, words, *map(np.array, totals)),
+            *(spark.read.parquet(f"{path}/{name}") for name in _TABLES),
+        )
 
     def _copies(self, cells_needed: float) -> np.ndarray:
         """How often to copy each cell, so that a frequent pair doesn't overload one task."""
@@ -529,10 +187,11 @@ class PitmanYorModel:
         and empty texts have one token, their end. Texts that the model learned from score better
         than new ones would. Other columns are ignored.
         """
+        use_small_batches(docs.sparkSession)
         firsts = offsets_of(self._copies(text_bytes(docs) / bytes_per_cell))
         tasks = int(firsts[-1])
         route = Route(tasks, self._sampler.route.fan_out)
-        scorer = _Scorer(self._sampler, self._root, self.train_tokens, firsts, route)
+        scorer = Scorer(self._sampler, self._root, self.train_tokens, firsts, route)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         visits = texts.mapInArrow(partial(scorer.deal_pairs, self._coding), PACKETS)
         visits = route.deliver(visits).repartition(tasks, "address")
@@ -548,7 +207,7 @@ class PitmanYorModel:
 
         totals = "doc_id long, copies long, n_tokens long, n_known long, base_score double"
         sums = route.deliver(_meet(visits, model, scorer.score_cell, PACKETS, tasks))
-        sums = sums.groupBy("address").applyInArrow(_add_up, f"{totals}, score double")
+        sums = sums.groupBy("address").applyInArrow(add_up, f"{totals}, score double")
         return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).selectExpr(
             "doc_id",
             "n_tokens DIV copies AS n_tokens",

@@ -26,6 +26,9 @@ class WordCodes:
         order = np.argsort(frequent)
         self._hashes, self._ranks = frequent[order], order.astype(np.uint32) + 1
 
+    def frequent(self) -> np.ndarray:
+        return self._hashes[np.argsort(self._ranks)]
+
     def of(self, words: pa.Array) -> np.ndarray:
         distinct = words.dictionary_encode()
         hashes, place = np.unique(hash_words(distinct.dictionary), return_inverse=True)

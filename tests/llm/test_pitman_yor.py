@@ -109,10 +109,11 @@ def test_averaged_chains_match_the_enumerated_posterior(spark):
     assert found == pytest.approx(exact_scores(training, probes, prior), rel=0.03)
 
 
-def test_odd_rows_are_counted_and_scored_whole(spark):
+def test_odd_rows_are_counted_and_scored_whole_by_a_stored_model(spark, tmp_path):
     rows = odd_documents()
     docs = with_clashes(documents(spark, rows))
-    model = PitmanYorModel.fit(docs, sweeps=1, bytes_per_cell=40_000, fan_out=4)
+    PitmanYorModel.fit(docs, sweeps=1, bytes_per_cell=40_000, fan_out=4).save(str(tmp_path))
+    model = PitmanYorModel.load(spark, str(tmp_path))
     rows.append((1, "never seen"))
     scored = model.score(with_clashes(documents(spark, rows)), bytes_per_cell=10_000).collect()
     assert_same_rows([row[:4] for row in scored], counted(rows[:-1], rows))
