@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import bounded_slices, find, offsets_of
-from meterhouse.llm.texts import binary_array, hash_words, most_used, text_bytes, text_sample
+from meterhouse.llm.texts import (
+    binary_array,
+    hash_words,
+    most_used,
+    text_bytes,
+    text_sample,
+    use_small_batches,
+)
 from meterhouse.operators.staging import scratch_scope, stage
 from meterhouse.session import shuffle_partitions
 
@@ -35,7 +42,7 @@ _LONGEST_DICTIONARY_WORD = 32
 _PLACE_BITS = 8
 _LONGEST_FOLDED_WORD = 1 << _PLACE_BITS
 _BUCKET_SHIFT = 7
-_ITEMS_AT_ONCE = 500_000
+_ITEMS_AT_ONCE = 250_000
 
 
 def _literal(value, ddl: str) -> Column:
@@ -221,6 +228,7 @@ class ByteBpe:
         stay. The dictionary holds at most `dictionary_words` words, the most frequent in about
         `sample_bytes` of text. Words of over 256 bytes are merged with a heap, to the same ids.
         """
+        use_small_batches(docs.sparkSession)
         dictionary = self._dictionary(docs, dictionary_words, sample_bytes)
 
         @F.arrow_udf("struct<runs: array<array<int>>, unknown: array<binary>>")
