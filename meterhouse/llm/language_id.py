@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import find, mix, offsets_of, pick, ranges
-from meterhouse.llm.texts import binary_array, document_chunks, hash_fraction, text_chunks
+from meterhouse.llm.texts import (
+    binary_array,
+    document_chunks,
+    hash_fraction,
+    text_chunks,
+    use_small_batches,
+)
 from meterhouse.operators.staging import local_table, scratch_scope, stage
 
 UNDETERMINED = "und"
@@ -297,6 +303,7 @@ class LanguageIdentifier:
         """
         if order < 2:
             raise ValueError("The order must be at least 2.")
+        use_small_batches(docs.sparkSession)
         with scratch_scope():
             sample = stage(_balanced_sample(docs, sample_bytes))
             models = _train(sample.where("NOT held_back"), order)
