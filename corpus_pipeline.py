@@ -6,7 +6,6 @@ first stage; given to a later one, they are treated as its operator describes.
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,11 +66,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, through Parquet in the session's checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage_outcome(spark, partial(apply_stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`, through Parquet in the session's checkpoint folder.
+
+    A stage's output is freed as soon as that of the next one is written.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return stage_outcome(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def main(argv: list[str] | None = None) -> None:
