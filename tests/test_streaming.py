@@ -149,9 +149,10 @@ def test_a_file_that_was_written_ten_days_ago_is_taken(spark, tmp_path, kind):
         for file in set(Path(job.inbox).iterdir()) - before:
             os.utime(file, (time.time() - days_old * 86_400,) * 2)
         job.catch_up()
-        return job.result().count()
+        return set(job.result().collect())
 
-    assert rows_after(1, days_old=0) < rows_after(2, days_old=10)
+    earlier = rows_after(1, days_old=0)
+    assert rows_after(2, days_old=10) - earlier
 
 
 def test_a_bill_is_in_quarantine_once_while_its_last_version_is_bad(spark, tmp_path):
