@@ -38,8 +38,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DICTIONARY_WORDS = 1 << 20
 SAMPLE_BYTES = 256 << 20
 
-_LONGEST_DICTIONARY_WORD = 32
-_PLACE_BITS = 8
+_PLACE_BITS = 6
 _LONGEST_FOLDED_WORD = 1 << _PLACE_BITS
 _BUCKET_SHIFT = 7
 _ITEMS_AT_ONCE = 250_000
@@ -208,7 +207,7 @@ class ByteBpe:
     def _dictionary(self, docs: DataFrame, most_words: int, sample_bytes: int) -> _Dictionary:
         sample = text_sample(docs, sample_bytes, text_bytes(docs))
         words = sample.select(F.explode(self._words()).alias("word"))
-        short = words.where(F.octet_length("word") <= _LONGEST_DICTIONARY_WORD)
+        short = words.where(F.octet_length("word") <= _LONGEST_FOLDED_WORD)
         with scratch_scope():
             counts = stage(short.groupBy("word").agg(F.count("*").alias("uses")).where("uses > 1"))
             chosen = most_used(counts, most_words).select(F.col("word").cast("binary"))
@@ -226,7 +225,7 @@ class ByteBpe:
 
         Null and empty texts have no tokens, repeated rows are each encoded, and other columns
         stay. The dictionary holds at most `dictionary_words` words, the most frequent in about
-        `sample_bytes` of text. Words of over 256 bytes are merged with a heap, to the same ids.
+        `sample_bytes` of text. Words of over 64 bytes are merged with a heap, to the same ids.
         """
         use_small_batches(docs.sparkSession)
         dictionary = self._dictionary(docs, dictionary_words, sample_bytes)

@@ -38,7 +38,7 @@ def test_ties_and_ranks_in_any_order(spark, dictionary_words):
     pieces = sorted({bytes(draw.choices(b"abc", k=draw.randint(2, 5))) for _ in range(90)})
     draw.shuffle(pieces)
     ranks = BYTES | {piece: rank for rank, piece in enumerate(pieces, 256)}
-    sizes = [*range(1, 30)] * 6 + [256, 257, 900]
+    sizes = [*range(1, 30)] * 6 + [63, 64, 65, 256, 257, 900]
     words = ["".join(draw.choices("aabc", k=size)) for size in sizes]
     rows = list(enumerate([*words, *map(bytes.decode, pieces), "a" * 9, "a" * 9]))
     found = ByteBpe(ranks).encode(documents(spark, rows), dictionary_words).collect()
