@@ -149,10 +149,9 @@ class _ShardSearch:
         seeds = self._graph.descend(vectors, self._beam, self._in_range)
         own = find(self._nodes, nodes)
         seeds = np.column_stack([seeds, np.where(own < 0, seeds[:, 0], own)])
-        linked = self._graph.expand(vectors, seeds, self._in_range) >= self._threshold
+        query, member, cosine = self._graph.expand(vectors, seeds, self._in_range)
 
-        query, member = np.nonzero(linked)
-        counts_here = member > own[query]
+        counts_here = (cosine >= self._threshold) & (member > own[query])
         for earlier in self._earlier_clusters(queries, -2).T:
             for theirs in self._earlier.T:
                 counts_here &= earlier[query] != theirs[member]
@@ -160,7 +159,7 @@ class _ShardSearch:
         np.add.at(self._links, member, queries["copies"].to_numpy()[query])
         finders, firsts, finder = np.unique(query, return_index=True, return_inverse=True)
         unite(self._labels, member, member[firsts][finder])
-        links = np.add.reduceat(self._copies[member], firsts)
+        links = np.bincount(finder, self._copies[member]).astype(np.int64)
         return self._findings(nodes[finders], links, self._labels[member[firsts]])
 
     def tally(self) -> pa.RecordBatch:

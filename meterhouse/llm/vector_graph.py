@@ -6,8 +6,12 @@ Node" (2019). Adjacency lists are rows of positions, padded with the node's own
 
 import numpy as np
 
+from meterhouse.llm.arrays import run_offsets
+
 _NEAR_CANDIDATES = 48
 _FAR_CANDIDATES = 16
+# A matrix product yields cosines about this many times faster than pairs taken one by one.
+_PRODUCT_SPEEDUP = 30
 
 
 def medoid(vectors: np.ndarray) -> int:
@@ -23,7 +27,8 @@ def build_graph(vectors: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     """
     size, vectors = len(vectors), vectors.astype(np.float32)
     nodes = np.arange(size)
-    distances = 1 - vectors @ vectors.T
+    distances = -vectors @ vectors.T
+    distances += 1
     near = min(_NEAR_CANDIDATES, size - 1)
     far = np.random.default_rng(0).integers(size, size=(size, _FAR_CANDIDATES))
     candidates = np.hstack([np.argpartition(distances, near, axis=1)[:, : near + 1], far])
@@ -35,7 +40,8 @@ def build_graph(vectors: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     for slot in range(degree):
         taken = np.where(left.any(axis=1), candidates[nodes, left.argmax(axis=1)], nodes)[:, None]
         # Cosine distance is half the squared distance, so alpha is squared too.
-        left &= (alpha**2 * distances[taken, candidates] > from_node) & (candidates != taken)
+        left &= alpha**2 * distances.take(taken * size + candidates) > from_node
+        left &= candidates != taken
         edges[:, slot] = taken[:, 0]
     return edges
 
@@ -46,9 +52,11 @@ class Graph:
     def __init__(self, vectors: np.ndarray, edges: np.ndarray):
         self._vectors, self._coarse, self._edges = vectors, vectors.astype(np.float32), edges
         self._start = medoid(vectors)
-        self._adjacent = np.zeros((len(vectors), len(vectors)), bool)
-        self._adjacent[np.arange(len(vectors))[:, None], edges] = True
-        self._adjacent |= self._adjacent.T
+        adjacent = np.zeros((-(-len(vectors) // 64) * 64,) * 2, bool)
+        nodes = np.arange(len(vectors))[:, None]
+        adjacent[nodes, edges] = adjacent[edges, nodes] = True
+        # Row k holds, for every node, the bits of its neighbours among nodes 64 k to 64 k + 63.
+        self._neighbours = np.packbits(adjacent, axis=1).view(np.uint64).T.copy()
 
     def descend(self, queries: np.ndarray, beam: int, enough: float) -> np.ndarray:
         """Greedy search from the medoid: each query's `beam` best nodes, best first.
@@ -69,31 +77,37 @@ class Graph:
             reached = self._edges[nodes[active, best]]
             fresh = ~seen[active[:, None], reached]
             seen[active[:, None], reached] = True
-            measured = (self._coarse[reached] @ queries[active, :, None])[..., 0]
+            measured = (self._coarse.take(reached, 0) @ queries[active, :, None])[..., 0]
             news = reached, np.where(fresh, measured, -np.inf), fresh
             order = np.argsort(-np.hstack([cosines[active], news[1]]), axis=1)[:, :beam]
             for state, new in zip((nodes, cosines, waiting), news, strict=True):
                 state[active] = np.take_along_axis(np.hstack([state[active], new]), order, axis=1)
         return nodes
 
-    def expand(self, queries: np.ndarray, seeds: np.ndarray, least: float) -> np.ndarray:
+    def _cosines(self, queries: np.ndarray, query: np.ndarray, node: np.ndarray) -> np.ndarray:
+        if len(query) * _PRODUCT_SPEEDUP > len(queries) * len(self._vectors):
+            return (queries @ self._vectors.T)[query, node]
+        return np.einsum("ij,ij->i", queries.take(query, 0), self._vectors.take(node, 0))
+
+    def expand(self, queries: np.ndarray, seeds: np.ndarray, least: float) -> list[np.ndarray]:
         """Widen each search from its seeds for as long as nodes have a cosine of at least `least`.
 
-        Edges are followed both ways. Returns the cosines, in double precision, of all the nodes
-        that a query reached, and minus infinity for the others.
+        Edges are followed both ways. Returns the query, the node and their cosine, in double
+        precision, for each such node that a query reached.
         """
-        cosines = np.full((len(queries), len(self._vectors)), -np.inf)
-        fresh = np.zeros(cosines.shape, bool)
+        fresh = np.zeros((len(queries), len(self._vectors)), bool)
         fresh[np.arange(len(queries))[:, None], seeds] = True
-        rows = np.arange(len(queries))
-        while len(rows):
-            columns = np.flatnonzero(fresh.any(axis=0))
-            block, fresh = np.ix_(rows, columns), fresh[:, columns]
-            measured = np.where(fresh, queries[rows] @ self._vectors[columns].T, cosines[block])
-            cosines[block], inside = measured, fresh & (measured >= least)
-            going, used = inside.any(axis=1), inside.any(axis=0)
-            steps = self._adjacent[columns[used]].astype(np.float32)
-            rows = rows[going]
-            fresh = inside[np.ix_(going, used)].astype(np.float32) @ steps > 0
-            fresh &= np.isneginf(cosines[rows])
-        return cosines
+        reached, found = fresh.copy(), []
+        while fresh.any():
+            query, node = np.divmod(np.flatnonzero(fresh), len(self._vectors))
+            cosine = self._cosines(queries, query, node)
+            query, node, cosine = (values[cosine >= least] for values in (query, node, cosine))
+            found.append((query, node, cosine))
+
+            firsts = run_offsets(query)[:-1]
+            steps = np.zeros((len(queries), len(self._neighbours)), np.uint64)
+            for column, bits in enumerate(self._neighbours):
+                steps[query[firsts], column] = np.bitwise_or.reduceat(bits[node], firsts)
+            fresh = np.unpackbits(steps.view(np.uint8), axis=1, count=fresh.shape[1]) > reached
+            reached |= fresh
+        return [np.concatenate(values) for values in zip(*found, strict=True)]
