@@ -13,6 +13,7 @@ import base64
 import heapq
 import json
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -42,6 +43,7 @@ _PLACE_BITS = 6
 _LONGEST_FOLDED_WORD = 1 << _PLACE_BITS
 _BUCKET_SHIFT = 7
 _ITEMS_AT_ONCE = 250_000
+_ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
 def _literal(value, ddl: str) -> Column:
@@ -78,17 +80,30 @@ def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
+def _pack_dictionary(
+    ranks: dict[bytes, int], folded: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Sort encoded words by their hashes and compress them into one value."""
+    # A word that is a piece is that one token, even if no merges lead to it, so pieces come first.
+    whole = pa.record_batch([list(ranks), [[n] for n in ranks.values()]], schema=_ENTRIES)
+    entries = pa.concat_batches([whole, *(batch.cast(_ENTRIES) for batch in folded)])
+    order = np.argsort(hash_words(entries["word"]), kind="stable")
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, _ENTRIES, options=options) as writer:
+        writer.write_batch(entries.take(order))
+    yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+
 class _Dictionary:
     """Encoded words, for tasks to turn a text into runs of ids and the unknown words between."""
 
-    def __init__(self, entries: pa.Table, ranks: dict[bytes, int]):
-        # A word that is a piece is that one token, even if no merges lead to it.
-        whole = pa.table({"word": list(ranks), "ids": [[rank] for rank in ranks.values()]})
-        entries = pa.concat_tables([whole.cast(entries.schema), entries])
-        hashes = hash_words(entries["word"].combine_chunks())
-        order = np.argsort(hashes, kind="stable")
-        self._hashes, self._ranks = hashes[order], ranks
-        self._words, self._ids = (column.combine_chunks() for column in entries.take(order).columns)
+    def __init__(self, packed: bytes, ranks: dict[bytes, int]):
+        pa.default_memory_pool().release_unused()
+        (entries,) = pa.ipc.open_stream(packed, memory_pool=pa.system_memory_pool())
+        self._ranks, self._words, self._ids = ranks, entries["word"], entries["ids"]
+        firsts = range(0, len(entries), _ITEMS_AT_ONCE)
+        parts = [hash_words(self._words.slice(first, _ITEMS_AT_ONCE)) for first in firsts]
+        self._hashes = np.concatenate(parts)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, or null for those that are left to the fold."""
@@ -204,16 +219,20 @@ class ByteBpe:
     def _words(self) -> Column:
         return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){self.pattern}"), 0)
 
-    def _dictionary(self, docs: DataFrame, most_words: int, sample_bytes: int) -> _Dictionary:
+    def _dictionary(self, docs: DataFrame, most_words: int, sample_bytes: int) -> bytes:
+        """At most `most_words` frequent words with their ids, packed for `_Dictionary`."""
         sample = text_sample(docs, sample_bytes, text_bytes(docs))
         words = sample.select(F.explode(self._words()).alias("word"))
         short = words.where(F.octet_length("word") <= _LONGEST_FOLDED_WORD)
         with scratch_scope():
             counts = stage(short.groupBy("word").agg(F.count("*").alias("uses")).where("uses > 1"))
             chosen = most_used(counts, most_words).select(F.col("word").cast("binary"))
+            # Spark runs no Python on an empty partition, so one word is always there.
+            chosen = chosen.union(docs.sparkSession.sql("SELECT X'20'"))
             chosen = chosen.repartition(min(shuffle_partitions(docs.sparkSession), 16))
-            entries = chosen.withColumn("ids", self._fold(F.col("word"))).toArrow()
-        return _Dictionary(entries, self.ranks)
+            entries = chosen.withColumn("ids", self._fold(F.col("word"))).repartition(1)
+            packed = entries.mapInArrow(partial(_pack_dictionary, self.ranks), "packed binary")
+            return bytes(packed.collect()[0][0])
 
     def encode(
         self,
@@ -228,10 +247,11 @@ class ByteBpe:
         `sample_bytes` of text. Words of over 64 bytes are merged with a heap, to the same ids.
         """
         use_small_batches(docs.sparkSession)
-        dictionary = self._dictionary(docs, dictionary_words, sample_bytes)
+        packed, ranks = self._dictionary(docs, dictionary_words, sample_bytes), self.ranks
 
         @F.arrow_udf("struct<runs: array<array<int>>, unknown: array<binary>>")
         def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            dictionary = _Dictionary(packed, ranks)
             for texts in batches:
                 for rows in _slices(texts):
                     yield dictionary.outline(texts[rows])
