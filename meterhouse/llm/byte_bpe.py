@@ -229,8 +229,9 @@ class ByteBpe:
             chosen = most_used(counts, most_words).select(F.col("word").cast("binary"))
             # Spark runs no Python on an empty partition, so one word is always there.
             chosen = chosen.union(docs.sparkSession.sql("SELECT X'20'"))
-            chosen = chosen.repartition(min(shuffle_partitions(docs.sparkSession), 16))
-            entries = chosen.withColumn("ids", self._fold(F.col("word"))).repartition(1)
+            # The fold gets a plan without shuffles, as Spark prints its literal anew after each.
+            chosen = stage(chosen.repartition(min(shuffle_partitions(docs.sparkSession), 16)))
+            entries = stage(chosen.withColumn("ids", self._fold(F.col("word")))).coalesce(1)
             packed = entries.mapInArrow(partial(_pack_dictionary, self.ranks), "packed binary")
             return bytes(packed.collect()[0][0])
 
