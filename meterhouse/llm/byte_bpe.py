@@ -11,15 +11,16 @@ text is shuffled, and the dictionary changes only the speed, never the ids.
 
 import base64
 import heapq
-import json
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import bounded_slices, find, offsets_of
@@ -31,7 +32,7 @@ from meterhouse.llm.texts import (
     text_sample,
     use_small_batches,
 )
-from meterhouse.operators.staging import scratch_scope, stage
+from meterhouse.operators.staging import local_table, scratch_scope, stage
 from meterhouse.session import shuffle_partitions
 
 # Contractions, then runs of letters, of digits and of other signs with a blank before, then blanks.
@@ -46,9 +47,21 @@ _ITEMS_AT_ONCE = 250_000
 _ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
-def _literal(value, ddl: str) -> Column:
-    """A large constant. Spark parses the JSON once, while it optimises the plan."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), ddl)
+@contextmanager
+def _large_literal(spark: SparkSession, value, ddl: str) -> Iterator[Column]:
+    """A constant for the DataFrames made in this block, which keep it afterwards.
+
+    Spark turns a session variable into a literal that is one block of bytes. With `lit`, every
+    entry would be an object that each task reads anew and each plan description spells out.
+    """
+    name = f"literal_{uuid.uuid4().hex}"
+    spark.sql(f"DECLARE VARIABLE {name} {ddl}")
+    try:
+        row = local_table(spark, [(value,)], f"value {ddl}")
+        spark.sql(f"SET VARIABLE ({name}) = (SELECT value FROM {{row}})", row=row)
+        yield F.col(name)
+    finally:
+        spark.sql(f"DROP TEMPORARY VARIABLE {name}")
 
 
 def _slices(lists: pa.ListArray) -> Iterator[slice]:
@@ -144,6 +157,7 @@ class ByteBpe:
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
         self.ranks, self.pattern = ranks, pattern
         self.pieces: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        self._buckets = len(self.pieces) | 1
         for piece, rank in ranks.items():
             self.pieces[rank] = piece
 
@@ -160,7 +174,7 @@ class ByteBpe:
         Spark searches a map from its start, so pairs are hashed into buckets. The hash is one to
         one for a given right id, which can therefore be the key.
         """
-        buckets = [{} for _ in range(len(self.pieces) | 1)]
+        buckets = [{} for _ in range(self._buckets)]
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
                 left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
@@ -168,18 +182,16 @@ class ByteBpe:
                     buckets[((left << _BUCKET_SHIFT) + right) % len(buckets)][right] = rank
         return buckets
 
-    def _fold(self, word: Column) -> Column:
+    def _fold(self, word: Column, rank_map: Column) -> Column:
         """The ids of a binary word. Of equally ranked pairs, the leftmost merges first."""
-        buckets = self._rank_buckets()
-        rank_map = _literal(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
-        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        byte_ids = F.lit([self.ranks[bytes([byte])] for byte in range(256)])
 
         def after(parts: Column, skipped: Column | int) -> Column:
             return F.slice(parts, skipped + 1, _LONGEST_FOLDED_WORD)
 
         def merge_lowest(parts: Column, _: Column) -> Column:
             def rank_and_place(right: Column, place: Column) -> Column:
-                bucket = (F.shiftleft(parts[place], _BUCKET_SHIFT) + right) % len(buckets)
+                bucket = (F.shiftleft(parts[place], _BUCKET_SHIFT) + right) % self._buckets
                 return F.shiftleft(rank_map[bucket][right], _PLACE_BITS).bitwiseOR(place)
 
             def merge(best: Column) -> Column:
@@ -219,7 +231,9 @@ class ByteBpe:
     def _words(self) -> Column:
         return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){self.pattern}"), 0)
 
-    def _dictionary(self, docs: DataFrame, most_words: int, sample_bytes: int) -> bytes:
+    def _dictionary(
+        self, docs: DataFrame, rank_map: Column, most_words: int, sample_bytes: int
+    ) -> bytes:
         """At most `most_words` frequent words with their ids, packed for `_Dictionary`."""
         sample = text_sample(docs, sample_bytes, text_bytes(docs))
         words = sample.select(F.explode(self._words()).alias("word"))
@@ -229,11 +243,27 @@ class ByteBpe:
             chosen = most_used(counts, most_words).select(F.col("word").cast("binary"))
             # Spark runs no Python on an empty partition, so one word is always there.
             chosen = chosen.union(docs.sparkSession.sql("SELECT X'20'"))
-            # The fold gets a plan without shuffles, as Spark prints its literal anew after each.
-            chosen = stage(chosen.repartition(min(shuffle_partitions(docs.sparkSession), 16)))
-            entries = stage(chosen.withColumn("ids", self._fold(F.col("word")))).coalesce(1)
-            packed = entries.mapInArrow(partial(_pack_dictionary, self.ranks), "packed binary")
-            return bytes(packed.collect()[0][0])
+            chosen = chosen.repartition(min(shuffle_partitions(docs.sparkSession), 16))
+            entries = stage(chosen.withColumn("ids", self._fold(F.col("word"), rank_map)))
+            pack = partial(_pack_dictionary, self.ranks)
+            return bytes(entries.coalesce(1).mapInArrow(pack, "packed binary").collect()[0][0])
+
+    def _token_ids(self, packed: bytes, rank_map: Column) -> Column:
+        """The ids of `text`: looked up for the words of a packed dictionary, else folded."""
+        ranks = self.ranks
+
+        @F.arrow_udf("struct<runs: array<array<int>>, unknown: array<binary>>")
+        def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            dictionary = _Dictionary(packed, ranks)
+            for texts in batches:
+                for rows in _slices(texts):
+                    yield dictionary.outline(texts[rows])
+
+        def completed(run: Column, word: Column) -> Column:
+            return F.array(run, F.coalesce(self._fold(word, rank_map), F.array()))
+
+        parts = outline(self._words())
+        return F.flatten(F.flatten(F.zip_with(parts["runs"], parts["unknown"], completed)))
 
     def encode(
         self,
@@ -247,19 +277,8 @@ class ByteBpe:
         stay. The dictionary holds at most `dictionary_words` words, the most frequent in about
         `sample_bytes` of text. Words of over 64 bytes are merged with a heap, to the same ids.
         """
-        use_small_batches(docs.sparkSession)
-        packed, ranks = self._dictionary(docs, dictionary_words, sample_bytes), self.ranks
-
-        @F.arrow_udf("struct<runs: array<array<int>>, unknown: array<binary>>")
-        def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            dictionary = _Dictionary(packed, ranks)
-            for texts in batches:
-                for rows in _slices(texts):
-                    yield dictionary.outline(texts[rows])
-
-        def completed(run: Column, word: Column) -> Column:
-            return F.array(run, F.coalesce(self._fold(word), F.array()))
-
-        parts = outline(self._words())
-        ids = F.flatten(F.flatten(F.zip_with(parts["runs"], parts["unknown"], completed)))
-        return docs.withColumn("token_ids", ids)
+        spark = docs.sparkSession
+        use_small_batches(spark)
+        with _large_literal(spark, self._rank_buckets(), "array<map<int, int>>") as rank_map:
+            packed = self._dictionary(docs, rank_map, dictionary_words, sample_bytes)
+            return docs.withColumn("token_ids", self._token_ids(packed, rank_map))

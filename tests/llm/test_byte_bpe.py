@@ -1,9 +1,11 @@
 import hashlib
 import random
+import re
 import struct
 
 import pytest
 import tiktoken
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from meterhouse.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
@@ -55,6 +57,16 @@ def test_decoding_null_and_unknown_ids_and_encoding_nothing(spark):
         ByteBpe({b"a": 0})
 
 
+def test_the_rank_map_neither_swells_the_plan_nor_stays_in_the_session(spark, capsys):
+    encoded = read_tokenizer().encode(documents(spark, [(1, prose(1, 20))]))
+    encoded.explain("formatted")
+    assert len(capsys.readouterr().out) < 20_000
+    encoded.explain("extended")
+    name = re.search(r"literal_[0-9a-f]{32}", capsys.readouterr().out)[0]
+    with pytest.raises(AnalysisException):
+        spark.sql(f"SELECT {name}")
+
+
 def test_digests_of_a_corpus(spark, small_dir):
     encode, expected = library(read_tokenizer().ranks).encode_ordinary, []
     for row in read_table(spark, small_dir, "documents").collect():
