@@ -3,14 +3,17 @@
 1. Equal vectors become one node, named by their 64-bit hash, which joins its nearest clusters.
 2. Each cluster shard builds a graph, and a node's adjacency lists from all its shards are united.
 3. In each shard, every node searches greedily from the medoid and then widens the search through
-   all nodes in range. Links are verified in double precision, and counted in the first cluster
-   that both ends share. Tasks return counts and spanning links, never all pairs.
+   all nodes in range. Links are verified in double precision, and kept whichever shard finds them.
 4. Some nodes are compared with all others to audit the recall, and the search is repeated with
    more overlap if that falls short.
 
-A cluster that a crowd of similar vectors overfills is cut into several shards, and its nodes
-search each other's shards too. Their exact link counts take work that is quadratic in the crowd,
-but it is spread over tasks of bounded memory.
+A node with more links in a shard than it has edges is dense, and is compared with all members of
+its shards. Every cluster that both ends share then finds such a link, so the first one counts it
+and returns only spanning links, never all pairs of a crowd.
+
+A cluster that a crowd of similar vectors overfills is cut into several shards, and its nodes are
+compared with all members of each other's shards. Their exact link counts take work that is
+quadratic in the crowd, but it is spread over tasks of bounded memory.
 """
 
 import logging
@@ -40,6 +43,7 @@ _QUERIES_AT_ONCE = 512
 _CLUSTERING_STEPS = 12
 _MOST_ATTEMPTS = 3
 _SHARD = ["cluster", "dimensions", "part"]
+_FOUND = "node long, links long, partner long, single boolean"
 
 
 @dataclass(frozen=True)
@@ -126,6 +130,7 @@ class _ShardSearch:
         self._threshold, self._beam = threshold, settings.beam
         self._in_range = 1 - (1 - threshold) * settings.reach**2 - 1e-6
         self._nodes, self._copies = (self.members[name].to_numpy() for name in ("node", "copies"))
+        self._dense = self.members["dense"].to_numpy()
         self._earlier = self._earlier_clusters(self.members, -1)
         self._links = np.zeros(len(members), np.int64)
         self._labels = np.arange(len(members))
@@ -143,32 +148,56 @@ class _ShardSearch:
         clusters = _matrix(rows["clusters"])
         return np.where(clusters < rows["cluster"][0].as_py(), clusters, filler)
 
-    def search(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+    def _linked(self, vectors: np.ndarray, own: np.ndarray, exact: np.ndarray) -> list[np.ndarray]:
+        """The query and member of each link. Queries that aren't `exact` walk the graph."""
+        compared, walking = np.flatnonzero(exact), np.flatnonzero(~exact)
+        query, member, _ = self._graph.compare(vectors[compared], self._threshold)
+        query = compared[query]
+        if len(walking):
+            seeds = self._graph.descend(vectors[walking], self._beam, self._in_range)
+            seeds = np.column_stack([seeds, own[walking]])
+            walker, reached, cosine = self._graph.expand(vectors[walking], seeds, self._in_range)
+            query = np.append(query, walking[walker[cosine >= self._threshold]])
+            member = np.append(member, reached[cosine >= self._threshold])
+        others = member != own[query]
+        return [query[others], member[others]]
+
+    def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Link the queries, which are members or visitors from another shard of the cluster."""
-        nodes, vectors = queries["node"].to_numpy(), _unit_vectors(queries["embedding"])
-        seeds = self._graph.descend(vectors, self._beam, self._in_range)
+        nodes, copies, dense = (np.asarray(queries[name]) for name in ("node", "copies", "dense"))
         own = find(self._nodes, nodes)
-        seeds = np.column_stack([seeds, np.where(own < 0, seeds[:, 0], own)])
-        query, member, cosine = self._graph.expand(vectors, seeds, self._in_range)
+        exact = dense | (own < 0)
+        query, member = self._linked(_unit_vectors(queries["embedding"]), own, exact)
+
+        single = ~(dense[query] | self._dense[member])
+        one, other = query[single], member[single]
+        yield self._rows(nodes[one], self._copies[other], self._nodes[other], single=True)
+        yield self._rows(self._nodes[other], copies[one], nodes[one], single=True)
 
-        counts_here = (cosine >= self._threshold) & (member > own[query])
+        # Two dense members find each other, and the lower one counts their link.
+        counts_here = ~single & exact[query] & (~self._dense[member] | (member > own[query]))
         for earlier in self._earlier_clusters(queries, -2).T:
             for theirs in self._earlier.T:
                 counts_here &= earlier[query] != theirs[member]
         query, member = query[counts_here], member[counts_here]
-        np.add.at(self._links, member, queries["copies"].to_numpy()[query])
+        np.add.at(self._links, member, copies[query])
         finders, firsts, finder = np.unique(query, return_index=True, return_inverse=True)
         unite(self._labels, member, member[firsts][finder])
         links = np.bincount(finder, self._copies[member]).astype(np.int64)
-        return self._findings(nodes[finders], links, self._labels[member[firsts]])
+        yield self._rows(nodes[finders], links, self._nodes[self._labels[member[firsts]]])
 
     def tally(self) -> pa.RecordBatch:
-        """What all the searches found for the members."""
+        """What all the searches counted for the members."""
         found = self._links > 0
-        return self._findings(self._nodes[found], self._links[found], self._labels[found])
+        return self._rows(self._nodes[found], self._links[found], self._nodes[self._labels[found]])
 
-    def _findings(self, nodes: np.ndarray, links: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"node": nodes, "links": links, "partner": self._nodes[labels]})
+    @staticmethod
+    def _rows(nodes, links, partners, single: bool = False) -> pa.RecordBatch:
+        """A `single` row is one end of one link, which other shards may report too."""
+        singles = np.full(len(nodes), single)
+        return pa.record_batch(
+            {"node": nodes, "links": links, "partner": partners, "single": singles}
+        )
 
 
 def _findings(placed: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
@@ -185,11 +214,13 @@ def _findings(placed: DataFrame, threshold: float, settings: GraphSettings) -> D
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
-        edges = build_graph(_unit_vectors(shard["embedding"]), settings.degree, settings.alpha)
+        vectors = _unit_vectors(shard["embedding"]).astype(np.float32)
+        dense = (vectors @ vectors.T >= threshold).sum(axis=1) - 1 > settings.degree
+        edges = build_graph(vectors, settings.degree, settings.alpha)
         edges = pa.FixedSizeListArray.from_arrays(
             shard["node"].to_numpy()[edges.ravel()], settings.degree
-        )
-        return pa.table({"node": shard["node"], "edges": edges.cast(pa.list_(pa.int64()))})
+        ).cast(pa.list_(pa.int64()))
+        return pa.table({"node": shard["node"], "edges": edges, "dense": dense})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Members come first and are held; any number of visitors then streams past them."""
@@ -199,16 +230,19 @@ def _findings(placed: DataFrame, threshold: float, settings: GraphSettings) -> D
             if batch["visitor"].true_count:
                 visitors = [batch.filter(batch["visitor"])]
                 break
+        if not any(map(len, members)):
+            return
         shard = _ShardSearch(pa.Table.from_batches(members), threshold, settings)
         for batch in chain(shard.members.to_batches(), visitors, batches):
             for first in range(0, len(batch), _QUERIES_AT_ONCE):
-                yield shard.search(batch.slice(first, _QUERIES_AT_ONCE))
+                yield from shard.search(batch.slice(first, _QUERIES_AT_ONCE))
         yield shard.tally()
 
     shards = in_shards(placed).select(*_SHARD, "node", "embedding").repartition(tasks, *_SHARD)
-    lists = shards.groupBy(*_SHARD).applyInArrow(build, "node long, edges array<long>")
+    lists = shards.groupBy(*_SHARD).applyInArrow(build, "node long, edges array<long>, dense boolean")
     united = F.array_distinct(F.flatten(F.array_sort(F.collect_list("edges")))).alias("edges")
-    graph = in_shards(placed.join(lists.groupBy("node").agg(united), "node"))
+    lists = lists.groupBy("node").agg(united, F.bool_or("dense").alias("dense"))
+    graph = in_shards(placed.join(lists, "node"))
 
     visits = graph.withColumn("visit", F.explode(F.sequence("part", F.col("parts") - 1)))
     visitor = F.col("visit") != F.col("part")
@@ -216,8 +250,8 @@ def _findings(placed: DataFrame, threshold: float, settings: GraphSettings) -> D
         {"visitor": visitor, "edges": F.when(~visitor, F.col("edges")), "part": F.col("visit")}
     )
     visits = visits.repartition(tasks, *_SHARD).sortWithinPartitions(*_SHARD, "visitor")
-    found = visits.groupBy(*_SHARD).applyInArrow(search, "node long, links long, partner long")
-    return stage(found)
+    found = stage(visits.groupBy(*_SHARD).applyInArrow(search, _FOUND))
+    return found.where("NOT single").union(stage(found.where("single").distinct())).drop("single")
 
 
 def _true_links(nodes: DataFrame, queries: pa.Table, threshold: float) -> int:

@@ -84,6 +84,12 @@ class Graph:
                 state[active] = np.take_along_axis(np.hstack([state[active], new]), order, axis=1)
         return nodes
 
+    def compare(self, queries: np.ndarray, least: float) -> list[np.ndarray]:
+        """Like `expand`, but exact: each query is compared with every node."""
+        cosines = queries @ self._vectors.T
+        query, node = np.nonzero(cosines >= least)
+        return [query, node, cosines[query, node]]
+
     def _cosines(self, queries: np.ndarray, query: np.ndarray, node: np.ndarray) -> np.ndarray:
         if len(query) * _PRODUCT_SPEEDUP > len(queries) * len(self._vectors):
             return (queries @ self._vectors.T)[query, node]

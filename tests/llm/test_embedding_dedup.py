@@ -1,7 +1,9 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from meterhouse.llm import embedding_dedup
 from meterhouse.llm.embedding_dedup import GraphSettings, embedding_groups
 from meterhouse.llm.vector_graph import Graph, build_graph
 from meterhouse.operators.staging import local_table
@@ -28,6 +30,24 @@ def planted() -> np.ndarray:
     return np.vstack([loners, pairs, chain, crowd, np.tile(loners[7], (40, 1))])
 
 
+def pairs_beside_a_crowd(pairs: int, crowd: int, cosine: float, loners: int = 0) -> np.ndarray:
+    """The ends of pairs at exactly this cosine, then a crowd of near copies, then loners."""
+    random = np.random.default_rng(2)
+    ones, aside = unit(random.normal(size=(pairs, 64))), random.normal(size=(pairs, 64))
+    aside = unit(aside - (aside * ones).sum(axis=1, keepdims=True) * ones)
+    others = cosine * ones + math.sqrt(1 - cosine**2) * aside
+    copies = unit(random.normal(size=(1, 64))) + random.normal(size=(crowd, 64)) * 0.01
+    return np.vstack([ones, others, copies, random.normal(size=(loners, 64))])
+
+
+def found_and_true_links(spark, vectors: np.ndarray, settings: GraphSettings) -> tuple:
+    """Each vector's links as found and by brute force, and the audited recall."""
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    rows = sorted(embedding_groups(table, settings=settings).collect())
+    true = (unit(vectors) @ unit(vectors).T >= 0.95).sum(axis=1) - 1
+    return np.array([row.n_links for row in rows]), true, rows[0].audited_recall
+
+
 def test_pruning_keeps_one_edge_per_direction():
     angles = np.array([0.0, 0.1, 0.2, 0.3, -0.15, -0.3])
     edges = build_graph(np.column_stack([np.cos(angles), np.sin(angles)]), degree=4, alpha=1.2)
@@ -66,6 +86,15 @@ def test_a_failed_audit_widens_the_search(spark, caplog):
     assert sum("audited links" in message for message in caplog.messages) > 1
 
 
+def test_pairs_in_clusters_that_a_crowd_overfills_are_linked_once(spark, monkeypatch):
+    both = F.array(F.lit(0), F.lit(1)).cast("array<long>")
+    monkeypatch.setattr(embedding_dedup, "_nearest_clusters", lambda *_: both)
+    vectors = pairs_beside_a_crowd(60, 1500, 0.99)
+    found, true, _ = found_and_true_links(spark, vectors, GraphSettings(shard_size=200))
+    assert int(found[:120].sum()) == 120
+    assert (found == true).all()
+
+
 def test_odd_vectors(spark, as_if_large):
     useless = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = list(enumerate(useless * 2, 100))
