@@ -4,8 +4,9 @@
 2. Each cluster shard builds a graph, and a node's adjacency lists from all its shards are united.
 3. In each shard, every node searches greedily from the medoid and then widens the search through
    all nodes in range. Links are verified in double precision, and kept whichever shard finds them.
-4. Some nodes are compared with all others to audit the recall, and the search is repeated with
-   more overlap if that falls short.
+4. Nodes are compared with all others, block by block, until enough linked ones are seen to audit
+   the recall per node. The search is repeated with more overlap for as long as that falls short,
+   and ends by comparing all pairs once that is no more work.
 
 A node with more links in a shard than it has edges is dense, and is compared with all members of
 its shards. Every cluster that both ends share then finds such a link, so the first one counts it
@@ -20,6 +21,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -32,7 +34,7 @@ from meterhouse.llm.arrays import find, ranges
 from meterhouse.llm.groups import smallest_ids, unite
 from meterhouse.llm.vector_graph import Graph, build_graph
 from meterhouse.operators.joins import Lookup
-from meterhouse.operators.staging import stage
+from meterhouse.operators.staging import scratch_folder, stage, stage_outcome
 from meterhouse.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
@@ -41,7 +43,7 @@ THRESHOLD = 0.95
 
 _QUERIES_AT_ONCE = 512
 _CLUSTERING_STEPS = 12
-_MOST_ATTEMPTS = 3
+_CLUSTER_CHOICES_AT_ONCE = 1 << 21
 _SHARD = ["cluster", "dimensions", "part"]
 _FOUND = "node long, links long, partner long, single boolean"
 
@@ -52,7 +54,9 @@ class GraphSettings:
 
     Clusters of about `shard_size` nodes are fitted on at most `sample_size` vectors, and each node
     joins `overlap` of them. A search widens through nodes up to `reach` times as far as a link.
-    The audit compares at most `audit_queries` nodes with all the others.
+    The audit compares `audit_queries` nodes with all the others, and then more, until it has seen
+    `audit_linked` that link with one to `degree` nodes, or all there are. The mean recall of those,
+    and that of all linked nodes, must reach `min_recall`, so that crowds can't hide lost pairs.
     """
 
     shard_size: int = 1_024
@@ -64,6 +68,7 @@ class GraphSettings:
     reach: float = 1.3
     audit_queries: int = 2_000
     min_recall: float = 0.95
+    audit_linked: int = 400
 
 
 def _unit_vectors(embeddings, dimensions: int | None = None) -> np.ndarray:
@@ -97,6 +102,7 @@ def _nearest_clusters(sample: pa.Table, nodes: int, settings: GraphSettings) ->
     side = math.ceil(math.sqrt(nodes * settings.overlap / settings.shard_size))
     side = 1 if nodes <= settings.shard_size else min(side, len(points))
     codebooks = [_k_means(half, side) for half in np.array_split(points, 2, axis=1)]
+    step = min(_QUERIES_AT_ONCE, math.ceil(_CLUSTER_CHOICES_AT_ONCE / settings.overlap**2))
 
     def best(closeness: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
         order = np.argsort(-closeness, axis=1, kind="stable")[:, : settings.overlap]
@@ -111,8 +117,8 @@ def _nearest_clusters(sample: pa.Table, nodes: int, settings: GraphSettings) ->
     @F.arrow_udf("array<long>")
     def clusters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for embeddings in batches:
-            for first in range(0, len(embeddings), _QUERIES_AT_ONCE):
-                vectors = _unit_vectors(embeddings.slice(first, _QUERIES_AT_ONCE), dimensions)
+            for first in range(0, len(embeddings), step):
+                vectors = _unit_vectors(embeddings.slice(first, step), dimensions)
                 yield pa.array(assign(vectors).tolist())
 
     return clusters("embedding")
@@ -200,8 +206,14 @@ class _ShardSearch:
         )
 
 
-def _findings(placed: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Rows of a `node`, some of its `links` to other nodes' vectors, and a connected `partner`."""
+def _findings(
+    nodes: DataFrame, clusters: Column, threshold: float, settings: GraphSettings, exact: bool
+) -> DataFrame:
+    """Rows of a `node`, some of its `links` to other nodes' vectors, and a connected `partner`.
+
+    With `exact`, every node is treated as dense, so no link within a cluster is missed.
+    """
+    placed = stage(nodes.withColumn("clusters", clusters))
     tasks = shuffle_partitions(placed.sparkSession)
     memberships = {"cluster": F.explode("clusters"), "dimensions": F.size("embedding")}
     parts = F.ceil(F.count("*") / (2 * settings.shard_size)).alias("parts")
@@ -241,7 +253,7 @@ def _findings(placed: DataFrame, threshold: float, settings: GraphSettings) -> D
     shards = in_shards(placed).select(*_SHARD, "node", "embedding").repartition(tasks, *_SHARD)
     lists = shards.groupBy(*_SHARD).applyInArrow(build, "node long, edges array<long>, dense boolean")
     united = F.array_distinct(F.flatten(F.array_sort(F.collect_list("edges")))).alias("edges")
-    lists = lists.groupBy("node").agg(united, F.bool_or("dense").alias("dense"))
+    lists = lists.groupBy("node").agg(united, (F.bool_or("dense") | exact).alias("dense"))
     graph = in_shards(placed.join(lists, "node"))
 
     visits = graph.withColumn("visit", F.explode(F.sequence("part", F.col("parts") - 1)))
@@ -251,24 +263,60 @@ def _findings(placed: DataFrame, threshold: float, settings: GraphSettings) -> D
     )
     visits = visits.repartition(tasks, *_SHARD).sortWithinPartitions(*_SHARD, "visitor")
     found = stage(visits.groupBy(*_SHARD).applyInArrow(search, _FOUND))
-    return found.where("NOT single").union(stage(found.where("single").distinct())).drop("single")
+    return found.where("NOT single").union(found.where("single").distinct()).drop("single")
 
 
-def _true_links(nodes: DataFrame, queries: pa.Table, threshold: float) -> int:
-    """By brute force: how many vectors of other nodes the queries link with, in all."""
+def _true_links(nodes: DataFrame, queries: pa.Table, threshold: float) -> DataFrame:
+    """By brute force: each linked query's `node`, its `partners`, and its `expected` links."""
     vectors, own = _unit_vectors(queries["embedding"]), queries["node"].to_numpy()
     sizes = pc.list_value_length(queries["embedding"]).to_numpy()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partners, links = np.zeros((2, len(own)), np.int64)
         for batch in batches:
             for first in range(0, len(batch), _QUERIES_AT_ONCE):
                 rows = batch.slice(first, _QUERIES_AT_ONCE)
                 linked = _unit_vectors(rows["embedding"], vectors.shape[1]) @ vectors.T >= threshold
                 linked &= pc.list_value_length(rows["embedding"]).to_numpy()[:, None] == sizes
                 linked &= rows["node"].to_numpy()[:, None] != own
-                yield pa.record_batch({"links": [linked.sum(axis=1) @ rows["copies"].to_numpy()]})
-
-    return nodes.mapInArrow(compare, "links long").agg(F.sum("links")).first()[0]
+                hit = np.flatnonzero(linked.any(axis=0))
+                partners[hit] += linked[:, hit].sum(axis=0)
+                links[hit] += rows["copies"].to_numpy() @ linked[:, hit]
+        yield pa.record_batch({"node": own, "partners": partners, "links": links}).filter(links > 0)
+
+    sums = F.sum("partners").alias("partners"), F.sum("links").alias("expected")
+    counts = nodes.mapInArrow(compare, "node long, partners long, links long")
+    return counts.groupBy("node").agg(*sums)
+
+
+def _lowest(nodes: DataFrame, count: int) -> pa.Table:
+    """Node numbers are hashes, so the lowest ones are a random sample."""
+    return nodes.select("node", "embedding").orderBy("node").limit(count).toArrow()
+
+
+def _audit(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """The `_true_links` of as many blocks of nodes as it takes to see enough outside crowds."""
+    path = f"{scratch_folder(nodes.sparkSession, 'audit')}/links"
+    waiting, size = nodes, settings.audit_queries
+    while True:
+        queries = _lowest(waiting, size)
+        links = _true_links(nodes, queries, threshold)
+        links.write.mode("append").parquet(path)
+        audit = nodes.sparkSession.read.schema(links.schema).parquet(path)
+        seen = audit.where(F.col("partners") <= settings.degree).count()
+        waiting = nodes.where(F.col("node") > queries["node"][-1].as_py())
+        if seen >= settings.audit_linked or waiting.isEmpty():
+            return audit
+        size = max(size, min(2 * size, settings.sample_size))
+
+
+def _recalls(findings: DataFrame, audit: DataFrame, degree: int) -> list[float]:
+    """The mean recall of the audited nodes, and of those outside crowds; 1 if there are none."""
+    found = findings.groupBy("node").agg(F.sum("links").alias("links"))
+    recall = F.zeroifnull("links") / F.col("expected")
+    means = F.avg(recall), F.avg(F.when(F.col("partners") <= degree, recall))
+    means = audit.join(found, "node", "left").agg(*means).first()
+    return [1.0 if mean is None else mean for mean in means]
 
 
 def _audited_findings(
@@ -277,24 +325,20 @@ def _audited_findings(
     count = nodes.count()
     if not count:
         return nodes.selectExpr("node", "copies AS links", "node AS partner"), 1.0
-    # Node numbers are hashes, so the lowest ones are a random sample.
-    drawn = max(settings.sample_size, settings.audit_queries)
-    sample = nodes.select("node", "embedding").orderBy("node").limit(drawn).toArrow()
-    queries = sample.slice(0, settings.audit_queries)
-    expected = _true_links(nodes, queries, threshold)
-
-    for _ in range(_MOST_ATTEMPTS):
-        clusters = _nearest_clusters(sample.slice(0, settings.sample_size), count, settings)
-        findings = _findings(stage(nodes.withColumn("clusters", clusters)), threshold, settings)
-        audited = findings.where(F.col("node") <= queries["node"][-1].as_py())
-        recall = (audited.agg(F.sum("links")).first()[0] or 0) / expected if expected else 1.0
-        log.info("Recall %.4f of %d audited links, overlap %d", recall, expected, settings.overlap)
-        if recall >= settings.min_recall:
-            break
+    sample, audit = _lowest(nodes, settings.sample_size), _audit(nodes, threshold, settings)
+
+    exact = False
+    while True:
+        clusters = F.expr("array(0L)") if exact else _nearest_clusters(sample, count, settings)
+        search = partial(_findings, nodes, clusters, threshold, settings, exact)
+        findings = stage_outcome(nodes.sparkSession, search)
+        recall, sparse = _recalls(findings, audit, settings.degree)
+        way = "all pairs" if exact else f"overlap {settings.overlap}"
+        log.info("Mean recall of audited links %.4f, outside crowds %.4f, %s", recall, sparse, way)
+        if exact or min(recall, sparse) >= settings.min_recall:
+            return findings, recall
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    else:
-        log.warning("The audited recall stays at %.3f; use a larger overlap or shard size.", recall)
-    return findings, recall
+        exact = settings.overlap * settings.shard_size >= count
 
 
 def embedding_groups(
@@ -303,10 +347,11 @@ def embedding_groups(
     """Link rows (`vec_id`, `embedding`) whose cosine is at least `threshold`, and no others.
 
     Returns one row per input row: `vec_id`, `n_links` to other rows, `component_id` (the smallest
-    id that links lead to), `kept` (its id is that one) and the run's `audited_recall`. Vectors that
-    are null, empty or zero, or hold a null or non-finite value, link with nothing, and vectors of
-    different dimensions don't link. Repeated rows link with each other. A null id is kept only
-    where its component has no other id. Other columns are ignored.
+    id that links lead to), `kept` (its id is that one) and the run's `audited_recall`, a mean over
+    distinct linked vectors. Vectors that are null, empty or zero, or hold a null or non-finite
+    value, link with nothing, and vectors of different dimensions don't link. Repeated rows link
+    with each other. A null id is kept only where its component has no other id. Other columns are
+    ignored.
     """
     embedding = F.col("embedding").cast("array<double>")
     finite = F.forall(embedding, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

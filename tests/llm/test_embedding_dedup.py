@@ -95,6 +95,23 @@ def test_pairs_in_clusters_that_a_crowd_overfills_are_linked_once(spark, monkeyp
     assert (found == true).all()
 
 
+def test_a_crowd_does_not_hide_lost_pairs_from_the_audit(spark):
+    one_direction = np.outer(2.0 ** np.arange(200), np.ones(64))
+    vectors = np.vstack([pairs_beside_a_crowd(200, 0, 0.951), one_direction])
+    settings = GraphSettings(shard_size=100, overlap=1)
+    found, true, audited = found_and_true_links(spark, vectors, settings)
+    assert int(found[:400].sum()) >= 0.95 * 400
+    assert math.isclose(audited, (found / true).mean())
+
+
+def test_rare_pairs_are_audited_and_searched_until_all_are_found(spark):
+    vectors = pairs_beside_a_crowd(12, 0, 0.951, loners=1000)
+    settings = GraphSettings(shard_size=512, overlap=1, audit_queries=8)
+    found, true, audited = found_and_true_links(spark, vectors, settings)
+    assert (int(found.sum()), audited) == (24, 1.0)
+    assert (found == true).all()
+
+
 def test_odd_vectors(spark, as_if_large):
     useless = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = list(enumerate(useless * 2, 100))
