@@ -1,4 +1,9 @@
-"""A small document classifier: logistic regression on a text's shape and on a learned lexicon."""
+"""A small document classifier: logistic regression on a text's shape and on a learned lexicon.
+
+The lexicon's terms are words and their leading n-grams, counted once for each distinct word of a
+text. Forms of one stem thus pool their evidence, even where each form is rare. Every term of the
+labelled sample has a weight, which shrinks smoothly towards zero the less is known of the term.
+"""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -12,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.arrays import find, pick, run_offsets
+from meterhouse.llm.arrays import find, group_order, mix, offsets_of, pick, ranges, run_offsets
 from meterhouse.llm.texts import (
     NOT_ALPHANUMERIC,
     document_chunks,
@@ -23,7 +28,6 @@ from meterhouse.llm.texts import (
 from meterhouse.operators.staging import scratch_scope, stage
 
 SAMPLE_ROWS = 20_000
-LEXICON_WORDS = 5_000
 
 _PROSE_MARKS = ".,'\"-?:;()"
 _BYTE_CLASSES = (
@@ -32,23 +36,51 @@ _BYTE_CLASSES = (
     _PROSE_MARKS.encode(),
     "".join(mark for mark in punctuation if mark not in _PROSE_MARKS).encode(),
 )
-# A word enters the lexicon with this G statistic and this log ratio of its rates in the classes.
-_LEAST_SIGNIFICANCE = 14.0
-_LEAST_LOG_RATIO = 2.5
+_PREFIX_BYTES = range(4, 9)
+# A term's weight is halved at this G statistic, and at this log ratio of its rates in the classes.
+_TELLING_SIGNIFICANCE = 14.0
+_TELLING_LOG_RATIO = 2.5
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
 
+def _counted_pairs(pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The upper and the lower 32 bits of each distinct value, and how often it occurs."""
+    pairs = np.sort(pairs)
+    offsets = run_offsets(pairs)
+    pairs = pairs[offsets[:-1]]
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.diff(offsets)
+
+
+def _prefixes(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length: the positions of the longer words, and hashes of their first bytes."""
+    sizes = pc.binary_length(words).to_numpy()
+    padded = b"".join([*words.to_pylist(), bytes(8)])
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))[offsets_of(sizes)[:-1]]
+    for length in _PREFIX_BYTES:
+        longer = np.flatnonzero(sizes > length)
+        yield longer, mix((eights[longer] << 64 - 8 * length) ^ length)
+
+
 class _Chunk:
-    """Some texts with the hashes of their words, and the distinct pairs of a text and a word."""
+    """Some texts with the hashes of their terms, and the distinct pairs of a text and a term.
+
+    For each pair, `forms` tells how many distinct words of the text hold the term.
+    """
 
     def __init__(self, texts: list[bytes]):
         self._texts, self._words = texts, split_words(texts, NOT_ALPHANUMERIC)
-        codes, self.hashes = pd.factorize(hash_words(self._words.words), sort=True)
-        self._uses = self._words.owners() << 32 | codes
-        pairs = np.sort(self._uses)
-        pairs = pairs[run_offsets(pairs)[:-1]]
-        self.text, self.word = pairs >> 32, pairs & 0xFFFFFFFF
+        coded = self._words.words.dictionary_encode()
+        self._uses = self._words.owners() << 32 | coded.indices.to_numpy()
+        self._users, word, _ = _counted_pairs(self._uses)
+
+        whole = np.arange(len(coded.dictionary)), hash_words(coded.dictionary)
+        holders, hashes = map(np.concatenate, zip(whole, *_prefixes(coded.dictionary), strict=True))
+        terms, self.hashes = pd.factorize(hashes[group_order(holders)], sort=True)
+        sizes = np.bincount(holders)
+        held = terms[ranges(offsets_of(sizes)[word], sizes[word])]
+        users = np.repeat(self._users, sizes[word])
+        self.text, self.term, self.forms = _counted_pairs(users << 32 | held)
 
     def per_text(self, texts: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(texts, values, len(self._texts))
@@ -59,7 +91,7 @@ class _Chunk:
         Shares are damped in short texts, where one odd token would dominate them.
         """
         size = np.array([len(text) for text in self._texts])
-        words, distinct = np.diff(self._words.offsets), self.per_text(self.text)
+        words, distinct = np.diff(self._words.offsets), self.per_text(self._users)
         stutters = self.per_text(self._uses[1:][self._uses[1:] == self._uses[:-1]] >> 32)
         letters = self.per_text(self._uses >> 32, pc.binary_length(self._words.words).to_numpy())
         others = [[len(t.translate(None, kind)) for t in self._texts] for kind in _BYTE_CLASSES]
@@ -73,23 +105,47 @@ class _Chunk:
         ]
 
 
+def _class_shares(truth: np.ndarray) -> np.ndarray:
+    """How much each text counts for a label and against it; not at all where the label is null."""
+    return np.nan_to_num([truth, 1 - truth])
+
+
 class _Lexicon(NamedTuple):
-    """Sorted hashes of the words that speak for or against one label, and how strongly."""
+    """Sorted hashes of terms, their `counts` for and against a label, and the classes' `totals`."""
 
     hashes: np.ndarray
-    weights: np.ndarray
-
-    def evidence(self, chunk: _Chunk) -> list[np.ndarray]:
-        weights = pick(self.weights, find(self.hashes, chunk.hashes))[chunk.word]
+    counts: np.ndarray
+    totals: np.ndarray
+
+    def _weights(self, seen: np.ndarray) -> np.ndarray:
+        # One more sighting, shared like the classes, keeps the rates of rare terms finite.
+        lifts = np.log((seen * self.totals.sum() / self.totals + 1) / (seen.sum(axis=0) + 1))
+        significance, ratio = 2 * (seen * lifts).sum(axis=0).clip(0), lifts[0] - lifts[1]
+        # Shrinking steeply keeps the many chance terms of a long text from drowning the others.
+        odds = np.square([significance / _TELLING_SIGNIFICANCE, ratio / _TELLING_LOG_RATIO]) ** 2
+        return ratio * (odds / (1 + odds)).prod(axis=0)
+
+    def evidence(self, chunk: _Chunk, truth: np.ndarray | None) -> list[np.ndarray]:
+        """Texts that were learned from come with their `truth`, and are judged without it."""
+        seen = pick(self.counts, find(self.hashes, chunk.hashes)).astype(float)
+        if truth is None:
+            weights = self._weights(seen)[chunk.term] * chunk.forms
+        else:
+            own = _class_shares(truth).take(chunk.text, 1) * chunk.forms
+            weights = self._weights((seen.take(chunk.term, 1) - own).clip(0)) * chunk.forms
         sides = np.maximum(weights, 0), np.maximum(-weights, 0)
-        return [np.log1p(chunk.per_text(chunk.text, side) / _LEAST_LOG_RATIO) for side in sides]
+        return [np.log1p(chunk.per_text(chunk.text, side) / _TELLING_LOG_RATIO) for side in sides]
 
 
-def _features(texts: list[bytes], lexicons: list[_Lexicon]) -> np.ndarray:
+def _features(
+    texts: list[bytes], lexicons: list[_Lexicon], truths: np.ndarray | None = None
+) -> np.ndarray:
     """An array by text, label and feature."""
     chunk = _Chunk(texts)
     shape = chunk.shape()
-    return np.transpose([shape + lexicon.evidence(chunk) for lexicon in lexicons], (2, 0, 1))
+    labels = zip(lexicons, [None] * len(lexicons) if truths is None else truths.T, strict=True)
+    features = [shape + lexicon.evidence(chunk, truth) for lexicon, truth in labels]
+    return np.transpose(features, (2, 0, 1))
 
 
 def _matrix(column, *shape: int) -> np.ndarray:
@@ -97,35 +153,27 @@ def _matrix(column, *shape: int) -> np.ndarray:
 
 
 def _learn_lexicons(sample: DataFrame, labels: int) -> list[_Lexicon]:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in document_chunks(batches):
             chunk = _Chunk(texts)
-            counts = {"word": chunk.hashes.view(np.int64)}
+            counts = {"term": chunk.hashes.view(np.int64)}
             for label, truth in enumerate(_matrix(rows["truth"], labels).T):
-                for name, share in (("yes", truth), ("no", 1 - truth)):
-                    shares = np.nan_to_num(share)[chunk.text]
-                    counts[f"{name}{label}"] = np.bincount(chunk.word, shares).astype(float)
+                for name, share in zip(("yes", "no"), _class_shares(truth), strict=True):
+                    shares = share[chunk.text] * chunk.forms
+                    counts[f"{name}{label}"] = np.bincount(chunk.term, shares).astype(float)
             yield pa.record_batch(counts)
 
     names = [f"{name}{label}" for label in range(labels) for name in ("yes", "no")]
-    counts = sample.mapInArrow(count_words, f"word long, {' double, '.join(names)} double")
-    counts = stage(counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)))
+    counts = sample.mapInArrow(count_terms, f"term long, {' double, '.join(names)} double")
+    sums = (F.sum(name).cast("float").alias(name) for name in names)
+    counts = counts.groupBy("term").agg(*sums).toArrow()
+    hashes, order = np.unique(counts["term"].to_numpy().view(np.uint64), return_index=True)
 
     def lexicon(label: int) -> _Lexicon:
         truth = F.col("truth")[label]
         totals = [(total or 0) + 1 for total in sample.agg(F.sum(truth), F.sum(1 - truth)).first()]
-        seen = [F.col(f"yes{label}"), F.col(f"no{label}")]
-        # One more sighting, shared like the classes, keeps the rates of rare words finite.
-        lifts = [
-            F.log((count * sum(totals) / total + 1) / (seen[0] + seen[1] + 1))
-            for count, total in zip(seen, totals, strict=True)
-        ]
-        significance, weight = 2 * (seen[0] * lifts[0] + seen[1] * lifts[1]), lifts[0] - lifts[1]
-        telling = (significance >= _LEAST_SIGNIFICANCE) & (F.abs(weight) >= _LEAST_LOG_RATIO)
-        best = counts.where(telling).orderBy(significance.desc(), "word").limit(LEXICON_WORDS)
-        words, weights = (c.to_numpy() for c in best.select("word", weight).toArrow().columns)
-        order = np.argsort(words.view(np.uint64))
-        return _Lexicon(words.view(np.uint64)[order], weights[order])
+        seen = [counts[f"{name}{label}"].to_numpy()[order] for name in ("yes", "no")]
+        return _Lexicon(hashes, np.stack(seen), np.array(totals)[:, None])
 
     return [lexicon(label) for label in range(labels)]
 
@@ -177,12 +225,13 @@ class TextClassifier:
             sample = stage(sample.drop("doc_id"))
             lexicons = _learn_lexicons(sample, len(names))
 
-            @F.arrow_udf("array<double>")
-            def measure(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-                for texts in text_chunks(columns):
-                    yield pa.array(_features(texts, lexicons).reshape(len(texts), -1).tolist())
+            def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch, texts in document_chunks(batches):
+                    found = _features(texts, lexicons, _matrix(batch["truth"], len(names)))
+                    found = found.reshape(len(texts), -1).tolist()
+                    yield pa.record_batch({"truth": batch["truth"], "features": found})
 
-            measured = sample.select("truth", measure("text").alias("features"))
+            measured = sample.mapInArrow(measure, "truth array<double>, features array<double>")
             rows = measured.orderBy(F.xxhash64("features", "truth")).limit(sample_rows).toArrow()
 
         features = _matrix(rows["features"], *_features([b""], lexicons).shape[1:])

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,22 @@ def test_accuracy_on_labels_that_were_held_out(spark, medium_dir):
         assert sum(right) / len(right) >= least
 
 
+def test_toxic_recall_in_languages_with_few_labels(spark, medium_dir):
+    docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    toxic = dict(labels.select("doc_id", "toxic").collect())
+    found, labelled, false_alarms = Counter(), Counter(), 0
+    for fold in range(4):
+        taught = labels.where(F.col("doc_id") % 4 != fold)
+        for row in rate_documents(docs, taught, F.col("source"), F.col("lang")).collect():
+            if row.doc_id % 4 == fold and row.doc_id in toxic:
+                labelled[row.path] += toxic[row.doc_id]
+                found[row.path] += row.toxic > 0.5 and toxic[row.doc_id]
+                false_alarms += row.toxic > 0.5 and not toxic[row.doc_id]
+    assert all(found[language] for language in ("de", "en", "es", "fr"))
+    assert all(found[language] >= 0.75 * labelled[language] for language in ("de", "en", "es"))
+    assert false_alarms <= 0.01 * (len(toxic) - labelled.total())
+
+
 @pytest.mark.parametrize(
     "labelled", [[], [(9008, 1, None), (9008, 0, None), (None, 1, 1), (9001, 0, 0), (4, 1, 0)]]
 )
