@@ -11,7 +11,7 @@ Words are runs of anything but ASCII blanks, controls and punctuation, with A to
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -140,21 +140,24 @@ def _merged(spans: np.ndarray) -> np.ndarray:
 
 
 class _QueryBlock:
-    """A bounded share of the items, cut into phrases of term numbers and grouped by length."""
+    """A bounded share of the items as term numbers. Only tasks cut them into phrases."""
 
     def __init__(self, items: pa.Table, window: int | None, slop: int):
-        words, offsets = split_words(items["text"].to_pylist(), NOT_ALPHANUMERIC)
+        words, self._offsets = split_words(items["text"].to_pylist(), NOT_ALPHANUMERIC)
         coded = words.dictionary_encode()
-        codes = coded.indices.to_numpy().astype(np.int64)
+        self.terms, self._codes = coded.dictionary, coded.indices.to_numpy()
+        self._item_ids = items["item_id"].combine_chunks()
+        self._window, self._slop = window, slop
+
+    @cached_property
+    def _groups(self) -> list[np.ndarray]:
+        """For each length, the distinct rows of an item's number and one of its phrases."""
         by_length = defaultdict(list)
-        for item, terms in enumerate(np.split(codes, offsets[1:-1])):
+        for item, terms in enumerate(np.split(self._codes.astype(np.int64), self._offsets[1:-1])):
             if len(terms):
-                phrases = sliding_window_view(terms, min(window or len(terms), len(terms)))
+                phrases = sliding_window_view(terms, min(self._window or len(terms), len(terms)))
                 by_length[phrases.shape[1]].append(np.insert(phrases, 0, item, axis=1))
-        self.terms = coded.dictionary
-        self._item_ids = items["item_id"].combine_chunks()
-        self._groups = [np.unique(np.vstack(group), axis=0) for group in by_length.values()]
-        self._slop = slop
+        return [np.unique(np.vstack(group), axis=0) for group in by_length.values()]
 
     def search(self, segment: pa.Table) -> pa.Table:
         documents = pc.list_flatten(segment["documents"]).combine_chunks()
@@ -216,7 +219,8 @@ class PositionalIndex:
         whole. With `slop`, up to that many other words in all may stand between the words, which
         keep their order. Overlapping occurrences of one item form one span, and `matches` counts
         them. Items without words match nothing, and repeated ones count once. Any number of items
-        is searched, about `block_bytes` of them in each pass over the index.
+        is searched, about `block_bytes` of them in each pass over the index. The matches of a pass
+        are stored in the checkpoint folder before the items of the next one are loaded.
         """
         if slop < 0 or (window is not None and window < 1):
             raise ValueError("The window must be positive, and the slop must not be negative.")
@@ -224,11 +228,12 @@ class PositionalIndex:
         items = items.dropna(subset="text").distinct()
         blocks = max(1, math.ceil(text_bytes(items) / block_bytes))
         block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        found = (
-            self._search_block(_QueryBlock(items.where(block_of == n).toArrow(), window, slop))
-            for n in range(blocks)
-        )
-        return reduce(DataFrame.union, found)
+        spark = self._rows.sparkSession
+        path = f"{scratch_folder(spark, 'matches')}/rows"
+        for n in range(blocks):
+            block = _QueryBlock(items.where(block_of == n).toArrow(), window, slop)
+            self._search_block(block).write.mode("append").parquet(path)
+        return spark.read.schema(_MATCHES).parquet(path)
 
     def _search_block(self, block: _QueryBlock) -> DataFrame:
         terms = pa.table({"term": block.terms, "term_no": np.arange(len(block.terms))})

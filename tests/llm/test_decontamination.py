@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import pytest
 
@@ -67,6 +68,21 @@ def test_a_stored_index_answers_phrases_and_proximity_in_blocks(spark, tmp_path)
     assert_same_rows(near, [*exact, (1, "7", 3, 7, 1)])
 
 
+def test_a_large_benchmark_is_not_expanded_or_kept_outside_tasks(spark):
+    benchmark = [(n, prose(n, 1_000)) for n in range(60)]
+    rows = [(n, " ".join(text.split()[-50:])) for n, text in benchmark]
+    index, asked = PositionalIndex.build(documents(spark, rows)), items(spark, benchmark)
+    tracemalloc.start()
+    try:
+        found = index.search(asked, window=50, block_bytes=150_000)
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert_same_rows(found.drop("doc_key").collect(), [(n, str(n), 0, 50, 1) for n in range(60)])
+    assert peak_bytes < 5_000_000
+    assert "InArrow" not in found._jdf.queryExecution().toString()
+
+
 def test_odd_rows_on_both_sides(spark, as_if_large):
     rows = odd_documents()
     ending = " ".join(prose("long", 30_000).split()[-12:])
