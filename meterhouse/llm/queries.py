@@ -2,12 +2,13 @@
 
 import hashlib
 import logging
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm.chat import format_conversations, masked_text, read_turns
+from meterhouse.llm.chat import TURNS_PER_PART, format_conversations, masked_text, read_turns
 from meterhouse.llm.decontamination import contamination_report
 from meterhouse.llm.embedding_dedup import embedding_groups
 from meterhouse.llm.language_id import LanguageIdentifier
@@ -18,7 +19,9 @@ from meterhouse.llm.pseudonyms import pseudonymise
 from meterhouse.llm.quality import rate_documents
 from meterhouse.llm.simhash import simhash_groups
 from meterhouse.llm.tables import read_table, read_tokenizer
-from meterhouse.operators.staging import stage_outcome
+from meterhouse.llm.texts import use_small_batches
+from meterhouse.operators.joins import Lookup
+from meterhouse.operators.staging import stage, stage_outcome
 
 log = logging.getLogger(__name__)
 
@@ -127,32 +130,59 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def transcript_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and give sizes and digests of what is read back from the transcripts.
-
-    A digest covers a whole conversation, so here its parts do meet in one row.
-    """
+def _read_back(turns: DataFrame) -> DataFrame:
+    """For each part of a conversation: its `turns` and `loss` texts as read back, and its sizes."""
     parts = format_conversations(turns).withColumn("turns", read_turns(F.col("text")))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    read_back = F.struct(
+    return parts.select(
+        "conv_id",
         "part",
         F.array_join(lines, "").alias("turns"),
         masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    ).withColumn("loss_chars", F.length("loss").cast("long"))
+
+
+def _digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest one conversation's sorted parts as they stream by, holding a batch at a time."""
+    digests = {name: hashlib.sha256() for name in ("turns", "loss")}
+    for batch in batches:
+        for name, digest in digests.items():
+            for text in batch[name]:
+                digest.update(text.as_buffer())
+    columns = {f"{name}_sha256": [digest.hexdigest()] for name, digest in digests.items()}
+    yield pa.record_batch({"conv_id": batch["conv_id"][:1]} | columns)
+
+
+def transcript_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and give sizes and digests of what is read back from the transcripts.
+
+    Spark's SHA-256 takes a single value, so it serves conversations of one part. The parts of a
+    longer one are formatted side by side, and then stream through an incremental digest in Python.
+    """
+    turns = turns.select("conv_id", "turn", "role", "text", F.xxhash64("conv_id").alias("key"))
+    oversized = stage(turns.groupBy("key").count().where(F.col("count") > TURNS_PER_PART))
+
+    def in_one_part(short: DataFrame) -> DataFrame:
+        said, loss = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("turns", "loss"))
+        columns = "conv_id", "n_turns", said, "loss_chars", loss, "formatted_chars"
+        return _read_back(short).select(*columns)
+
+    if oversized.isEmpty():
+        return in_one_part(turns)
+    use_small_batches(turns.sparkSession)
+    lookup = Lookup(oversized.select("key"), "key")
+    short = in_one_part(lookup.join(turns, "anti", spread_by="text"))
+    parts = stage(_read_back(lookup.join(turns, "semi", spread_by="text")))
+
+    texts = parts.select("conv_id", "part", "turns", "loss").repartition("conv_id")
+    in_order = texts.sortWithinPartitions("conv_id", "part").groupBy("conv_id")
+    schema = parts.selectExpr("conv_id", "turns AS turns_sha256", "loss AS loss_sha256").schema
+    digests = in_order.applyInArrow(_digest_in_order, schema).withColumnRenamed("conv_id", "id")
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars"))
+    long = parts.groupBy("conv_id").agg(*sums).join(digests, F.expr("conv_id <=> id"))
+    return short.unionByName(long.drop("id"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

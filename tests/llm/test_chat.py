@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from meterhouse.llm.chat import END, SEPARATOR, START, format_conversations, masked_text, read_turns
 from meterhouse.llm.queries import transcript_digests
 from meterhouse.operators.staging import local_table
+from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashes
+from tests.settings import changed_settings
 
 
 def turns(spark, rows):
@@ -64,5 +66,25 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, as_if_large, turns_per_p
         assert "".join(part[3] for part in found) == answers
 
 
+def test_long_conversations_are_digested_without_gathering_their_parts(spark, as_if_large):
+    sizes, roles = {1: 2_300, None: 1_001, 2: 1_000, 3: 1}, ("user", "assistant")
+    rows = [(c, n, roles[n % 2], f"é<|{n}") for c, size in sizes.items() for n in range(size)]
+    expected = []
+    for conv_id, size in sizes.items():
+        own = [row[2:] for row in rows if row[0] == conv_id]
+        said = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        said_digest, loss_digest = (hashlib.sha256(t.encode()).hexdigest() for t in (said, loss))
+        chars = sum(len(f"{START}{role}\n\\{text}{END}") for role, text in own)
+        expected.append((conv_id, size, said_digest, len(loss), loss_digest, chars))
+
+    random.Random(0).shuffle(rows)
+    digests = transcript_digests(with_clashes(turns(spark, rows)))
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_same_rows(digests.collect(), expected)
+    gathers_parts = "collect_list(struct(part" in digests._jdf.queryExecution().toString()
+    assert not gathers_parts
+
+
 def test_no_turns(spark):
     assert transcript_digests(turns(spark, [])).collect() == []
