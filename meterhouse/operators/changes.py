@@ -20,13 +20,19 @@ def differences(old: DataFrame, new: DataFrame, key: str, values: Sequence[str])
 
 
 def upsert_effects(
-    stored: DataFrame, incoming: DataFrame, key: str, values: Sequence[str]
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    values: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """The `differences` that upserting `incoming` would make.
 
     The stored table is cut down to the incoming keys first, so a small upsert doesn't shuffle it.
+    Given `probe`, a cheaper table with the same keys, `incoming` is read only once.
     """
-    return differences(having_keys_of(incoming, key)(stored), incoming, key, values)
+    narrow = having_keys_of(incoming if probe is None else probe, key)
+    return differences(narrow(stored), incoming, key, values)
 
 
 def side_of(changes: DataFrame, side: str) -> DataFrame:

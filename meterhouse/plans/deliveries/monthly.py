@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.operators.changes import differences
-from meterhouse.operators.joins import having_keys_of
+from meterhouse.operators.changes import upsert_effects
+from meterhouse.operators.joins import Lookup, having_keys_of
 from meterhouse.operators.staging import scratch_scope, side_by_side, stage
 from meterhouse.plans.deliveries.merge import merge_bills, merge_dimensions, with_merge_action
 from meterhouse.plans.deliveries.replay import release_bills
@@ -16,7 +16,7 @@ from meterhouse.plans.loading.dashboard import (
 )
 from meterhouse.plans.loading.reload import loaded_warehouse
 from meterhouse.plans.reports.extract import account_for, read_delivery, unpack_archive
-from meterhouse.schemas import FACT_BILLS
+from meterhouse.schemas import DASHBOARD, FACT_BILLS
 from meterhouse.sources.reports import BILL_REPORT, TENANT_REPORT
 from meterhouse.sources.run_log import RunLog
 from meterhouse.sources.warehouse import Warehouse
@@ -25,7 +25,10 @@ from meterhouse.sources.warehouse import Warehouse
 def _affected(facts: DataFrame, bills: DataFrame, tenants: DataFrame) -> DataFrame:
     """The facts that are among these bills or belong to these tenants."""
     of_tenants = having_keys_of(tenants, "id_tenant")(facts)
-    return stage(having_keys_of(bills, "trx_id")(facts).unionByName(of_tenants).distinct())
+    of_bills = having_keys_of(bills, "trx_id")(facts)
+    taken = Lookup(tenants.select("id_tenant"), "id_tenant")
+    others = taken.join(of_bills, "anti", spread_by="trx_id", probe=facts)
+    return stage(others.unionByName(of_tenants))
 
 
 def run_delivery(warehouse: Warehouse, bill_folder: str, tenant_folder: str) -> RunLog:
@@ -73,8 +76,9 @@ def delivery_to_dashboard(
         lambda: unpack_archive(spark, data_dir, BILL_REPORT),
         lambda: unpack_archive(spark, data_dir, TENANT_REPORT),
     )
-    before = read_dashboard(warehouse)
+    start, before = warehouse.release(), read_dashboard(warehouse)
     run_delivery(warehouse, *folders)
     after = read_dashboard(warehouse)
-    changes = differences(before, after, "trx_id", after.columns[1:])
+    written = warehouse.release().written_since(start, DASHBOARD.name)
+    changes = upsert_effects(before, written, "trx_id", after.columns[1:])
     return with_merge_action(after, stage(changes.select("trx_id", "change_kind")), "trx_id")
