@@ -54,17 +54,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
+def _stored(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     path = f"{folder}/rows"
     # Ids and readings seldom repeat, and trying a dictionary on them slows the write by half.
     numbers = [name for name, kind in rows.dtypes if kind.startswith(("bigint", "double", "dec"))]
-    rows.write.options(**{f"parquet.enable.dictionary#{n}": False for n in numbers}).parquet(path)
+    plain = {f"parquet.enable.dictionary#{name}": False for name in numbers}
+    rows.write.options(**plain).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into Parquet, so that later passes read only the columns they need."""
-    return _stored(rows, scratch_folder(rows.sparkSession, "stage"))
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"), compression)
 
 
 def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:

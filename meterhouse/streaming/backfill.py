@@ -30,7 +30,7 @@ def backfill_bills(job: StreamJob, raw_bills: DataFrame, waves: int = 3) -> Data
     """Deliver raw bills by day of arrival in waves of like size, and return the job's result."""
     day = F.unix_date(F.col("received_at").cast("date"))
     for wave in _waves(raw_bills, day, _cuts(raw_bills.select(day), waves)):
-        wave.write.mode("append").parquet(job.inbox)
+        wave.write.mode("append").parquet(job.inbox, compression="zstd")
         job.catch_up()
     return job.result()
 

@@ -31,6 +31,8 @@ from meterhouse.streaming.backfill import backfill_bills, backfill_landed
 from meterhouse.streaming.job import StreamJob
 from meterhouse.streaming.keyed_table import KeyedTable
 
+_TENANCY = [DIM_TENANT.key, DIM_UNIT.key]
+
 
 class LatestBills(StreamJob):
     """Keeps the last exported version of each bill. Spark's state decides which one that is."""
@@ -84,19 +86,27 @@ class DashboardFeed(LatestBills):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         bills, tenants, units = side_by_side(
             self.spark,
-            lambda: stage(batch),
+            lambda: stage(batch, compression="zstd"),
             lambda: Lookup(draft.read(DIM_TENANT.name), DIM_TENANT.key),
             lambda: Lookup(draft.read(DIM_UNIT.name), DIM_UNIT.key),
         )
-        tenants, units = tenants.narrowed_to(bills), units.narrowed_to(bills)
+        tenancies = stage(bills.groupBy(*_TENANCY).agg(F.min("trx_id").alias("trx_id")))
+        tenants, units = tenants.narrowed_to(tenancies), units.narrowed_to(tenancies)
         fills, rules = draft.notes["fills"], stored_rules(draft)
-        checked = check_bills(bills, fills, tenants, units, rules).staged()
-        shown = with_attributes(checked.accepted, tenants, units)
-        shown = shown.withColumns(calendar_labels("tanggal_tagihan")).select(*DASHBOARD_COLUMNS)
-        changes = shown.unionByName(checked.rejected.select("trx_id"), allowMissingColumns=True)
+        checked = check_bills(bills, fills, tenants, units, rules)
         # Of the loadable bills, only one that had an earlier version can be in quarantine.
         held = checked.rows.where("reasons <> '' OR versions > 1")
-        held = held.select("src_pos", "trx_id", "as_sent.*", "reasons")
+        held = stage(held.select("src_pos", "trx_id", "as_sent.*", "reasons"))
+        if tenants.small or units.small:
+            shown = with_attributes(checked.accepted, tenants, units, probe=bills)
+        else:
+            # Two large dimensions are joined to the tenancies, so the bills are shuffled only once.
+            described = stage(with_attributes(tenancies, tenants, units).drop("trx_id"))
+            both = Lookup(described, *_TENANCY)
+            shown = both.join(checked.accepted, "inner", spread_by="trx_id", probe=bills)
+        shown = shown.withColumns(calendar_labels("tanggal_tagihan")).select(*DASHBOARD_COLUMNS)
+        rejected = held.where("reasons <> ''").select("trx_id")
+        changes = shown.unionByName(rejected, allowMissingColumns=True)
         side_by_side(
             self.spark,
             lambda: self.table.upsert(draft, changes, removed=F.isnull("biaya_akhir")),
@@ -112,6 +122,6 @@ def stream_latest_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard after all landed bills have streamed in, with no full refresh."""
     job = DashboardFeed.in_scratch(spark)
-    fills = median_fills(stage(latest_bills(spark, data_dir).select(*AMOUNTS)))
+    fills = median_fills(stage(latest_bills(spark, data_dir).select(*AMOUNTS), compression="zstd"))
     job.prepare(landed_tenants(spark, data_dir), landed_units(spark, data_dir), fills)
     return backfill_bills(job, read_landing(spark, data_dir, "raw_bills"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.dedup import keep_last
+from meterhouse.operators.screening import screen
 from meterhouse.sources.warehouse import Draft, Release
 
 
@@ -29,18 +30,31 @@ class KeyedTable:
     def exists(self, release: Release) -> bool:
         return self.name in release.tables
 
-    def read(
-        self, release: Release, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The current rows. `narrow` may pick some keys, and does so before anything is merged."""
-        snapshot = narrow(release.read(self.name))
-        if self._changes not in release.tables:
-            return snapshot
-        changes = narrow(release.read(self._changes))
+    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         newest = keep_last(changes, self.keys, "release").where("NOT removed")
         untouched = snapshot.join(changes, list(self.keys), "anti")
         return untouched.unionByName(newest.drop("release", "removed")).select(*snapshot.columns)
 
+    def read(
+        self, release: Release, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows. `narrow` may pick some keys, and does so before anything is merged.
+
+        Otherwise only the keys of all rows are shuffled, to find the few that have rows to merge.
+        """
+        snapshot = release.read(self.name)
+        if self._changes not in release.tables:
+            return narrow(snapshot) if narrow else snapshot
+        changes = release.read(self._changes)
+        if narrow:
+            return self._merge(narrow(snapshot), narrow(changes))
+        keys = snapshot.select(*self.keys).union(changes.select(*self.keys))
+        repeated = keys.groupBy(*self.keys).count().where("count > 1")
+        earlier, untouched = screen(snapshot, repeated, self.keys)
+        later, sole = screen(changes, repeated, self.keys)
+        inserted = sole.where("NOT removed").select(*snapshot.columns)
+        return untouched.union(inserted).union(self._merge(earlier, later))
+
     def upsert(self, draft: Draft, rows: DataFrame, removed: Column | bool = False) -> None:
         """Insert or replace rows, one per key. Where `removed` holds, the key is deleted."""
         if not self.exists(draft):
