@@ -1,9 +1,9 @@
 """Leases without bills, and bills without leases."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import bill_month, months_from
+from meterhouse.functions.dates import month_number, months_from
 from meterhouse.operators.intervals import merge_intervals, strongest_claims
 from meterhouse.operators.joins import Lookup
 from meterhouse.operators.staging import stage
@@ -13,7 +13,7 @@ from meterhouse.rules import DEFAULT_CALENDAR, BillingCalendar
 from meterhouse.sources.landing import read_landing
 
 _TENANCY = ["id_tenant", "id_properti"]
-_DUE, _SENT, _KEPT = 1, 2, 4
+_MONTHS_PER_SPAN = 64
 
 
 def find_unbilled_months(
@@ -21,25 +21,43 @@ def find_unbilled_months(
 ) -> DataFrame:
     """The months in which a lease was due a bill and has none, or lost it to deduplication.
 
-    Due, sent and kept months meet in one aggregate rather than in joins, so that any number of
-    bills or leases of one tenancy collapse before the shuffle.
+    A tenancy's billed months are bits of one number per span of 64 months. Any number of its bills
+    thus collapse into a row or two before the shuffle, and no task holds a row per month.
     """
-    first = F.greatest(F.trunc("first_day", "month"), F.lit(calendar.first_month))
-    last = F.least("last_day", F.lit(calendar.last_month))
-    due = usable.select("lease_id", *_TENANCY, months_from(first, last))
 
-    def marked(bills, mark):
-        return bills.select(*_TENANCY, bill_month(), F.lit(mark))
+    def span(day: Column | str) -> Column:
+        months = month_number(day) - month_number(F.lit(calendar.first_month))
+        return F.floor(months / _MONTHS_PER_SPAN)
+
+    def bit(day: str) -> Column:
+        place = month_number(day) % _MONTHS_PER_SPAN
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    def marked(bills: DataFrame, kept: bool) -> DataFrame:
+        return bills.select(*_TENANCY, "tanggal_tagihan", F.lit(kept).alias("is_kept"))
+
+    def among(months: str) -> Column:
+        return F.zeroifnull(months).bitwiseAND(bit("bill_month")) != 0
 
-    marks = (
-        due.select(*_TENANCY, "bill_month", F.lit(_DUE).alias("mark"))
-        .union(marked(parse_bills(raw_bills), _SENT))
-        .union(marked(latest_versions(raw_bills), _KEPT))
+    month = bit("tanggal_tagihan")
+    billed = (
+        marked(parse_bills(raw_bills), kept=False)
+        .union(marked(latest_versions(raw_bills), kept=True))
+        .groupBy(*_TENANCY, span("tanggal_tagihan").alias("span"))
+        .agg(F.bit_or(month).alias("sent"), F.bit_or(F.when(F.col("is_kept"), month)).alias("kept"))
+    )
+
+    first = F.greatest(F.trunc("first_day", "month"), F.lit(calendar.first_month))
+    last = F.least("last_day", F.lit(calendar.last_month))
+    due = usable.where(first <= last)
+    due = due.withColumn("span", F.explode(F.sequence(span(first), span(last))))
+    missed = (
+        Lookup(stage(billed), *_TENANCY, "span")
+        .join(due, "left", spread_by="lease_id")
+        .select("*", months_from(first, last))
+        .where((span("bill_month") == F.col("span")) & ~among("kept"))
+        .withColumn("cause", F.when(among("sent"), "superseded").otherwise("absent"))
     )
-    seen = F.bit_or("mark")
-    cause = F.when(seen == _DUE, "absent").when(seen == _DUE + _SENT, "superseded")
-    gaps = marks.groupBy(*_TENANCY, "bill_month").agg(cause.alias("cause")).dropna(subset="cause")
-    missed = Lookup(stage(gaps), *_TENANCY, "bill_month").join(due, "inner", spread_by="lease_id")
     return missed.select("lease_id", "bill_month", *_TENANCY, "cause")
 
 
