@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from meterhouse.plans.star.build import (
     build_star,
     landed_inputs,
 )
-from meterhouse.plans.star.facts import as_stored, revenue_by_month
+from meterhouse.plans.star.facts import as_stored, revenue_by_month, stamped, with_time_key
 from meterhouse.plans.star.wide import dashboard_rows
 from meterhouse.rules import DEFAULT_RULES, BillingRules
 from meterhouse.schemas import DIM_TIME, DIMENSIONS, FACT_BILLS, STAR_TABLES
@@ -30,6 +31,8 @@ from meterhouse.sources.warehouse import Draft, Release, Warehouse, open_warehou
 log = logging.getLogger(__name__)
 
 MONTHLY_REVENUE = "monthly_revenue"
+# About a megabyte of facts. Only files smaller than that are worth a shuffle to avoid.
+FEWEST_FACTS_PER_FILE = 25_000
 
 
 @dataclass(frozen=True)
@@ -75,12 +78,25 @@ def write_dimensions(draft: Draft, build: StarBuild) -> None:
     write_tables(draft, tables | rejected)
 
 
+def _ample_months(bills: DataFrame) -> list[date]:
+    """The months of which a task holds, on average, enough bills for a file of its own."""
+    shares = bills.groupBy(F.spark_partition_id(), bill_month()).count().dropna()
+    months = shares.groupBy("bill_month").agg(F.avg("count").alias("share"))
+    return [month for month, _ in months.where(F.col("share") >= FEWEST_FACTS_PER_FILE).collect()]
+
+
 def write_facts(draft: Draft, build: StarBuild) -> None:
     """Second half: the facts, keyed by the stored time dimension, and the bills they refuse."""
     draft.notes |= {"fills": dict(build.fills), "rules": asdict(build.rules)}
 
     def write_accepted():
-        facts = as_stored(build.bills.accepted, draft.read(DIM_TIME.name))
+        bills, dim_time = build.bills.accepted, draft.read(DIM_TIME.name)
+        ample = _ample_months(build.latest)
+        is_ample = bill_month().isin(ample)
+        facts = as_stored(bills.where(~is_ample), dim_time)
+        if ample:
+            in_place = stamped(with_time_key(bills.where(is_ample), dim_time))
+            facts = facts.drop("bill_month").unionByName(in_place)
         write_tables(draft, {FACT_BILLS.name: facts})
         write_tables(draft, {MONTHLY_REVENUE: revenue_by_month(draft.read(FACT_BILLS.name))})
 
