@@ -73,7 +73,7 @@ def build_star(
     """
 
     def prepare_bills():
-        staged = stage(latest_versions(raw_bills, *carried))
+        staged = stage(latest_versions(raw_bills, *carried), compression="zstd")
         return staged, median_fills(staged)
 
     def prepare_dimension(checked, table):

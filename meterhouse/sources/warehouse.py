@@ -200,7 +200,10 @@ class Draft(Release):
         if _by_month(name):
             writer = rows.select("*", bill_month()).write.partitionBy("bill_month")
         version = self.warehouse.new_version(name)
-        writer.parquet(version.path)
+        # Ids and amounts seldom repeat, so a dictionary of them only adds to the file.
+        numbers = [column for column, kind in rows.dtypes if kind.startswith(("bigint", "decimal"))]
+        plain = {f"parquet.enable.dictionary#{column}": False for column in numbers}
+        writer.options(**plain).parquet(version.path, compression="zstd")
 
         ddl = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
         self.tables[name] = {"ddl": ddl, "folders": [*keeping, version.name]}
