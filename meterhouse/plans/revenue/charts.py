@@ -61,10 +61,12 @@ def shares_by_country(star: Star) -> DataFrame:
 def time_drilldown(star: Star) -> DataFrame:
     """Bills, distinct tenants, electricity and revenue from the grand total down to the day.
 
-    Once a tenant is down to one row per day, its rows fit one task, and all five grains are
-    rolled up there without shuffling five copies of them.
+    A tenant counts in a period on the first day that it is billed there. So no task holds a row
+    per tenant and period, and the calendar bounds both a tenant's window and the five grains.
     """
     sums = [F.sum(name).alias(name) for name in ("bills", "kwh", "revenue")]
+    by_day = Window.partitionBy("id_tenant").orderBy("tanggal_tagihan")
+    is_first = F.isnull("billed_before") | (F.col("billed_before") < F.col("period_start"))
     return (
         star.fact_bills.selectExpr(
             "id_tenant",
@@ -75,14 +77,12 @@ def time_drilldown(star: Star) -> DataFrame:
         )
         .groupBy("id_tenant", "tanggal_tagihan")
         .agg(*sums)
-        .repartition("id_tenant")
+        .withColumn("billed_before", F.lag("tanggal_tagihan").over(by_day))
         .select("*", periods("tanggal_tagihan"))
-        .groupBy("id_tenant", "grain", "period_start")
-        .agg(*sums)
         .groupBy("grain", "period_start")
         .agg(
             F.sum("bills").alias("bills"),
-            F.count("*").alias("tenants"),
+            F.count_if(is_first).alias("tenants"),
             total("kwh").alias("kwh"),
             total("revenue").alias("revenue"),
         )
