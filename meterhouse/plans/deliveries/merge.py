@@ -126,7 +126,8 @@ def apply_delivery(warehouse: Warehouse, bills: Reports, tenants: Reports) -> Da
 
 def with_merge_action(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Add what the changes did to each row: `inserted`, `updated` or `unchanged`."""
-    marked = Lookup(changes.select(key, "change_kind"), key).join(merged, "left", spread_by=key)
+    kinds = Lookup(changes.select(key, "change_kind"), key)
+    marked = kinds.join_few(merged, "left", spread_by=key)
     return marked.fillna({"change_kind": "unchanged"}).toDF(*merged.columns, "merge_action")
 
 

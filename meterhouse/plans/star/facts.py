@@ -51,7 +51,7 @@ def rejects_as_sent(bills: Checked, raw: DataFrame) -> DataFrame:
     a report is placed by its `origin`, since its number means nothing outside its delivery.
     """
     reasons = Lookup(stage(bills.rejected.select("src_pos", "reasons")), "src_pos")
-    rejects = reasons.join(raw.drop("reasons"), "inner", spread_by="trx_id")
+    rejects = reasons.join_few(raw.drop("reasons"), "inner", spread_by="trx_id")
     place = F.col("origin" if "origin" in raw.columns else "src_pos").alias("src_pos")
     return rejects.select(place, "trx_id", *SENT_VALUES, "reasons")
 
