@@ -3,6 +3,8 @@
 A series has one row per month, so the calendar bounds every window over a unit.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,29 +32,46 @@ def monthly_readings(latest: DataFrame, rules: BillingRules = DEFAULT_RULES) ->
     return keep_last(bills, ["id_properti", "bill_month"], "src_pos").drop("src_pos")
 
 
-def _by_meter(usage: DataFrame) -> DataFrame:
-    """One row per meter and month, split after the shuffle so that each bill travels once."""
-    readings = [F.struct(F.lit(m).alias("meter"), F.col(m).alias("reading")) for m in METERS]
-    month = month_number("bill_month").alias("month")
-    by_unit = usage.repartition("id_properti")
-    return by_unit.select("id_properti", "bill_month", month, F.inline(F.array(*readings)))
+def _series():
+    return Window.partitionBy("id_properti").orderBy("month")
+
+
+def _by_meter(usage: DataFrame, **figures: Callable[[str], Column]) -> DataFrame:
+    """One row per meter and month, with `figures` that are windows over the meter's `_series`.
+
+    Rows are split by meter last, so that each bill is shuffled and sorted once, while it is narrow.
+    """
+    figures = {"reading": F.col, **figures}
+    columns = {f"{m}_{name}": figure(m) for m in METERS for name, figure in figures.items()}
+    readings = [
+        F.struct(F.lit(m).alias("meter"), *[F.col(f"{m}_{name}").alias(name) for name in figures])
+        for m in METERS
+    ]
+    by_unit = usage.repartition("id_properti").withColumn("month", month_number("bill_month"))
+    split = F.inline(F.array(*readings))
+    return by_unit.withColumns(columns).select("id_properti", "bill_month", "month", split)
 
 
 def _meter():
     return Window.partitionBy("id_properti", "meter")
 
 
+def _closest(looking: str) -> Callable[[str], Column]:
+    """A meter's nearest known `month` and `reading`, by the window function `last` or `lead`."""
+
+    def find(meter: str) -> Column:
+        fields = {"month": f"if({meter} IS NULL, NULL, month)", "reading": meter}
+        found = {name: F.expr(f"{looking}({value}) IGNORE NULLS") for name, value in fields.items()}
+        return F.struct(*[value.over(_series()).alias(name) for name, value in found.items()])
+
+    return find
+
+
 def estimate_gaps(usage: DataFrame) -> DataFrame:
     """Estimate each unread or unbilled month on the line between the nearest real readings."""
-    known = F.when(F.isnotnull("reading"), F.struct("month", "reading"))
-    forwards, backwards = _meter().orderBy("month"), _meter().orderBy(F.desc("month"))
-    following = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    rows = _by_meter(usage).withColumns(
-        {
-            "before": F.last(known, ignorenulls=True).over(forwards),
-            "after": F.last(known, ignorenulls=True).over(following),
-            "unbilled": F.zeroifnull(F.lead("month").over(forwards) - F.col("month") - 1),
-        }
+    unbilled = F.zeroifnull(F.lead("month").over(_series()) - F.col("month") - 1)
+    rows = _by_meter(
+        usage, before=_closest("last"), after=_closest("lead"), unbilled=lambda _: unbilled
     )
 
     # Each row answers for its own month if that is unread, and for the unbilled months after it.
@@ -103,13 +122,12 @@ def _exceeds_sum(value: Column, one: Column, other: Column) -> Column:
 
 def find_spikes(usage: DataFrame, months: int = 12, fewest: int = 6) -> DataFrame:
     """The readings of more than twice the median of the `months` before, given `fewest` of them."""
-    recent = _meter().orderBy("month").rangeBetween(-months, -1)
+    recent = _series().rangeBetween(-months, -1)
     size = F.array_size("history")
     lower, upper = (F.get("history", F.floor(rank / 2).cast("int")) for rank in (size - 1, size))
     return (
-        _by_meter(usage)
+        _by_meter(usage, history=lambda meter: F.collect_list(meter).over(recent))
         .where("reading IS NOT NULL")
-        .withColumn("history", F.collect_list("reading").over(recent))
         .where((size >= fewest) & (F.col("reading") >= 2 * F.array_min("history")))
         .withColumn("history", F.sort_array("history"))
         .where((upper > 0) & _exceeds_sum(F.col("reading"), lower, upper))
